@@ -13,31 +13,26 @@ _ISO_DATE_TIME = (
     r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     rf"(?:[T ]{_CLOCK}(?::[0-5][0-9](?:\.[0-9]+)?)?(?:Z|[+-]{_CLOCK})?)?\z"
 )
-_MINUTES_PER_DAY = 24 * 60
-_SECONDS_PER_DAY = _MINUTES_PER_DAY * 60
+_SECONDS_PER_DAY = 24 * 60 * 60
 
 
-def _minutes_sql(text: str, start: int) -> str:
-    """The minutes in the HH:MM that begins at position `start` of `text`."""
-    hours, minutes = (f"try_cast(substr({text}, {at}, 2) AS INT)" for at in (start, start + 3))
-    return f"(60 * {hours} + {minutes})"
+def _utc_date_sql(timestamp: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY})))"
 
 
 def dose_day_sql(text: str) -> str:
     """`dose_day` as SQL text, which also defines the SQL function of that name.
 
-    A cast to a timestamp would accept too many forms and apply the session's time zone, so the
-    form is checked first and an offset, if there is one, moves the written date.
+    A plain cast would accept too many forms and apply the session's time zone. So the form is
+    checked first, and the written date is the answer unless an offset follows it.
     """
-    written = f"try_cast(substr({text}, 1, 10) AS DATE)"
-    sign = f"substr({text}, -6, 1)"
-    utc_minutes = f"{_minutes_sql(text, 12)} + if({sign} = '+', -1, 1) * {_minutes_sql(text, -5)}"
-    moved = f"date_add({written}, int(floor(({utc_minutes}) / {_MINUTES_PER_DAY})))"
+    with_offset = f"concat(substr({text}, 1, 16), ':00', substr({text}, -6))"
     return f"""
         CASE WHEN {text} RLIKE r'{_ISO_DATE_TIME}' THEN
             CASE
-                WHEN length({text}) = 10 OR {sign} NOT IN ('+', '-') THEN {written}
-                WHEN year({moved}) >= 1 AND year({moved}) <= 9999 THEN {moved}
+                WHEN octet_length({text}) > 10 AND substr({text}, -6, 1) IN ('+', '-')
+                THEN {_utc_date_sql(f"try_cast({with_offset} AS TIMESTAMP_LTZ)")}
+                ELSE try_cast({text} AS DATE)
             END
         END"""
 
@@ -52,7 +47,7 @@ def dose_day(text: str) -> Column:
 
 def days_until(timestamp: str, day: Column | str) -> Column:
     """The days from `day` to the UTC date of the column `timestamp`."""
-    return (F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY) - F.unix_date(day)).cast("int")
+    return F.datediff(F.expr(_utc_date_sql(timestamp)), day)
 
 
 def weekday_number(day: Column | str) -> Column:

@@ -22,32 +22,22 @@ from doseflow.storage.scratch import materialize
 _FACILITY = "estabelecimento_fk"
 _DAY = [_FACILITY, "dia"]
 
-# How much a facility's type counts beside its own history: as this many days, and this many doses.
-_PRIOR_DAYS = 1
+# Beside its own history, a facility's type counts as one more day, and as this many more doses.
 _PRIOR_DOSES = 20
 
 # The median of a squared standard normal, against which a facility's own scatter is measured.
 _MEDIAN_SQUARED_NORMAL = 0.455
+_DAYS_FOR_SCATTER = 5
 
 # No vaccine is expected to make up less than this share of a day's doses.
 _LEAST_SHARE = 0.005
 
 
-def unusual_days(warehouse: Warehouse, threshold: float = 4.0) -> DataFrame:
-    """The `scored_days` with a score beyond `threshold`, and the `reasons` why."""
-    reasons = F.concat_ws(
-        ",",
-        F.when(F.col("volume_score") >= threshold, "spike"),
-        F.when(F.col("volume_score") <= -threshold, "drop"),
-        F.when(F.col("mix_score") >= threshold, "vaccine_mix"),
-    )
-    return scored_days(warehouse).withColumn("reasons", reasons).where(F.col("reasons") != "")
-
-
-def scored_days(warehouse: Warehouse) -> DataFrame:
-    """Each active day of each facility: its volume, and its most over-represented vaccine.
+def score_days(warehouse: Warehouse, threshold: float = 5.0) -> DataFrame:
+    """Score each active day of each facility by its volume and its most over-represented vaccine.
 
-    The doses are read once. Windows run over one facility's days and vaccines, not its doses.
+    A day is `unusual` if a score lies beyond `threshold`, and `reasons` says which. The doses are
+    read once; windows run over one facility's days and vaccines, not over its doses.
     """
     doses = dated_doses(warehouse).dropna(subset=_DAY)
     counts = count_by(doses, *_DAY, "vacina_fk")
@@ -59,7 +49,14 @@ def scored_days(warehouse: Warehouse) -> DataFrame:
         "doses",
     )
     cells = materialize(typed, "facility-days")
-    return _volumes(cells).join(_mixes(cells), _DAY)
+    reasons = F.concat_ws(
+        ",",
+        F.when(F.col("volume_score") >= threshold, "spike"),
+        F.when(F.col("volume_score") <= -threshold, "drop"),
+        F.when(F.col("mix_score") >= threshold, "vaccine_mix"),
+    )
+    scored = _volumes(cells).join(_mixes(cells), _DAY)
+    return scored.withColumns({"unusual": reasons != "", "reasons": reasons})
 
 
 def _deviance(observed: Column, expected: Column) -> Column:
@@ -79,23 +76,21 @@ def _volumes(cells: DataFrame) -> DataFrame:
         F.avg("doses").alias("peer_doses"), F.avg("others").alias("peer_others")
     )
 
-    own = Window.partitionBy(_FACILITY)
-    rate = (F.sum("doses").over(own) - doses + _PRIOR_DAYS * F.col("peer_doses")) / (
-        F.sum("others").over(own) - F.col("others") + _PRIOR_DAYS * F.col("peer_others")
-    )
+    own, others = Window.partitionBy(_FACILITY), F.col("others")
+    given, exposure = F.sum(doses).over(own) - doses, F.sum(others).over(own) - others
+    like_peers = others * (given + F.col("peer_doses")) / (exposure + F.col("peer_others"))
+    # Being smaller than its peers is no error: only its own days can show that a facility fell short.
+    ceiling = F.greatest(others * F.try_divide(given, exposure), doses)
+
     expected = F.col("expected_doses")
-    scatter = F.greatest(F.median("deviance").over(own) / _MEDIAN_SQUARED_NORMAL, F.lit(1))
-    scatter = F.when(F.count("*").over(own) >= 5, scatter).otherwise(1)
+    scatter = F.median("deviance").over(own) / _MEDIAN_SQUARED_NORMAL
+    scatter = F.greatest(F.when(F.count("*").over(own) >= _DAYS_FOR_SCATTER, scatter), F.lit(1))
+    score = F.signum(doses - expected) * F.sqrt(F.col("deviance") / scatter)
     return (
         lookup(days, peers, "type", spread_by=_FACILITY)
-        .withColumn("expected_doses", F.greatest(rate * F.col("others"), F.lit(1)))
+        .withColumn("expected_doses", F.greatest(F.least(like_peers, ceiling), F.lit(1)))
         .withColumn("deviance", _deviance(doses, expected))
-        .select(
-            *_DAY,
-            "doses",
-            "expected_doses",
-            (F.signum(doses - expected) * F.sqrt(F.col("deviance") / scatter)).alias("volume_score"),
-        )
+        .select(*_DAY, "doses", "expected_doses", score.alias("volume_score"))
     )
 
 

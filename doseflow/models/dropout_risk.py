@@ -15,6 +15,7 @@ from doseflow.analytics.courses import COURSE, DUE_AFTER_DAYS, started_courses
 from doseflow.functions.ages import life_stage
 from doseflow.operators.counts import count_by
 from doseflow.reports.doses import patients, with_facility
+from doseflow.session import side_session
 from doseflow.sources.warehouse import Warehouse
 from doseflow.storage.scratch import materialize
 
@@ -61,7 +62,10 @@ def _with_risk(courses: DataFrame) -> DataFrame:
     """Fit on one weighted row per combination of features, so that iterations are cheap."""
     training = courses.where(F.col("split") == "train")
     label = F.col("missed").cast("double").alias("label")
-    cells = materialize(count_by(training, *_FEATURES, label, name="courses"), "course-cells")
+    # A fitted model is shipped to the executors together with the session that it was fitted in,
+    # and in Spark 4.1 a session can no longer be serialised once it has used an `Observation`.
+    unused = side_session(courses.sparkSession, {})
+    cells = materialize(count_by(training, *_FEATURES, label, name="courses"), "cells", unused)
     total, missed = cells.agg(
         F.zeroifnull(F.sum("courses")), F.zeroifnull(F.sum(F.col("courses") * F.col("label")))
     ).first()

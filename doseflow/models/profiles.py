@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseflow.functions.ages import ADOLESCENTS, ADULTS, CHILDREN, ELDERLY
@@ -16,19 +16,20 @@ from doseflow.storage.scratch import materialize
 
 _SHARES = {"criancas": CHILDREN, "adolescentes": ADOLESCENTS, "adultos": ADULTS, "idosos": ELDERLY}
 
-# K-means only finds a local optimum, so it is started from several seeds.
+# K-means only finds a local optimum, so it is started from several seeds. The fit with the fewest
+# empty clusters wins, and among those the tightest.
 _SEEDS = (1, 2, 3)
 
 
 def age_mixes(warehouse: Warehouse) -> DataFrame:
     """Each facility's doses to patients of known age, and the share of each age band in them."""
     counts = patient_doses(warehouse["Aplicacao"], warehouse, "estabelecimento_fk")
-    shares = [
-        (F.sum((F.col("faixa_etaria") == band).cast("int") * F.col("doses")) / F.sum("doses")).alias(
-            name
-        )
-        for name, band in _SHARES.items()
-    ]
+
+    def part(band: str) -> Column:
+        doses = F.when(F.col("faixa_etaria") == band, F.col("doses")).otherwise(0)
+        return F.sum(doses) / F.sum("doses")
+
+    shares = [part(band).alias(name) for name, band in _SHARES.items()]
     return (
         counts.dropna(subset=["estabelecimento_fk", "idade"])
         .groupBy("estabelecimento_fk")
@@ -39,19 +40,22 @@ def age_mixes(warehouse: Warehouse) -> DataFrame:
 def cluster_facilities(warehouse: Warehouse, k: int = 4) -> DataFrame:
     """`age_mixes` with a `profile` from 0 to `k` - 1. Every facility weighs the same."""
     mixes = materialize(age_mixes(warehouse), "age-mixes")
-    if mixes.isEmpty():
-        return mixes.withColumn("profile", F.lit(0))
-
-    features = array_to_vector(F.array(*_SHARES))
     distinct = count_by(mixes, *_SHARES, name="facilities").sortWithinPartitions(*_SHARES)
-    points = materialize(distinct, "points").withColumn("features", features)
+    points = materialize(distinct, "points")
+    if points.count() <= k:
+        # Each of so few points is a cluster of its own, and `KMeans` would fail on them.
+        number = F.row_number().over(Window.orderBy(*_SHARES)) - 1
+        numbered = points.withColumn("profile", number)
+        return mixes.join(numbered, list(_SHARES)).select(*mixes.columns, "profile")
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, initSteps=k, weightCol="facilities").fit(points)
+    features = array_to_vector(F.array(*_SHARES))
+    points = points.withColumn("features", features)
 
-    def quality(model: KMeansModel) -> tuple[int, float]:
-        return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
+    def fit(seed: int) -> tuple[int, float, KMeansModel]:
+        model = KMeans(k=k, seed=seed, initSteps=k, weightCol="facilities").fit(points)
+        empty = k - model.transform(points).select("prediction").distinct().count()
+        return empty, model.summary.trainingCost, model
 
-    best = max(concurrently(warehouse.spark, fit, _SEEDS), key=quality)
+    *_, best = min(concurrently(warehouse.spark, fit, _SEEDS), key=lambda fitted: fitted[:2])
     clustered = best.transform(mixes.withColumn("features", features))
     return clustered.select(*mixes.columns, F.col("prediction").alias("profile"))

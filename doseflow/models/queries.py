@@ -43,9 +43,9 @@ def facility_profiles(spark: SparkSession, data_dir: str, k: int = 4) -> DataFra
     return profiles.cluster_facilities(inputs.warehouse(spark, data_dir), k)
 
 
-def unusual_facility_days(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
-    """The facility days whose volume or vaccine mix looks like a reporting error."""
-    return anomalies.unusual_days(inputs.warehouse(spark, data_dir), threshold)
+def unusual_facility_days(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+    """Score facility days, flagging those whose volume or vaccine mix looks like an error."""
+    return anomalies.score_days(inputs.warehouse(spark, data_dir), threshold)
 
 
 def probable_duplicate_patients(

@@ -42,7 +42,9 @@ def lookup(
     if not hot:
         return rows.join(table, keys, how)
 
-    width = F.when(F.xxhash64(*keys).isin(hot), lanes).otherwise(1)
+    # A hash depends on the type, so both sides hash their keys as the type that `rows` has.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    width = F.when(key_hash.isin(hot), lanes).otherwise(1)
     dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*_names(spread_by)), width).cast("int"))
     copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), width - 1)))
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")

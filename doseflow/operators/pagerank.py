@@ -11,8 +11,17 @@ from doseflow.operators.joins import lookup
 from doseflow.session import side_session
 from doseflow.storage.scratch import materialize
 
-_EDGES_PER_TASK = 250_000
-_STEPS_PER_CHECKPOINT = 12
+_EDGES_PER_TASK = 100_000
+
+# Below sqrt(2) - 1, even an extrapolation in the worst direction leaves two blocks contracting.
+_DECAY_PER_BLOCK = 0.4
+
+# With a fixed partitioning the edges are shuffled once, and only the masses move afterwards. All
+# steps run the same generated code, which is compiled once if its class names are the same too.
+_ITERATION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 def pagerank(
@@ -30,10 +39,9 @@ def pagerank(
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     spark = nodes.sparkSession
-    # With a fixed partitioning the edges are shuffled once, and only the masses move afterwards.
-    session = side_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    session = side_session(spark, _ITERATION_SETTINGS)
     flows = materialize(_flows(nodes, edges, damping), "flows", reader=session)
-    session.conf.set("spark.sql.shuffle.partitions", math.ceil(flows.count() / _EDGES_PER_TASK) or 1)
+    session.conf.set("spark.sql.shuffle.partitions", flows.count() // _EDGES_PER_TASK + 1)
 
     flows = flows.repartition("node").persist()
     try:
@@ -61,21 +69,34 @@ def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _converge(flows: DataFrame, damping: float, tolerance: float) -> tuple[DataFrame, float]:
-    """The converged masses and their sum.
+    """The converged masses and their sum. The lineage is cut after each block of steps.
 
-    Masses only grow, and by at most `damping` times their last growth, so the growth of their sum
-    bounds the remaining error.
+    A block shrinks the error by a factor of `decay` or better, so its change bounds what is left.
+    When two blocks have shown how fast the changes fade, their remaining geometric series is added
+    at once (Aitken extrapolation), which roughly halves the number of steps.
     """
+    steps = math.ceil(math.log(_DECAY_PER_BLOCK, damping))
+    decay = damping**steps
     target = F.col("target").alias("node")
     next_mass = (1 + F.sum(F.col("part") * F.col("mass"))).alias("mass")
-    decay = damping**_STEPS_PER_CHECKPOINT
+    sums = F.sum("mass").alias("total"), F.sum(F.abs("change")).alias("change")
 
-    masses, total = flows.select("node").distinct().withColumn("mass", F.lit(1.0)), 0.0
+    start = flows.select("node").distinct().withColumn("mass", F.lit(1.0))
+    earlier_change = None
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
+        masses = start
+        for _ in range(steps):
             masses = flows.join(masses.hint("shuffle_hash"), "node").groupBy(target).agg(next_mass)
-        written = Observation()
-        masses = materialize(masses.observe(written, F.sum("mass").alias("total")), "masses")
-        before, total = total, written.get["total"] or 0.0
-        if 2 * (total - before) * decay / (1 - decay) <= tolerance * total:
+        compared = masses.join(start.toDF("node", "start").hint("shuffle_hash"), "node").select(
+            "node", "mass", (F.col("mass") - F.col("start")).alias("change")
+        )
+        seen = Observation()
+        masses = materialize(compared.observe(seen, *sums), "masses")
+        total, change = seen.get["total"] or 0.0, seen.get["change"] or 0.0
+        if 2 * change * decay / (1 - decay) <= tolerance * total:
             return masses, total
+
+        fade = min(change / earlier_change, decay) if earlier_change else 0.0
+        earlier_change = None if earlier_change else change
+        leap = F.col("mass") + F.col("change") * (fade / (1 - fade))
+        start = masses.select("node", leap.alias("mass"))

@@ -15,15 +15,18 @@ from doseflow.storage.scratch import materialize
 
 SLICE = "_slice"
 
+_SLICE_BITS = 15
+
 
 def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `SLICE`, which cuts the rows, sorted by `keys` and `order`, into ranges of even size.
+    """Add `SLICE`, which cuts the rows, sorted by `keys` and `order`, into runs of at most 2^15.
 
-    There are at most as many slices as shuffle partitions, and a hot key spans many of them. The
-    result is stored because Spark picks new range boundaries on every evaluation.
+    Sorting by range divides a hot key among tasks like any other rows. The result is stored because
+    Spark picks new ranges on every evaluation.
     """
-    ranges = rows.repartitionByRange(*keys, *order)
-    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")
+    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    number = F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)
+    return materialize(ranges.withColumn(SLICE, number), "slices")
 
 
 def with_previous(

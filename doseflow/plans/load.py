@@ -18,8 +18,13 @@ from doseflow.plans.normalize import normalize
 from doseflow.quality.keys import require_sound_keys
 from doseflow.session import concurrently
 from doseflow.sources.snapshots import read_snapshot, scan_array_files
-from doseflow.sources.warehouse import Warehouse, append_dataset, from_folders, write_dataset
-from doseflow.storage.releases import Release
+from doseflow.sources.warehouse import (
+    Warehouse,
+    append_dataset,
+    from_folders,
+    warehouse_release,
+    write_dataset,
+)
 from doseflow.storage.scratch import materialize
 
 # The datasets in each group depend only on those in earlier groups.
@@ -40,7 +45,8 @@ class FullRefresh:
 
     def __init__(self, feed: DataFrame, location: str, resume: bool = False):
         self._tables = normalize(feed)
-        self._release = Release(feed.sparkSession, location)
+        self._release = warehouse_release(feed.sparkSession, location)
+        self._replaces_tables = bool(self._release.folders)
         self._release.folders.clear()
 
         root, load = self._release.root, f"_loads/{self._release.number + 1}"
@@ -73,7 +79,7 @@ class FullRefresh:
         release = self._release
         release.folders = {dataset: [note["folder"]] for dataset, note in self.finished.items()}
         warehouse = from_folders(release.spark, release.folders)
-        if release.number and not allow_empty and warehouse["Aplicacao"].isEmpty():
+        if self._replaces_tables and not allow_empty and warehouse["Aplicacao"].isEmpty():
             raise ValueError("refusing to replace the warehouse from a feed without doses")
         require_sound_keys(warehouse)
         release.publish()
@@ -120,7 +126,7 @@ def add_new_rows(feed: DataFrame, location: str) -> Warehouse:
     Stored rows win and their files are not rewritten, so loading a feed twice adds nothing.
     """
     spark = feed.sparkSession
-    release = Release(spark, location)
+    release = warehouse_release(spark, location)
     stored, offered = from_folders(spark, release.folders), normalize(feed)
 
     def add(dataset: str) -> tuple[str, list[str]]:
@@ -134,7 +140,7 @@ def add_new_rows(feed: DataFrame, location: str) -> Warehouse:
 
 def append_rows(rows: DataFrame, table: str, location: str) -> Warehouse:
     """Append `rows` to one table by column name. If that would break a key, nothing changes."""
-    release = Release(rows.sparkSession, location)
+    release = warehouse_release(rows.sparkSession, location)
     named = rows.select(*TABLES[table].schema.names, F.lit(table).alias("tabela"))
     append_dataset(release, dataset_of(table), named)
     warehouse = from_folders(release.spark, release.folders)
@@ -148,7 +154,7 @@ def rewrite(tables: Warehouse, location: str) -> Warehouse:
 
     Given the location's own warehouse, this gathers the small files of many incremental loads.
     """
-    release = Release(tables.spark, location)
+    release = warehouse_release(tables.spark, location)
     release.folders.clear()
     concurrently(
         tables.spark, lambda name: append_dataset(release, name, tables.dataset(name)), [*DATASETS]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from doseflow.model import DOSES, PATIENTS, Table
 from doseflow.operators.keyed import keep_first
 from doseflow.plans.normalize import candidates, conform
-from doseflow.storage.releases import Release
+from doseflow.sources.warehouse import warehouse_release
 
 
 def apply_dose_corrections(feed: DataFrame, location: str) -> DataFrame:
@@ -46,7 +46,7 @@ def _merge(
     incoming: DataFrame, table: Table, location: str, choose: Callable[[str], Column]
 ) -> DataFrame:
     """Merge one `incoming` row per key into `table`; `choose` gives each column's new value."""
-    release = Release(incoming.sparkSession, location)
+    release = warehouse_release(incoming.sparkSession, location)
     key, names = table.key.name, [attribute.name for attribute in table.attributes]
     stored = release.read(table.name, table.schema)
 

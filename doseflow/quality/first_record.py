@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from doseflow.model import DOSES, FACILITIES, FEED_FIELDS, PATIENTS, VACCINES, Table
 from doseflow.operators.counts import count_by, share
 from doseflow.operators.frames import constant_rows, totals_for_each, union_all
-from doseflow.operators.joins import lookup
 from doseflow.operators.keyed import rows_sharing_a_key
 from doseflow.operators.sequences import sliced, with_previous, with_running_sum
 from doseflow.plans.normalize import build_table, candidates, code_candidates, first_records
 from doseflow.sources.warehouse import Warehouse
+from doseflow.storage.scratch import materialize
 
 
 def _names_where(conditions: Mapping[str, Column]) -> Column:
@@ -107,9 +107,10 @@ def history(feed: DataFrame, table: Table = FACILITIES) -> DataFrame:
         "starts", starts.cast("long")
     )
     numbered = with_running_sum(marked, key, order, "starts", "version_no")
-    versions = numbered.groupBy("id", "version_no", "state").agg(
+    stretches = numbered.groupBy("id", "version_no", "state").agg(
         F.min("ord").alias("from_ord"), F.count("*").alias("records")
     )
+    versions = materialize(stretches, "versions")
     successors = versions.select(
         "id", (F.col("version_no") - 1).alias("version_no"), F.col("from_ord").alias("to_ord")
     )

@@ -14,7 +14,7 @@ from doseflow.storage.scratch import materialize
 
 
 def with_reasons(feed: DataFrame) -> DataFrame:
-    """Add `reasons`, the names of the rules that each record breaks."""
+    """Add `reasons`, the names of the rules that each record breaks, joined by commas."""
     repeated = (
         feed.dropna(subset="codigo_documento")
         .groupBy("codigo_documento")
@@ -31,7 +31,7 @@ def with_reasons(feed: DataFrame) -> DataFrame:
         "bad_date": dose_day("data_vacina").isNull(),
         "bad_age": whole_number("numero_idade_paciente").isNull(),
     }
-    reasons = F.array_compact(F.array(*[F.when(broken, name) for name, broken in rules.items()]))
+    reasons = F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()])
     marked = lookup(feed, materialize(repeated, "repeated"), "codigo_documento", spread_by="ord")
     return marked.select(*feed.columns, reasons.alias("reasons"))
 
@@ -43,7 +43,7 @@ def split_feed(feed: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
     kept whole, with their `reasons`.
     """
     marked = with_reasons(check_feed(feed))
-    verdict = F.when(F.size("reasons") == 0, "sound").otherwise("quarantined")
+    verdict = F.when(F.col("reasons") == "", "sound").otherwise("quarantined")
     release = Release(feed.sparkSession, location)
     written = release.replace(
         "records", marked.withColumn("verdict", verdict), partition_by=["verdict"]

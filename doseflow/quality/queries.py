@@ -25,7 +25,8 @@ def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into sound and quarantined records, and list each broken rule."""
     feed = inputs.feed(spark, data_dir)
     _, quarantined = quarantine.split_feed(feed, scratch_folder(spark, "validated"))
-    return quarantined.select("ord", F.explode("reasons").alias("reason"), "codigo_documento")
+    reason = F.explode(F.split("reasons", ",")).alias("reason")
+    return quarantined.select("ord", reason, "codigo_documento")
 
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from doseflow.operators.counts import count_by, largest_first, position, top
 from doseflow.operators.frames import union_all
 from doseflow.reports.doses import (
     dose_weekday,
+    doses_in,
     patient_doses,
     place_doses,
     recorded_sites,
@@ -22,20 +23,24 @@ from doseflow.sources.warehouse import Warehouse
 DEFAULT_CITY = "BELO HORIZONTE"
 
 
+def _age_counts(warehouse: Warehouse, city: str | None) -> DataFrame:
+    counts = patient_doses(doses_in(warehouse, city), warehouse)
+    return sum_doses(counts, "faixa_etaria", name="total_aplicacoes")
+
+
+def _weekday_counts(warehouse: Warehouse, city: str | None) -> DataFrame:
+    counts = place_doses(doses_in(warehouse, city), warehouse, dose_weekday())
+    return sum_doses(counts, weekday_name("weekday").alias("dia_semana"), name="total_aplicacoes")
+
+
 def age_bands(warehouse: Warehouse, city: str | None = None) -> DataFrame:
     """Doses per age band of the patient, optionally only at the facilities of `city`."""
-    doses = warehouse["Aplicacao"]
-    if city is not None:
-        doses = with_place(doses, warehouse, spread_by="id", city=city)
-    totals = sum_doses(patient_doses(doses, warehouse), "faixa_etaria", name="total_aplicacoes")
-    return largest_first(totals, "total_aplicacoes", "faixa_etaria")
+    return largest_first(_age_counts(warehouse, city), "total_aplicacoes", "faixa_etaria")
 
 
 def weekdays(warehouse: Warehouse, city: str | None = None) -> DataFrame:
     """Doses per weekday at facilities with a known municipality, optionally only in `city`."""
-    counts = place_doses(warehouse["Aplicacao"], warehouse, dose_weekday(), city=city)
-    totals = sum_doses(counts, weekday_name("weekday").alias("dia_semana"), name="total_aplicacoes")
-    return largest_first(totals, "total_aplicacoes", "dia_semana")
+    return largest_first(_weekday_counts(warehouse, city), "total_aplicacoes", "dia_semana")
 
 
 def rank_municipalities(facility_doses: DataFrame, warehouse: Warehouse, k: int) -> DataFrame:
@@ -108,12 +113,12 @@ def report(
 def charts(warehouse: Warehouse, city: str = DEFAULT_CITY) -> DataFrame:
     """The six label-and-count reports in one table: `report`, `pos`, `label` and `total`."""
     shown = {
-        "doses_by_age_band": report(warehouse, "doses_by_age_band"),
-        "doses_by_age_band_city": report(warehouse, "doses_by_age_band", city),
-        "doses_by_weekday": report(warehouse, "doses_by_weekday"),
-        "doses_by_weekday_city": report(warehouse, "doses_by_weekday", city),
-        "top_municipalities": report(warehouse, "top_municipalities"),
-        "top_anatomical_sites": report(warehouse, "top_anatomical_sites"),
+        "doses_by_age_band": _age_counts(warehouse, None),
+        "doses_by_age_band_city": _age_counts(warehouse, city),
+        "doses_by_weekday": _weekday_counts(warehouse, None),
+        "doses_by_weekday_city": _weekday_counts(warehouse, city),
+        "top_municipalities": leading_municipalities(warehouse),
+        "top_anatomical_sites": leading_sites(warehouse),
     }
     rows = union_all(
         counts.toDF("label", "total").withColumn("report", F.lit(name))

@@ -15,8 +15,9 @@ from doseflow.functions.ages import age_band
 from doseflow.functions.days import dose_day, weekday_number
 from doseflow.model import UNRECORDED_SITE
 from doseflow.operators.counts import count_by
-from doseflow.operators.joins import lookup
+from doseflow.operators.joins import fits_broadcast, lookup
 from doseflow.sources.warehouse import Warehouse
+from doseflow.storage.scratch import materialize
 
 
 def dated_doses(warehouse: Warehouse) -> DataFrame:
@@ -52,30 +53,42 @@ def with_facility(
 
 
 def with_place(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    spread_by: str | Sequence[str] = "estabelecimento_fk",
-    city: str | None = None,
+    rows: DataFrame, warehouse: Warehouse, spread_by: str = "estabelecimento_fk"
 ) -> DataFrame:
     """Add where each row's facility is: `municipio_fk`, its name `municipio`, and `uf_sigla`.
 
-    `city` keeps only the municipalities of exactly that name, in whichever state. Rows that are
-    not yet counted per facility need a `spread_by` column that varies within a facility.
+    Rows that are not yet counted per facility need a `spread_by` that varies within a facility.
     """
     places = warehouse.pick(
         "Municipio", municipio_fk="codigo", municipio="nome", uf_sigla="uf_sigla"
     )
-    if city is not None:
-        places = places.where(F.col("municipio") == city)
     located = with_facility(rows, warehouse, spread_by).drop("tipo_fk")
     return lookup(located, places, "municipio_fk", spread_by=spread_by, how="inner")
 
 
-def place_doses(
-    doses: DataFrame, warehouse: Warehouse, *groups: Column | str, city: str | None = None
-) -> DataFrame:
+def place_doses(doses: DataFrame, warehouse: Warehouse, *groups: Column | str) -> DataFrame:
     """The number of `doses` per facility and `groups`, with the facility's place."""
-    return with_place(count_by(doses, "estabelecimento_fk", *groups), warehouse, city=city)
+    return with_place(count_by(doses, "estabelecimento_fk", *groups), warehouse)
+
+
+def doses_in(warehouse: Warehouse, city: str | None) -> DataFrame:
+    """The doses given in the municipalities of exactly that name, in whichever state; or all.
+
+    The city's facilities are found first, so the other doses are dropped as they are read.
+    """
+    if city is None:
+        return warehouse["Aplicacao"]
+    places = warehouse["Municipio"].where(F.col("nome") == city)
+    facilities = (
+        warehouse.pick("Estabelecimento", estabelecimento_fk="id", codigo="municipio_fk")
+        .join(places, "codigo", "left_semi")
+        .drop("codigo")
+    )
+    if not fits_broadcast(facilities):
+        # Spark's estimate ignores the filter. Once written, the few that are left show their size.
+        facilities = materialize(facilities, "city-facilities")
+    doses = warehouse["Aplicacao"]
+    return lookup(doses, facilities, "estabelecimento_fk", spread_by="id", how="left_semi")
 
 
 def site_labels(warehouse: Warehouse) -> DataFrame:

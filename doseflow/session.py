@@ -12,14 +12,25 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# None of these changes a result. They save the fixed costs of jobs that run many short stages: a
+# stack walk per column expression, and compiling the same generated code again and again.
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The application's session. Cluster settings are left to `spark-submit`.
 
-    No job depends on the session's time zone or on ANSI mode.
+    Any other session will do as well: no job depends on the time zone or on ANSI mode.
     """
-    builder = SparkSession.builder.appName("doseflow").config("spark.ui.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("doseflow")
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

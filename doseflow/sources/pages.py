@@ -8,9 +8,11 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from doseflow.functions.json_text import has_no_nulls, with_json
 from doseflow.model import PAGE_RECORDS_KEY, RECORD_SCHEMA
+from doseflow.storage.releases import Release
 
 PAGE_KEY = ["run_id", "page"]
 PAGE_SCHEMA = "run_id bigint, page int, status int, fetched_at timestamp, body string"
+RESPONSES = "responses"
 
 # The kinds of page. Only a good page has records.
 GOOD = "good"
@@ -21,9 +23,12 @@ FAILED = "failed"
 _HTTP_OK = 200
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Responses stored as Parquet."""
-    return spark.read.schema(PAGE_SCHEMA).parquet(path)
+def read_pages(spark: SparkSession, location: str) -> DataFrame:
+    """The responses that a scan has published at `location`, or that lie there as plain Parquet."""
+    release = Release(spark, location)
+    if release.number:
+        return release.read(RESPONSES, PAGE_SCHEMA)
+    return spark.read.schema(PAGE_SCHEMA).parquet(location)
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:

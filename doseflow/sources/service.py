@@ -13,15 +13,14 @@ from datetime import datetime, timezone
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from doseflow.sources.pages import PAGE_KEY, PAGE_SCHEMA, distinct_pages
+from doseflow.sources.pages import PAGE_KEY, PAGE_SCHEMA, RESPONSES, distinct_pages
 from doseflow.storage.releases import Release
 
-RESPONSES = "responses"
 _ASKED = "asked"
 _ASKED_SCHEMA = "run_id bigint, pages int"
 
@@ -153,8 +152,3 @@ def scan_pages(service: Service, runs: DataFrame, location: str, paging: Paging)
     release.replace(_ASKED, caught_up.groupBy("run_id").agg(F.max("pages").alias("pages")))
     release.publish()
     return release.read(RESPONSES, PAGE_SCHEMA)
-
-
-def read_responses(spark: SparkSession, location: str) -> DataFrame:
-    """The responses that `scan_pages` has stored at `location`."""
-    return Release.existing(spark, location).read(RESPONSES, PAGE_SCHEMA)

@@ -19,8 +19,10 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from doseflow.functions.json_text import has_no_nulls, with_json
 from doseflow.model import FEED_FIELDS, RECORD_SCHEMA
+from doseflow.operators.frames import constant_rows, union_all
 from doseflow.sources.feed import as_feed, check_feed
 from doseflow.sources.pages import PAGE_KEY, explode_records, parse_pages
+from doseflow.storage.files import Folder
 from doseflow.storage.releases import Release
 from doseflow.storage.scratch import materialize
 
@@ -76,10 +78,16 @@ def read_array_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_array_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The `*.json` array files in a folder. A file's path is its `file_id` and gives its order."""
+    """The `*.json` array files in a folder. A file's name is its `file_id` and gives its order."""
     files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
-    return files.select(
-        F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("file_text")
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    # Spark passes over files of no length, but they too are snapshots that were not saved.
+    empty = [(name,) for name in Folder(spark, path).empty_files("*.json")]
+    return union_all(
+        [
+            files.select(name.alias("file_id"), F.col("value").alias("file_text")),
+            constant_rows(spark, empty, "file_id string"),
+        ]
     )
 
 

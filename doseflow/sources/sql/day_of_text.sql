@@ -12,6 +12,7 @@ WITH texts AS (
         ('0' || h)::INT * 60 + ('0' || m)::INT
         - (sign || '1')::INT * (('0' || offset_h)::INT * 60 + ('0' || offset_m)::INT)) AS moment
     FROM parts
-    WHERE d >= '0001' AND h < '24' AND m < '60' AND s < '60' AND offset_h < '24' AND offset_m < '60'
+    WHERE d >= '0001' AND h < '24' AND m < '60' AND s < '60'
+      AND offset_h || offset_m <= '1800' AND offset_m < '60'
 )
-SELECT written, moment::DATE AS dia FROM moments WHERE year(moment) BETWEEN 1 AND 9999
+SELECT written, moment::DATE AS dia FROM moments

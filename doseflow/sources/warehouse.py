@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,15 +39,19 @@ class Warehouse:
         return rows if dataset == CODES else rows.withColumn("tabela", F.lit(dataset))
 
     def create_views(self) -> None:
-        """Make the 20 tables available to SQL under their names."""
+        """Make the 20 tables available to SQL under their names.
+
+        Spark lets an INSERT write through a view of bare files, but not through a projection.
+        """
         for table in TABLES:
-            self[table].createOrReplaceTempView(table)
+            self[table].select("*").createOrReplaceTempView(table)
 
 
 def from_folders(spark: SparkSession, folders: Mapping[str, Sequence[str]]) -> Warehouse:
-    """The warehouse made of the given Parquet paths of each dataset."""
+    """The warehouse made of the given Parquet paths. A dataset's files are listed on first use."""
     paths = {dataset: list(folders.get(dataset, ())) for dataset in DATASETS}
 
+    @cache
     def read(dataset: str) -> DataFrame:
         schema = DATASETS[dataset]
         if not paths[dataset]:
@@ -60,13 +65,22 @@ def from_folders(spark: SparkSession, folders: Mapping[str, Sequence[str]]) -> W
     return Warehouse(spark, read)
 
 
-def _folders_at(spark: SparkSession, location: str) -> dict[str, list[str]]:
+def warehouse_release(spark: SparkSession, location: str) -> Release:
+    """The release at `location`. A flat export there counts as the state before the first one."""
     release = Release(spark, location)
-    if release.number:
-        return release.folders
-    if not release.root.last_matching("wh_*.parquet"):
+    if not release.number and release.root.last_matching("wh_*.parquet"):
+        for name in DATASETS:
+            release.folders[name] = [f"{release.root.uri}/wh_{name.lower()}.parquet"]
+    if not release.folders.keys() <= DATASETS.keys():
+        raise ValueError(f"{location} holds the output of another job, not a warehouse")
+    return release
+
+
+def _folders_at(spark: SparkSession, location: str) -> dict[str, list[str]]:
+    folders = warehouse_release(spark, location).folders
+    if not folders:
         raise FileNotFoundError(f"there is no warehouse at {location}")
-    return {name: [f"{release.root.uri}/wh_{name.lower()}.parquet"] for name in DATASETS}
+    return folders
 
 
 def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
@@ -84,7 +98,7 @@ def clone_warehouse(spark: SparkSession, source: str, location: str) -> Warehous
     The copy lists the source's files as its own. Loads only ever add files under `location`, so
     the source stays unchanged; it must be kept for as long as the copy's tables include its files.
     """
-    release = Release(spark, location)
+    release = warehouse_release(spark, location)
     release.folders = _folders_at(spark, source)
     release.publish()
     return from_folders(spark, release.folders)

@@ -21,9 +21,6 @@ class Folder:
     def _path(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")
 
-    def exists(self, name: str) -> bool:
-        return self._fs.exists(self._path(name))
-
     def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
         return [self._name(status) for status in self._fs.globStatus(self._path(pattern)) or ()]
@@ -33,6 +30,11 @@ class Folder:
         found = self._fs.globStatus(self._path(pattern))
         return self._name(found[len(found) - 1]) if found else None
 
+    def empty_files(self, pattern: str) -> list[str]:
+        """The names of the matching files that have no content."""
+        found = self._fs.globStatus(self._path(pattern)) or ()
+        return [self._name(status) for status in found if not status.getLen() and status.isFile()]
+
     def _name(self, status) -> str:
         return status.getPath().toString().removeprefix(f"{self.uri}/")
 

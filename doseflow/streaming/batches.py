@@ -15,9 +15,6 @@ from doseflow.operators.joins import matching
 from doseflow.sources.feed import FEED_SCHEMA
 from doseflow.storage.releases import Release
 
-# A keyed table's folders are merged whenever this many of the same generation have piled up.
-_FOLDERS_PER_MERGE = 4
-
 
 class StreamJob(ABC):
     """A job whose tables, and Spark's checkpoint, live under one `location`."""
@@ -27,9 +24,13 @@ class StreamJob(ABC):
     def __init__(self, location: str):
         self.location = location
 
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The columns that `apply` needs. Spark cannot prune a scan from inside a batch."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, release: Release) -> None:
-        """Bring the tables of `release` up to date with one batch."""
+        """Bring the tables of `release` up to date with one prepared batch."""
 
     @abstractmethod
     def result(self, spark: SparkSession) -> DataFrame:
@@ -48,7 +49,8 @@ class StreamJob(ABC):
         """Handle what has arrived and stop, or keep looking for more `every` "30 seconds"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.handle)
+            self.prepare(stream)
+            .writeStream.foreachBatch(self.handle)
             .option("checkpointLocation", f"{self.location}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -69,13 +71,38 @@ class StreamJob(ABC):
             release.publish(batch=batch_id)
 
 
+def append_batch(
+    release: Release,
+    dataset: str,
+    rows: DataFrame,
+    tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    fan_in: int = 32,
+) -> DataFrame:
+    """Append one batch's `rows` to a dataset that every batch appends to; return them as written.
+
+    Whenever `fan_in` folders of the same generation have piled up, they pass through `tidy` into
+    one. So n batches leave about log n folders, and rewrite a row about log n times.
+    """
+    written = release.append(dataset, rows)
+    batches, newest = release.number + 1, 1
+    while batches % fan_in == 0:
+        batches //= fan_in
+        newest += fan_in - 1
+    if newest > 1:
+        folders = release.folders[dataset]
+        release.folders[dataset] = folders[:-newest]
+        piled_up = release.spark.read.schema(rows.schema).parquet(*folders[-newest:])
+        release.append(dataset, tidy(piled_up))
+    return written
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A large table that a batch updates by writing only its own rows.
 
     `combine` reduces any rows of the table to their final form, such as the first row of each key,
-    and must not care how they were split or ordered. It runs on reading, and now and then on the
-    newest folders, so that n batches leave about log n folders and rewrite a row about log n times.
+    and must not care how they were split or ordered. It runs on each batch, whenever folders are
+    merged, and on reading.
     """
 
     name: str
@@ -89,17 +116,7 @@ class KeyedTable:
 
     def add(self, release: Release, rows: DataFrame) -> DataFrame:
         """Take in a batch's `rows`, and return them combined."""
-        written = release.append(self.name, self.combine(rows))
-        batches, newest = release.number + 1, 1
-        while batches % _FOLDERS_PER_MERGE == 0:
-            batches //= _FOLDERS_PER_MERGE
-            newest += _FOLDERS_PER_MERGE - 1
-        if newest > 1:
-            folders = release.folders[self.name]
-            merged = release.spark.read.schema(self.schema).parquet(*folders[-newest:])
-            release.folders[self.name] = folders[:-newest]
-            release.append(self.name, self.combine(merged))
-        return written
+        return append_batch(release, self.name, self.combine(rows), self.combine, fan_in=4)
 
     def revise(self, release: Release, rows: DataFrame) -> DataFrame:
         """Like `add`, but return the touched keys' old rows with `sign` -1 and new rows with +1.

@@ -10,10 +10,10 @@ from doseflow.model import DOSES, RECORD_SCHEMA
 from doseflow.operators.frames import union_all
 from doseflow.operators.joins import absent_from
 from doseflow.operators.keyed import keep_first
-from doseflow.plans.normalize import candidates
+from doseflow.plans.normalize import project
 from doseflow.sources.pages import PAGE_KEY, PAGE_SCHEMA, distinct_pages, page_records
 from doseflow.storage.releases import Release
-from doseflow.streaming.batches import KeyedTable, StreamJob
+from doseflow.streaming.batches import KeyedTable, StreamJob, append_batch
 
 _POSITION = StructType().add("run_id", "long").add("page", "integer").add("pos", "integer")
 _LANDED_SCHEMA = StructType([*_POSITION, *RECORD_SCHEMA])
@@ -22,9 +22,11 @@ _LANDED_SCHEMA = StructType([*_POSITION, *RECORD_SCHEMA])
 def first_doses(*columns: str) -> KeyedTable:
     """A table of each document's first record: its `id`, the given dose `columns`, and `ord`."""
     schema = StructType([DOSES.schema[name] for name in ("id", *columns)]).add("ord", "long")
-    return KeyedTable(
-        "doses", schema, ["id"], lambda rows: keep_first(rows.select(*schema.names), ["id"], "ord")
-    )
+
+    def first_of_each(rows: DataFrame) -> DataFrame:
+        return keep_first(rows.select(*schema.names).dropna(subset="id"), ["id"], "ord")
+
+    return KeyedTable("doses", schema, ["id"], first_of_each)
 
 
 class PageIngest(StreamJob):
@@ -33,12 +35,16 @@ class PageIngest(StreamJob):
     input_schema = PAGE_SCHEMA
     _handled = KeyedTable("handled", "run_id bigint, page int", PAGE_KEY, distinct_pages)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*PAGE_KEY, "status", "fetched_at", "body")
+
     def apply(self, batch: DataFrame, release: Release) -> None:
         fresh = absent_from(batch, release.read(self._handled.name, self._handled.schema), PAGE_KEY)
-        landed = release.append("records", page_records(fresh)).select(*PAGE_KEY).distinct()
+        landed = append_batch(release, "records", page_records(fresh)).select(*PAGE_KEY).distinct()
         # Every good page has a record, so the bad ones can be told without parsing them again.
-        bad = release.append("quarantine", distinct_pages(absent_from(fresh, landed, PAGE_KEY)))
-        self._handled.add(release, landed.unionByName(bad.select(*PAGE_KEY)))
+        bad = distinct_pages(absent_from(fresh, landed, PAGE_KEY))
+        quarantined = append_batch(release, "quarantine", bad).select(*PAGE_KEY)
+        self._handled.add(release, landed.unionByName(quarantined))
 
     def records(self, spark: SparkSession) -> DataFrame:
         """The landed records: `run_id`, `page`, `pos` and the 51 fields."""
@@ -67,8 +73,11 @@ class DoseLoad(StreamJob):
 
     _doses = first_doses(*[attribute.name for attribute in DOSES.attributes])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return project(stream, DOSES)
+
     def apply(self, batch: DataFrame, release: Release) -> None:
-        self._doses.add(release, candidates(batch, DOSES))
+        self._doses.add(release, batch)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self._doses.read(Release(spark, self.location))

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseflow.analytics.trends import LATE_AFTER_DAYS
-from doseflow.functions.ages import age_band
+from doseflow.functions.ages import age_band, whole_number
 from doseflow.functions.days import days_until, dose_day
-from doseflow.model import DOSES, PATIENTS
+from doseflow.model import DOSES
 from doseflow.operators.counts import largest_first
 from doseflow.operators.frames import union_all
-from doseflow.plans.normalize import candidates, conform
+from doseflow.plans.normalize import project
 from doseflow.reports.dashboard import rank_municipalities
 from doseflow.sources.warehouse import open_warehouse
 from doseflow.storage.releases import Release
@@ -24,7 +24,7 @@ from doseflow.streaming.landing import first_doses
 
 
 def _first_age_and_all_doses(patients: DataFrame) -> DataFrame:
-    return patients.groupBy("id").agg(
+    return patients.groupBy("paciente_fk").agg(
         F.min("ord").alias("ord"),
         F.min_by("idade", "ord").alias("idade"),
         F.sum("doses").alias("doses"),
@@ -37,18 +37,25 @@ class AgeBandReport(StreamJob):
     _doses = first_doses("paciente_fk")
     _patients = KeyedTable(
         "patients",
-        "id string, ord bigint, idade int, doses bigint",
-        ["id"],
+        "paciente_fk string, ord bigint, idade int, doses bigint",
+        ["paciente_fk"],
         _first_age_and_all_doses,
     )
     _report = Totals("report", "faixa_etaria string, total_aplicacoes bigint", ["faixa_etaria"])
 
-    def apply(self, batch: DataFrame, release: Release) -> None:
-        doses = self._doses.revise(release, candidates(batch, DOSES)).select(
-            F.col("paciente_fk").alias("id"), F.col("sign").alias("doses")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(
+            "ord",
+            F.col("codigo_documento").alias("id"),
+            F.col("codigo_paciente").alias("paciente_fk"),
+            whole_number("numero_idade_paciente").alias("idade"),
         )
-        ages = conform(candidates(batch, PATIENTS), PATIENTS).select("id", "ord", "idade")
-        patients = self._patients.revise(release, union_all([ages, doses.dropna(subset="id")]))
+
+    def apply(self, batch: DataFrame, release: Release) -> None:
+        changes = self._doses.revise(release, batch)
+        doses = changes.select("paciente_fk", F.col("sign").alias("doses"))
+        news = union_all([batch.drop("id"), doses]).dropna(subset="paciente_fk")
+        patients = self._patients.revise(release, news)
         bands = {"faixa_etaria": age_band("idade"), "total_aplicacoes": F.col("doses")}
         self._report.adjust(release, patients.withColumns(bands))
 
@@ -74,8 +81,11 @@ class MunicipalityRanking(StreamJob):
         self.stored = stored
         self.k = k
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return project(stream, DOSES).select("id", "estabelecimento_fk", "ord")
+
     def apply(self, batch: DataFrame, release: Release) -> None:
-        changes = self._doses.revise(release, candidates(batch, DOSES))
+        changes = self._doses.revise(release, batch)
         counts = self._facilities.adjust(release, changes.withColumn("doses", F.lit(1)))
         warehouse = open_warehouse(batch.sparkSession, self.stored)
         release.replace("ranking", rank_municipalities(counts, warehouse, self.k))
@@ -107,16 +117,18 @@ class DailyCounts(StreamJob):
         ["dia", "uf"],
     )
 
-    def apply(self, batch: DataFrame, release: Release) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         late = days_until("received_at", "dia") > LATE_AFTER_DAYS
-        sightings = batch.withColumn("dia", dose_day("data_vacina")).select(
+        return stream.withColumn("dia", dose_day("data_vacina")).select(
             "dia",
             F.col("sigla_uf_estabelecimento").alias("uf"),
             F.col("codigo_documento").alias("id"),
             F.lit(1).alias("records"),
             F.when(late, 1).otherwise(0).alias("late_records"),
         )
-        changes = self._sightings.revise(release, sightings)
+
+    def apply(self, batch: DataFrame, release: Release) -> None:
+        changes = self._sightings.revise(release, batch)
         self._counts.adjust(release, changes.withColumn("documents", F.isnotnull("id").cast("int")))
 
     def result(self, spark: SparkSession) -> DataFrame:

@@ -52,14 +52,16 @@ class UploadSessions(StreamJob):
             "sessions", _SCHEMA, [_FACILITY], lambda spans: merge_sessions(spans, gap)
         )
 
-    def apply(self, batch: DataFrame, release: Release) -> None:
-        arrivals = batch.select(
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(
             F.col("codigo_cnes_estabelecimento").alias(_FACILITY),
             F.col("received_at").alias("first_at"),
             F.col("received_at").alias("last_at"),
             F.lit(1).alias("records"),
         )
-        self._sessions.add(release, arrivals.dropna())
+
+    def apply(self, batch: DataFrame, release: Release) -> None:
+        self._sessions.add(release, batch.dropna())
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self._sessions.read(Release(spark, self.location))
