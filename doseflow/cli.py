@@ -68,7 +68,10 @@ def _feed(spark: SparkSession, args: Args) -> DataFrame:
         files = snapshots.read_array_folder(spark, args.json_folder)
     else:
         files = snapshots.read_array_table(spark, args.json_table)
-    return snapshots.scan_array_files(files).feed
+    scanned = snapshots.scan_array_files(files)
+    if not scanned.unreadable.isEmpty():
+        scanned.unreadable.orderBy("file_id").show(truncate=False)
+    return scanned.feed
 
 
 def _run(spark: SparkSession, args: Args) -> DataFrame:

@@ -21,7 +21,7 @@ from doseflow.storage.scratch import materialize
 
 # All are categories, and all are known on the day of the first dose.
 _FEATURES = ["vacina_fk", "estrategia_fk", "stage", "tipo_fk", "away_from_home"]
-_HASHED_FEATURES = 2**15
+_HASHED_FEATURES = 2**13
 
 # The ridge penalty on the total loss. It keeps rarely seen categories near the average.
 _PENALTY = 4.0
@@ -75,7 +75,7 @@ def _with_risk(courses: DataFrame) -> DataFrame:
 
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
-        weightCol="courses", regParam=_PENALTY / total, standardization=False
+        weightCol="courses", regParam=_PENALTY / total, standardization=False, tol=1e-4
     )
     scored = Pipeline(stages=[hasher, regression]).fit(cells).transform(courses)
     return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])

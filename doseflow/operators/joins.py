@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_LANES = 1024
+from doseflow.session import shuffle_partitions
+
+# Lanes are hashed to tasks, so it takes several per task to load the tasks evenly.
+_LANES_PER_TASK = 4
+_MAX_LANES = 4096
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 10
 
@@ -25,37 +29,39 @@ def lookup(
     *,
     spread_by: str | Sequence[str],
     how: str = "left",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `table` with few rows per key.
 
     A small table is broadcast. Otherwise the join shuffles, and the rows of each hot key (null
     included) are dealt into lanes by a hash of `spread_by`, while the table's rows for that key
     are copied into every lane. `spread_by` should vary within a key, as a row id does. `how` is
-    "left", "inner", "left_semi" or "left_anti".
+    "left", "inner", "left_semi" or "left_anti". Hot keys are looked for in `rows`, or in `probe` if
+    that has much the same keys and is cheaper to compute.
     """
     keys = _names(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    lanes = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4, _MAX_LANES)
-    hot = _hot_key_hashes(rows, keys, lanes)
+    lanes = min(_LANES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_LANES)
+    # A hash depends on the type, so all sides hash their keys as the type that `rows` has.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    hot = _hot_values(rows if probe is None else probe, key_hash, lanes)
     if not hot:
         return rows.join(table, keys, how)
 
-    # A hash depends on the type, so both sides hash their keys as the type that `rows` has.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     width = F.when(key_hash.isin(hot), lanes).otherwise(1)
     dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*_names(spread_by)), width).cast("int"))
     copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), width - 1)))
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], lanes: int) -> list[int]:
-    """Hashes of the keys that hold over 1/`lanes` of the rows, so fewer than `lanes` of them.
+def _hot_values(rows: DataFrame, key_hash: Column, lanes: int) -> list[int]:
+    """The values of `key_hash` that hold over 1/`lanes` of the rows, so fewer than `lanes` of them.
 
     They are estimated from a probe. They only decide where rows go, never what a join returns.
     """
-    hits = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBE_FRACTION, seed=0)
+    hits = rows.select(key_hash.alias("key")).sample(_PROBE_FRACTION, seed=0)
     counts = hits.groupBy("key").count()
     fair_share = counts.agg(F.sum("count") / lanes).scalar()
     hot = counts.where(F.col("count") > F.greatest(fair_share, F.lit(_MIN_PROBE_HITS)))

@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from doseflow.operators.joins import lookup
-from doseflow.session import side_session
+from doseflow.session import shuffle_partitions, side_session
 from doseflow.storage.scratch import materialize
 
-_EDGES_PER_TASK = 100_000
+_EDGES_PER_TASK = 25_000
 
 # Below sqrt(2) - 1, even an extrapolation in the worst direction leaves two blocks contracting.
 _DECAY_PER_BLOCK = 0.4
 
-# With a fixed partitioning the edges are shuffled once, and only the masses move afterwards. All
-# steps run the same generated code, which is compiled once if its class names are the same too.
 _ITERATION_SETTINGS = {
+    # The partitioning is chosen from the counted edges, and is not to be revised from estimates
+    # that grow with every join. So the edges are shuffled once, and only the masses move afterwards.
     "spark.sql.adaptive.enabled": "false",
+    "spark.sql.maxSinglePartitionBytes": str(2**63 - 1),
+    # All steps run the same generated code, which is compiled once if its names are the same too.
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
@@ -41,9 +43,10 @@ def pagerank(
     spark = nodes.sparkSession
     session = side_session(spark, _ITERATION_SETTINGS)
     flows = materialize(_flows(nodes, edges, damping), "flows", reader=session)
-    session.conf.set("spark.sql.shuffle.partitions", flows.count() // _EDGES_PER_TASK + 1)
+    tasks = min(flows.count() // _EDGES_PER_TASK + 1, shuffle_partitions(spark))
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
 
-    flows = flows.repartition("node").persist()
+    flows = flows.repartition(tasks, "node").persist()
     try:
         masses, total = _converge(flows, damping, tolerance)
     finally:

@@ -22,17 +22,20 @@ _SCHEMA = (
 def wide_doses(warehouse: Warehouse) -> DataFrame:
     """Every dose once, with its day, age, vaccine, places and site; null where a link is broken."""
     pick = warehouse.pick
-    doses = dated_doses(warehouse)
+    doses = wide = dated_doses(warehouse)
     for table in (
         pick("Paciente", paciente_fk="id", idade="idade", residencia_fk="municipio_fk"),
-        pick("Municipio", residencia_fk="codigo", residencia="nome"),
         pick("Estabelecimento", estabelecimento_fk="id", municipio_fk="municipio_fk"),
-        pick("Municipio", municipio_fk="codigo", municipio="nome", uf="uf_sigla"),
         pick("Vacina", vacina_fk="id", vacina="descricao"),
         site_labels(warehouse),
     ):
-        doses = lookup(doses, table, on=table.columns[0], spread_by="id")
-    return doses.select(
+        wide = lookup(wide, table, on=table.columns[0], spread_by="id", probe=doses)
+    for places in (
+        pick("Municipio", municipio_fk="codigo", municipio="nome", uf="uf_sigla"),
+        pick("Municipio", residencia_fk="codigo", residencia="nome"),
+    ):
+        wide = lookup(wide, places, on=places.columns[0], spread_by="id")
+    return wide.select(
         "id", "dia", "idade", "vacina", "municipio", "uf", "residencia", "local_anatomico"
     )
 

@@ -65,13 +65,13 @@ def leading_sites(warehouse: Warehouse, k: int = 15) -> DataFrame:
 def leading_facilities(warehouse: Warehouse, k: int = 10) -> DataFrame:
     """The `k` facilities with most doses, with their patients and their share of all doses.
 
-    Distinct patients, the costly part, are counted for those `k` only.
+    Distinct patients, the costly part, are counted only for those `k`, which are broadcast.
     """
     doses = warehouse.pick("Aplicacao", id="estabelecimento_fk", paciente_fk="paciente_fk")
     counts = count_by(doses, "id").join(warehouse["Estabelecimento"], "id")
     leaders = top(counts, "doses", "id", k).withColumn("pos", position("doses", "id"))
     reached = (
-        doses.join(leaders, "id", "left_semi")
+        doses.join(F.broadcast(leaders), "id", "left_semi")
         .groupBy("id")
         .agg(F.count_distinct("paciente_fk").alias("patients"))
     )
