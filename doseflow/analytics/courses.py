@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from doseflow.model import FIRST_DOSE, SECOND_DOSE
@@ -16,6 +16,12 @@ COURSE = ["paciente_fk", "vacina_fk"]
 DUE_AFTER_DAYS = 90
 
 
+def _numbered_doses(warehouse: Warehouse) -> GroupedData:
+    """The first and second doses, grouped by course."""
+    doses = dated_doses(warehouse).where(F.col("dose_fk").isin(FIRST_DOSE, SECOND_DOSE))
+    return doses.dropna(subset=COURSE).groupBy(*COURSE)
+
+
 def started_courses(warehouse: Warehouse, *carried: str) -> DataFrame:
     """The courses with a dated first dose: `first_dose` and the next `second_dose`, if any.
 
@@ -25,15 +31,9 @@ def started_courses(warehouse: Warehouse, *carried: str) -> DataFrame:
     """
     kind, day = F.col("dose_fk"), F.col("dia")
     opening = F.struct("dia", "id", *carried) if carried else F.struct("dia")
-    courses = (
-        dated_doses(warehouse)
-        .where(kind.isin(FIRST_DOSE, SECOND_DOSE))
-        .dropna(subset=COURSE)
-        .groupBy(*COURSE)
-        .agg(
-            F.min(F.when((kind == FIRST_DOSE) & day.isNotNull(), opening)).alias("start"),
-            F.collect_set(F.when(kind == SECOND_DOSE, day)).alias("second_days"),
-        )
+    courses = _numbered_doses(warehouse).agg(
+        F.min(F.when((kind == FIRST_DOSE) & day.isNotNull(), opening)).alias("start"),
+        F.collect_set(F.when(kind == SECOND_DOSE, day)).alias("second_days"),
     )
     later = F.filter("second_days", lambda second: second > F.col("start.dia"))
     return courses.where(F.col("start").isNotNull()).select(
@@ -65,6 +65,30 @@ def overdue(warehouse: Warehouse, as_of: date, due_after: int = DUE_AFTER_DAYS)
     )
 
 
+def sequence_errors(warehouse: Warehouse, min_days: int = 14) -> DataFrame:
+    """The courses whose earliest second dose has no first dose at least `min_days` before it.
+
+    Doses without a day say nothing about order, but an undated first dose is not a missing one.
+    """
+    kind, day = F.col("dose_fk"), F.col("dia")
+    waited = F.datediff("second_dose", "first_dose")
+    problem = (
+        F.when(~F.col("started"), "no_first_dose")
+        .when(waited < 0, "second_before_first")
+        .when(waited < min_days, "too_soon")
+    )
+    return (
+        _numbered_doses(warehouse)
+        .agg(
+            F.bool_or(kind == FIRST_DOSE).alias("started"),
+            F.min(F.when(kind == FIRST_DOSE, day)).alias("first_dose"),
+            F.min(F.when(kind == SECOND_DOSE, day)).alias("second_dose"),
+        )
+        .select(*COURSE, "first_dose", "second_dose", problem.alias("problem"))
+        .dropna(subset="problem")
+    )
+
+
 def intervals(warehouse: Warehouse) -> DataFrame:
     """Per vaccine, the days between the successive days on which a patient got it."""
     days = dated_doses(warehouse).select(*COURSE, "dia").dropna(subset=COURSE).distinct()

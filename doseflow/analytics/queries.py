@@ -93,6 +93,11 @@ def second_dose_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
     return courses.dropout(inputs.warehouse(spark, data_dir))
 
 
+def dose_sequence_errors(spark: SparkSession, data_dir: str, min_days: int = 14) -> DataFrame:
+    """Second doses that have no first dose, come before it, or follow it too soon."""
+    return courses.sequence_errors(inputs.warehouse(spark, data_dir), min_days)
+
+
 def overdue_second_doses(
     spark: SparkSession,
     data_dir: str,

@@ -28,6 +28,14 @@ _AREA = ["municipio_fk", "cep"]
 _LOOKS = ["sexo", "raca_cor_fk", "cohort"]
 _PAIR = ["id", "match"]
 
+# Each kind of evidence: the part of the dose history that two ids have in common, and how many
+# strangers in their postcode to reckon with for it even when the feed shows none.
+_EVIDENCE = {
+    "same_visit": (["facility", "dia"], 0.05),
+    "same_facility": (["facility"], 1.0),
+    "same_traits": ([], 1.0),
+}
+
 # A person gets each numbered dose once, so getting it on two days divides the odds by this much.
 _CONFLICT_ODDS = 20
 
@@ -40,7 +48,8 @@ def probable_duplicates(
     `duplicate_rate` is the share of ids believed to have an unnoticed twin before any evidence.
     """
     doses = materialize(_doses(feed), "dose-history")
-    matches = _block_matches(_profiles(feed), doses)
+    profiles = materialize(_profiles(feed), "profiles")
+    matches = _block_matches(materialize(_clue_holders(profiles, doses), "clues"), profiles)
     odds = duplicate_rate / F.col("chance_matches")
     likely = materialize(matches.where(odds / (1 + odds) >= min_probability), "matches")
 
@@ -66,8 +75,7 @@ def _profiles(feed: DataFrame) -> DataFrame:
         for name in traits
     ]
     records = conform(candidates(feed, PATIENTS), PATIENTS).where(F.col("id") != "")
-    profiles = records.groupBy("id").agg(F.count("*").alias("records"), *first_known).dropna()
-    return materialize(profiles, "profiles")
+    return records.groupBy("id").agg(F.count("*").alias("records"), *first_known).dropna()
 
 
 def _doses(feed: DataFrame) -> DataFrame:
@@ -84,38 +92,40 @@ def _doses(feed: DataFrame) -> DataFrame:
     )
 
 
-def _block_matches(profiles: DataFrame, doses: DataFrame) -> DataFrame:
-    """`id`, `match`, their strongest `evidence`, and the `chance_matches` expected with it."""
-    details = {
-        "same_visit": doses.select("id", "facility", "dia"),
-        "same_shot": doses.select("id", "vaccine", "dose", "dia"),
-        "same_facility": doses.select("id", "facility"),
-        "same_traits": profiles.select("id"),
-    }
-    clues = union_all(
-        rows.dropna().withColumn("evidence", F.lit(name)) for name, rows in details.items()
+def _clue_holders(profiles: DataFrame, doses: DataFrame) -> DataFrame:
+    """Each profile with each `clue` that another id in its postcode has too.
+
+    `strangers` is the number of ids, beyond a pair, that are taken to have the clue as well.
+    """
+    kinds = union_all(
+        doses.select("id", F.lit(name).alias("evidence"), F.lit(unseen).alias("unseen"), *history)
+        .dropna()
+        for name, (history, unseen) in _EVIDENCE.items()
     )
-    clues = clues.select("id", F.struct(*clues.columns[1:]).alias("clue")).distinct()
+    clues = kinds.select("id", F.struct(*kinds.columns[1:]).alias("clue")).distinct()
     holders = lookup(clues, profiles, "id", spread_by="clue", how="inner")
     crowds = count_by(holders, *_AREA, "clue", name="crowd").where(F.col("crowd") > 1)
     crowds = materialize(crowds, "crowds")
-    holders = lookup(holders, crowds, [*_AREA, "clue"], spread_by="id", how="inner")
+    shared = lookup(holders, crowds, [*_AREA, "clue"], spread_by="id", how="inner")
+    return shared.withColumn("strangers", F.col("crowd") - 2 + F.col("clue.unseen"))
 
+
+def _block_matches(holders: DataFrame, profiles: DataFrame) -> DataFrame:
+    """`id`, `match`, their strongest `evidence`, and the `chance_matches` expected with it."""
     # Ages a year apart share one of their two cohorts.
-    cohort = F.explode(F.array(F.col("idade").cast("long"), F.col("idade").cast("long") + 1))
-    members = materialize(holders, "clue-holders").withColumn("cohort", cohort)
+    age = F.col("idade").cast("long")
+    cohort = F.explode(F.array(age, age + 1))
+    members = holders.withColumn("cohort", cohort)
     looks = count_by(profiles.withColumn("cohort", cohort), *_LOOKS, name="alike")
 
     block = [*_AREA, *_LOOKS, "clue"]
-    anchors = (
-        members.groupBy(*block)
-        .agg(F.min(F.struct(-F.col("records"), "id"))["id"].alias("match"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-    )
-    anchors = lookup(materialize(anchors, "anchors"), looks, _LOOKS, spread_by="match")
-    by_chance = (F.col("crowd") - 1) * F.col("alike") / profiles.agg(F.count("*")).scalar()
+    best_documented = F.min(F.struct(-F.col("records"), "id"))["id"]
+    anchors = members.groupBy(*block).agg(best_documented.alias("match"), F.count("*").alias("ids"))
+    anchors = lookup(anchors.where(F.col("ids") > 1), looks, _LOOKS, spread_by="match")
+
+    by_chance = F.col("strangers") * F.col("alike") / profiles.agg(F.count("*")).scalar()
     matches = (
-        lookup(members, anchors, block, spread_by="id", how="inner")
+        lookup(members, materialize(anchors, "anchors"), block, spread_by="id", how="inner")
         .where(F.col("id") != F.col("match"))
         .select(*_PAIR, "clue.evidence", by_chance.alias("chance_matches"))
     )
@@ -123,10 +133,11 @@ def _block_matches(profiles: DataFrame, doses: DataFrame) -> DataFrame:
 
 
 def _sharing_a_document(pairs: DataFrame, feed: DataFrame) -> DataFrame:
-    documents = shared_documents(feed).select("codigo_documento", "codigo_paciente")
-    own = pairs.join(documents.withColumnRenamed("codigo_paciente", "id"), "id")
-    theirs = documents.withColumnRenamed("codigo_paciente", "match")
-    return own.join(theirs, ["match", "codigo_documento"], "left_semi")
+    documents = shared_documents(feed).select("codigo_paciente", "codigo_documento")
+    documents = materialize(documents.toDF("id", "document"), "documents")
+    own = lookup(documents, pairs, "id", spread_by="document", how="inner")
+    theirs = documents.withColumnRenamed("id", "match")
+    return lookup(own, theirs, ["match", "document"], spread_by="id", how="left_semi")
 
 
 def _conflicts(pairs: DataFrame, doses: DataFrame) -> DataFrame:
@@ -137,5 +148,5 @@ def _conflicts(pairs: DataFrame, doses: DataFrame) -> DataFrame:
         .agg(F.min("dia").alias("dia"))
     )
     theirs = numbered.withColumnsRenamed({"id": "match", "dia": "their_day"})
-    both = pairs.join(numbered, "id").join(theirs, ["match", "vaccine", "dose"])
+    both = lookup(pairs.join(numbered, "id"), theirs, ["match", "vaccine", "dose"], spread_by="id")
     return count_by(both.where(F.col("dia") != F.col("their_day")), *_PAIR, name="conflicts")

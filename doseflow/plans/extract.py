@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +57,22 @@ def fetch_until_stop(
         first = limit
 
 
+class Runs(NamedTuple):
+    """Each run's `stop` and `outcome`, and its pages with both and their `kind` and `records`."""
+
+    stops: DataFrame
+    pages: DataFrame
+
+    @property
+    def kept(self) -> DataFrame:
+        before_stop = self.pages.where(F.col("page") < F.col("stop"))
+        return before_stop.select(*PAGE_KEY, "records", "outcome")
+
+
 def apply_stop_rule(
     pages: DataFrame, max_pages: int | None = None, earlier_stops: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Each run's `stop` and `outcome`, and the kept pages with their `records` and that outcome.
+) -> Runs:
+    """Find where each run stops. Pages from `max_pages` on count as absent.
 
     Runs go on from `earlier_stops`, if given; the pages before those are not even parsed.
     """
@@ -76,8 +89,7 @@ def apply_stop_rule(
     runs = union_all([pages.select("run_id"), reached])
     starts = runs.groupBy("run_id").agg(F.max(start).alias("page"))
     stops = materialize(_first_not_good(kinds, starts), "stops")
-    kept = lookup(kinds, stops, "run_id", spread_by="page", how="inner")
-    return stops, kept.where(F.col("page") < F.col("stop")).select(*PAGE_KEY, "records", "outcome")
+    return Runs(stops, lookup(kinds, stops, "run_id", spread_by="page", how="inner"))
 
 
 def _first_not_good(kinds: DataFrame, starts: DataFrame) -> DataFrame:
@@ -110,9 +122,9 @@ def extract(
     Returns per run its `outcome`, its kept `pages` and `records`, and the records found `saved` in
     the snapshot: null for a failed run, and for all runs if `save` is off.
     """
-    stops, kept = apply_stop_rule(pages, max_pages)
-    totals = kept.groupBy("run_id").agg(F.sum("records").alias("records"))
-    summary = stops.join(totals, "run_id", "left").select(
+    runs = apply_stop_rule(pages, max_pages)
+    totals = runs.kept.groupBy("run_id").agg(F.sum("records").alias("records"))
+    summary = runs.stops.join(totals, "run_id", "left").select(
         "run_id", "outcome", F.col("stop").alias("pages"), F.zeroifnull("records").alias("records")
     )
     if not save:
@@ -123,10 +135,10 @@ def extract(
     release = Release(pages.sparkSession, location)
     release.folders.clear()
     failed = F.col("outcome") == FAILED
-    _save_pages(release, pages, kept.where(~failed), attempt=1)
+    _save_pages(release, pages, runs.kept.where(~failed), attempt=1)
     # A failed run has saved nothing, so a later `resume` has to start it from page 0.
     seen = Observation()
-    progress = stops.withColumn("stop", F.when(failed, 0).otherwise(F.col("stop")))
+    progress = runs.stops.withColumn("stop", F.when(failed, 0).otherwise(F.col("stop")))
     release.replace(_STOPS, progress.observe(seen, F.count_if(failed).alias("failed")))
     release.publish(attempt=1)
     if seen.get["failed"]:
@@ -145,12 +157,12 @@ def resume(pages: DataFrame, location: str, max_pages: int | None = None) -> Non
     published together, so an attempt that dies leaves no trace and one can always run another.
     """
     release = Release(pages.sparkSession, location)
-    stops, kept = apply_stop_rule(pages, max_pages, release.read(_STOPS, _STOPS_SCHEMA))
-    if release.number and kept.isEmpty():
+    runs = apply_stop_rule(pages, max_pages, release.read(_STOPS, _STOPS_SCHEMA))
+    if release.number and runs.kept.isEmpty():
         return
     attempt = release.notes.get("attempt", 0) + 1
-    _save_pages(release, pages, kept, attempt)
-    release.replace(_STOPS, stops)
+    _save_pages(release, pages, runs.kept, attempt)
+    release.replace(_STOPS, runs.stops)
     release.publish(attempt=attempt)
 
 

@@ -37,8 +37,7 @@ def _working_copy(spark: SparkSession, data_dir: str) -> str:
 
 def page_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each run keeps before its stop, and how the run ends."""
-    _, kept = extract.apply_stop_rule(inputs.pages(spark, data_dir))
-    return kept
+    return extract.apply_stop_rule(inputs.pages(spark, data_dir)).kept
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the dashboard's counts merge, leave out or count twice."""
+"""What the dashboard's counts merge, split, leave out or count twice."""
 
 from __future__ import annotations
 
@@ -12,16 +12,23 @@ from doseflow.operators.keyed import rows_sharing_a_key
 from doseflow.reports.doses import dated_doses, place_doses, site_labels, sum_doses
 from doseflow.sources.warehouse import Warehouse
 
+# Portuguese accented capitals, and the same letters without their accents.
+_ACCENTED = "ÁÀÂÃÉÊÍÓÔÕÚÜÇ"
+_UNACCENTED = "AAAAEEIOOOUUC"
 
-def namesakes(warehouse: Warehouse) -> DataFrame:
-    """The municipalities that share their name with another, and their part of the name's doses."""
+
+def _named_municipalities(warehouse: Warehouse) -> DataFrame:
+    """The municipalities that have a name, with the `doses` given in each."""
     counts = place_doses(warehouse["Aplicacao"], warehouse)
     doses = sum_doses(counts, F.col("municipio_fk").alias("codigo"))
+    named = warehouse["Municipio"].dropna(subset="nome")
+    return named.join(doses, "codigo", "left").fillna({"doses": 0})
+
+
+def namesakes(warehouse: Warehouse) -> DataFrame:
+    """The municipalities that share their name with another, and their part of the name's doses."""
     return (
-        warehouse["Municipio"]
-        .dropna(subset="nome")
-        .join(doses, "codigo", "left")
-        .fillna({"doses": 0})
+        _named_municipalities(warehouse)
         .select(
             "codigo",
             "nome",
@@ -34,6 +41,22 @@ def namesakes(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def spellings(warehouse: Warehouse) -> DataFrame:
+    """The names that differ from another only in case, accents or spaces (`plain` is the same).
+
+    Reports compare names exactly, so a city filter on one spelling has `missed_doses`.
+    """
+    letters = F.translate(F.upper(F.regexp_replace("nome", r"\p{M}", "")), _ACCENTED, _UNACCENTED)
+    plain = F.trim(F.regexp_replace(letters, " +", " ")).alias("plain")
+    alike = Window.partitionBy("plain")
+    return (
+        sum_doses(_named_municipalities(warehouse), plain, "nome")
+        .withColumn("spellings", F.count("*").over(alike))
+        .withColumn("missed_doses", F.sum("doses").over(alike) - F.col("doses"))
+        .where(F.col("spellings") > 1)
+    )
+
+
 def attrition(warehouse: Warehouse) -> DataFrame:
     """For each kind of report, the doses that it counts and those it drops, by first cause."""
 

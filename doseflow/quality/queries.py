@@ -80,11 +80,21 @@ def page_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.overlap(inputs.pages(spark, data_dir))
 
 
+def stranded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs whose good pages extraction cannot save, and the page that each is waiting for."""
+    return service.stranded(inputs.pages(spark, data_dir))
+
+
 def municipality_homonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipalities that the reports merge because they share a name."""
     return counted.namesakes(inputs.warehouse(spark, data_dir))
 
 
+def municipality_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that the reports split by spelling, and the doses that a filter on each one misses."""
+    return counted.spellings(inputs.warehouse(spark, data_dir))
+
+
 def report_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the reports' totals differ: the doses that each one drops, by cause."""
     return counted.attrition(inputs.warehouse(spark, data_dir))

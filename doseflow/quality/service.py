@@ -9,7 +9,15 @@ from pyspark.sql.types import MapType, StringType, StructType, VariantType
 from doseflow.model import FEED_FIELDS
 from doseflow.operators.counts import count_by
 from doseflow.operators.frames import totals_for_each, union_all
-from doseflow.sources.pages import PAGE_KEY, distinct_pages, explode_records, parse_pages
+from doseflow.plans.extract import apply_stop_rule
+from doseflow.sources.pages import (
+    FAILED,
+    GOOD,
+    PAGE_KEY,
+    distinct_pages,
+    explode_records,
+    parse_pages,
+)
 from doseflow.storage.scratch import materialize
 
 
@@ -36,6 +44,18 @@ def sent_keys(pages: DataFrame) -> DataFrame:
     )
 
 
+def stranded(pages: DataFrame) -> DataFrame:
+    """Per run, the good `pages` and their `records` that lie after its stop or in a failed run.
+
+    This ranks the runs by how much fetching their `stop` page again could recover.
+    """
+    unsaved = (F.col("page") > F.col("stop")) | (F.col("outcome") == FAILED)
+    lost = apply_stop_rule(pages).pages.where((F.col("kind") == GOOD) & unsaved)
+    return lost.groupBy("run_id", "outcome", "stop").agg(
+        F.count("*").alias("pages"), F.sum("records").alias("records")
+    )
+
+
 def overlap(pages: DataFrame) -> DataFrame:
     """Per page, how many of its documents the previous page had and how many are new.
 
