@@ -2,21 +2,53 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from doseflow.catalog import named_queries, sql_definitions
+from doseflow.session import side_session
+from tests.awkward_data import write_awkward_folder
 from tests.comparing import assert_matches_sql
 
 QUERIES = named_queries()
 DEFINED = list(sql_definitions())
 WHOLE_JOBS = [name for name in DEFINED if not QUERIES[name].__module__.endswith(".steps")]
-
-
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_the_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_data_without_broadcasts(spark, awkward_dir, no_broadcast, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+WITH_FIXED_ROWS = [
+    "build_warehouse",
+    "check_foreign_keys",
+    "check_primary_keys",
+    "feed_profile",
+    "frozen_attributes",
+    "incremental_load",
+]
+CASES = [
+    *[(name, "sample") for name in WHOLE_JOBS],
+    *[(name, "awkward") for name in DEFINED],
+    *[(name, "empty") for name in WITH_FIXED_ROWS],
+]
+
+# On the awkward data no table counts as small, so joins take the path they take on a cluster.
+SETTINGS = {"awkward": {"spark.sql.autoBroadcastJoinThreshold": "-1"}}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, tmp_path_factory):
+    """The selected cases, run a few at a time because each is too small to keep the cores busy."""
+    empty_dir = tmp_path_factory.mktemp("empty")
+    write_awkward_folder(empty_dir, empty=True)
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": str(empty_dir)}
+
+    def compare(name: str, data: str) -> None:
+        session = side_session(spark, SETTINGS.get(data, {}))
+        assert_matches_sql(QUERIES[name](session, folders[data]), name, folders[data])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query_equals_its_sql_definition(request, comparisons, name, data):
+    comparisons[request.node.nodeid].result()
