@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from doseflow.model import FIRST_DOSE, SECOND_DOSE
@@ -22,46 +22,50 @@ def _numbered_doses(warehouse: Warehouse) -> GroupedData:
     return doses.dropna(subset=COURSE).groupBy(*COURSE)
 
 
+def _day_of(kind: str) -> Column:
+    return F.when(F.col("dose_fk") == kind, F.col("dia"))
+
+
 def started_courses(warehouse: Warehouse, *carried: str) -> DataFrame:
     """The courses with a dated first dose: `first_dose` and the next `second_dose`, if any.
 
-    The `carried` columns come from the starting dose, the one with the lowest id on the first day.
-    A course's second doses are gathered as a set of days, which the calendar keeps small even for
-    a placeholder patient.
+    `id`, `estabelecimento_fk` and the `carried` columns are those of the starting dose, the one
+    with the lowest id on the first day. A course's second doses are gathered as a set of days,
+    which the calendar keeps small even for a placeholder patient.
     """
-    kind, day = F.col("dose_fk"), F.col("dia")
-    opening = F.struct("dia", "id", *carried) if carried else F.struct("dia")
+    opening = F.struct(F.col("dia").alias("first_dose"), "id", "estabelecimento_fk", *carried)
     courses = _numbered_doses(warehouse).agg(
-        F.min(F.when((kind == FIRST_DOSE) & day.isNotNull(), opening)).alias("start"),
-        F.collect_set(F.when(kind == SECOND_DOSE, day)).alias("second_days"),
-    )
-    later = F.filter("second_days", lambda second: second > F.col("start.dia"))
-    return courses.where(F.col("start").isNotNull()).select(
-        *COURSE,
-        F.col("start.dia").alias("first_dose"),
-        F.array_min(later).alias("second_dose"),
-        *[f"start.{name}" for name in carried],
+        F.min(F.when(_day_of(FIRST_DOSE).isNotNull(), opening)).alias("start"),
+        F.collect_set(_day_of(SECOND_DOSE)).alias("second_days"),
     )
+    later = F.filter("second_days", lambda second: second > F.col("start.first_dose"))
+    started = courses.where(F.col("start").isNotNull())
+    return started.select(*COURSE, "start.*", F.array_min(later).alias("second_dose"))
 
 
 def dropout(warehouse: Warehouse) -> DataFrame:
-    """Per vaccine and starting month, the share of courses that never had a second dose."""
+    """Per vaccine and starting month, the share of courses that never had a later second dose."""
+    courses = _numbered_doses(warehouse).agg(
+        F.min(_day_of(FIRST_DOSE)).alias("first_dose"),
+        F.max(_day_of(SECOND_DOSE)).alias("last_second_dose"),
+    )
+    completed = F.count_if(F.col("last_second_dose") > F.col("first_dose"))
     return (
-        started_courses(warehouse)
+        courses.dropna(subset="first_dose")
         .groupBy("vacina_fk", F.trunc("first_dose", "month").alias("mes"))
-        .agg(F.count("*").alias("started"), F.count("second_dose").alias("completed"))
+        .agg(F.count("*").alias("started"), completed.alias("completed"))
         .withColumn("dropout", 1 - F.col("completed") / F.col("started"))
     )
 
 
 def overdue(warehouse: Warehouse, as_of: date, due_after: int = DUE_AFTER_DAYS) -> DataFrame:
     """The courses whose second dose was overdue on `as_of`, and the facility that began them."""
+    days_overdue = (F.datediff(F.lit(as_of), "first_dose") - due_after).alias("days_overdue")
     return (
-        started_courses(warehouse, "estabelecimento_fk")
-        .withColumn("days_overdue", F.datediff(F.lit(as_of), "first_dose") - due_after)
-        .where(F.col("days_overdue") > 0)
+        started_courses(warehouse)
         .where(F.isnull("second_dose") | (F.col("second_dose") > as_of))
-        .drop("second_dose")
+        .select(*COURSE, "first_dose", "estabelecimento_fk", days_overdue)
+        .where(F.col("days_overdue") > 0)
     )
 
 
@@ -70,7 +74,6 @@ def sequence_errors(warehouse: Warehouse, min_days: int = 14) -> DataFrame:
 
     Doses without a day say nothing about order, but an undated first dose is not a missing one.
     """
-    kind, day = F.col("dose_fk"), F.col("dia")
     waited = F.datediff("second_dose", "first_dose")
     problem = (
         F.when(~F.col("started"), "no_first_dose")
@@ -80,9 +83,9 @@ def sequence_errors(warehouse: Warehouse, min_days: int = 14) -> DataFrame:
     return (
         _numbered_doses(warehouse)
         .agg(
-            F.bool_or(kind == FIRST_DOSE).alias("started"),
-            F.min(F.when(kind == FIRST_DOSE, day)).alias("first_dose"),
-            F.min(F.when(kind == SECOND_DOSE, day)).alias("second_dose"),
+            F.bool_or(F.col("dose_fk") == FIRST_DOSE).alias("started"),
+            F.min(_day_of(FIRST_DOSE)).alias("first_dose"),
+            F.min(_day_of(SECOND_DOSE)).alias("second_dose"),
         )
         .select(*COURSE, "first_dose", "second_dose", problem.alias("problem"))
         .dropna(subset="problem")

@@ -15,12 +15,11 @@ _LEVELS = {"estabelecimento": "estabelecimento_fk", "municipio": "municipio_fk",
 
 def drill_down(warehouse: Warehouse) -> DataFrame:
     """Doses and distinct patients per facility, municipality, state and in total (`nivel`)."""
-    visits = count_by(warehouse["Aplicacao"], "estabelecimento_fk", "paciente_fk")
     finest = [F.when(F.grouping(column) == 0, level) for level, column in _LEVELS.items()]
     hierarchy = list(reversed(_LEVELS.values()))
+    visits = count_by(with_place(warehouse["Aplicacao"], warehouse), *hierarchy, "paciente_fk")
     return (
-        with_place(visits, warehouse, spread_by="paciente_fk")
-        .rollup(*hierarchy)
+        visits.rollup(*hierarchy)
         .agg(
             F.coalesce(*finest, F.lit("total")).alias("nivel"),
             F.sum("doses").alias("doses"),
@@ -49,7 +48,7 @@ def leaders_per_state(warehouse: Warehouse, k: int = 10) -> DataFrame:
 
 def flows(warehouse: Warehouse) -> DataFrame:
     """Doses and patients from each home municipality (`origem`) to each facility's (`destino`)."""
-    doses = with_facility(warehouse["Aplicacao"], warehouse, spread_by="id")
+    doses = with_facility(warehouse["Aplicacao"], warehouse)
     pairs = (
         patient_doses(doses, warehouse, "municipio_fk")
         .groupBy(F.col("residencia_fk").alias("origem"), F.col("municipio_fk").alias("destino"))

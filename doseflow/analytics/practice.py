@@ -72,7 +72,7 @@ def batch_reach(warehouse: Warehouse) -> DataFrame:
     batch = F.translate(F.trim("lote"), string.ascii_lowercase, string.ascii_uppercase)
     doses = dated_doses(warehouse).where(F.trim("lote") != "")
     return (
-        with_facility(doses, warehouse, spread_by="id", how="left")
+        with_facility(doses, warehouse, how="left")
         .groupBy("vacina_fk", batch.alias("lote"))
         .agg(
             F.count("*").alias("doses"),

@@ -1,6 +1,7 @@
 -- with dated_doses
 SELECT vacina_fk,
-       translate(trim(lote, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS lote,
+       translate(trim(lote, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+           AS lote,
        count(*) AS doses,
        count(DISTINCT paciente_fk) AS patients,
        count(DISTINCT estabelecimento_fk) AS facilities,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from doseflow.operators.counts import count_by, share
 from doseflow.operators.joins import lookup
 from doseflow.operators.keyed import keep_first
-from doseflow.reports.doses import dated_doses, sum_doses, with_facility
+from doseflow.reports.doses import dated_doses, facilities, sum_doses
 from doseflow.sources.warehouse import Warehouse
 from doseflow.storage.scratch import materialize
 
@@ -41,7 +41,7 @@ def score_days(warehouse: Warehouse, threshold: float = 5.0) -> DataFrame:
     """
     doses = dated_doses(warehouse).dropna(subset=_DAY)
     counts = count_by(doses, *_DAY, "vacina_fk")
-    typed = with_facility(counts, warehouse, spread_by="dia", how="left").select(
+    typed = counts.join(facilities(warehouse), _FACILITY, "left").select(
         *_DAY,
         # Wrapped in structs, an unknown type or vaccine is a category that joins like any other.
         F.struct("tipo_fk").alias("type"),
@@ -79,7 +79,7 @@ def _volumes(cells: DataFrame) -> DataFrame:
     own, others = Window.partitionBy(_FACILITY), F.col("others")
     given, exposure = F.sum(doses).over(own) - doses, F.sum(others).over(own) - others
     like_peers = others * (given + F.col("peer_doses")) / (exposure + F.col("peer_others"))
-    # Being smaller than its peers is no error: only its own days can show that a facility fell short.
+    # Being smaller than its peers is no error: only its own days can show a shortfall.
     ceiling = F.greatest(others * F.try_divide(given, exposure), doses)
 
     expected = F.col("expected_doses")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -39,9 +38,9 @@ def score_courses(
     split = F.when(first_dose < test_from, "train").when(first_dose < open_from, "test")
     missed = F.isnull("second_dose") | (F.datediff("second_dose", first_dose) > within)
 
-    courses = started_courses(warehouse, "estabelecimento_fk", "estrategia_fk")
+    courses = started_courses(warehouse, "estrategia_fk")
     described = (
-        with_facility(courses, warehouse, spread_by=COURSE, how="left")
+        with_facility(courses, warehouse, how="left")
         .join(patients(warehouse), "paciente_fk", "left")
         .select(
             *COURSE,
@@ -77,5 +76,5 @@ def _with_risk(courses: DataFrame) -> DataFrame:
     regression = LogisticRegression(
         weightCol="courses", regParam=_PENALTY / total, standardization=False, tol=1e-4
     )
-    scored = Pipeline(stages=[hasher, regression]).fit(cells).transform(courses)
+    scored = regression.fit(hasher.transform(cells)).transform(hasher.transform(courses))
     return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])

@@ -11,7 +11,7 @@ in the postcode would be expected to agree by chance, the less a match means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseflow.analytics.networks import shared_documents
@@ -98,8 +98,9 @@ def _clue_holders(profiles: DataFrame, doses: DataFrame) -> DataFrame:
     `strangers` is the number of ids, beyond a pair, that are taken to have the clue as well.
     """
     kinds = union_all(
-        doses.select("id", F.lit(name).alias("evidence"), F.lit(unseen).alias("unseen"), *history)
-        .dropna()
+        doses.dropna(subset=["id", *history]).select(
+            "id", F.lit(name).alias("evidence"), F.lit(unseen).alias("unseen"), *history
+        )
         for name, (history, unseen) in _EVIDENCE.items()
     )
     clues = kinds.select("id", F.struct(*kinds.columns[1:]).alias("clue")).distinct()

@@ -81,9 +81,9 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     An anti join can only broadcast `stored`. When it is `rows` that is small, the stored keys are
     first cut down to those in question, so that a small load never shuffles a large table.
     """
-    held, offered = stored.select(*keys), rows.select(*keys)
-    if not fits_broadcast(held) and fits_broadcast(offered):
-        held = held.join(F.broadcast(offered), list(keys), "left_semi")
+    held = stored.select(*keys)
+    if not fits_broadcast(held) and fits_broadcast(rows):
+        held = held.join(F.broadcast(rows), list(keys), "left_semi")
     return rows.join(held, list(keys), "left_anti")
 
 

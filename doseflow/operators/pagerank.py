@@ -18,7 +18,7 @@ _DECAY_PER_BLOCK = 0.4
 
 _ITERATION_SETTINGS = {
     # The partitioning is chosen from the counted edges, and is not to be revised from estimates
-    # that grow with every join. So the edges are shuffled once, and only the masses move afterwards.
+    # that grow with every join. So the edges are shuffled once, and then only the masses move.
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.maxSinglePartitionBytes": str(2**63 - 1),
     # All steps run the same generated code, which is compiled once if its names are the same too.

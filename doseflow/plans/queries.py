@@ -117,7 +117,7 @@ def extract_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sexes = warehouse.pick("Paciente", paciente_fk="id", sexo="sexo")
     doses = lookup(warehouse["Aplicacao"], sexes, "paciente_fk", spread_by="id")
-    return with_facility(doses, warehouse, spread_by="id", how="left").select(
+    return with_facility(doses, warehouse, how="left").select(
         "id", "data_aplicacao", "paciente_fk", "estabelecimento_fk", "sexo", "municipio_fk"
     )
 

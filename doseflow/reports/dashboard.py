@@ -12,6 +12,7 @@ from doseflow.reports.doses import (
     dose_weekday,
     doses_in,
     patient_doses,
+    place_counts,
     place_doses,
     recorded_sites,
     sum_doses,
@@ -45,7 +46,7 @@ def weekdays(warehouse: Warehouse, city: str | None = None) -> DataFrame:
 
 def rank_municipalities(facility_doses: DataFrame, warehouse: Warehouse, k: int) -> DataFrame:
     """The `k` leading municipality names, given the `doses` of each `estabelecimento_fk`."""
-    totals = sum_doses(with_place(facility_doses, warehouse), "municipio", name="total_doses")
+    totals = sum_doses(place_counts(facility_doses, warehouse), "municipio", name="total_doses")
     return top(totals, "total_doses", "municipio", k)
 
 
@@ -131,7 +132,7 @@ def charts(warehouse: Warehouse, city: str = DEFAULT_CITY) -> DataFrame:
 def every_city(warehouse: Warehouse) -> DataFrame:
     """The age-band and weekday reports of all named cities, at the cost of running each once."""
     doses = warehouse["Aplicacao"]
-    ages = patient_doses(with_place(doses, warehouse, spread_by="id"), warehouse, "municipio")
+    ages = patient_doses(with_place(doses, warehouse), warehouse, "municipio")
     days = place_doses(doses, warehouse, dose_weekday())
     labelled = union_all(
         counts.select("municipio", F.lit(name).alias("report"), label.alias("label"), "doses")

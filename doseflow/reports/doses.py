@@ -1,13 +1,11 @@
 """The joins from a dose to its patient, place and site, which reports and analyses share.
 
-All are inner joins, so a dose with a missing link drops out. Callers count doses per foreign key
-first where they can: the join then sees one row for a hot patient or facility, not all its doses.
+By default a dose with a missing link drops out. Callers count doses per foreign key first where
+they can: the join then sees one row for a hot patient or facility, not all its doses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +19,12 @@ from doseflow.storage.scratch import materialize
 
 
 def dated_doses(warehouse: Warehouse) -> DataFrame:
-    """The doses with `dia`, their UTC day, which is null if the date cannot be read."""
-    return warehouse["Aplicacao"].withColumn("dia", dose_day("data_aplicacao"))
+    """The doses with `dia`, their UTC day, which is null if the date cannot be read.
+
+    Spark copies a plain column's expression into every filter and join on it. As the output of a
+    one-row generator, each date is parsed only once.
+    """
+    return warehouse["Aplicacao"].withColumn("dia", F.explode(F.array(dose_day("data_aplicacao"))))
 
 
 def dose_weekday() -> Column:
@@ -42,33 +44,40 @@ def patient_doses(doses: DataFrame, warehouse: Warehouse, *groups: str) -> DataF
     return count_by(doses, "paciente_fk", *groups).join(patients(warehouse), "paciente_fk")
 
 
-def with_facility(
-    rows: DataFrame, warehouse: Warehouse, spread_by: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Add the `municipio_fk` and `tipo_fk` of each row's `estabelecimento_fk`."""
-    facilities = warehouse.pick(
+def facilities(warehouse: Warehouse) -> DataFrame:
+    """The `municipio_fk` and `tipo_fk` of each `estabelecimento_fk`."""
+    return warehouse.pick(
         "Estabelecimento", estabelecimento_fk="id", municipio_fk="municipio_fk", tipo_fk="tipo_fk"
     )
-    return lookup(rows, facilities, "estabelecimento_fk", spread_by=spread_by, how=how)
 
 
-def with_place(
-    rows: DataFrame, warehouse: Warehouse, spread_by: str = "estabelecimento_fk"
-) -> DataFrame:
-    """Add where each row's facility is: `municipio_fk`, its name `municipio`, and `uf_sigla`.
+def with_facility(doses: DataFrame, warehouse: Warehouse, how: str = "inner") -> DataFrame:
+    """Add the columns of `facilities` to each dose."""
+    table, probe = facilities(warehouse), warehouse["Aplicacao"]
+    return lookup(doses, table, "estabelecimento_fk", spread_by="id", how=how, probe=probe)
 
-    Rows that are not yet counted per facility need a `spread_by` that varies within a facility.
-    """
+
+def _with_municipality(rows: DataFrame, warehouse: Warehouse, spread_by: str) -> DataFrame:
     places = warehouse.pick(
         "Municipio", municipio_fk="codigo", municipio="nome", uf_sigla="uf_sigla"
     )
-    located = with_facility(rows, warehouse, spread_by).drop("tipo_fk")
-    return lookup(located, places, "municipio_fk", spread_by=spread_by, how="inner")
+    return lookup(rows, places, "municipio_fk", spread_by=spread_by, how="inner")
+
+
+def with_place(doses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add where each dose was given: `municipio_fk`, its name `municipio`, and `uf_sigla`."""
+    return _with_municipality(with_facility(doses, warehouse), warehouse, spread_by="id")
+
+
+def place_counts(counts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """`with_place` for counts per facility, in which no facility is hot any more."""
+    located = counts.join(facilities(warehouse), "estabelecimento_fk")
+    return _with_municipality(located, warehouse, spread_by="estabelecimento_fk")
 
 
 def place_doses(doses: DataFrame, warehouse: Warehouse, *groups: Column | str) -> DataFrame:
     """The number of `doses` per facility and `groups`, with the facility's place."""
-    return with_place(count_by(doses, "estabelecimento_fk", *groups), warehouse)
+    return place_counts(count_by(doses, "estabelecimento_fk", *groups), warehouse)
 
 
 def doses_in(warehouse: Warehouse, city: str | None) -> DataFrame:
@@ -76,19 +85,16 @@ def doses_in(warehouse: Warehouse, city: str | None) -> DataFrame:
 
     The city's facilities are found first, so the other doses are dropped as they are read.
     """
+    doses = warehouse["Aplicacao"]
     if city is None:
-        return warehouse["Aplicacao"]
-    places = warehouse["Municipio"].where(F.col("nome") == city)
-    facilities = (
-        warehouse.pick("Estabelecimento", estabelecimento_fk="id", codigo="municipio_fk")
-        .join(places, "codigo", "left_semi")
-        .drop("codigo")
-    )
-    if not fits_broadcast(facilities):
+        return doses
+    places = warehouse.pick("Municipio", municipio_fk="codigo", nome="nome")
+    named = places.where(F.col("nome") == city)
+    local = facilities(warehouse).join(named, "municipio_fk", "semi").select("estabelecimento_fk")
+    if not fits_broadcast(local):
         # Spark's estimate ignores the filter. Once written, the few that are left show their size.
-        facilities = materialize(facilities, "city-facilities")
-    doses = warehouse["Aplicacao"]
-    return lookup(doses, facilities, "estabelecimento_fk", spread_by="id", how="left_semi")
+        local = materialize(local, "city-facilities")
+    return lookup(doses, local, "estabelecimento_fk", spread_by="id", how="left_semi")
 
 
 def site_labels(warehouse: Warehouse) -> DataFrame:

@@ -23,7 +23,7 @@ def _attach(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _placed(warehouse: Warehouse, city: str | None = None) -> DataFrame:
-    placed = doses.with_place(doses.doses_in(warehouse, city), warehouse, spread_by="id")
+    placed = doses.with_place(doses.doses_in(warehouse, city), warehouse)
     return placed.select("id", "paciente_fk", *_PLACE)
 
 

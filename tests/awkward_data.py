@@ -127,7 +127,8 @@ class _Maker:
         whole = self.array()
         lists = [whole[:-1], whole[:-9], f"{whole}]", f"{whole} x", f"{whole},{whole}"]
         mixed = [f"{whole[:-1]}, {other}]" for other in ("null", "3", '"{}"', "[]")]
-        return self.random.choice([*lists, *mixed, "[]", "null", "{}", '"x"', "[{'a': 1}]", "", " "])
+        others = ["[]", "null", "{}", '"x"', "[{'a': 1}]", "", " "]
+        return self.random.choice([*lists, *mixed, *others])
 
     def answer(self) -> tuple[int | None, str | None]:
         good = f'{{"total": [1], "{PAGE_RECORDS_KEY}": {self.array()}}}'
@@ -144,9 +145,8 @@ class _Maker:
         rows = []
         for run_id in self.ids(40):
             for page in [-1, 0, 1, 2, 3, 4, 100, 2**31 - 1]:
-                copies = self.random.choice([0, 1, 1, 1, 1, 1, 1, 2, 3]) if 0 <= page < 5 else (
-                    self.random.random() < 0.2
-                )
+                usual = 0 <= page < 5
+                copies = self.random.choice([0, 1, 1, 1, 1, 1, 1, 2, 3] if usual else [0, 0, 0, 1])
                 rows += [(run_id, page, *self.answer(), _START)] * copies
         self.random.shuffle(rows)
         types = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.timestamp("us", "UTC")]
@@ -168,7 +168,9 @@ class _Maker:
             for key in keys
         ]
         ages = [None, -1, 0, 11, 12, 17, 18, 59, 60, 2**31 - 1]
-        return [{**row, "idade": self.random.choice(ages)} if "idade" in row else row for row in rows]
+        if "idade" in fields:
+            return [{**row, "idade": self.random.choice(ages)} for row in rows]
+        return rows
 
 
 def write_awkward_folder(folder: Path, seed: int = 1, empty: bool = False) -> None:
@@ -180,7 +182,8 @@ def write_awkward_folder(folder: Path, seed: int = 1, empty: bool = False) -> No
         "api_pages": maker.pages(),
         "snapshot_files": maker.files(),
         "wh_codigo": arrow_table(codes, CODES_SCHEMA),
-        **{f"wh_{t.name.lower()}": arrow_table(maker.stored_rows(t), t.schema) for t in MAIN_TABLES},
     }
+    for stored in MAIN_TABLES:
+        tables[f"wh_{stored.name.lower()}"] = arrow_table(maker.stored_rows(stored), stored.schema)
     for name, table in tables.items():
         pq.write_table(table.slice(0, 0) if empty else table, folder / f"{name}.parquet")

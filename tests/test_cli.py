@@ -35,7 +35,8 @@ def test_one_command_goes_from_the_service_to_a_warehouse(run, tmp_path, monkeyp
 
     warehouse = tmp_path / "warehouse"
     assert run("report", warehouse, "doses_by_weekday", "--city", "Ouro Preto") == [("Domingo", 2)]
-    assert run("sql", warehouse, "SELECT id FROM Aplicacao WHERE id > :x", "--set", "x=a") == [("b",)]
+    statement = "SELECT id FROM Aplicacao WHERE id > :x"
+    assert run("sql", warehouse, statement, "--set", "x=a") == [("b",)]
     assert run("query", warehouse, "top_k", "--set", "column=id", "--set", "k=1") == [("a", 1)]
     again = run("extract", tmp_path / "pages", tmp_path / "other", "--max-pages", 1, "--no-save")
     assert again == [(7, "end", 1, 2, None)]

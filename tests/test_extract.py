@@ -48,9 +48,9 @@ def pages(spark):
 
 def test_the_stop_page_decides_the_outcome(spark, location, caplog):
     rows = [
-        page
+        (run, page, *answer)
         for run, (status, text, _) in enumerate(SECOND_PAGES)
-        for page in [(run, 0, 200, body("a", "b")), (run, 1, status, text), (run, 2, 200, body("c"))]
+        for page, answer in enumerate([(200, body("a", "b")), (status, text), (200, body("c"))])
     ]
     expected = [
         (run, outcome, 1, 2, None if outcome == "failed" else 2)

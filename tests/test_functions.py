@@ -88,7 +88,8 @@ def test_json_must_be_one_complete_value_of_the_shape(spark):
     # The broken texts are made up for the test.
     broken = ['[{"a": 1}', '[{"a": 1}] x', '[{"a": 1}]]', "[],[]", '{"a": 1}', '[{"a": 1}, 2]']
     lax = ["[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', '[{"a": 1},]', "", None]
-    expected = dict.fromkeys(broken + lax) | {' [{"a": 1}, {"A": 2}]\n': (("1",), (None,)), "[]": ()}
+    sound = {' [{"a": 1}, {"A": 2}]\n': (("1",), (None,)), "[]": ()}
+    expected = dict.fromkeys(broken + lax) | sound
     texts = frame(spark, [(text,) for text in expected], "text string")
     shape = ArrayType(StructType().add("a", "string"))
     assert dict(listed(with_json(texts, "parsed", F.col("text"), shape))) == expected

@@ -205,8 +205,8 @@ def test_split_patients_are_matched_and_strangers_are_not(spark):
             aged = str(age + (n == 2 and person % 2))
             records.append(record(doc=f"{person}-{n}", patient=patient, age=aged, **traits, **shot))
 
-    found = set(listed(duplicates.probable_duplicates(feed_of(spark, *records)).drop("probability")))
-    pairs = {row[:2] for row in found}
+    found = duplicates.probable_duplicates(feed_of(spark, *records))
+    pairs = set(listed(found, "codigo_paciente", "same_as"))
     assert len(pairs & twins) >= 0.9 * len(twins)
     assert len(pairs & twins) >= 0.9 * len(pairs)
 
@@ -223,7 +223,8 @@ def test_a_block_gives_one_match_per_id_and_none_for_a_shared_document(spark):
         record(doc="y", patient="unknown"),
     )
     found = duplicates.probable_duplicates(feed, min_probability=0)
-    assert_rows(found.select("codigo_paciente", "same_as"), [(f"copy{n}", "main") for n in range(30)])
+    expected = [(f"copy{n}", "main") for n in range(30)]
+    assert_rows(found.select("codigo_paciente", "same_as"), expected)
 
 
 @pytest.mark.parametrize(

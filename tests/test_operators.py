@@ -37,7 +37,8 @@ def test_the_whole_first_row_wins(spark):
 
 
 def test_ties_go_by_label_with_null_last(spark):
-    counts = frame(spark, [(None, 2), ("b", 2), ("B", 2), ("z", 3), ("a", 1)], "label string, n int")
+    rows = [(None, 2), ("b", 2), ("B", 2), ("z", 3), ("a", 1)]
+    counts = frame(spark, rows, "label string, n int")
     assert listed(top(counts, "n", "label", 4)) == [("z", 3), ("B", 2), ("b", 2), (None, 2)]
 
 
@@ -127,5 +128,6 @@ def test_pagerank_solves_its_equations(spark):
         frame(spark, [(*e, w) for e, w in edges.items()], "source long, target long, weight long"),
         damping=0.6,
     )
-    assert dict(listed(scores)) == pytest.approx(exact_pagerank([*range(10)], edges, 0.6), abs=1e-10)
+    exact = exact_pagerank([*range(10)], edges, 0.6)
+    assert dict(listed(scores)) == pytest.approx(exact, abs=1e-10)
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
