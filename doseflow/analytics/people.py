@@ -18,6 +18,7 @@ _TRAITS = {"by_sexo": "sexo", "by_raca": "raca_cor_fk", "by_faixa": "faixa_etari
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of about 0.8%.
 _SKETCH_BITS = 14
+_KIND = "sketch table"
 _MONTHS = "months"
 _MONTHS_SCHEMA = "vacina_fk string, mes date, doses bigint, people binary"
 
@@ -97,7 +98,7 @@ def save_monthly_sketches(warehouse: Warehouse, location: str, append: bool = Fa
             F.hll_sketch_agg(F.xxhash64("paciente_fk"), _SKETCH_BITS).alias("people"),
         )
     )
-    release = Release(warehouse.spark, location)
+    release = Release(warehouse.spark, location, _KIND)
     (release.append if append else release.replace)(_MONTHS, sketches)
     release.publish()
 
@@ -105,7 +106,7 @@ def save_monthly_sketches(warehouse: Warehouse, location: str, append: bool = Fa
 def reached_to_date(spark: SparkSession, location: str) -> DataFrame:
     """Estimated distinct patients per vaccine, in each month and so far, from stored sketches."""
     months = (
-        Release.existing(spark, location)
+        Release.existing(spark, location, _KIND)
         .read(_MONTHS, _MONTHS_SCHEMA)
         .groupBy("vacina_fk", "mes")
         .agg(F.sum("doses").alias("doses"), F.hll_union_agg("people").alias("people"))

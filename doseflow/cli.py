@@ -149,8 +149,8 @@ def _unused(spark: SparkSession, args: Args) -> None:
 
 
 def _publish(spark: SparkSession, args: Args) -> None:
-    """Publish the analysts' wide dose table."""
-    dose_table.publish(open_warehouse(spark, args.warehouse), args.location)
+    """Publish the analysts' wide dose table, and print its folder."""
+    print(dose_table.publish(open_warehouse(spark, args.warehouse), args.location))
 
 
 def _report(spark: SparkSession, args: Args) -> DataFrame:

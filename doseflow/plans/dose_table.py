@@ -12,6 +12,7 @@ from doseflow.storage.releases import Release
 
 NO_DAY = "sem_data"
 
+_KIND = "dose table"
 _DOSES = "doses"
 _SCHEMA = (
     "id string, dia date, idade int, vacina string, municipio string, uf string, "
@@ -40,18 +41,20 @@ def wide_doses(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def publish(warehouse: Warehouse, location: str) -> None:
+def publish(warehouse: Warehouse, location: str) -> str:
     """Replace the table at `location`, with one folder per month and one for doses without a day.
 
-    Rebalancing gives a quiet month one file and splits a busy month over many tasks.
+    Returns the folder above them, which any Parquet reader can open. Rebalancing gives a quiet
+    month one file and splits a busy month over many tasks.
     """
     month = F.coalesce(F.col("dia").cast("string").substr(1, len("YYYY-MM")), F.lit(NO_DAY))
-    release = Release(warehouse.spark, location)
+    release = Release(warehouse.spark, location, _KIND)
     monthly = wide_doses(warehouse).withColumn("mes", month).hint("rebalance", "mes")
     release.replace(_DOSES, monthly, partition_by=["mes"])
     release.publish()
+    return release.folders[_DOSES][0]
 
 
 def read_dose_table(spark: SparkSession, location: str) -> DataFrame:
     """The published table. A filter on `mes`, such as '2025-03', reads only that month's folder."""
-    return Release.existing(spark, location).read(_DOSES, _SCHEMA)
+    return Release.existing(spark, location, _KIND).read(_DOSES, _SCHEMA)

@@ -11,7 +11,7 @@ import logging
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseflow.operators.counts import count_by
@@ -20,7 +20,7 @@ from doseflow.operators.joins import lookup
 from doseflow.operators.sequences import SLICE, with_running_sum
 from doseflow.sources.pages import FAILED, GOOD, PAGE_KEY, classify_pages, distinct_pages
 from doseflow.sources.service import Paging, Service, scan_pages
-from doseflow.sources.snapshots import RECORD_LINES, record_lines, saved_records
+from doseflow.sources.snapshots import RECORD_LINES, SNAPSHOT, record_lines, saved_records
 from doseflow.storage.releases import Release
 from doseflow.storage.scratch import materialize
 
@@ -132,17 +132,16 @@ def extract(
     if location is None:
         raise ValueError("saving a snapshot needs a location")
 
-    release = Release(pages.sparkSession, location)
+    release = Release(pages.sparkSession, location, SNAPSHOT)
     release.folders.clear()
     failed = F.col("outcome") == FAILED
     _save_pages(release, pages, runs.kept.where(~failed), attempt=1)
     # A failed run has saved nothing, so a later `resume` has to start it from page 0.
-    seen = Observation()
     progress = runs.stops.withColumn("stop", F.when(failed, 0).otherwise(F.col("stop")))
-    release.replace(_STOPS, progress.observe(seen, F.count_if(failed).alias("failed")))
+    release.replace(_STOPS, progress)
     release.publish(attempt=1)
-    if seen.get["failed"]:
-        log.warning("%d runs failed and supply no records", seen.get["failed"])
+    if count := runs.stops.where(failed).count():
+        log.warning("%d runs failed and supply no records", count)
 
     saved = count_by(saved_records(release), "run_id", name="saved")
     return summary.join(saved, "run_id", "left").withColumn(
@@ -156,7 +155,7 @@ def resume(pages: DataFrame, location: str, max_pages: int | None = None) -> Non
     Unlike `extract`, this saves a run's kept pages however the run ends. Records and progress are
     published together, so an attempt that dies leaves no trace and one can always run another.
     """
-    release = Release(pages.sparkSession, location)
+    release = Release(pages.sparkSession, location, SNAPSHOT)
     runs = apply_stop_rule(pages, max_pages, release.read(_STOPS, _STOPS_SCHEMA))
     if release.number and runs.kept.isEmpty():
         return
@@ -174,7 +173,7 @@ def with_run_totals(counts: DataFrame) -> DataFrame:
 
 def saved_pages(spark: SparkSession, location: str) -> DataFrame:
     """Per page of a snapshot: the `records` it holds, the running `total`, and the `attempt`."""
-    release = Release.existing(spark, location)
+    release = Release.existing(spark, location, SNAPSHOT)
     counts = count_by(saved_records(release), *PAGE_KEY, name="records")
     pages = counts.join(release.read(_SAVED_PAGES, _SAVED_PAGES_SCHEMA), PAGE_KEY)
     totals = with_run_totals(materialize(pages, "page-counts"))

@@ -44,7 +44,7 @@ def split_feed(feed: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
     """
     marked = with_reasons(check_feed(feed))
     verdict = F.when(F.col("reasons") == "", "sound").otherwise("quarantined")
-    release = Release(feed.sparkSession, location)
+    release = Release(feed.sparkSession, location, "validated feed")
     written = release.replace(
         "records", marked.withColumn("verdict", verdict), partition_by=["verdict"]
     )

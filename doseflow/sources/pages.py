@@ -12,6 +12,9 @@ from doseflow.storage.releases import Release
 
 PAGE_KEY = ["run_id", "page"]
 PAGE_SCHEMA = "run_id bigint, page int, status int, fetched_at timestamp, body string"
+
+# The kind of output that a scan publishes, and its dataset of responses.
+PAGE_STORE = "page store"
 RESPONSES = "responses"
 
 # The kinds of page. Only a good page has records.
@@ -25,7 +28,7 @@ _HTTP_OK = 200
 
 def read_pages(spark: SparkSession, location: str) -> DataFrame:
     """The responses that a scan has published at `location`, or that lie there as plain Parquet."""
-    release = Release(spark, location)
+    release = Release(spark, location, PAGE_STORE)
     if release.number:
         return release.read(RESPONSES, PAGE_SCHEMA)
     return spark.read.schema(PAGE_SCHEMA).parquet(location)

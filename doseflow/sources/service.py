@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from doseflow.sources.pages import PAGE_KEY, PAGE_SCHEMA, RESPONSES, distinct_pages
+from doseflow.sources.pages import PAGE_KEY, PAGE_SCHEMA, PAGE_STORE, RESPONSES, distinct_pages
 from doseflow.storage.releases import Release
 
 _ASKED = "asked"
@@ -134,7 +134,7 @@ def scan_pages(service: Service, runs: DataFrame, location: str, paging: Paging)
     Failures are stored like any other response. The store also remembers how far each run has
     asked, so calling again, with the same or a higher page limit, asks for no page twice.
     """
-    release = Release(runs.sparkSession, location)
+    release = Release(runs.sparkSession, location, PAGE_STORE)
     asked = release.read(_ASKED, _ASKED_SCHEMA)
     behind = (
         runs.select(F.col("run_id").cast("long"))

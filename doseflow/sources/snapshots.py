@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -28,8 +28,11 @@ from doseflow.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The kind of output, and the dataset that holds the lines of a feed or of a page snapshot.
+SNAPSHOT = "snapshot"
 FEED_LINES = "feed"
 RECORD_LINES = "records"
+
 ARRAY_FILE_SCHEMA = "file_id bigint, saved_at timestamp, file_text string"
 
 _RECORD_LINE = '{"run_id":%s,"page":%s,"pos":%s,"record":%s}'
@@ -44,7 +47,7 @@ _RECORD_LINE_SCHEMA = (
 
 def save_feed(feed: DataFrame, location: str) -> None:
     """Replace the snapshot at `location` with `feed`, as UTF-8 JSON with null fields spelt out."""
-    release = Release(feed.sparkSession, location)
+    release = Release(feed.sparkSession, location, SNAPSHOT)
     lines = check_feed(feed).select("ord", *FEED_FIELDS)
     release.folders.clear()
     release.replace(FEED_LINES, lines, "json", ignoreNullFields="false")
@@ -65,7 +68,7 @@ def saved_records(release: Release) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """A feed snapshot or a page snapshot, as a feed."""
-    release = Release.existing(spark, location)
+    release = Release.existing(spark, location, SNAPSHOT)
     if FEED_LINES not in release.folders:
         return as_feed(saved_records(release), *PAGE_KEY, "pos")
     order = StructType.fromDDL(f"ord {release.notes['order_type']}")
@@ -82,7 +85,7 @@ def read_array_folder(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     # Spark passes over files of no length, but they too are snapshots that were not saved.
-    empty = [(name,) for name in Folder(spark, path).empty_files("*.json")]
+    empty = [(file,) for file in Folder(spark, path).empty_files("*.json")]
     return union_all(
         [
             files.select(name.alias("file_id"), F.col("value").alias("file_text")),
@@ -119,12 +122,8 @@ def scan_array_files(files: DataFrame) -> ScannedFiles:
     exploded = parsed.withColumn("problem", problem).select(
         "file_id", "problem", F.posexplode_outer(readable).alias("pos", "record")
     )
-    seen = Observation()
-    flat = exploded.select("file_id", "problem", "pos", "record.*")
-    scanned = materialize(flat.observe(seen, F.count("problem").alias("unreadable")), "records")
-    if seen.get["unreadable"]:
-        log.warning("%d snapshot files are unreadable and supply nothing", seen.get["unreadable"])
-    return ScannedFiles(
-        records=scanned.where(F.col("pos").isNotNull()).drop("problem"),
-        unreadable=scanned.where(F.col("problem").isNotNull()).select("file_id", "problem"),
-    )
+    scanned = materialize(exploded.select("file_id", "problem", "pos", "record.*"), "records")
+    unreadable = scanned.where(F.col("problem").isNotNull()).select("file_id", "problem")
+    if count := unreadable.count():
+        log.warning("%d snapshot files are unreadable and supply nothing", count)
+    return ScannedFiles(scanned.where(F.col("pos").isNotNull()).drop("problem"), unreadable)

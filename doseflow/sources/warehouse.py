@@ -67,12 +67,10 @@ def from_folders(spark: SparkSession, folders: Mapping[str, Sequence[str]]) -> W
 
 def warehouse_release(spark: SparkSession, location: str) -> Release:
     """The release at `location`. A flat export there counts as the state before the first one."""
-    release = Release(spark, location)
+    release = Release(spark, location, "warehouse")
     if not release.number and release.root.last_matching("wh_*.parquet"):
         for name in DATASETS:
             release.folders[name] = [f"{release.root.uri}/wh_{name.lower()}.parquet"]
-    if not release.folders.keys() <= DATASETS.keys():
-        raise ValueError(f"{location} holds the output of another job, not a warehouse")
     return release
 
 

@@ -31,14 +31,18 @@ class Release:
     """The datasets that were last published at `location`. Number 0 means that none were.
 
     A writer changes this object with `replace` and `append`, and then calls `publish`. Until then
-    other readers of the location see no change.
+    other readers of the location see no change. Stating the `kind` of output, such as "warehouse",
+    keeps a job that is given the wrong location from reading or replacing another job's output.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, kind: str | None = None):
         self.spark = spark
         self.root = Folder(spark, location)
         latest = self.root.last_matching(f"{_RELEASES}/*.json")
         listed = self.root.read_json(latest) if latest else {}
+        self.kind: str | None = listed.get("kind", kind)
+        if kind not in (None, self.kind):
+            raise ValueError(f"{location} holds a {self.kind}, not a {kind}")
         self.number: int = listed.get("number", 0)
         self.notes: Mapping[str, Any] = listed.get("notes", {})
         self.folders: dict[str, list[str]] = {
@@ -47,9 +51,9 @@ class Release:
         }
 
     @classmethod
-    def existing(cls, spark: SparkSession, location: str) -> Release:
+    def existing(cls, spark: SparkSession, location: str, kind: str | None = None) -> Release:
         """The last release, refusing a location that has none, such as a mistyped path."""
-        release = cls(spark, location)
+        release = cls(spark, location, kind)
         if not release.number:
             raise FileNotFoundError(f"nothing has been published at {location}")
         return release
@@ -93,7 +97,7 @@ class Release:
             dataset: [path.removeprefix(f"{self.root.uri}/") for path in paths]
             for dataset, paths in self.folders.items()
         }
-        listed = {"number": number, "notes": notes, "folders": folders}
+        listed = {"kind": self.kind, "number": number, "notes": notes, "folders": folders}
         self.root.create_json(f"{_RELEASES}/{number:010d}.json", listed)
         self.number, self.notes = number, notes
 

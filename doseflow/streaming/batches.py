@@ -36,6 +36,10 @@ class StreamJob(ABC):
     def result(self, spark: SparkSession) -> DataFrame:
         """The written result as of the last finished batch. Any application may read it."""
 
+    def tables(self, spark: SparkSession) -> Release:
+        """The job's tables as of the last finished batch."""
+        return Release(spark, self.location, f"{type(self).__name__} stream")
+
     def files(self, spark: SparkSession, path: str, per_batch: int | None = None) -> DataFrame:
         """The Parquet files that are or will be at `path`, a folder or one file, as a stream."""
         reader = spark.readStream.schema(self.input_schema)
@@ -62,7 +66,7 @@ class StreamJob(ABC):
         After a failure Spark offers the last batch again. If it had been published it is skipped,
         and if not, it is applied to the same tables as the first time.
         """
-        release = Release(batch.sparkSession, self.location)
+        release = self.tables(batch.sparkSession)
         applied = release.notes.get("batch", -1)
         if batch_id < applied:
             raise RuntimeError(f"the checkpoint at {self.location} is older than its tables")

@@ -48,11 +48,11 @@ class PageIngest(StreamJob):
 
     def records(self, spark: SparkSession) -> DataFrame:
         """The landed records: `run_id`, `page`, `pos` and the 51 fields."""
-        return Release(spark, self.location).read("records", _LANDED_SCHEMA)
+        return self.tables(spark).read("records", _LANDED_SCHEMA)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """The pages that were not good, with their status and body."""
-        return Release(spark, self.location).read("quarantine", PAGE_SCHEMA)
+        return self.tables(spark).read("quarantine", PAGE_SCHEMA)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Each page's `outcome`, and its landed `records` and distinct `documents`."""
@@ -80,4 +80,4 @@ class DoseLoad(StreamJob):
         self._doses.add(release, batch)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self._doses.read(Release(spark, self.location))
+        return self._doses.read(self.tables(spark))

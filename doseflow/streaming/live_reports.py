@@ -60,7 +60,7 @@ class AgeBandReport(StreamJob):
         self._report.adjust(release, patients.withColumns(bands))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        report = self._report.read(Release(spark, self.location))
+        report = self._report.read(self.tables(spark))
         return largest_first(report, "total_aplicacoes", "faixa_etaria")
 
 
@@ -91,8 +91,7 @@ class MunicipalityRanking(StreamJob):
         release.replace("ranking", rank_municipalities(counts, warehouse, self.k))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        release = Release(spark, self.location)
-        ranking = release.read("ranking", "municipio string, total_doses bigint")
+        ranking = self.tables(spark).read("ranking", "municipio string, total_doses bigint")
         return largest_first(ranking, "total_doses", "municipio")
 
 
@@ -132,4 +131,4 @@ class DailyCounts(StreamJob):
         self._counts.adjust(release, changes.withColumn("documents", F.isnotnull("id").cast("int")))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self._counts.read(Release(spark, self.location))
+        return self._counts.read(self.tables(spark))

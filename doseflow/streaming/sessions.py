@@ -64,4 +64,4 @@ class UploadSessions(StreamJob):
         self._sessions.add(release, batch.dropna())
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self._sessions.read(Release(spark, self.location))
+        return self._sessions.read(self.tables(spark))
