@@ -12,6 +12,11 @@ _STRICT = {
     "columnNameOfCorruptRecord": "rejected",
 }
 
+# Decimals from 10^7 up or below 10^-3, which Spark would turn into text such as '3.013001E7'.
+_LONG_DECIMAL = r"-?(?:[1-9][0-9]{7,}\.|0\.000)[0-9]+(?=\s*[,}\]])"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_OTHER_TOKEN = rf'[^"0-9-]++|{_JSON_STRING}|(?!{_LONG_DECIMAL})[0-9-][0-9.eE+-]*+'
+
 
 def with_json(rows: DataFrame, name: str, text: Column, shape: DataType) -> DataFrame:
     """Add column `name`: `text` parsed, if it is one complete JSON value of `shape`, else null.
@@ -34,6 +39,21 @@ def with_json(rows: DataFrame, name: str, text: Column, shape: DataType) -> Data
     )
 
 
+def quote_long_decimals(text: Column) -> Column:
+    """JSON `text` with its long decimals in quotes, so that a code like 30130010.0 stays as sent.
+
+    The rewrite costs as much as parsing, so it runs only if the bytes around some dot call for it.
+    """
+
+    def beside_many_digits(between_dots: Column) -> Column:
+        piece = between_dots.cast("binary")
+        ends = F.concat(F.substring(piece, 1, 3), F.substring(piece, -8, 8))
+        return ends.cast("string").rlike(r"\A000|[0-9]{8}\z")
+
+    quoted = F.regexp_replace(text, rf"\G((?:{_OTHER_TOKEN})*+)({_LONG_DECIMAL})", '$1"$2"')
+    return F.when(F.exists(F.split(text, r"\."), beside_many_digits), quoted).otherwise(text)
+
+
 def has_no_nulls(array: Column) -> Column:
     """Whether every element of `array` is present; null for a null array."""
     return F.forall(array, lambda element: element.isNotNull())

@@ -23,7 +23,8 @@ from doseflow.storage.scratch import materialize
 
 def sent_keys(pages: DataFrame) -> DataFrame:
     """Each top-level key and JSON type in the records: how often, in how many runs, if declared."""
-    parsed = parse_pages(distinct_pages(pages), element=MapType(StringType(), VariantType()))
+    any_object = MapType(StringType(), VariantType())
+    parsed = parse_pages(distinct_pages(pages), element=any_object, as_text=False)
     entries = explode_records(parsed).select("run_id", F.explode("record").alias("field", "value"))
     shapes = count_by(
         entries, "run_id", "field", F.schema_of_variant("value").alias("shape"), name="records"

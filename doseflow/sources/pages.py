@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from doseflow.functions.json_text import has_no_nulls, with_json
+from doseflow.functions.json_text import has_no_nulls, quote_long_decimals, with_json
 from doseflow.model import PAGE_RECORDS_KEY, RECORD_SCHEMA
 from doseflow.storage.releases import Release
 
@@ -39,16 +39,21 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(PAGE_KEY)
 
 
-def parse_pages(pages: DataFrame, element: DataType = RECORD_SCHEMA) -> DataFrame:
+def parse_pages(
+    pages: DataFrame, element: DataType = RECORD_SCHEMA, as_text: bool = True
+) -> DataFrame:
     """Add each page's `kind` and, for good pages, its `records` parsed as `element`.
 
     - `http_error`: the service answered with a status other than 200.
     - `good`: the body is a JSON object that lists one or more objects under the records key.
     - `empty`: the body is a JSON object in which that list is missing, null or empty.
     - `failed`: anything else, such as no answer, cut-off JSON or a maintenance page.
+
+    Turn `as_text` off if no value is read as text, so that the spelling of numbers does not matter.
     """
     shape = StructType().add(PAGE_RECORDS_KEY, ArrayType(element))
-    answered = F.when(F.col("status") == _HTTP_OK, F.col("body"))
+    body = quote_long_decimals(F.col("body")) if as_text else F.col("body")
+    answered = F.when(F.col("status") == _HTTP_OK, body)
     listed = F.col("records")[PAGE_RECORDS_KEY]
     kind = (
         F.when(F.col("status") != _HTTP_OK, HTTP_ERROR)
@@ -66,7 +71,7 @@ def parse_pages(pages: DataFrame, element: DataType = RECORD_SCHEMA) -> DataFram
 
 def classify_pages(pages: DataFrame) -> DataFrame:
     """One narrow row per page: its `kind` and its number of `records`. No body is shuffled."""
-    parsed = parse_pages(pages, element=StructType())
+    parsed = parse_pages(pages, element=StructType(), as_text=False)
     records = F.coalesce(F.array_size("records"), F.lit(0)).cast("long")
     return distinct_pages(parsed.select(*PAGE_KEY, "kind", records.alias("records")))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from doseflow.functions.json_text import has_no_nulls, with_json
+from doseflow.functions.json_text import has_no_nulls, quote_long_decimals, with_json
 from doseflow.model import FEED_FIELDS, RECORD_SCHEMA
 from doseflow.operators.frames import constant_rows, union_all
 from doseflow.sources.feed import as_feed, check_feed
@@ -111,7 +111,8 @@ def scan_array_files(files: DataFrame) -> ScannedFiles:
 
     Such a file supplies no records, not even those before the point where it breaks off.
     """
-    parsed = with_json(files, "records", F.col("file_text"), ArrayType(RECORD_SCHEMA))
+    text = quote_long_decimals(F.col("file_text"))
+    parsed = with_json(files, "records", text, ArrayType(RECORD_SCHEMA))
     problem = (
         F.when(has_no_nulls(F.col("records")), None)
         .when(F.col("file_text").rlike(r"\A\s*\["), "broken_array")

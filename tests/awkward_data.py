@@ -110,6 +110,7 @@ class _Maker:
         extras = [
             {},
             {"codigo_documento": 7, "numero_idade_paciente": 34.0, "codigo_vacina": -1},
+            {"codigo_documento": 30130010.0, "codigo_lote_vacina": "x\\\":12345678.0,"},
             {"envio": {"codigo_documento": "interno"}, "CODIGO_DOCUMENTO": True, "": [1, None]},
             {"pos": 1.5, "record": "x", "rejected": None, "a.b": 10**15},
         ]

@@ -1,14 +1,15 @@
 from __future__ import annotations
 
+import json
 from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from doseflow.functions.ages import age_band, whole_number
 from doseflow.functions.days import days_until, dose_day, weekday_name, weekday_number
-from doseflow.functions.json_text import with_json
+from doseflow.functions.json_text import quote_long_decimals, with_json
 from tests.builders import frame
 from tests.comparing import listed
 
@@ -93,3 +94,12 @@ def test_json_must_be_one_complete_value_of_the_shape(spark):
     texts = frame(spark, [(text,) for text in expected], "text string")
     shape = ArrayType(StructType().add("a", "string"))
     assert dict(listed(with_json(texts, "parsed", F.col("text"), shape))) == expected
+
+
+def test_long_decimals_keep_their_digits_and_strings_are_left_alone(spark):
+    numbers = [30130010.0, -12345678.25, 0.0005, 9999999.5, 34.0, 10**20, 1.12345678901]
+    strings = ["12345678.0,", 'x":12345678.0}', "ends with \\", 'é"\\' * 100_000]
+    values = [*numbers, *strings, *numbers]
+    texts = frame(spark, [(json.dumps(values),), ("[0.0005]",), ("[012345678.0]",)], "text string")
+    parsed = with_json(texts, "parsed", quote_long_decimals(F.col("text")), ArrayType(StringType()))
+    assert listed(parsed, "parsed") == [(tuple(map(str, values)),), (("0.0005",),), (None,)]
