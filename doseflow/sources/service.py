@@ -88,8 +88,8 @@ class Service(Protocol):
 class LiveService:
     """Calls `fetch` once per request, over `connections` parallel tasks.
 
-    Each task waits `connections` pauses between its requests and the tasks start one pause apart,
-    so more connections hide the service's latency without raising the overall rate.
+    Each task waits `connections` pauses after an answer and the tasks start one pause apart, so
+    more connections hide the service's latency without exceeding one request per pause.
     """
 
     fetch: Fetch
@@ -101,11 +101,9 @@ class LiveService:
         arrow_schema = to_arrow_schema(schema)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            due = None
-            for request in (row for batch in batches for row in batch.to_pylist()):
-                wait = request["connection"] * pause if due is None else due - time.monotonic()
-                time.sleep(max(wait, 0))
-                due = time.monotonic() + connections * pause
+            pending = (request for batch in batches for request in batch.to_pylist())
+            for done, request in enumerate(pending):
+                time.sleep(pause * (connections if done else request["connection"]))
                 asked_at = datetime.now(timezone.utc)
                 response = fetch(request["run_id"], request["offset"], request["limit"])
                 if response is not None:

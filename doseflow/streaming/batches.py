@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from doseflow.operators.joins import matching
 from doseflow.sources.feed import FEED_SCHEMA
+from doseflow.storage.files import is_file
 from doseflow.storage.releases import Release
 
 
@@ -45,8 +46,10 @@ class StreamJob(ABC):
         reader = spark.readStream.schema(self.input_schema)
         if per_batch:
             reader = reader.option("maxFilesPerTrigger", per_batch)
+        if not is_file(spark, path):
+            return reader.parquet(path)
         # The source refuses the plain path of a file, but takes a glob that matches only that path.
-        parent, slash, name = path.rstrip("/").rpartition("/")
+        parent, slash, name = path.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:

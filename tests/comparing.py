@@ -1,4 +1,4 @@
-"""Comparing Spark results with expected rows and with DuckDB."""
+"""Comparing Spark results with expected rows, with DuckDB and with exact solutions."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from doseflow.catalog import sql_definition
@@ -71,3 +72,14 @@ def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
     for (column, found), (_, wanted) in zip(frame.dtypes, described):
         assert found.startswith("array") or found == _SPARK_TYPES[wanted], column
     assert_rows(frame, expected)
+
+
+def exact_pagerank(nodes: list, edges: dict[tuple, int], damping: float) -> dict:
+    """Solve the PageRank equations directly."""
+    size, index = len(nodes), {node: position for position, node in enumerate(nodes)}
+    moves = np.zeros((size, size))
+    for (source, target), weight in edges.items():
+        moves[index[target], index[source]] = weight
+    moves[:, moves.sum(axis=0) == 0] = 1
+    system = np.eye(size) - damping * moves / moves.sum(axis=0)
+    return dict(zip(nodes, np.linalg.solve(system, np.full(size, (1 - damping) / size))))

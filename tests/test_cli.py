@@ -7,7 +7,7 @@ import pytest
 
 from doseflow import cli
 from doseflow.sources.service import Response
-from tests.builders import body, record
+from tests.builders import body, feed_of, record
 
 
 @pytest.fixture
@@ -58,6 +58,29 @@ def test_a_warehouse_is_loaded_corrected_and_tidied(run, tmp_path, location, cap
     assert ["/Aplicacao/" in line for line in capsys.readouterr().out.splitlines()] == [True, True]
 
 
+def test_a_clone_is_compacted_published_and_reset(run, awkward_dir, location, tmp_path, capsys):
+    doses = pq.read_table(f"{awkward_dir}/wh_aplicacao.parquet").num_rows
+    cli.main(["clone", awkward_dir, location])
+    cli.main(["compact", location])
+    cli.main(["publish", location, str(tmp_path / "wide")])
+    assert pq.read_table(capsys.readouterr().out.strip().removeprefix("file:")).num_rows == doses
+
+    cli.main(["reset", location])
+    assert run("sql", location, "SELECT count(*) FROM Aplicacao") == [(0,)]
+
+
+def test_a_feed_is_saved_validated_and_streamed(spark, run, tmp_path):
+    sound = record(doc="a", patient="p", facility="e", vaccine="v", day="2025-01-05", age="70")
+    feed, snapshot = str(tmp_path / "feed"), str(tmp_path / "snapshot")
+    feed_of(spark, sound, sound).write.parquet(feed)
+
+    cli.main(["snapshot", "--feed", feed, snapshot])
+    assert run("validate", "--snapshot", snapshot, tmp_path / "split") == [("repeated_document", 1)]
+    assert run("stream", feed, tmp_path / "live", "age-bands") == [("Idosos (60+)", 1)]
+    with pytest.raises(SystemExit):
+        run("stream", tmp_path / "mistyped", tmp_path / "other", "age-bands")
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

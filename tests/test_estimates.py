@@ -16,8 +16,7 @@ from doseflow.reports.doses import dated_doses
 from doseflow.sources import inputs
 from doseflow.sources.warehouse import Warehouse
 from tests.builders import warehouse_of
-from tests.comparing import assert_rows, listed
-from tests.test_operators import exact_pagerank
+from tests.comparing import assert_rows, exact_pagerank, listed
 
 
 def test_hub_scores_follow_each_patients_moves(spark, awkward_dir):

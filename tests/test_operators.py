@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from doseflow.operators.keyed import keep_first
 from doseflow.operators.pagerank import pagerank
 from doseflow.operators.sequences import SLICE, sliced, with_previous, with_running_sum
 from tests.builders import frame
-from tests.comparing import assert_rows, listed
+from tests.comparing import assert_rows, exact_pagerank, listed
 
 ROWS = 120_000
 
@@ -109,17 +108,6 @@ def test_components_equal_those_of_a_search(spark):
     assert_rows(found, [(node, min(group), len(group)) for node, group in groups.items()])
 
 
-def exact_pagerank(nodes: list, edges: dict[tuple, int], damping: float) -> dict:
-    """Solve the PageRank equations directly."""
-    size, index = len(nodes), {node: position for position, node in enumerate(nodes)}
-    moves = np.zeros((size, size))
-    for (source, target), weight in edges.items():
-        moves[index[target], index[source]] = weight
-    moves[:, moves.sum(axis=0) == 0] = 1
-    system = np.eye(size) - damping * moves / moves.sum(axis=0)
-    return dict(zip(nodes, np.linalg.solve(system, np.full(size, (1 - damping) / size))))
-
-
 def test_pagerank_solves_its_equations(spark):
     ring = {(node, (node + 1) % 4): 1 for node in range(4)}
     edges = ring | {(4, 0): 3, (4, 5): 1, (6, 7): 2, (7, 6): 1, (8, 6): 1}
@@ -131,3 +119,15 @@ def test_pagerank_solves_its_equations(spark):
     exact = exact_pagerank([*range(10)], edges, 0.6)
     assert dict(listed(scores)) == pytest.approx(exact, abs=1e-10)
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_pagerank_is_the_same_when_the_graph_is_divided_among_tasks(spark):
+    chance = random.Random(2)
+    pairs = {(chance.randrange(590), chance.randrange(600)) for _ in range(60_000)}
+    edges = {(source, target): 1 + target % 7 for source, target in pairs}
+    scores = pagerank(
+        spark.range(600).toDF("node"),
+        frame(spark, [(*e, w) for e, w in edges.items()], "source long, target long, weight long"),
+    )
+    exact = exact_pagerank([*range(600)], edges, 0.85)
+    assert dict(listed(scores)) == pytest.approx(exact, abs=1e-10)
