@@ -2,6 +2,7 @@
 -- Every value of the wh_ tables as text, with its table and column.
 WITH table_rows AS (
     SELECT tabela, to_json(t) AS cells FROM wh_codigo t
+    WHERE tabela NOT IN ('UF', 'Municipio', 'Paciente', 'Estabelecimento', 'Vacina', 'Aplicacao')
     UNION ALL SELECT 'UF', to_json(t) FROM wh_uf t
     UNION ALL SELECT 'Municipio', to_json(t) FROM wh_municipio t
     UNION ALL SELECT 'Paciente', to_json(t) FROM wh_paciente t

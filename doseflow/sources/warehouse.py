@@ -60,7 +60,8 @@ def from_folders(spark: SparkSession, folders: Mapping[str, Sequence[str]]) -> W
             return spark.read.schema(schema).parquet(*paths[dataset])
         # Spark finds partition folders under one root at a time.
         parts = (spark.read.schema(schema).parquet(path) for path in paths[dataset])
-        return union_all(parts).select(*schema.names)
+        declared = F.col("tabela").isin([table.name for table in CODE_TABLES])
+        return union_all(parts).where(declared).select(*schema.names)
 
     return Warehouse(spark, read)
 

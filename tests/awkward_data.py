@@ -182,7 +182,7 @@ def write_awkward_folder(folder: Path, seed: int = 1, empty: bool = False) -> No
         "dose_feed": maker.feed(),
         "api_pages": maker.pages(),
         "snapshot_files": maker.files(),
-        "wh_codigo": arrow_table(codes, CODES_SCHEMA),
+        "wh_codigo": arrow_table([*codes, ("Outra", "1"), ("UF", "1")], CODES_SCHEMA),
     }
     for stored in MAIN_TABLES:
         tables[f"wh_{stored.name.lower()}"] = arrow_table(maker.stored_rows(stored), stored.schema)
