@@ -1,10 +1,11 @@
 """Facility days that look like reporting errors.
 
-A backlog uploaded under one date shows as a spike, a partial upload as a drop, and a miscoded
-vaccine as one that suddenly dominates. Each day is compared with the facility's other days, so an
-error does not hide itself, and with the other facilities on that day, so that weekends, campaign
-days and seasonal vaccines are not flagged. A facility with little history is taken to resemble the
-others of its type. Scores are signed roots of the deviance, which read like z-scores.
+A backlog uploaded under one date shows as a spike, a partial upload as a drop, a miscoded vaccine
+as one that suddenly dominates, and a mistyped year as a stray day in a time when hardly anyone
+vaccinated. Each day is compared with the facility's other days, so an error does not hide itself,
+and with the other facilities on that day, so that weekends, campaign days and seasonal vaccines are
+not flagged. A facility with little history is taken to resemble the others of its type. Scores are
+signed roots of the deviance, which read like z-scores.
 """
 
 from __future__ import annotations
@@ -32,12 +33,15 @@ _DAYS_FOR_SCATTER = 5
 # No vaccine is expected to make up less than this share of a day's doses.
 _LEAST_SHARE = 0.005
 
+# A month is stray if, with its two neighbours, it has under this share of the busiest three months.
+_STRAY_SHARE = 0.02
+
 
 def score_days(warehouse: Warehouse, threshold: float = 5.0) -> DataFrame:
     """Score each active day of each facility by its volume and its most over-represented vaccine.
 
-    A day is `unusual` if a score lies beyond `threshold`, and `reasons` says which. The doses are
-    read once; windows run over one facility's days and vaccines, not over its doses.
+    A day is `unusual` if it is stray or a score lies beyond `threshold`; `reasons` says which. The
+    doses are read once, and windows run over one facility's days and vaccines, not over its doses.
     """
     doses = dated_doses(warehouse).dropna(subset=_DAY)
     counts = count_by(doses, *_DAY, "vacina_fk")
@@ -54,9 +58,19 @@ def score_days(warehouse: Warehouse, threshold: float = 5.0) -> DataFrame:
         F.when(F.col("volume_score") >= threshold, "spike"),
         F.when(F.col("volume_score") <= -threshold, "drop"),
         F.when(F.col("mix_score") >= threshold, "vaccine_mix"),
+        F.when(F.col("stray"), "stray_date"),
     )
     scored = _volumes(cells).join(_mixes(cells), _DAY)
-    return scored.withColumns({"unusual": reasons != "", "reasons": reasons})
+    return scored.withColumns({"unusual": reasons != "", "reasons": reasons}).drop("stray")
+
+
+def _calendar(cells: DataFrame) -> DataFrame:
+    """Each active day with the doses of the whole `country`, and whether its month is `stray`."""
+    days = sum_doses(cells, "dia", name="country").withColumn("month", F.trunc("dia", "month"))
+    neighbours = F.explode(F.array(*[F.add_months("month", step) for step in (-1, 0, 1)]))
+    months = days.withColumn("month", neighbours).groupBy("month").agg(F.sum("country").alias("n"))
+    stray = F.col("n") < _STRAY_SHARE * months.agg(F.max("n")).scalar()
+    return days.join(months, "month").select("dia", "country", stray.alias("stray"))
 
 
 def _deviance(observed: Column, expected: Column) -> Column:
@@ -67,9 +81,9 @@ def _deviance(observed: Column, expected: Column) -> Column:
 
 def _volumes(cells: DataFrame) -> DataFrame:
     days = sum_doses(cells, *_DAY, "type")
-    country = sum_doses(cells, "dia", name="country")
+    calendar = materialize(_calendar(cells), "calendar")
     doses = F.col("doses")
-    days = lookup(days, country, "dia", spread_by=_FACILITY).withColumn(
+    days = lookup(days, calendar, "dia", spread_by=_FACILITY).withColumn(
         "others", F.col("country") - doses + 1
     )
     peers = days.groupBy("type").agg(
@@ -90,7 +104,7 @@ def _volumes(cells: DataFrame) -> DataFrame:
         lookup(days, peers, "type", spread_by=_FACILITY)
         .withColumn("expected_doses", F.greatest(F.least(like_peers, ceiling), F.lit(1)))
         .withColumn("deviance", _deviance(doses, expected))
-        .select(*_DAY, "doses", "expected_doses", score.alias("volume_score"))
+        .select(*_DAY, "doses", "expected_doses", score.alias("volume_score"), "stray")
     )
 
 

@@ -44,7 +44,7 @@ def facility_profiles(spark: SparkSession, data_dir: str, k: int = 4) -> DataFra
 
 
 def unusual_facility_days(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
-    """Score facility days, flagging those whose volume or vaccine mix looks like an error."""
+    """Score facility days, flagging those whose volume, vaccine mix or date looks wrong."""
     return anomalies.score_days(inputs.warehouse(spark, data_dir), threshold)
 
 

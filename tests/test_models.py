@@ -171,21 +171,24 @@ def test_planted_errors_are_flagged_and_campaigns_are_not(spark):
         ("f1", 10): ["rare"] * 12,
         ("big", 11): ["a", "b"],
         ("f2", 15): [None] * 90,
+        ("f3", -36_525): ["a"],
     }
-    rows = [("lone", str(MONDAY), "a"), (None, str(MONDAY), "a"), ("f0", "sem data", "a")]
+    usual = {("lone", 0): ["a"]}
     for facility, size in {"big": 70, **{f"f{n}": 12 for n in range(12)}}.items():
         for day in range(28):
             campaign = day == 19
             busy = 4 if campaign else 0.2 if day % 7 > 4 else 1
             offered = ["flu"] * 8 * campaign + ["a", "b"]
-            usual = chance.choice(offered, chance.poisson(size * busy)).tolist()
-            given = planted.get((facility, day), usual)
-            rows += [(facility, str(MONDAY + timedelta(day)), vaccine) for vaccine in given]
+            usual[facility, day] = chance.choice(offered, chance.poisson(size * busy)).tolist()
+    rows = [(None, str(MONDAY), "a"), ("f0", "sem data", "a")]
+    for (facility, day), vaccines in (usual | planted).items():
+        rows += [(facility, str(MONDAY + timedelta(day)), vaccine) for vaccine in vaccines]
     given = doses("estabelecimento_fk data_aplicacao vacina_fk", rows)
 
     scored = anomalies.score_days(warehouse_of(spark, Aplicacao=given)).collect()
     flagged = {(r[0], (r.dia - MONDAY).days): r.reasons for r in scored if r.unusual}
-    assert flagged == dict(zip(planted, ["spike", "vaccine_mix", "drop", "spike,vaccine_mix"]))
+    reasons = ["spike", "vaccine_mix", "drop", "spike,vaccine_mix", "stray_date"]
+    assert flagged == dict(zip(planted, reasons))
     assert sum(row.doses for row in scored) == len(rows) - 2
 
 
