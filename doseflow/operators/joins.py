@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doseflow.operators.frames import union_all
 from doseflow.session import shuffle_partitions
 
 # Lanes are hashed to tasks, so it takes several per task to load the tasks evenly.
@@ -83,9 +84,26 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     """
     held = stored.select(*keys)
     if not fits_broadcast(held) and fits_broadcast(rows):
-        held = held.join(F.broadcast(rows), list(keys), "left_semi")
+        return _absent_few(rows, held, list(keys))
     return rows.join(held, list(keys), "left_anti")
 
 
+def pair_up(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The full outer join of two tables that each have one row per `key`.
+
+    Spark shuffles both sides of such a join. A few `incoming` rows are broadcast to a large
+    `stored` table instead, and those that found no partner are added afterwards.
+    """
+    if fits_broadcast(stored) or not fits_broadcast(incoming):
+        return stored.join(incoming, key, "full")
+    matched = stored.join(F.broadcast(incoming), key, "left")
+    return union_all([matched, _absent_few(incoming, stored, [key])])
+
+
+def _absent_few(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    held = stored.select(*keys).join(F.broadcast(rows), keys, "left_semi")
+    return rows.join(held, keys, "left_anti")
+
+
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)

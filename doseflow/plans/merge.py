@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseflow.model import DOSES, PATIENTS, Table
+from doseflow.operators.joins import pair_up
 from doseflow.operators.keyed import keep_first
 from doseflow.plans.normalize import candidates, conform
 from doseflow.sources.warehouse import warehouse_release
@@ -50,8 +51,10 @@ def _merge(
     key, names = table.key.name, [attribute.name for attribute in table.attributes]
     stored = release.read(table.name, table.schema)
 
-    paired = stored.select(key, F.struct(*names).alias("stored")).join(
-        incoming.select(key, F.struct(*names).alias("incoming")), key, "full"
+    paired = pair_up(
+        stored.select(key, F.struct(*names).alias("stored")),
+        incoming.select(key, F.struct(*names).alias("incoming")),
+        key,
     )
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")

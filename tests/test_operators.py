@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from doseflow.operators.components import connected_components
 from doseflow.operators.counts import cumulate, percentile, top
-from doseflow.operators.joins import absent_from, fits_broadcast, lookup
+from doseflow.operators.joins import absent_from, fits_broadcast, lookup, pair_up
 from doseflow.operators.keyed import keep_first
 from doseflow.operators.pagerank import pagerank
 from doseflow.operators.sequences import SLICE, sliced, with_previous, with_running_sum
@@ -78,6 +78,13 @@ def test_absent_keys_are_found_in_small_and_large_tables(spark, stored_rows):
     assert_rows(absent_from(spark.range(-2, 5), spark.range(stored_rows), ["id"]), [(-2,), (-1,)])
 
 
+@pytest.mark.parametrize("stored_rows", [100, 1_000_000])
+def test_pairing_up_equals_a_full_join(spark, stored_rows):
+    stored = spark.range(stored_rows).withColumn("old", F.col("id") + 1)
+    incoming = spark.range(-2, 3).withColumn("new", F.col("id") * 2)
+    assert same_rows(pair_up(stored, incoming, "id"), stored.join(incoming, "id", "full"))
+
+
 def test_sliced_windows_equal_plain_ones(skewed):
     rows = skewed.dropna().selectExpr("key", "-id AS ord", "nullif(id % 4, 0) AS v", "id % 7 AS n")
     slices = sliced(rows, ["key"], ["ord"])
