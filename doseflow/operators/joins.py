@@ -1,4 +1,4 @@
-"""Joins that broadcast only after checking sizes, and otherwise spread hot keys over many tasks."""
+"""Joins that broadcast only what is known to be small, and otherwise spread hot keys over tasks."""
 
 from __future__ import annotations
 
@@ -16,11 +16,28 @@ _MAX_LANES = 4096
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 10
 
+# A Bloom filter is worth building for a table this many times larger than the keys looked up in it.
+_WORTH_FILTERING = 8
+_BYTES_PER_FILTER_ROW = 16
+
+
+def _size(rows: DataFrame) -> int:
+    """The optimizer's estimate in bytes, which goes by file sizes and runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether the size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return _size(rows) <= _broadcast_limit(rows)
+
+
+def _key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash depends on the type, so every side hashes its keys with their types in `like`."""
+    return F.xxhash64(*[F.col(key).try_cast(like.schema[key].dataType) for key in keys])
 
 
 def lookup(
@@ -28,7 +45,7 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     *,
-    spread_by: str | Sequence[str],
+    spread_by: str,
     how: str = "left",
     probe: DataFrame | None = None,
 ) -> DataFrame:
@@ -40,19 +57,18 @@ def lookup(
     "left", "inner", "left_semi" or "left_anti". Hot keys are looked for in `rows`, or in `probe` if
     that has much the same keys and is cheaper to compute.
     """
-    keys = _names(on)
+    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
     lanes = min(_LANES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_LANES)
-    # A hash depends on the type, so all sides hash their keys as the type that `rows` has.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    key_hash = _key_hash(rows, keys)
     hot = _hot_values(rows if probe is None else probe, key_hash, lanes)
     if not hot:
         return rows.join(table, keys, how)
 
     width = F.when(key_hash.isin(hot), lanes).otherwise(1)
-    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*_names(spread_by)), width).cast("int"))
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), width).cast("int"))
     copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), width - 1)))
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
@@ -69,23 +85,40 @@ def _hot_values(rows: DataFrame, key_hash: Column, lanes: int) -> list[int]:
     return [row.key for row in hot.collect()]
 
 
+def possible_matches(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of `stored` whose `keys` occur in `wanted`, and perhaps some others.
+
+    If `stored` is much the larger, it passes through a Bloom filter of the wanted keys, so that
+    the join that follows shuffles little of it. The filter is a table of 64-bit words, in one of
+    which each key sets three bits. Its number of rows is fixed by the broadcast threshold, however
+    many keys are wanted; too many only let more rows through.
+    """
+    words = _broadcast_limit(stored) // _BYTES_PER_FILTER_ROW
+    held, asked = stored.select(*keys), wanted.select(*keys)
+    if words < 1 or fits_broadcast(held) or _size(held) < _WORTH_FILTERING * _size(asked):
+        return stored
+
+    def with_bits(rows: DataFrame) -> DataFrame:
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (0, 6, 12))
+        hashed = rows.withColumn("_hash", _key_hash(stored, keys))
+        return hashed.selectExpr("*", f"pmod(_hash >> 18, {words}) AS _word", f"{bits} AS _bits")
+
+    bloom = with_bits(asked).groupBy("_word").agg(F.bit_or("_bits")).toDF("_at", "_set")
+    passes = F.expr("_at = _word AND _set & _bits = _bits")
+    # Were this an inner join, the optimizer would move a later semi join in front of it.
+    return with_bits(stored).join(F.broadcast(bloom), passes, "left_semi").select(*stored.columns)
+
+
 def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `stored` whose `keys` occur in `wanted`; null matches null."""
     asked = wanted.select(*[F.col(key).alias(f"_{key}") for key in keys])
     same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-    return stored.join(asked, same, "left_semi")
+    return possible_matches(stored, wanted, keys).join(asked, same, "left_semi")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose non-null `keys` are not in `stored`.
-
-    An anti join can only broadcast `stored`. When it is `rows` that is small, the stored keys are
-    first cut down to those in question, so that a small load never shuffles a large table.
-    """
-    held = stored.select(*keys)
-    if not fits_broadcast(held) and fits_broadcast(rows):
-        return _absent_few(rows, held, list(keys))
-    return rows.join(held, list(keys), "left_anti")
+    """The `rows` whose non-null `keys` are not in `stored`."""
+    return rows.join(possible_matches(stored.select(*keys), rows, keys), list(keys), "left_anti")
 
 
 def pair_up(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -97,13 +130,4 @@ def pair_up(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(stored) or not fits_broadcast(incoming):
         return stored.join(incoming, key, "full")
     matched = stored.join(F.broadcast(incoming), key, "left")
-    return union_all([matched, _absent_few(incoming, stored, [key])])
-
-
-def _absent_few(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    held = stored.select(*keys).join(F.broadcast(rows), keys, "left_semi")
-    return rows.join(held, keys, "left_anti")
-
-
-def _names(columns: str | Sequence[str]) -> list[str]:
-    return [columns] if isinstance(columns, str) else list(columns)
+    return union_all([matched, absent_from(incoming, stored, [key])])

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from doseflow.operators.components import connected_components
 from doseflow.operators.counts import cumulate, percentile, top
-from doseflow.operators.joins import absent_from, fits_broadcast, lookup, pair_up
+from doseflow.operators.joins import (
+    absent_from,
+    fits_broadcast,
+    lookup,
+    matching,
+    pair_up,
+    possible_matches,
+)
 from doseflow.operators.keyed import keep_first
 from doseflow.operators.pagerank import pagerank
 from doseflow.operators.sequences import SLICE, sliced, with_previous, with_running_sum
@@ -78,6 +85,20 @@ def test_absent_keys_are_found_in_small_and_large_tables(spark, stored_rows):
     assert_rows(absent_from(spark.range(-2, 5), spark.range(stored_rows), ["id"]), [(-2,), (-1,)])
 
 
+def test_a_large_table_is_filtered_before_it_is_shuffled(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "64k")
+    stored = spark.range(500_000).selectExpr("nullif(id, 0) AS key", "id AS value")
+    wanted = spark.range(-100, 500_000, 25).selectExpr("nullif(int(id), 0) AS key")
+    assert not fits_broadcast(wanted)
+    assert possible_matches(stored, wanted, ["key"]).count() < 35_000
+
+    found = matching(stored, wanted, ["key"])
+    assert same_rows(found, stored.where("value % 25 = 0"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("LeftSemi") < plan.index("BroadcastHashJoin")
+
+
 @pytest.mark.parametrize("stored_rows", [100, 1_000_000])
 def test_pairing_up_equals_a_full_join(spark, stored_rows):
     stored = spark.range(stored_rows).withColumn("old", F.col("id") + 1)
