@@ -17,7 +17,7 @@ from doseflow.catalog import named_queries
 from doseflow.operators.counts import count_by
 from doseflow.operators.frames import constant_rows
 from doseflow.plans import dose_table, extract, load, merge
-from doseflow.quality.quarantine import split_feed
+from doseflow.quality.quarantine import read_split, split_feed
 from doseflow.quality.tables import table_sizes
 from doseflow.reports import dashboard
 from doseflow.reports.user_sql import run_sql
@@ -62,6 +62,9 @@ def _collect(spark: SparkSession, args: Args, location: str) -> DataFrame:
 def _feed(spark: SparkSession, args: Args) -> DataFrame:
     if args.feed:
         return read_feed(spark, args.feed)
+    if args.validated:
+        sound, _ = read_split(spark, args.validated)
+        return sound
     if args.snapshot:
         return materialize(snapshots.read_snapshot(spark, args.snapshot), "feed")
     if args.json_folder:
@@ -217,6 +220,7 @@ def _feed_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--feed", help="flat records in Parquet")
+    source.add_argument("--validated", help="the sound records that validate set apart")
     source.add_argument("--snapshot", help="a snapshot saved by extract or snapshot")
     source.add_argument("--json-folder", help="a folder of JSON array files")
     source.add_argument("--json-table", help="a Parquet table with one JSON array file per row")

@@ -46,6 +46,7 @@ def probable_duplicates(
     """Each `codigo_paciente` with an id that it is probably the `same_as`, and the `evidence`.
 
     `duplicate_rate` is the share of ids believed to have an unnoticed twin before any evidence.
+    The `probability` is only as good as that belief: use it to rank matches for checking by hand.
     """
     doses = materialize(_doses(feed), "dose-history")
     profiles = materialize(_profiles(feed), "profiles")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from doseflow.functions.ages import whole_number
 from doseflow.functions.days import dose_day
@@ -12,6 +13,9 @@ from doseflow.sources.feed import check_feed
 from doseflow.storage.releases import Release
 from doseflow.storage.scratch import materialize
 
+_KIND = "validated feed"
+_RECORDS = "records"
+
 
 def with_reasons(feed: DataFrame) -> DataFrame:
     """Add `reasons`, the names of the rules that each record breaks, joined by commas."""
@@ -44,10 +48,16 @@ def split_feed(feed: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
     """
     marked = with_reasons(check_feed(feed))
     verdict = F.when(F.col("reasons") == "", "sound").otherwise("quarantined")
-    release = Release(feed.sparkSession, location, "validated feed")
-    written = release.replace(
-        "records", marked.withColumn("verdict", verdict), partition_by=["verdict"]
-    )
-    release.publish()
+    release = Release(feed.sparkSession, location, _KIND)
+    judged = marked.withColumn("verdict", verdict)
+    release.replace(_RECORDS, judged, partition_by=["verdict"])
+    release.publish(schema=judged.schema.jsonValue())
+    return read_split(feed.sparkSession, location)
+
+
+def read_split(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """The sound records at `location`, which are a feed again, and the quarantined ones."""
+    release = Release.existing(spark, location, _KIND)
+    written = release.read(_RECORDS, StructType.fromJson(release.notes["schema"]))
     sound = F.col("verdict") == "sound"
     return written.where(sound).drop("verdict", "reasons"), written.where(~sound).drop("verdict")

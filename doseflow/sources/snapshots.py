@@ -83,6 +83,7 @@ def read_array_table(spark: SparkSession, path: str) -> DataFrame:
 def read_array_folder(spark: SparkSession, path: str) -> DataFrame:
     """The `*.json` array files in a folder. A file's name is its `file_id` and gives its order."""
     files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
+    # Spark gives the name as in a URI, where a plus stands for itself and not for a space.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     # Spark passes over files of no length, but they too are snapshots that were not saved.
     empty = [(file,) for file in Folder(spark, path).empty_files("*.json")]

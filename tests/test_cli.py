@@ -76,6 +76,7 @@ def test_a_feed_is_saved_validated_and_streamed(spark, run, tmp_path):
 
     cli.main(["snapshot", "--feed", feed, snapshot])
     assert run("validate", "--snapshot", snapshot, tmp_path / "split") == [("repeated_document", 1)]
+    assert run("validate", "--validated", tmp_path / "split", tmp_path / "again") == []
     assert run("stream", feed, tmp_path / "live", "age-bands") == [("Idosos (60+)", 1)]
     with pytest.raises(SystemExit):
         run("stream", tmp_path / "mistyped", tmp_path / "other", "age-bands")

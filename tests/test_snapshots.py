@@ -28,7 +28,7 @@ def test_a_folder_of_array_files_is_read_in_order_of_name(spark, tmp_path, locat
         "b.json": json.dumps([record(doc="third"), record(doc=4, unknown={"x": 1})], indent=2),
         "a.json": json.dumps([record(doc="01"), record(doc="ação")], ensure_ascii=False),
         "none.json": "[]",
-        "cut.json": json.dumps([record(doc="lost"), record(doc="too")])[:-5],
+        "cut 5% + é.json": json.dumps([record(doc="lost"), record(doc="too")])[:-5],
         "object.json": json.dumps(record(doc="alone")),
         "blank.json": "",
         "notes.txt": json.dumps([record(doc="ignored")]),
@@ -39,9 +39,8 @@ def test_a_folder_of_array_files_is_read_in_order_of_name(spark, tmp_path, locat
         (folder / name).write_text(text, "utf-8")
     scanned = scan_array_files(read_array_folder(spark, str(folder)))
 
-    problems = {Path(path).name: problem for path, problem in listed(scanned.unreadable)}
-    assert problems == {
-        "cut.json": "broken_array",
+    assert dict(listed(scanned.unreadable)) == {
+        "cut 5% + é.json": "broken_array",
         "object.json": "not_an_array",
         "blank.json": "no_text",
     }
