@@ -12,7 +12,6 @@ from doseflow.reports.doses import (
     dose_weekday,
     doses_in,
     patient_doses,
-    place_counts,
     place_doses,
     recorded_sites,
     sum_doses,
@@ -20,8 +19,10 @@ from doseflow.reports.doses import (
 )
 from doseflow.sources.warehouse import Warehouse
 
-# The city that the dashboard filters on unless it is given another.
+# The dashboard's city filter and the lengths of its two rankings, unless it is given others.
 DEFAULT_CITY = "BELO HORIZONTE"
+TOP_MUNICIPALITIES = 10
+TOP_SITES = 15
 
 
 def _age_counts(warehouse: Warehouse, city: str | None) -> DataFrame:
@@ -29,9 +30,8 @@ def _age_counts(warehouse: Warehouse, city: str | None) -> DataFrame:
     return sum_doses(counts, "faixa_etaria", name="total_aplicacoes")
 
 
-def _weekday_counts(warehouse: Warehouse, city: str | None) -> DataFrame:
-    counts = place_doses(doses_in(warehouse, city), warehouse, dose_weekday())
-    return sum_doses(counts, weekday_name("weekday").alias("dia_semana"), name="total_aplicacoes")
+def _weekday_counts(placed: DataFrame) -> DataFrame:
+    return sum_doses(placed, weekday_name("weekday").alias("dia_semana"), name="total_aplicacoes")
 
 
 def age_bands(warehouse: Warehouse, city: str | None = None) -> DataFrame:
@@ -41,21 +41,21 @@ def age_bands(warehouse: Warehouse, city: str | None = None) -> DataFrame:
 
 def weekdays(warehouse: Warehouse, city: str | None = None) -> DataFrame:
     """Doses per weekday at facilities with a known municipality, optionally only in `city`."""
-    return largest_first(_weekday_counts(warehouse, city), "total_aplicacoes", "dia_semana")
+    placed = place_doses(doses_in(warehouse, city), warehouse, dose_weekday())
+    return largest_first(_weekday_counts(placed), "total_aplicacoes", "dia_semana")
 
 
-def rank_municipalities(facility_doses: DataFrame, warehouse: Warehouse, k: int) -> DataFrame:
-    """The `k` leading municipality names, given the `doses` of each `estabelecimento_fk`."""
-    totals = sum_doses(place_counts(facility_doses, warehouse), "municipio", name="total_doses")
-    return top(totals, "total_doses", "municipio", k)
+def rank_municipalities(placed: DataFrame, k: int = TOP_MUNICIPALITIES) -> DataFrame:
+    """The `k` leading names, given counts of `doses` with their `municipio`."""
+    return top(sum_doses(placed, "municipio", name="total_doses"), "total_doses", "municipio", k)
 
 
-def leading_municipalities(warehouse: Warehouse, k: int = 10) -> DataFrame:
+def leading_municipalities(warehouse: Warehouse, k: int = TOP_MUNICIPALITIES) -> DataFrame:
     """The `k` municipality names where most doses were given. Namesakes merge."""
-    return rank_municipalities(count_by(warehouse["Aplicacao"], "estabelecimento_fk"), warehouse, k)
+    return rank_municipalities(place_doses(warehouse["Aplicacao"], warehouse), k)
 
 
-def leading_sites(warehouse: Warehouse, k: int = 15) -> DataFrame:
+def leading_sites(warehouse: Warehouse, k: int = TOP_SITES) -> DataFrame:
     """The `k` most used anatomical sites among the recorded ones. Codes with one label merge."""
     counts = count_by(warehouse["Aplicacao"], "local_aplicacao_fk")
     labelled = counts.join(recorded_sites(warehouse), "local_aplicacao_fk")
@@ -112,13 +112,17 @@ def report(
 
 
 def charts(warehouse: Warehouse, city: str = DEFAULT_CITY) -> DataFrame:
-    """The six label-and-count reports in one table: `report`, `pos`, `label` and `total`."""
+    """The six label-and-count reports in one table: `report`, `pos`, `label` and `total`.
+
+    Three of them come from the same counts per facility and weekday, which Spark computes once.
+    """
+    placed = place_doses(warehouse["Aplicacao"], warehouse, dose_weekday())
     shown = {
         "doses_by_age_band": _age_counts(warehouse, None),
         "doses_by_age_band_city": _age_counts(warehouse, city),
-        "doses_by_weekday": _weekday_counts(warehouse, None),
-        "doses_by_weekday_city": _weekday_counts(warehouse, city),
-        "top_municipalities": leading_municipalities(warehouse),
+        "doses_by_weekday": _weekday_counts(placed),
+        "doses_by_weekday_city": _weekday_counts(placed.where(F.col("municipio") == city)),
+        "top_municipalities": rank_municipalities(placed),
         "top_anatomical_sites": leading_sites(warehouse),
     }
     rows = union_all(

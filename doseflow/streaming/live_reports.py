@@ -16,7 +16,8 @@ from doseflow.model import DOSES
 from doseflow.operators.counts import largest_first
 from doseflow.operators.frames import union_all
 from doseflow.plans.normalize import project
-from doseflow.reports.dashboard import rank_municipalities
+from doseflow.reports.dashboard import TOP_MUNICIPALITIES, rank_municipalities
+from doseflow.reports.doses import place_counts
 from doseflow.sources.warehouse import open_warehouse
 from doseflow.storage.releases import Release
 from doseflow.streaming.batches import KeyedTable, StreamJob, Totals
@@ -76,7 +77,7 @@ class MunicipalityRanking(StreamJob):
         "facilities", "estabelecimento_fk string, doses bigint", ["estabelecimento_fk"]
     )
 
-    def __init__(self, location: str, stored: str, k: int = 10):
+    def __init__(self, location: str, stored: str, k: int = TOP_MUNICIPALITIES):
         super().__init__(location)
         self.stored = stored
         self.k = k
@@ -88,7 +89,7 @@ class MunicipalityRanking(StreamJob):
         changes = self._doses.revise(release, batch)
         counts = self._facilities.adjust(release, changes.withColumn("doses", F.lit(1)))
         warehouse = open_warehouse(batch.sparkSession, self.stored)
-        release.replace("ranking", rank_municipalities(counts, warehouse, self.k))
+        release.replace("ranking", rank_municipalities(place_counts(counts, warehouse), self.k))
 
     def result(self, spark: SparkSession) -> DataFrame:
         ranking = self.tables(spark).read("ranking", "municipio string, total_doses bigint")

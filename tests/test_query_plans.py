@@ -43,6 +43,11 @@ def test_the_city_reaches_the_municipality_scan(plan):
     assert "EqualTo(nome,BELO HORIZONTE)" in plan("doses_by_age_band_city")
 
 
+def test_six_charts_take_four_scans_of_the_doses(plan, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    assert plan("dashboard_reports").count("wh_aplicacao.parquet") == 4
+
+
 def test_rankings_need_no_full_sort(plan):
     text = plan("top_municipalities")
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
