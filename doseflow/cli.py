@@ -24,7 +24,7 @@ from doseflow.reports.user_sql import run_sql
 from doseflow.session import get_session
 from doseflow.sources import snapshots
 from doseflow.sources.feed import read_feed
-from doseflow.sources.pages import classify_pages, read_pages
+from doseflow.sources.pages import FAILED, classify_pages, read_pages
 from doseflow.sources.service import HttpGet, LiveService, Paging
 from doseflow.sources.warehouse import clone_warehouse, open_warehouse
 from doseflow.storage.releases import Release
@@ -80,6 +80,9 @@ def _feed(spark: SparkSession, args: Args) -> DataFrame:
 def _run(spark: SparkSession, args: Args) -> DataFrame:
     """Fetch pages, save their snapshot and load the warehouse, all under one folder."""
     pages = _collect(spark, args, f"{args.root}/pages")
+    run = extract.extract(pages, None, save=False).first()
+    if run is None or run.outcome == FAILED or not run.records:
+        raise ValueError(f"the run supplies no records, so nothing was replaced: {run}")
     _, runs = load.refresh_from_pages(pages, f"{args.root}/snapshot", f"{args.root}/warehouse")
     return runs
 

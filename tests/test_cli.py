@@ -42,6 +42,15 @@ def test_one_command_goes_from_the_service_to_a_warehouse(run, tmp_path, monkeyp
     assert again == [(7, "end", 1, 2, None)]
 
 
+def test_a_failed_run_is_an_error_and_replaces_nothing(run, tmp_path, monkeypatch, capsys):
+    answers = [Response(200, body("a")), Response(None, None)]
+    monkeypatch.setattr(cli, "HttpGet", lambda url: lambda run_id, offset, limit: answers[offset])
+    with pytest.raises(SystemExit):
+        run("run", "https://service.invalid", tmp_path, "--pause", 0, "--max-pages", 2)
+    assert "nothing was replaced" in capsys.readouterr().err
+    assert [folder.name for folder in tmp_path.iterdir()] == ["pages"]
+
+
 def test_a_warehouse_is_loaded_corrected_and_tidied(run, tmp_path, location, capsys):
     for name, batch in (("first", "L1"), ("second", "L2")):
         (tmp_path / name).mkdir()

@@ -58,6 +58,22 @@ def test_batches_and_restarts_do_not_matter(spark, awkward_dir, tmp_path, locati
     assert Release(spark, location).number == PARTS
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, location):
+    arrivals, job = str(tmp_path / "arrivals"), DoseLoad(location)
+    feed_of(spark, record(ord=2, doc="d", batch="later")).write.parquet(arrivals)
+    query = job.start(job.files(spark, arrivals), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert listed(job.result(spark), "lote") == [("later",)]
+        feed_of(spark, record(ord=1, doc="d", batch="first")).write.parquet(arrivals, "append")
+        # The first call may be answered by a look at the folder that began before the write ended.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert listed(job.result(spark), "lote") == [("first",)]
+    finally:
+        query.stop()
+
+
 def test_an_earlier_record_moves_doses_between_bands(spark, location):
     job = AgeBandReport(location)
     batches = [
