@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseflow.operators.joins import lookup
-from doseflow.storage.scratch import materialize
+from doseflow.storage.scratch import discard, materialize
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -21,18 +21,24 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
 
     `root` is the lowest node of the component and `size` its number of nodes.
     """
+    edges = stars(links, one, other)
+    sizes = edges.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    leaves = lookup(edges, sizes, "root", spread_by="node", how="inner")
+    nodes = leaves.unionByName(sizes.withColumn("node", F.col("root")))
+    return nodes.select("node", "root", "size")
+
+
+def stars(links: DataFrame, one: str, other: str) -> DataFrame:
+    """Each linked `node` but the lowest of its component, with that lowest node as its `root`."""
     descending = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
     edges = materialize(descending.distinct(), "edges")
     steps = cycle([_large_star, _small_star])
     while not _are_stars(edges):
-        edges = materialize(next(steps)(edges).distinct(), "edges")
-
-    sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    leaves = lookup(edges, sizes, "low", spread_by="high", how="inner")
-    nodes = leaves.unionByName(sizes.withColumn("high", F.col("low")))
-    return nodes.select(F.col("high").alias("node"), F.col("low").alias("root"), "size")
+        earlier, edges = edges, materialize(next(steps)(edges).distinct(), "edges")
+        discard(earlier)
+    return edges.toDF("node", "root")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -51,12 +51,15 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
+        self.create(name, json.dumps(content, indent=1).encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         target = self._path(name)
         pending = self._hadoop_path(target.getParent(), f".{uuid.uuid4().hex}.pending")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(pending, target):
@@ -70,3 +73,7 @@ class Folder:
         self._fs.mkdirs(created)
         self._fs.deleteOnExit(created)
         return f"{self.uri}/{name}"
+
+    def remove(self, name: str) -> None:
+        """Remove a file or subfolder. Callers pass only names that this application made up."""
+        self._fs.delete(self._path(name), True)

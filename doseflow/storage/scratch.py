@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doseflow.storage.files import Folder
 
+# Parquet options for rows of up to megabytes. A reader holds a whole row group, and by default a
+# writer first looks at a group's size after 100 rows.
+SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+}
+
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="doseflow-"))
     return context.getCheckpointDir()
@@ -25,12 +36,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, _shared_folder(spark)).create_temporary(f"doseflow-{label}")
 
 
-def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, reader: SparkSession | None = None, **options: str
+) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     This cuts the lineage like `checkpoint()`, but later steps read only the columns they need and
     Spark knows the table's real size. `reader` hands the table over to another session.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.options(**options).parquet(f"{folder}/rows")
+    table = (reader or rows.sparkSession).read.schema(rows.schema).parquet(f"{folder}/rows")
+    _table_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. Any other frame is left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            Folder(table.sparkSession, folder).remove("rows")
