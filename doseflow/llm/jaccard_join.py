@@ -33,7 +33,8 @@ from doseflow.llm.tasks import content_key, store
 from doseflow.llm.word_blocks import Block, WordBlocks
 from doseflow.operators.joins import lookup
 from doseflow.operators.keyed import keep_first
-from doseflow.storage.scratch import SMALL_ROW_GROUPS, discard
+from doseflow.storage.large_rows import SMALL_ROW_GROUPS
+from doseflow.storage.scratch import discard
 
 _SETS = """doc_id long, row_key struct<high: long, low: long>, node long, n_shingles long,
     fingerprint binary, private int, prefix array<long>, segments array<array<long>>"""

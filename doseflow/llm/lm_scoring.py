@@ -30,8 +30,10 @@ from doseflow.llm.arrays import GOLDEN, owners_of, scramble
 from doseflow.llm.tasks import store
 from doseflow.llm.word_blocks import Block, WordBlocks
 
-# Made-up hashes for a word outside the vocabulary, and for the start and the end of a text.
-_UNKNOWN, _START, _END = scramble(np.array([1, 2, 3], np.uint64))
+# The tokens that are no words. Their names have a space, so no word has the same hash.
+_UNKNOWN, _START, _END = (
+    np.uint64(xxhash.xxh3_64_intdigest(name)) for name in (b" unknown", b" start", b" end")
+)
 
 _SCORES = """doc_id long, in_target boolean, n_tokens long, n_unknown long, target_loss double,
     background_loss double, score double"""

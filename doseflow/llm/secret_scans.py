@@ -81,7 +81,8 @@ ALLOW_LIST = (
     r"sha(?:1|256|384|512)-.*",  # the integrity hash of a public file
     r".*(?i:example|placeholder|abcdefghij|0123456789).*",  # a sample value or an alphabet
     r"[0-9]*(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]*",  # one word, perhaps numbered
-    # Words and numbers in camel case, or joined by separators as in a path.
+    # Words and numbers in camel case or in a path, with at most one number between two letters.
+    r"(?!(?:.*?[A-Za-z][0-9]+(?=[A-Za-z])){2})"
     r"(?:[A-Z]?[a-z]{3,}(?![a-z])|[0-9]+(?![0-9])|[+/_=-]"
     r"|(?<![A-Za-z0-9])(?:[A-Z]+|[A-Z]?[a-z]{1,2})(?=[0-9]*(?![A-Za-z0-9])))+",
 )

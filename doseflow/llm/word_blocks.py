@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from doseflow.llm.arrays import binaries, list_column, lists, offsets_of, raw_bytes, split_words
 from doseflow.llm.tasks import map_batches, slices, store, text_or_empty
 from doseflow.operators.frames import union_all
-from doseflow.storage.scratch import SMALL_ROW_GROUPS, discard
+from doseflow.storage.large_rows import SMALL_ROW_GROUPS
+from doseflow.storage.scratch import discard
 
 _BLOCKS = """block long, n_words long, rows binary, offsets array<int>, word_ids binary,
     word_hashes binary"""
