@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from doseflow.operators.joins import lookup
 from doseflow.reports.doses import dated_doses, site_labels
 from doseflow.sources.warehouse import Warehouse
+from doseflow.storage.addresses import point_addresses
+from doseflow.storage.files import Folder
 from doseflow.storage.releases import Release
 
+NAME = "dose_table"
 NO_DAY = "sem_data"
 
 _KIND = "dose table"
@@ -20,6 +23,11 @@ _SCHEMA = (
 )
 
 
+class _DoseTableRelease(Release):
+    def announce(self) -> None:
+        point_addresses(self.root, {NAME: self.folders[_DOSES]})
+
+
 def wide_doses(warehouse: Warehouse) -> DataFrame:
     """Every dose once, with its day, age, vaccine, places and site; null where a link is broken."""
     pick = warehouse.pick
@@ -44,15 +52,18 @@ def wide_doses(warehouse: Warehouse) -> DataFrame:
 def publish(warehouse: Warehouse, location: str) -> str:
     """Replace the table at `location`, with one folder per month and one for doses without a day.
 
-    Returns the folder above them, which any Parquet reader can open. Rebalancing gives a quiet
-    month one file and splits a busy month over many tasks.
+    Returns the folder above them, which any Parquet reader can open and which the table's fixed
+    address names. Rebalancing gives a quiet month one file and splits a busy month over many tasks.
     """
     month = F.coalesce(F.col("dia").cast("string").substr(1, len("YYYY-MM")), F.lit(NO_DAY))
-    release = Release(warehouse.spark, location, _KIND)
+    release = _DoseTableRelease(warehouse.spark, location, _KIND)
     monthly = wide_doses(warehouse).withColumn("mes", month).hint("rebalance", "mes")
     release.replace(_DOSES, monthly, partition_by=["mes"])
+    (folder,) = release.folders[_DOSES]
+    if not Folder(warehouse.spark, folder).last_matching("mes=*"):
+        monthly.drop("mes").limit(0).write.parquet(f"{folder}/mes={NO_DAY}")
     release.publish()
-    return release.folders[_DOSES][0]
+    return folder
 
 
 def read_dose_table(spark: SparkSession, location: str) -> DataFrame:

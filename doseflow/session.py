@@ -41,11 +41,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for `settings`, so that a job need not change the caller's."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
-            session.conf.set(key, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
 
 

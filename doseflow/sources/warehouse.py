@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from doseflow.model import CODE_TABLES, CODES, DATASETS, TABLES, dataset_of
 from doseflow.operators.frames import no_rows, union_all
+from doseflow.storage.addresses import point_addresses
 from doseflow.storage.files import Folder
 from doseflow.storage.releases import Release
 
@@ -66,9 +67,29 @@ def from_folders(spark: SparkSession, folders: Mapping[str, Sequence[str]]) -> W
     return Warehouse(spark, read)
 
 
+class _WarehouseRelease(Release):
+    """A release that keeps the fixed address of each of the 20 tables up to date."""
+
+    def publish(self, **notes) -> None:
+        # A flat export has all code tables in one file, but each address needs files of its own.
+        if any(path.endswith(".parquet") for path in self.folders.get(CODES, ())):
+            codes = from_folders(self.spark, {CODES: self.folders.pop(CODES)}).dataset(CODES)
+            append_dataset(self, CODES, codes)
+        super().publish(**notes)
+
+    def announce(self) -> None:
+        paths = {table: list(self.folders.get(table, ())) for table in TABLES}
+        for folder in self.folders.get(CODES, ()):
+            written = Folder(self.spark, folder).names()
+            for table in CODE_TABLES:
+                if (name := f"tabela={table.name}") in written:
+                    paths[table.name].append(f"{folder}/{name}")
+        point_addresses(self.root, paths)
+
+
 def warehouse_release(spark: SparkSession, location: str) -> Release:
     """The release at `location`. A flat export there counts as the state before the first one."""
-    release = Release(spark, location, "warehouse")
+    release = _WarehouseRelease(spark, location, "warehouse")
     if not release.number and release.root.last_matching("wh_*.parquet"):
         for name in DATASETS:
             release.folders[name] = [f"{release.root.uri}/wh_{name.lower()}.parquet"]
@@ -83,7 +104,7 @@ def _folders_at(spark: SparkSession, location: str) -> dict[str, list[str]]:
 
 
 def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
-    """The warehouse now at `location`. Later loads do not change what it returns.
+    """The warehouse now at `location`. It stays the same for as long as its release is kept.
 
     `location` is either the output of a load or a flat export: a folder with
     `wh_aplicacao.parquet` and so on, and all code tables in `wh_codigo.parquet`.
@@ -91,14 +112,22 @@ def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
     return from_folders(spark, _folders_at(spark, location))
 
 
+def open_previous(spark: SparkSession, location: str) -> Warehouse | None:
+    """The warehouse that the last write at `location` superseded, unless it has been purged."""
+    release = warehouse_release(spark, location)
+    folders = release.folders_of(release.number - 1)
+    return None if folders is None else from_folders(spark, folders)
+
+
 def clone_warehouse(spark: SparkSession, source: str, location: str) -> Warehouse:
-    """Start a warehouse at `location` as a copy of the one at `source`, without moving any data.
+    """Start a warehouse at `location` as a copy of the one at `source`, moving no large table.
 
     The copy lists the source's files as its own. Loads only ever add files under `location`, so
     the source stays unchanged; it must be kept for as long as the copy's tables include its files.
     """
     release = warehouse_release(spark, location)
     release.folders = _folders_at(spark, source)
+    warehouse_release(spark, source).share()
     release.publish()
     return from_folders(spark, release.folders)
 

@@ -6,6 +6,7 @@ import json
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +19,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         root = self._hadoop_path(str(location))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -35,36 +37,63 @@ class Folder:
         found = self._fs.globStatus(self._path(pattern))
         return self._name(found[len(found) - 1]) if found else None
 
-    def empty_files(self, pattern: str) -> list[str]:
-        """The names of the matching files that have no content."""
-        found = self._fs.globStatus(self._path(pattern)) or ()
-        return [self._name(status) for status in found if not status.getLen() and status.isFile()]
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path(name))
+
+    def names(self) -> list[str]:
+        """All names directly in the folder, fetched from the JVM in one piece."""
+        apache = self._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path("")))
+        joined = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return f",{joined}".split(f",{self.uri}/")[1:]
 
     def _name(self, status) -> str:
         return status.getPath().toString().removeprefix(f"{self.uri}/")
 
-    def read_json(self, name: str) -> Any:
+    def read(self, name: str) -> bytes:
         stream = self._fs.open(self._path(name))
         try:
-            return json.loads(stream.readAllBytes())
+            return stream.readAllBytes()
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> Any:
+        return json.loads(self.read(name))
+
     def create_json(self, name: str, content: Any) -> None:
         self.create(name, json.dumps(content, indent=1).encode())
 
     def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         target = self._path(name)
+        pending = self._write_beside(target, content)
+        if self._fs.exists(target) or not self._fs.rename(pending, target):
+            self._fs.delete(pending, False)
+            raise FileExistsError(f"{self.uri}/{name} was created by another writer")
+
+    def update(self, name: str, content: bytes) -> None:
+        """Give a small file new content, in one step where the file system renames over a file."""
+        target = self._path(name)
+        pending = self._write_beside(target, content)
+        try:
+            renamed = self._fs.rename(pending, target)
+        except Py4JJavaError:
+            renamed = False
+        if not renamed:
+            self._fs.delete(pending, False)
+            self._write(target, content)
+
+    def _write_beside(self, target, content: bytes):
         pending = self._hadoop_path(target.getParent(), f".{uuid.uuid4().hex}.pending")
-        stream = self._fs.create(pending, False)
+        self._write(pending, content)
+        return pending
+
+    def _write(self, path, content: bytes) -> None:
+        stream = self._fs.create(path)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(pending, target):
-            self._fs.delete(pending, False)
-            raise FileExistsError(f"{self.uri}/{name} was created by another writer")
 
     def create_temporary(self, prefix: str) -> str:
         """Make a new subfolder that lasts until the application ends, and return its URI."""
@@ -76,4 +105,5 @@ class Folder:
 
     def remove(self, name: str) -> None:
         """Remove a file or subfolder. Callers pass only names that this application made up."""
+        self._fs.cancelDeleteOnExit(self._path(name))
         self._fs.delete(self._path(name), True)

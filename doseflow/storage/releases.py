@@ -2,20 +2,25 @@
 
 Spark commits one folder at a time, but a warehouse, a snapshot or a stream's output is several
 datasets that must change together. So jobs write only new folders, and then add a small file that
-lists the folders now in force:
+lists the paths now in force:
 
-    <location>/<dataset>/<folder>/part-...
+    <location>/<dataset>/r7-<random>/part-...
     <location>/_releases/0000000007.json
 
 Readers follow the last release. A job that dies leaves folders that no release lists, which nobody
-sees. Nothing is overwritten or deleted; `unused_folders` tells what may be cleared away. A location
-has one writer at a time.
+sees. A location has one writer at a time.
+
+After publishing, a writer removes what it has superseded, but for the `keep` releases before the
+last, which running readers may still need. It only ever removes what its own application wrote.
+What earlier applications left is listed by `unused`, for an operator to remove.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +29,13 @@ from pyspark.sql.types import StructType
 from doseflow.operators.frames import no_rows
 from doseflow.storage.files import Folder
 
+KEEP_SETTING = "spark.doseflow.keepReleases"
+
 _RELEASES = "_releases"
+_NUMBERED = re.compile(rf"{_RELEASES}/([0-9]+)\.json|[^/]+/r([0-9]+)-[^/]+")
+
+# The names that this application has created under each location.
+_own_names: dict[str, set[str]] = defaultdict(set)
 
 
 class Release:
@@ -33,11 +44,13 @@ class Release:
     A writer changes this object with `replace` and `append`, and then calls `publish`. Until then
     other readers of the location see no change. Stating the `kind` of output, such as "warehouse",
     keeps a job that is given the wrong location from reading or replacing another job's output.
+    `keep` applies unless the session sets `spark.doseflow.keepReleases`.
     """
 
-    def __init__(self, spark: SparkSession, location: str, kind: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, kind: str | None = None, keep: int = 1):
         self.spark = spark
         self.root = Folder(spark, location)
+        self.keep = int(spark.conf.get(KEEP_SETTING, str(keep)))
         latest = self.root.last_matching(f"{_RELEASES}/*.json")
         listed = self.root.read_json(latest) if latest else {}
         self.kind: str | None = listed.get("kind", kind)
@@ -45,10 +58,7 @@ class Release:
             raise ValueError(f"{location} holds a {self.kind}, not a {kind}")
         self.number: int = listed.get("number", 0)
         self.notes: Mapping[str, Any] = listed.get("notes", {})
-        self.folders: dict[str, list[str]] = {
-            dataset: [name if ":/" in name else f"{self.root.uri}/{name}" for name in names]
-            for dataset, names in listed.get("folders", {}).items()
-        }
+        self.folders = self._paths(listed)
 
     @classmethod
     def existing(cls, spark: SparkSession, location: str, kind: str | None = None) -> Release:
@@ -58,6 +68,17 @@ class Release:
             raise FileNotFoundError(f"nothing has been published at {location}")
         return release
 
+    def _paths(self, listed: Mapping[str, Any]) -> dict[str, list[str]]:
+        return {
+            dataset: [name if ":/" in name else f"{self.root.uri}/{name}" for name in names]
+            for dataset, names in listed.get("folders", {}).items()
+        }
+
+    def folders_of(self, number: int) -> dict[str, list[str]] | None:
+        """The `folders` of a published release, or None once it has been purged."""
+        name = _file_of(number)
+        return self._paths(self.root.read_json(name)) if self.root.exists(name) else None
+
     def read(self, dataset: str, schema: StructType | str, source: str = "parquet") -> DataFrame:
         """The rows of `dataset`; none if it has not been written yet."""
         folders = self.folders.get(dataset)
@@ -67,12 +88,19 @@ class Release:
 
     def new_folder(self, dataset: str) -> str:
         """A path for new files of `dataset` that no earlier attempt can have used."""
-        return f"{self.root.uri}/{dataset}/r{self.number + 1}-{uuid.uuid4().hex[:12]}"
+        name = f"{dataset}/r{self.number + 1}-{uuid.uuid4().hex[:12]}"
+        _own_names[self.root.uri].add(name)
+        return f"{self.root.uri}/{name}"
 
-    def append(self, dataset: str, rows: DataFrame, source: str = "parquet") -> DataFrame:
+    def written_for(self, path: str) -> int:
+        """The number of the release for which a path of this location was written."""
+        found = _NUMBERED.match(path.removeprefix(f"{self.root.uri}/"))
+        return int(found[1] or found[2])
+
+    def append(self, dataset: str, rows: DataFrame, source: str = "parquet", **options) -> DataFrame:
         """Write `rows` as a further folder of `dataset`, and return them as written."""
         folder = self.new_folder(dataset)
-        rows.write.save(folder, source)
+        rows.write.save(folder, source, **options)
         self.folders[dataset] = [*self.folders.get(dataset, ()), folder]
         return self.spark.read.load(folder, source, rows.schema)
 
@@ -93,23 +121,55 @@ class Release:
     def publish(self, **notes: Any) -> None:
         """Show all changes to readers at once. Fails if another writer has published meanwhile."""
         number = self.number + 1
+        if self.root.last_matching(f"{_RELEASES}/*.json") not in (None, _file_of(self.number)):
+            raise FileExistsError(f"another writer has published at {self.root.uri}")
         folders = {
             dataset: [path.removeprefix(f"{self.root.uri}/") for path in paths]
             for dataset, paths in self.folders.items()
         }
         listed = {"kind": self.kind, "number": number, "notes": notes, "folders": folders}
-        self.root.create_json(f"{_RELEASES}/{number:010d}.json", listed)
+        self.root.create_json(_file_of(number), listed)
+        _own_names[self.root.uri].add(_file_of(number))
         self.number, self.notes = number, notes
+        self.announce()
+        self.purge(self.keep)
+
+    def announce(self) -> None:
+        """Runs when a release has been published, before anything older is removed."""
+
+    def share(self) -> None:
+        """Never remove what has been written here so far, since another location refers to it."""
+        _own_names.pop(self.root.uri, None)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced releases and failed attempts, but not those of a job under way.
+    def purge(self, keep: int) -> None:
+        """Remove what this application wrote here and the last `keep` + 1 releases do not need.
 
-        They can be removed once no reader of an older release is still running.
+        The files of a job under way stay. A purge that was stopped can simply be run again.
         """
-        in_force = {path for paths in self.folders.values() for path in paths}
-        unused = []
-        for name in self.root.matching("[^_]*/r[0-9]*-*"):
-            written_for = int(name.split("/")[1].split("-")[0].removeprefix("r"))
-            if written_for <= self.number and f"{self.root.uri}/{name}" not in in_force:
-                unused.append(f"{self.root.uri}/{name}")
-        return unused
+        own = _own_names[self.root.uri]
+        for name in self._superseded(own, keep):
+            self.root.remove(name)
+            own.discard(name)
+
+    def unused(self, keep: int) -> list[str]:
+        """The paths, whoever wrote them, that the last `keep` + 1 releases do not need."""
+        names = [*self.root.matching(f"{_RELEASES}/*.json"), *self.root.matching("*/r[0-9]*-*")]
+        unneeded = self._superseded(filter(_NUMBERED.fullmatch, names), keep)
+        return [f"{self.root.uri}/{name}" for name in unneeded]
+
+    def _superseded(self, names: Iterable[str], keep: int) -> list[str]:
+        """Release files come first, so that none is ever left to list a removed folder."""
+        if keep < 0:
+            raise ValueError("the number of releases to keep cannot be negative")
+        kept = range(max(self.number - keep, 1), self.number + 1)
+        needed = set(map(_file_of, kept))
+        for number in kept:
+            for paths in (self.folders_of(number) or {}).values():
+                relative = (path.removeprefix(f"{self.root.uri}/") for path in paths)
+                needed.update("/".join(name.split("/")[:2]) for name in relative)
+        old = [name for name in set(names) - needed if self.written_for(name) <= self.number]
+        return sorted(old, key=lambda name: (not name.startswith(_RELEASES), name))
+
+
+def _file_of(number: int) -> str:
+    return f"{_RELEASES}/{number:010d}.json"

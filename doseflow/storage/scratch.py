@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doseflow.storage.files import Folder
 
-# Parquet options for rows of up to megabytes. A reader holds a whole row group, and by default a
-# writer first looks at a group's size after 100 rows.
-SMALL_ROW_GROUPS = {
-    "parquet.block.size": str(8 << 20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "16",
-}
-
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -48,6 +44,7 @@ def materialize(
     rows.write.options(**options).parquet(f"{folder}/rows")
     table = (reader or rows.sparkSession).read.schema(rows.schema).parquet(f"{folder}/rows")
     _table_folders[table] = folder
+    _scope.get([]).append(table)
     return table
 
 
@@ -55,4 +52,17 @@ def discard(*tables: DataFrame) -> None:
     """Free scratch tables that nothing will read again. Any other frame is left alone."""
     for table in tables:
         if folder := _table_folders.pop(table, None):
-            Folder(table.sparkSession, folder).remove("rows")
+            parent, _, name = folder.rpartition("/")
+            Folder(table.sparkSession, parent).remove(name)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all tables that this thread materializes in the block, as a long-lived job must."""
+    tables: list[DataFrame] = []
+    outer = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        discard(*tables)

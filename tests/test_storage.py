@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from doseflow.storage.releases import Release
-from doseflow.storage.scratch import materialize, scratch_folder
+from doseflow.storage.scratch import discard, materialize, scratch_folder, scratch_scope
 from tests.comparing import assert_rows
+from tests.failures import files_under
 
 
 def numbers(spark, location):
@@ -41,13 +43,40 @@ def test_the_slower_of_two_writers_is_refused(spark, location):
     assert_rows(numbers(spark, location), [(0,)])
 
 
-def test_replaced_folders_are_listed_but_stay_readable(spark, location):
-    first = publish(spark, location, spark.range(1))
-    publish(spark, location, spark.range(2))
-    Release(spark, location).replace("numbers", spark.range(3))
-
-    assert Release(spark, location).unused_folders() == first.folders["numbers"]
-    assert first.read("numbers", "id bigint").count() == 1
+def test_superseded_folders_are_removed_but_for_those_kept(spark, location):
+    for size in range(1, 5):
+        previous = publish(spark, location, spark.range(size))
+    publish(spark, location, spark.range(5))
+    assert previous.read("numbers", "id bigint").count() == 4
+    assert len(list(Path(location).glob("*/[!.]*"))) == 2 + 2
+
+    pending = Release(spark, location).replace("numbers", spark.range(6))
+    Release(spark, location).purge(keep=0)
+    assert (numbers(spark, location).count(), pending.count()) == (5, 6)
+    assert spark.read.parquet(f"{location}/numbers/*").count() == 5 + 6
+
+
+def test_what_others_wrote_is_listed_but_never_removed(spark, location, tmp_path):
+    publish(spark, str(tmp_path / "elsewhere"), spark.range(1))
+    shutil.copytree(tmp_path / "elsewhere", location)
+    Path(location, "numbers", "notes.txt").write_text("not ours")
+    theirs, first = files_under(location, "[!.]*.*"), Release(spark, location)
+
+    release = publish(spark, location, spark.range(2))
+    release.purge(keep=0)
+    assert theirs < files_under(location, "[!.]*.*")
+    assert release.unused(keep=1) == []
+    release_file = f"{release.root.uri}/_releases/0000000001.json"
+    assert release.unused(keep=0) == [release_file, *first.folders["numbers"]]
+
+
+def test_only_scratch_tables_are_discarded(spark, location):
+    published = publish(spark, location, spark.range(2)).read("numbers", "id bigint")
+    with scratch_scope():
+        files = materialize(published, "numbers").inputFiles()
+    discard(published)
+    assert published.count() == 2
+    assert files and not any(Path(name.removeprefix("file:")).exists() for name in files)
 
 
 def test_a_copied_location_reads_its_own_files(spark, location, tmp_path):
