@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -12,46 +14,56 @@ _STRICT = {
     "columnNameOfCorruptRecord": "rejected",
 }
 
-# Decimals from 10^7 up or below 10^-3, which Spark would turn into text such as '3.013001E7'.
-_LONG_DECIMAL = r"-?(?:[1-9][0-9]{7,}\.|0\.000)[0-9]+(?=\s*[,}\]])"
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_OTHER_TOKEN = rf'[^"0-9-]++|{_JSON_STRING}|(?!{_LONG_DECIMAL})[0-9-][0-9.eE+-]*+'
+_VALUE_ENDS = r"(?=\s*+[,}\]])"
+_NUMBER = rf"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?{_VALUE_ENDS}"
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_OTHER_TOKEN = rf'[^"0-9-]++|"{_STRING_CONTENT}"|(?!{_NUMBER})[0-9-][0-9.eE+-]*+'
+
+# The usual forms of codes and ages, such as 7 and 34.0. Spark spells these as they were sent.
+_PLAIN_NUMBER = rf"(?:[0-9]++|[0-9]{{1,7}}\.[0-9]){_VALUE_ENDS}"
 
 
 def with_json(rows: DataFrame, name: str, text: Column, shape: DataType) -> DataFrame:
     """Add column `name`: `text` parsed, if it is one complete JSON value of `shape`, else null.
 
     On its own `from_json` keeps the readable part of a broken document, ignores whatever follows
-    the first value, and takes a lone object for an array of one. Parsing the text inside an
-    envelope that ends with a marker exposes all three without a second pass over it.
+    the first value, and takes a lone object for an array of one. So the text is parsed inside an
+    envelope, between two random keys. Text that ends early, or breaks out, leaves other keys.
     """
+    keys = [uuid.uuid4().hex, uuid.uuid4().hex]
     envelope = (
         StructType()
-        .add("content", ArrayType(shape))
-        .add("complete", "boolean")
+        .add("content", MapType(StringType(), ArrayType(shape)))
         .add("rejected", "string")
     )
-    wrapped = F.concat(F.lit('{"content":['), text, F.lit('],"complete":true}'))
+    wrapped = F.concat(F.lit(f'{{"content":{{"{keys[0]}":['), text, F.lit(f'],"{keys[1]}":[]}}}}'))
     parsed = F.col(name)
-    sound = parsed["rejected"].isNull() & parsed["complete"] & (F.size(parsed["content"]) == 1)
+    values = parsed["content"][keys[0]]
+    intact = parsed["rejected"].isNull() & (F.map_keys(parsed["content"]) == F.lit(keys))
     return rows.withColumn(name, F.from_json(wrapped, envelope, _STRICT)).withColumn(
-        name, F.when(sound, F.get(parsed["content"], 0))
+        name, F.when(intact & (F.size(values) == 1), F.get(values, 0))
     )
 
 
-def quote_long_decimals(text: Column) -> Column:
-    """JSON `text` with its long decimals in quotes, so that a code like 30130010.0 stays as sent.
+def quote_numbers(text: Column, mark: str = "") -> Column:
+    """JSON `text` with its numbers in quotes, each after `mark`, so that they stay as sent.
 
-    The rewrite costs as much as parsing, so it runs only if the bytes around some dot call for it.
+    Spark would read 1.50 as '1.5' and 30130010.0 as '3.013001E7'. The rewrite costs as much as
+    parsing, so a text that has only plain numbers is left as it is.
     """
+    quoted = F.regexp_replace(text, rf"\G((?:{_OTHER_TOKEN})*+)({_NUMBER})", f'$1"{mark}$2"')
+    return F.when(text.rlike(rf"[:,\[]\s*+(?={_NUMBER})(?!{_PLAIN_NUMBER})"), quoted).otherwise(text)
+
+
+def unquote_numbers(text: Column, mark: str) -> Column:
+    """Undo `quote_numbers`, given a `mark` that no string starts with."""
+    bare = F.regexp_replace(text, f'"{mark}([^"]*)"', "$1")
+    return F.when(text.contains(mark), bare).otherwise(text)
 
-    def beside_many_digits(between_dots: Column) -> Column:
-        piece = between_dots.cast("binary")
-        ends = F.concat(F.substring(piece, 1, 3), F.substring(piece, -8, 8))
-        return ends.cast("string").rlike(r"\A000|[0-9]{8}\z")
 
-    quoted = F.regexp_replace(text, rf"\G((?:{_OTHER_TOKEN})*+)({_LONG_DECIMAL})", '$1"$2"')
-    return F.when(F.exists(F.split(text, r"\."), beside_many_digits), quoted).otherwise(text)
+def blank_strings(text: Column) -> Column:
+    """JSON `text` with every string value emptied, so that a value's text tells its type."""
+    return F.regexp_replace(text, rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")', "$1$2$3")
 
 
 def has_no_nulls(array: Column) -> Column:

@@ -2,13 +2,12 @@
 
 A run keeps pages 0, 1, 2... up to its stop, the first page that is absent or not good. A short
 page is no stop, and pages after the stop never matter. The run's outcome is the kind of its stop
-page, or `end` if that page is absent.
+page, `end` if that page is absent, or `limit` if a given page limit cut the run short.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +15,23 @@ from pyspark.sql import functions as F
 
 from doseflow.operators.counts import count_by
 from doseflow.operators.frames import no_rows, union_all
-from doseflow.operators.joins import lookup
+from doseflow.operators.joins import fits_broadcast, lookup
 from doseflow.operators.sequences import SLICE, with_running_sum
-from doseflow.sources.pages import FAILED, GOOD, PAGE_KEY, classify_pages, distinct_pages
-from doseflow.sources.service import Paging, Service, scan_pages
-from doseflow.sources.snapshots import RECORD_LINES, SNAPSHOT, record_lines, saved_records
+from doseflow.sources.pages import FAILED, GOOD, PAGE_KEY, answered, classify_pages, distinct_pages
+from doseflow.sources.snapshots import (
+    RECORD_LINES,
+    SNAPSHOT,
+    record_lines,
+    saved_records,
+    snapshot_release,
+)
 from doseflow.storage.releases import Release
 from doseflow.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 END = "end"
+LIMIT = "limit"
 
 # Beside its records a snapshot lists where each run stopped and which attempt saved each page.
 _STOPS = "stops"
@@ -37,26 +42,6 @@ _SAVED_PAGES_SCHEMA = "run_id bigint, page int, attempt int"
 _PAGES_PER_SLICE = 2**16
 
 
-def fetch_until_stop(
-    service: Service, runs: DataFrame, location: str, paging: Paging, wave: int = 10
-) -> DataFrame:
-    """Like `scan_pages`, but `wave` pages at a time, asking no further once a run has stopped."""
-    if wave < 1:
-        raise ValueError("a wave needs at least one page")
-    first = 0
-    while True:
-        limit = min(first + wave, paging.max_pages)
-        responses = scan_pages(service, runs, location, replace(paging, max_pages=limit))
-        if limit == paging.max_pages:
-            return responses
-        kinds = classify_pages(responses.where(F.col("page").between(first, limit - 1)))
-        good = count_by(kinds.where(F.col("kind") == GOOD), "run_id", name="pages")
-        runs = materialize(good.where(F.col("pages") == limit - first), "open-runs")
-        if runs.isEmpty():
-            return responses
-        first = limit
-
-
 class Runs(NamedTuple):
     """Each run's `stop` and `outcome`, and its pages with both and their `kind` and `records`."""
 
@@ -72,7 +57,7 @@ class Runs(NamedTuple):
 def apply_stop_rule(
     pages: DataFrame, max_pages: int | None = None, earlier_stops: DataFrame | None = None
 ) -> Runs:
-    """Find where each run stops. Pages from `max_pages` on count as absent.
+    """Find where each run stops. Runs that reach `max_pages` stop there, with a warning.
 
     Runs go on from `earlier_stops`, if given; the pages before those are not even parsed.
     """
@@ -88,7 +73,10 @@ def apply_stop_rule(
 
     runs = union_all([pages.select("run_id"), reached])
     starts = runs.groupBy("run_id").agg(F.max(start).alias("page"))
-    stops = materialize(_first_not_good(kinds, starts), "stops")
+    outcome = F.when(F.col("stop") >= F.lit(max_pages), LIMIT).otherwise(F.col("outcome"))
+    stops = materialize(_first_not_good(kinds, starts).withColumn("outcome", outcome), "stops")
+    if max_pages is not None and (cut := stops.where(F.col("outcome") == LIMIT).count()):
+        log.warning("the limit of %d pages cut %d runs short", max_pages, cut)
     return Runs(stops, lookup(kinds, stops, "run_id", spread_by="page", how="inner"))
 
 
@@ -110,17 +98,26 @@ def _first_not_good(kinds: DataFrame, starts: DataFrame) -> DataFrame:
 
 def _save_pages(release: Release, pages: DataFrame, kept: DataFrame, attempt: int) -> None:
     listed = release.append(_SAVED_PAGES, kept.select(*PAGE_KEY, F.lit(attempt).alias("attempt")))
-    bodies = distinct_pages(pages).join(listed, PAGE_KEY, "left_semi")
+    # A run's kept pages are consecutive, so one row per run picks them without a shuffle of bodies.
+    ranges = listed.groupBy("run_id").agg(F.min("page").alias("first"), F.max("page").alias("last"))
+    ranges = ranges if fits_broadcast(ranges) else materialize(ranges, "ranges")
+    bodies = lookup(answered(pages), ranges, "run_id", spread_by="page", how="inner")
+    bodies = distinct_pages(bodies.where("page BETWEEN first AND last"))
     release.append(RECORD_LINES, record_lines(bodies), "text")
 
 
 def extract(
-    pages: DataFrame, location: str | None, max_pages: int | None = None, save: bool = True
+    pages: DataFrame,
+    location: str | None,
+    max_pages: int | None = None,
+    save: bool = True,
+    allow_empty: bool = True,
 ) -> DataFrame:
     """Replace the snapshot at `location` with the kept records of all runs that did not fail.
 
     Returns per run its `outcome`, its kept `pages` and `records`, and the records found `saved` in
-    the snapshot: null for a failed run, and for all runs if `save` is off.
+    the snapshot: null for a failed run, and for all runs if `save` is off. Without `allow_empty`,
+    having no record to save is an error that leaves the snapshot as it was.
     """
     runs = apply_stop_rule(pages, max_pages)
     totals = runs.kept.groupBy("run_id").agg(F.sum("records").alias("records"))
@@ -131,10 +128,12 @@ def extract(
         return summary.withColumn("saved", F.lit(None).cast("long"))
     if location is None:
         raise ValueError("saving a snapshot needs a location")
+    failed = F.col("outcome") == FAILED
+    if not allow_empty and runs.kept.where(~failed).isEmpty():
+        raise ValueError(f"no run supplies records, so nothing was replaced: {summary.head(3)}")
 
-    release = Release(pages.sparkSession, location, SNAPSHOT)
+    release = snapshot_release(pages.sparkSession, location)
     release.folders.clear()
-    failed = F.col("outcome") == FAILED
     _save_pages(release, pages, runs.kept.where(~failed), attempt=1)
     # A failed run has saved nothing, so a later `resume` has to start it from page 0.
     progress = runs.stops.withColumn("stop", F.when(failed, 0).otherwise(F.col("stop")))
@@ -155,7 +154,7 @@ def resume(pages: DataFrame, location: str, max_pages: int | None = None) -> Non
     Unlike `extract`, this saves a run's kept pages however the run ends. Records and progress are
     published together, so an attempt that dies leaves no trace and one can always run another.
     """
-    release = Release(pages.sparkSession, location, SNAPSHOT)
+    release = snapshot_release(pages.sparkSession, location)
     runs = apply_stop_rule(pages, max_pages, release.read(_STOPS, _STOPS_SCHEMA))
     if release.number and runs.kept.isEmpty():
         return

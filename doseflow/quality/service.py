@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType, VariantType
+from pyspark.sql.types import MapType, StringType, StructType
 
+from doseflow.functions.json_text import blank_strings
 from doseflow.model import FEED_FIELDS
 from doseflow.operators.counts import count_by
 from doseflow.operators.frames import totals_for_each, union_all
@@ -14,32 +15,40 @@ from doseflow.sources.pages import (
     FAILED,
     GOOD,
     PAGE_KEY,
+    answered,
     distinct_pages,
     explode_records,
     parse_pages,
+    with_kind,
 )
 from doseflow.storage.scratch import materialize
 
 
 def sent_keys(pages: DataFrame) -> DataFrame:
     """Each top-level key and JSON type in the records: how often, in how many runs, if declared."""
-    any_object = MapType(StringType(), VariantType())
-    parsed = parse_pages(distinct_pages(pages), element=any_object, as_text=False)
-    entries = explode_records(parsed).select("run_id", F.explode("record").alias("field", "value"))
-    shapes = count_by(
-        entries, "run_id", "field", F.schema_of_variant("value").alias("shape"), name="records"
-    )
-    shape = F.col("shape")
-    json_type = (
-        F.when(shape.isNull() | (shape == "VOID"), "null")
-        .when(shape == "STRING", "string")
-        .when(shape == "BOOLEAN", "boolean")
-        .when(shape.startswith("ARRAY"), "array")
-        .when(shape.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+    blanked = F.when(F.col("kind") == GOOD, blank_strings(F.col("body")))
+    judged = with_kind(distinct_pages(answered(pages)))
+    parsed = parse_pages(judged, MapType(StringType(), StringType()), blanked)
+
+    def typed(entry: Column) -> Column:
+        value = entry["value"]
+        json_type = (
+            F.when(value.isNull(), "null")
+            .when(value == "", "string")
+            .when(value.isin("true", "false"), "boolean")
+            .when(value.startswith("["), "array")
+            .when(value.startswith("{"), "object")
+            .otherwise("number")
+        )
+        return F.concat_ws(" ", json_type, entry["key"])
+
+    # A record that repeats a key counts once for each type under it.
+    entries = F.explode(F.array_distinct(F.transform(F.map_entries("record"), typed)))
+    sent = explode_records(parsed).select("run_id", entries.alias("entry"))
+    parts = F.split("entry", " ", 2)
     return (
-        shapes.groupBy("field", json_type.alias("json_type"))
+        count_by(sent, "run_id", "entry", name="records")
+        .groupBy(parts[1].alias("field"), parts[0].alias("json_type"))
         .agg(F.sum("records").alias("records"), F.count_distinct("run_id").alias("runs"))
         .withColumn("declared", F.col("field").isin(*FEED_FIELDS))
     )
@@ -62,13 +71,14 @@ def overlap(pages: DataFrame) -> DataFrame:
 
     If most are shared with the previous page, the service's offset counts records, not pages.
     """
-    parsed = parse_pages(pages, element=StructType().add("codigo_documento", "string"))
+    parsed = parse_pages(answered(pages), StructType().add("codigo_documento", "string"))
     listing = parsed.select(
         *PAGE_KEY,
         F.array_size("records").alias("records"),
         F.array_distinct(F.array_compact("records.codigo_documento")).alias("ids"),
     )
-    listed = materialize(distinct_pages(listing), "page-documents").dropna(subset="records")
+    listed = materialize(listing.dropDuplicates(PAGE_KEY), "page-documents")
+    listed = listed.dropna(subset="records")
     seen = listed.select(*PAGE_KEY, F.explode("ids").alias("id"))
 
     page_before = seen.withColumn("page", F.col("page").cast("long") + 1)

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from doseflow.functions.json_text import has_no_nulls, quote_long_decimals, with_json
+from doseflow.functions.json_text import has_no_nulls, quote_numbers, with_json
 from doseflow.model import PAGE_RECORDS_KEY, RECORD_SCHEMA
+from doseflow.operators.joins import lookup
+from doseflow.storage.large_rows import read_large_rows
 from doseflow.storage.releases import Release
+from doseflow.storage.scratch import materialize
 
 PAGE_KEY = ["run_id", "page"]
 PAGE_SCHEMA = "run_id bigint, page int, status int, fetched_at timestamp, body string"
 
-# The kind of output that a scan publishes, and its dataset of responses.
+# The kind of output that a scan publishes, its final responses, and those a retry may replace.
 PAGE_STORE = "page store"
 RESPONSES = "responses"
+FAILURES = "failures"
 
 # The kinds of page. Only a good page has records.
 GOOD = "good"
@@ -23,24 +27,42 @@ EMPTY = "empty"
 HTTP_ERROR = "http_error"
 FAILED = "failed"
 
-_HTTP_OK = 200
+HTTP_OK = 200
 
 
 def read_pages(spark: SparkSession, location: str) -> DataFrame:
     """The responses that a scan has published at `location`, or that lie there as plain Parquet."""
     release = Release(spark, location, PAGE_STORE)
-    if release.number:
-        return release.read(RESPONSES, PAGE_SCHEMA)
-    return spark.read.schema(PAGE_SCHEMA).parquet(location)
+    return stored_responses(release) if release.number else read_large_rows(spark, PAGE_SCHEMA, location)
+
+
+def stored_responses(release: Release) -> DataFrame:
+    """The latest response to each page that a page store has asked for."""
+    folders = [path for name in (RESPONSES, FAILURES) for path in release.folders.get(name, ())]
+    return read_large_rows(release.spark, PAGE_SCHEMA, *folders)
+
+
+def answered(pages: DataFrame) -> DataFrame:
+    """The pages that can be good, by a filter that reaches the scan."""
+    return pages.where(F.col("status") == HTTP_OK)
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per run and page. Rows that share both are copies, so any of them will do."""
-    return pages.dropDuplicates(PAGE_KEY)
+    """One row per run and page. Rows that share both are copies, so any of them will do.
+
+    Copies are rare and are found from the two keys, so only their own bodies are shuffled.
+    """
+    counts = pages.groupBy(*PAGE_KEY).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select(*PAGE_KEY), "repeated-pages")
+    once, copies = (
+        lookup(pages, repeated, PAGE_KEY, spread_by="fetched_at", how=how)
+        for how in ("left_anti", "left_semi")
+    )
+    return once.unionByName(copies.dropDuplicates(PAGE_KEY))
 
 
 def parse_pages(
-    pages: DataFrame, element: DataType = RECORD_SCHEMA, as_text: bool = True
+    pages: DataFrame, element: DataType = RECORD_SCHEMA, body: Column | None = None
 ) -> DataFrame:
     """Add each page's `kind` and, for good pages, its `records` parsed as `element`.
 
@@ -49,31 +71,34 @@ def parse_pages(
     - `empty`: the body is a JSON object in which that list is missing, null or empty.
     - `failed`: anything else, such as no answer, cut-off JSON or a maintenance page.
 
-    Turn `as_text` off if no value is read as text, so that the spelling of numbers does not matter.
+    `body` is the text to parse; by default the body with its numbers quoted, to keep their spelling.
     """
     shape = StructType().add(PAGE_RECORDS_KEY, ArrayType(element))
-    body = quote_long_decimals(F.col("body")) if as_text else F.col("body")
-    answered = F.when(F.col("status") == _HTTP_OK, body)
+    text = F.when(F.col("status") == HTTP_OK, quote_numbers(F.col("body")) if body is None else body)
     listed = F.col("records")[PAGE_RECORDS_KEY]
     kind = (
-        F.when(F.col("status") != _HTTP_OK, HTTP_ERROR)
+        F.when(F.col("status") != HTTP_OK, HTTP_ERROR)
         .when(F.col("records").isNull(), FAILED)
         .when(listed.isNull() | (F.size(listed) == 0), EMPTY)
         .when(has_no_nulls(listed), GOOD)
         .otherwise(FAILED)
     )
     return (
-        with_json(pages, "records", answered, shape)
+        with_json(pages, "records", text, shape)
         .withColumn("kind", kind)
         .withColumn("records", F.when(F.col("kind") == GOOD, listed))
     )
 
 
+def with_kind(pages: DataFrame) -> DataFrame:
+    """Add each page's `kind` and its number of `records`, without building the records."""
+    parsed = parse_pages(pages, element=StructType(), body=F.col("body"))
+    return parsed.withColumn("records", F.coalesce(F.array_size("records"), F.lit(0)).cast("long"))
+
+
 def classify_pages(pages: DataFrame) -> DataFrame:
     """One narrow row per page: its `kind` and its number of `records`. No body is shuffled."""
-    parsed = parse_pages(pages, element=StructType(), as_text=False)
-    records = F.coalesce(F.array_size("records"), F.lit(0)).cast("long")
-    return distinct_pages(parsed.select(*PAGE_KEY, "kind", records.alias("records")))
+    return with_kind(pages).select(*PAGE_KEY, "kind", "records").dropDuplicates(PAGE_KEY)
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:
@@ -88,5 +113,5 @@ def explode_records(parsed: DataFrame) -> DataFrame:
 
 def page_records(pages: DataFrame) -> DataFrame:
     """The records of all good `pages`, flat: `run_id`, `page`, `pos` and the 51 fields."""
-    records = explode_records(parse_pages(distinct_pages(pages)))
+    records = explode_records(parse_pages(distinct_pages(answered(pages))))
     return records.select(*PAGE_KEY, "pos", "record.*")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseflow.sources import inputs
+from doseflow.sources.page_store import scan_pages
 from doseflow.sources.pages import PAGE_KEY, page_records
-from doseflow.sources.service import Paging, RecordedService, scan_pages
+from doseflow.sources.service import Paging, RecordedService
 from doseflow.sources.snapshots import read_snapshot, save_feed, scan_array_files
 from doseflow.storage.scratch import scratch_folder
 

@@ -1,8 +1,9 @@
-"""Asking a paged JSON service for its pages, from the executors, and storing what it answers."""
+"""Asking a paged JSON service for its pages, from the executors."""
 
 from __future__ import annotations
 
 import http.client
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -18,11 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from doseflow.sources.pages import PAGE_KEY, PAGE_SCHEMA, PAGE_STORE, RESPONSES, distinct_pages
-from doseflow.storage.releases import Release
+from doseflow.model import PAGE_RECORDS_KEY
+from doseflow.operators.joins import lookup
+from doseflow.sources.pages import (
+    GOOD,
+    HTTP_OK,
+    PAGE_KEY,
+    PAGE_SCHEMA,
+    classify_pages,
+    distinct_pages,
+)
+from doseflow.storage.scratch import materialize
 
-_ASKED = "asked"
-_ASKED_SCHEMA = "run_id bigint, pages int"
+ANSWER_SCHEMA = f"{PAGE_SCHEMA}, absent boolean"
 
 
 @dataclass(frozen=True)
@@ -31,16 +40,16 @@ class Paging:
 
     Page n is asked for with offset `n * offset_step`: leave the step at 1 for a service whose
     offset counts pages, and set it to `page_size` for one whose offset counts records. There is at
-    most one request per `pause` seconds over the whole cluster.
+    most one request per `pause` seconds over the whole cluster. By default there is no page limit.
     """
 
-    max_pages: int = 10
+    max_pages: int | None = None
     page_size: int = 1000
     offset_step: int = 1
     pause: float = 1.0
 
     def __post_init__(self) -> None:
-        if self.max_pages < 0 or self.pause < 0 or self.page_size < 1 or self.offset_step < 1:
+        if min(self.max_pages or 0, self.pause) < 0 or min(self.page_size, self.offset_step) < 1:
             raise ValueError(f"impossible paging: {self}")
 
 
@@ -80,73 +89,86 @@ class HttpGet:
 
 
 class Service(Protocol):
-    def answer(self, requests: DataFrame, pause: float) -> DataFrame:
-        """Turn requests (`run_id`, `page`, `offset`, `limit`) into rows of `PAGE_SCHEMA`."""
+    def answer(self, ranges: DataFrame, paging: Paging, until_stop: bool) -> DataFrame:
+        """Ask for the pages `first` to `last` of each range of a `run_id`.
+
+        Returns one row of `ANSWER_SCHEMA` per request made. With `until_stop`, a range is asked for
+        in order, and no further than its first page that is absent or not good.
+        """
+
+
+def _each_page(ranges: DataFrame) -> DataFrame:
+    return ranges.select("run_id", F.explode(F.sequence("first", "last")).alias("page"))
 
 
 @dataclass(frozen=True)
 class LiveService:
-    """Calls `fetch` once per request, over `connections` parallel tasks.
+    """Calls `fetch` once per request, over up to `connections` parallel tasks.
 
-    Each task waits `connections` pauses after an answer and the tasks start one pause apart, so
-    more connections hide the service's latency without exceeding one request per pause.
+    Each task waits as many pauses after an answer as there are tasks, and they start one pause
+    apart, so more connections hide the service's latency without exceeding one request per pause.
     """
 
     fetch: Fetch
     connections: int = 4
 
-    def answer(self, requests: DataFrame, pause: float) -> DataFrame:
-        fetch, connections = self.fetch, self.connections
-        schema = StructType.fromDDL(PAGE_SCHEMA)
+    def answer(self, ranges: DataFrame, paging: Paging, until_stop: bool) -> DataFrame:
+        if not until_stop:
+            ranges = _each_page(ranges).selectExpr("run_id", "page AS first", "page AS last")
+        fetch, tasks = self.fetch, max(ranges.limit(self.connections).count(), 1)
+        pause, step, size = paging.pause, paging.offset_step, paging.page_size
+        schema = StructType.fromDDL(ANSWER_SCHEMA)
         arrow_schema = to_arrow_schema(schema)
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pending = (request for batch in batches for request in batch.to_pylist())
-            for done, request in enumerate(pending):
-                time.sleep(pause * (connections if done else request["connection"]))
-                asked_at = datetime.now(timezone.utc)
-                response = fetch(request["run_id"], request["offset"], request["limit"])
-                if response is not None:
-                    row = {**request, **response._asdict(), "fetched_at": asked_at}
-                    yield pa.RecordBatch.from_pylist([row], arrow_schema)
+        def lists_records(status: int | None, body: str | None) -> bool:
+            try:
+                records = json.loads(body)[PAGE_RECORDS_KEY] if status == HTTP_OK else None
+            except (KeyError, RecursionError, TypeError, ValueError):
+                return False
+            return type(records) is list and set(map(type, records)) == {dict}
 
-        dealt = requests.repartition(connections).sortWithinPartitions("page", "run_id")
-        return dealt.withColumn("connection", F.spark_partition_id() + 1).mapInArrow(ask, schema)
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            turns = None
+            for wanted in (row for batch in batches for row in batch.to_pylist()):
+                for page in range(wanted["first"], wanted["last"] + 1):
+                    time.sleep(pause * (turns or wanted["task"]))
+                    turns, asked_at = tasks, datetime.now(timezone.utc)
+                    response = fetch(wanted["run_id"], page * step, size)
+                    status, body = response or (None, None)
+                    row = wanted["run_id"], page, status, asked_at, body, response is None
+                    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row))], arrow_schema)
+                    if until_stop and not lists_records(status, body):
+                        break
+
+        dealt = ranges.repartition(tasks).sortWithinPartitions("first", "run_id")
+        return dealt.withColumn("task", F.spark_partition_id() + 1).mapInArrow(ask, schema)
 
 
 @dataclass(frozen=True)
 class RecordedService:
-    """Answers from stored `pages`, for replays. Nothing leaves the cluster, so nothing waits."""
-
-    pages: DataFrame
-
-    def answer(self, requests: DataFrame, pause: float) -> DataFrame:
-        recorded = distinct_pages(self.pages).withColumnRenamed("page", "offset")
-        answered = recorded.join(requests, ["run_id", "offset"])
-        return answered.select(*PAGE_KEY, "status", "fetched_at", "body")
+    """Answers from stored `pages`, for replays. Nothing leaves the cluster, so nothing waits.
 
+    The ranges, one per run, come to the pages, so bodies are not shuffled unless runs are many.
+    """
 
-def scan_pages(service: Service, runs: DataFrame, location: str, paging: Paging) -> DataFrame:
-    """Ask for the pages of every `run_id` in `runs`, store all responses, and return the store.
+    pages: DataFrame
 
-    Failures are stored like any other response. The store also remembers how far each run has
-    asked, so calling again, with the same or a higher page limit, asks for no page twice.
-    """
-    release = Release(runs.sparkSession, location, PAGE_STORE)
-    asked = release.read(_ASKED, _ASKED_SCHEMA)
-    behind = (
-        runs.select(F.col("run_id").cast("long"))
-        .distinct()
-        .join(asked, "run_id", "left")
-        .fillna({"pages": 0})
-        .where(F.col("pages") < paging.max_pages)
-    )
-    requests = behind.select(
-        "run_id", F.explode(F.sequence("pages", F.lit(paging.max_pages - 1))).alias("page")
-    ).withColumns({"offset": F.col("page") * paging.offset_step, "limit": F.lit(paging.page_size)})
-    release.append(RESPONSES, service.answer(requests, paging.pause))
-
-    caught_up = asked.unionByName(behind.withColumn("pages", F.lit(paging.max_pages)))
-    release.replace(_ASKED, caught_up.groupBy("run_id").agg(F.max("pages").alias("pages")))
-    release.publish()
-    return release.read(RESPONSES, PAGE_SCHEMA)
+    def answer(self, ranges: DataFrame, paging: Paging, until_stop: bool) -> DataFrame:
+        offered = self.pages.where(F.col("page") % paging.offset_step == 0)
+        offered = offered.withColumn("page", (F.col("page") / paging.offset_step).cast("int"))
+
+        def within(some: DataFrame) -> DataFrame:
+            found = lookup(offered, some, "run_id", spread_by="page", how="inner")
+            return found.where("page BETWEEN first AND last").drop("first", "last")
+
+        if until_stop:
+            good = classify_pages(within(ranges)).where(F.col("kind") == GOOD)
+            stops = _each_page(ranges).join(good, PAGE_KEY, "left_anti")
+            ends = ranges.unionByName(stops.selectExpr("run_id", "page AS first", "page AS last"))
+            shortened = [F.min(end).alias(end) for end in ("first", "last")]
+            ranges = materialize(ends.groupBy("run_id").agg(*shortened), "ranges")
+        present = within(ranges)
+        absent = _each_page(ranges).join(present, PAGE_KEY, "left_anti")
+        return distinct_pages(present).withColumn("absent", F.lit(False)).unionByName(
+            absent.withColumn("absent", F.lit(True)), allowMissingColumns=True
+        )

@@ -11,18 +11,21 @@ write and read at once, with the order stated in every line:
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from doseflow.functions.json_text import has_no_nulls, quote_long_decimals, with_json
+from doseflow.functions.json_text import has_no_nulls, quote_numbers, unquote_numbers, with_json
 from doseflow.model import FEED_FIELDS, RECORD_SCHEMA
-from doseflow.operators.frames import constant_rows, union_all
+from doseflow.operators.frames import union_all
 from doseflow.sources.feed import as_feed, check_feed
 from doseflow.sources.pages import PAGE_KEY, explode_records, parse_pages
 from doseflow.storage.files import Folder
+from doseflow.storage.large_rows import read_large_rows
 from doseflow.storage.releases import Release
 from doseflow.storage.scratch import materialize
 
@@ -45,9 +48,14 @@ _RECORD_LINE_SCHEMA = (
 )
 
 
+def snapshot_release(spark: SparkSession, location: str) -> Release:
+    """The release at `location`. No superseded snapshot is kept: a rerun overwrites it."""
+    return Release(spark, location, SNAPSHOT, keep=0)
+
+
 def save_feed(feed: DataFrame, location: str) -> None:
     """Replace the snapshot at `location` with `feed`, as UTF-8 JSON with null fields spelt out."""
-    release = Release(feed.sparkSession, location, SNAPSHOT)
+    release = snapshot_release(feed.sparkSession, location)
     lines = check_feed(feed).select("ord", *FEED_FIELDS)
     release.folders.clear()
     release.replace(FEED_LINES, lines, "json", ignoreNullFields="false")
@@ -56,8 +64,10 @@ def save_feed(feed: DataFrame, location: str) -> None:
 
 def record_lines(good_pages: DataFrame) -> DataFrame:
     """The lines of a page snapshot. Records stay JSON text, so unknown keys survive."""
-    records = explode_records(parse_pages(good_pages, element=StringType()))
-    return records.select(F.format_string(_RECORD_LINE, *PAGE_KEY, "pos", "record").alias("value"))
+    mark = uuid.uuid4().hex
+    parsed = parse_pages(good_pages, StringType(), quote_numbers(F.col("body"), mark))
+    line = F.format_string(_RECORD_LINE, *PAGE_KEY, "pos", unquote_numbers(F.col("record"), mark))
+    return explode_records(parsed).select(line.alias("value"))
 
 
 def saved_records(release: Release) -> DataFrame:
@@ -77,22 +87,25 @@ def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
 
 def read_array_table(spark: SparkSession, path: str) -> DataFrame:
     """Array files that are stored as the rows of a Parquet table."""
-    return spark.read.schema(ARRAY_FILE_SCHEMA).parquet(path)
+    return read_large_rows(spark, ARRAY_FILE_SCHEMA, path)
 
 
 def read_array_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The `*.json` array files in a folder. A file's name is its `file_id` and gives its order."""
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
-    # Spark gives the name as in a URI, where a plus stands for itself and not for a space.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    # Spark passes over files of no length, but they too are snapshots that were not saved.
-    empty = [(file,) for file in Folder(spark, path).empty_files("*.json")]
-    return union_all(
-        [
-            files.select(name.alias("file_id"), F.col("value").alias("file_text")),
-            constant_rows(spark, empty, "file_id string"),
-        ]
+    """The `*.json` array files in a folder. A file's name is its `file_id` and gives its order.
+
+    Every other name with ".json" in it gets a row without text, so that it is reported: empty files,
+    and as `skipped` those that end otherwise or that Spark hides for a leading "_" or ".".
+    """
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.[jJ][sS][oO][nN]")
+    files = reader.load(path).select(
+        F.substring_index("path", "/", -1).alias("file_id"),
+        F.col("content").cast("string").alias("file_text"),
     )
+    names = [name for name in Folder(spark, path).names() if ".json" in name.lower()]
+    listed = spark.createDataFrame(pa.table({"file_id": pa.array(names, pa.string())}))
+    unread = listed.join(files.select("file_id"), "file_id", "left_anti")
+    skipped = ~F.col("file_id").rlike(r"(?is)\A[^_.].*\.json\z")
+    return union_all([files, unread.withColumn("skipped", skipped)])
 
 
 @dataclass(frozen=True)
@@ -112,10 +125,11 @@ def scan_array_files(files: DataFrame) -> ScannedFiles:
 
     Such a file supplies no records, not even those before the point where it breaks off.
     """
-    text = quote_long_decimals(F.col("file_text"))
+    text = quote_numbers(F.col("file_text"))
     parsed = with_json(files, "records", text, ArrayType(RECORD_SCHEMA))
     problem = (
         F.when(has_no_nulls(F.col("records")), None)
+        .when(F.col("skipped") if "skipped" in files.columns else F.lit(False), "skipped")
         .when(F.col("file_text").rlike(r"\A\s*\["), "broken_array")
         .when(F.col("file_text").rlike(r"\S"), "not_an_array")
         .otherwise("no_text")

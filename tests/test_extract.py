@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from doseflow.plans.extract import extract, resume, saved_pages, with_run_totals
-from doseflow.sources.snapshots import read_snapshot
+from doseflow.sources.pages import page_records
+from doseflow.sources.snapshots import read_snapshot, scan_array_files
 from tests.builders import body, frame, pages_of, record
 from tests.comparing import assert_rows, listed
 from tests.failures import dying_at_publish, files_under
@@ -68,11 +69,13 @@ def test_records_keep_their_order_and_a_rerun_replaces_them(spark, pages, locati
 
     extract(pages, location, max_pages=1)
     assert documents(spark, location) == list("babf")
+    assert spark.read.json(f"{location}/records/*").count() == 4
 
 
-def test_nothing_is_written_with_saving_off(pages, location):
+def test_a_page_limit_is_reported_and_nothing_is_written_with_saving_off(pages, location, caplog):
     summary = extract(pages, location, max_pages=2, save=False)
-    assert_rows(summary.where("run_id = 1"), [(1, "end", 2, 4, None)])
+    assert_rows(summary.where("run_id = 1"), [(1, "limit", 2, 4, None)])
+    assert "limit of 2 pages cut 1 runs short" in caplog.text
     assert not Path(location).exists()
 
 
@@ -84,9 +87,25 @@ def test_the_snapshot_keeps_all_that_was_sent(spark, location):
     assert json.loads(text) == {"run_id": 1, "page": 0, "pos": 0, "record": sent}
 
 
+def test_every_number_keeps_the_text_that_was_sent(spark, location):
+    numbers = "1234567.123456789012345 1e7 1E+400 -0 -0.0 1.50 30130010.50 0.0005 34.0 7".split()
+    arrays = [f'[{{"codigo_documento": {number}}}]' for number in numbers]
+    bodies = [f'{{"doses_aplicadas_pni": {array}}}' for array in arrays]
+    pages = pages_of(spark, *[(1, page, 200, text) for page, text in enumerate(bodies)])
+    files = frame(spark, enumerate(arrays), "file_id long, file_text string")
+
+    assert_rows(page_records(pages).select("page", "codigo_documento"), enumerate(numbers))
+    scanned = scan_array_files(files).records
+    assert_rows(scanned.select("file_id", "codigo_documento"), enumerate(numbers))
+    extract(pages, location)
+    assert documents(spark, location) == numbers
+    saved = "".join(file.read_text("utf-8") for file in Path(location).glob("records/*/part-*"))
+    assert all(f'"codigo_documento":{number}}}' in saved for number in numbers)
+
+
 def test_a_resumed_collection_equals_an_unbroken_one(spark, pages, location):
     resume(pages, location, max_pages=2)
-    first_files = files_under(location)
+    first_files = files_under(Path(location, "records"))
     with dying_at_publish():
         resume(pages, location)
     assert documents(spark, location) == list("babcf")

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from doseflow.functions.ages import age_band, whole_number
 from doseflow.functions.days import days_until, dose_day, weekday_name, weekday_number
-from doseflow.functions.json_text import quote_long_decimals, with_json
+from doseflow.functions.json_text import quote_numbers, with_json
 from tests.builders import frame
 from tests.comparing import listed
 
@@ -89,6 +89,8 @@ def test_json_must_be_one_complete_value_of_the_shape(spark):
     # The broken texts are made up for the test.
     broken = ['[{"a": 1}', '[{"a": 1}] x', '[{"a": 1}]]', "[],[]", '{"a": 1}', '[{"a": 1}, 2]']
     lax = ["[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', '[{"a": 1},]', "", None]
+    endings = ['],"complete":true} <html>', '],"x":[', ']}} x', ']},"x":{"y":[', ']},"content":{"y":[[]']
+    broken += [f"[]{ending}" for ending in endings]
     sound = {' [{"a": 1}, {"A": 2}]\n': (("1",), (None,)), "[]": ()}
     expected = dict.fromkeys(broken + lax) | sound
     texts = frame(spark, [(text,) for text in expected], "text string")
@@ -101,5 +103,5 @@ def test_long_decimals_keep_their_digits_and_strings_are_left_alone(spark):
     strings = ["12345678.0,", 'x":12345678.0}', "ends with \\", 'é"\\' * 100_000]
     values = [*numbers, *strings, *numbers]
     texts = frame(spark, [(json.dumps(values),), ("[0.0005]",), ("[012345678.0]",)], "text string")
-    parsed = with_json(texts, "parsed", quote_long_decimals(F.col("text")), ArrayType(StringType()))
+    parsed = with_json(texts, "parsed", quote_numbers(F.col("text")), ArrayType(StringType()))
     assert listed(parsed, "parsed") == [(tuple(map(str, values)),), (("0.0005",),), (None,)]

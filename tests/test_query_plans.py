@@ -7,6 +7,7 @@ import re
 import pytest
 
 from doseflow.catalog import named_queries
+from doseflow.sources import inputs
 
 
 @pytest.fixture
@@ -36,7 +37,23 @@ def test_all_code_tables_come_from_one_scan(plan):
 
 
 def test_each_page_is_parsed_once(plan):
-    assert plan("unnest_pages").count("from_json") == 1
+    once_stored, repeated = plan("unnest_pages").split("LeftAnti")
+    assert once_stored.count("from_json") == repeated.count("from_json") == 1
+
+
+def test_only_repeated_pages_are_shuffled_and_errors_are_not_read(plan):
+    text = plan("unnest_pages")
+    assert text.count("EqualTo(status,200)") == text.count("api_pages.parquet") == 2
+    (below,) = text.split("Exchange hashpartitioning")[1:]
+    assert re.search("BroadcastHashJoin.*LeftSemi", below) and "LeftAnti" not in below
+
+
+def test_bodies_are_read_in_small_batches_without_changing_the_session(spark, sample_dir):
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    for rows in inputs.pages(spark, sample_dir), inputs.array_files(spark, sample_dir):
+        scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        assert scan.relation().sparkSession().conf().get(setting) == "16"
+        assert rows.sparkSession.conf.get(setting) == "4096"
 
 
 def test_the_city_reaches_the_municipality_scan(plan):

@@ -11,11 +11,12 @@ from itertools import pairwise
 
 import pytest
 
-from doseflow.plans.extract import fetch_until_stop
+from doseflow.sources.page_store import fetch_until_stop, request_history, scan_pages
 from doseflow.sources.pages import read_pages
-from doseflow.sources.service import HttpGet, LiveService, Paging, Response, scan_pages
-from tests.builders import body, frame
+from doseflow.sources.service import HttpGet, LiveService, Paging, RecordedService, Response
+from tests.builders import body, frame, pages_of
 from tests.comparing import assert_rows
+from tests.failures import dying_at_publish
 
 URL = "https://service.invalid/doses"
 
@@ -69,13 +70,43 @@ def test_offsets_can_count_records(spark, tmp_path, location):
     assert_rows(stored.select("page", "body"), [(1, "second")])
 
 
-def test_a_stopped_run_is_not_asked_beyond_its_wave(spark, tmp_path, location):
-    answers = {(run, page): (200, body("d")) for run in (1, 2) for page in range(9)}
+def test_a_run_stops_at_once_and_a_retry_replaces_its_stop_page(spark, tmp_path, location):
+    answers = {(run, page): (200, body("d")) for run in (1, 2) for page in range(4)}
     answers[1, 1], answers[2, 2] = (429, ""), (200, body())
-    service = NotingService(tmp_path, answers)
-    fetch_until_stop(service, runs(spark, 1, 2), location, Paging(max_pages=9, pause=0), wave=2)
+    service, both = NotingService(tmp_path, answers), runs(spark, 1, 2)
+    for _ in range(2):
+        fetch_until_stop(service, both, location, Paging(pause=0))
     asked = sorted(request[1:3] for request in service.requests())
-    assert asked == [(1, 0), (1, 1), (2, 0), (2, 1), (2, 2), (2, 3)]
+    assert asked == [(1, 0), (1, 1), (2, 0), (2, 1), (2, 2)]
+
+    answers[1, 1] = (200, body("a", "b"))
+    stored = fetch_until_stop(service, runs(spark, 1), location, Paging(pause=0), retry=True)
+    expected = [(*page, *answer) for page, answer in answers.items() if page != (2, 3)]
+    assert_rows(stored.drop("fetched_at"), expected)
+    notable = request_history(spark, location).where("requests > 1 OR outcome != 'good'")
+    assert_rows(
+        notable, [(1, 1, 2, "good", 200, 2), (1, 4, 1, "absent", None, 0), (2, 2, 1, "bad", 200, 0)]
+    )
+
+
+def test_a_long_run_is_fetched_whole_and_a_limit_is_reported(spark, location, caplog):
+    service = RecordedService(pages_of(spark, *[(1, n, 200, body("d")) for n in range(250)]))
+    assert fetch_until_stop(service, runs(spark, 1), location, Paging(max_pages=60)).count() == 60
+    assert "limit of 60 pages cut 1 runs short" in caplog.text
+    stored = fetch_until_stop(service, runs(spark, 1), location)
+    assert_rows(stored.select("page"), [(n,) for n in range(250)])
+
+
+def test_a_killed_scan_keeps_its_waves_and_failures_can_be_retried(spark, tmp_path, location):
+    answers = {(1, 0): (200, "a"), (1, 1): (None, None), (1, 2): (500, ""), (1, 3): (200, "d")}
+    service, paging = NotingService(tmp_path, answers), Paging(max_pages=4, pause=0)
+    with dying_at_publish(after=True):
+        scan_pages(service, runs(spark, 1), location, paging, wave=2)
+
+    answers[1, 1] = (200, "b")
+    stored = scan_pages(service, runs(spark, 1), location, paging, wave=2, retry=True)
+    assert_rows(stored.drop("fetched_at"), [(*page, *answer) for page, answer in answers.items()])
+    assert sorted(request[2] for request in service.requests()) == [0, 1, 1, 2, 3]
 
 
 def test_impossible_paging_is_refused():

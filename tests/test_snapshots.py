@@ -20,6 +20,7 @@ def test_a_feed_snapshot_is_plain_json_and_a_rerun_replaces_it(spark, location):
 
     save_feed(feed_of(spark, record(doc="other")), location)
     assert listed(read_snapshot(spark, location), "codigo_documento") == [("other",)]
+    assert listed(spark.read.json(f"{location}/feed/*"), "codigo_documento") == [("other",)]
 
 
 def test_a_folder_of_array_files_is_read_in_order_of_name(spark, tmp_path, location, caplog):
@@ -31,6 +32,9 @@ def test_a_folder_of_array_files_is_read_in_order_of_name(spark, tmp_path, locat
         "cut 5% + é.json": json.dumps([record(doc="lost"), record(doc="too")])[:-5],
         "object.json": json.dumps(record(doc="alone")),
         "blank.json": "",
+        "c.JSON": json.dumps([record(doc="upper")]),
+        "_hidden.json": json.dumps([record(doc="unseen")]),
+        "lines.jsonl": json.dumps(record(doc="line")),
         "notes.txt": json.dumps([record(doc="ignored")]),
     }
     folder = tmp_path / "arquivos salvos"
@@ -43,12 +47,14 @@ def test_a_folder_of_array_files_is_read_in_order_of_name(spark, tmp_path, locat
         "cut 5% + é.json": "broken_array",
         "object.json": "not_an_array",
         "blank.json": "no_text",
+        "_hidden.json": "skipped",
+        "lines.jsonl": "skipped",
     }
-    assert "3 snapshot files are unreadable" in caplog.text
+    assert "5 snapshot files are unreadable" in caplog.text
 
     save_feed(scanned.feed, location)
     in_order = listed(read_snapshot(spark, location).orderBy("ord"), "codigo_documento")
-    assert in_order == [("01",), ("ação",), ("third",), ("4",)]
+    assert in_order == [("01",), ("ação",), ("third",), ("4",), ("upper",)]
 
 
 def test_arrival_order_holds_at_the_limits_of_its_parts(spark, location):
