@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from doseflow.catalog import named_queries
 from doseflow.operators.counts import count_by
 from doseflow.operators.frames import constant_rows
-from doseflow.plans import dose_table, extract, load, merge
+from doseflow.plans import consolidate, dose_table, extract, load, merge
+from doseflow.quality.orphans import orphan_report
 from doseflow.quality.quarantine import read_split, split_feed
 from doseflow.quality.tables import table_sizes
 from doseflow.reports import dashboard
@@ -24,7 +25,8 @@ from doseflow.reports.user_sql import run_sql
 from doseflow.session import get_session
 from doseflow.sources import snapshots
 from doseflow.sources.feed import read_feed
-from doseflow.sources.pages import FAILED, classify_pages, read_pages
+from doseflow.sources.page_store import fetch_until_stop
+from doseflow.sources.pages import classify_pages, read_pages
 from doseflow.sources.service import HttpGet, LiveService, Paging
 from doseflow.sources.warehouse import clone_warehouse, open_warehouse
 from doseflow.storage.releases import Release
@@ -50,11 +52,13 @@ _STREAMS = {
 def _collect(spark: SparkSession, args: Args, location: str) -> DataFrame:
     """Fetch one run from the live service, and return that run's stored pages."""
     run_id = int(time.time()) if args.run_id is None else args.run_id
-    pages = extract.fetch_until_stop(
+    pages = fetch_until_stop(
         LiveService(HttpGet(args.url), args.connections),
         constant_rows(spark, [(run_id,)], "run_id bigint"),
         location,
         Paging(args.max_pages, args.page_size, args.offset_step, args.pause),
+        args.wave,
+        args.retry,
     )
     return pages.where(F.col("run_id") == run_id)
 
@@ -80,10 +84,8 @@ def _feed(spark: SparkSession, args: Args) -> DataFrame:
 def _run(spark: SparkSession, args: Args) -> DataFrame:
     """Fetch pages, save their snapshot and load the warehouse, all under one folder."""
     pages = _collect(spark, args, f"{args.root}/pages")
-    run = extract.extract(pages, None, save=False).first()
-    if run is None or run.outcome == FAILED or not run.records:
-        raise ValueError(f"the run supplies no records, so nothing was replaced: {run}")
-    _, runs = load.refresh_from_pages(pages, f"{args.root}/snapshot", f"{args.root}/warehouse")
+    runs = extract.extract(pages, f"{args.root}/snapshot", args.max_pages, allow_empty=False)
+    load.refresh_from_snapshot(spark, f"{args.root}/snapshot", f"{args.root}/warehouse")
     return runs
 
 
@@ -129,12 +131,24 @@ def _append(spark: SparkSession, args: Args) -> DataFrame:
 
 
 def _merge(spark: SparkSession, args: Args) -> DataFrame:
-    """Let a feed's latest records correct the stored doses or patients."""
+    """Let a feed's latest records correct the stored doses, the patients, or all tables."""
+    if args.table == "all":
+        return merge.bring_up_to_date(_feed(spark, args), args.warehouse).orderBy("write_no")
     return count_by(_MERGES[args.table](_feed(spark, args), args.warehouse), "outcome", name="rows")
 
 
+def _orphans(spark: SparkSession, args: Args) -> DataFrame:
+    """List the references without a parent that the last merge introduced, resolved or left."""
+    return orphan_report(spark, args.warehouse)
+
+
+def _consolidate(spark: SparkSession, args: Args) -> DataFrame:
+    """Reduce a feed to one record per shot really given, and note the fate of every record."""
+    return count_by(consolidate.consolidate(_feed(spark, args), args.location), "fate", name="records")
+
+
 def _clone(spark: SparkSession, args: Args) -> None:
-    """Start a warehouse from another one or from a flat export, without copying data."""
+    """Start a warehouse from another one or from a flat export, without copying its doses."""
     clone_warehouse(spark, args.source, args.warehouse)
 
 
@@ -149,9 +163,9 @@ def _reset(spark: SparkSession, args: Args) -> None:
 
 
 def _unused(spark: SparkSession, args: Args) -> None:
-    """List the folders of an output location that are no longer in force."""
-    for folder in Release.existing(spark, args.location).unused_folders():
-        print(folder)
+    """List the paths that earlier applications left at a location and no kept release needs."""
+    for path in Release.existing(spark, args.location).unused(args.keep):
+        print(path)
 
 
 def _publish(spark: SparkSession, args: Args) -> None:
@@ -234,7 +248,9 @@ def _service_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("url", help="the service's address, without limit and offset")
     options.add_argument("--run-id", type=int, help="name an earlier run to go on with it")
-    options.add_argument("--max-pages", type=int, default=100)
+    options.add_argument("--retry", action="store_true", help="ask again for its stop page")
+    options.add_argument("--max-pages", type=int, help="by default, fetch up to the stop page")
+    options.add_argument("--wave", type=int, default=100, help="pages between saves of progress")
     options.add_argument("--page-size", type=int, default=Paging.page_size)
     options.add_argument("--offset-step", type=int, default=Paging.offset_step)
     options.add_argument("--pause", type=float, default=Paging.pause, help="seconds per request")
@@ -275,12 +291,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("append", _append, "warehouse", using=[feed, result])
     added = command("merge", _merge, "warehouse", using=[feed, result])
-    added.add_argument("table", choices=_MERGES)
+    added.add_argument("table", choices=[*_MERGES, "all"])
+    command("orphans", _orphans, "warehouse", using=[result])
+    command("consolidate", _consolidate, "location", using=[feed, result])
 
     command("clone", _clone, "source", "warehouse")
     command("compact", _compact, "warehouse")
     command("reset", _reset, "warehouse")
-    command("unused", _unused, "location")
+    added = command("unused", _unused, "location")
+    added.add_argument("--keep", type=int, default=1, help="superseded releases to keep readable")
     command("publish", _publish, "warehouse", "location")
 
     added = command("report", _report, "warehouse", using=[result])

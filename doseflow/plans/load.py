@@ -6,16 +6,18 @@ Readers see a load only when all 20 tables are written, and then all at once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseflow.model import CODES, DATASETS, TABLES, dataset_keys, dataset_of
+from doseflow.model import CODES, DATASETS, FEED_FIELDS, TABLES, dataset_keys, dataset_of
 from doseflow.operators.frames import no_rows
 from doseflow.operators.joins import absent_from
 from doseflow.plans.extract import extract
 from doseflow.plans.normalize import normalize
 from doseflow.quality.keys import require_sound_keys
+from doseflow.quality.orphans import publish_audited
 from doseflow.session import concurrently
 from doseflow.sources.snapshots import read_snapshot, scan_array_files
 from doseflow.sources.warehouse import (
@@ -25,8 +27,11 @@ from doseflow.sources.warehouse import (
     warehouse_release,
     write_dataset,
 )
+from doseflow.storage.files import Folder
 from doseflow.storage.scratch import materialize
 
+_LOADS = "_loads"
+
 # The datasets in each group depend only on those in earlier groups.
 PARENTS_FIRST = (
     (CODES, "UF"),
@@ -36,37 +41,53 @@ PARENTS_FIRST = (
 )
 
 
+def fingerprint(feed: DataFrame) -> list[int]:
+    """Two numbers that tell whether two feeds have the same records, however they are stored."""
+    # The hash passes over nulls, so their places are hashed too.
+    values = ", ".join(f"{field}, {field} IS NULL" for field in FEED_FIELDS)
+    return list(feed.selectExpr("count(*)", f"bit_xor(xxhash64(ord, {values}))").first())
+
+
 class FullRefresh:
     """One attempt at replacing all tables at `location` with those that `feed` gives.
 
-    Each finished dataset is noted in a file under `_loads`. With `resume`, an attempt takes over
-    what the last unpublished attempt had finished; it must then be given the same feed.
+    The feed's fingerprint and each finished dataset are noted in files under `_loads`. With
+    `resume`, an attempt takes over what unpublished attempts have finished from the same feed.
     """
 
     def __init__(self, feed: DataFrame, location: str, resume: bool = False):
-        self._tables = normalize(feed)
+        self._feed, self._tables = feed, normalize(feed)
         self._release = warehouse_release(feed.sparkSession, location)
         self._replaces_tables = bool(self._release.folders)
         self._release.folders.clear()
 
-        root, load = self._release.root, f"_loads/{self._release.number + 1}"
-        self.attempt = len(root.matching(f"{load}/*/start.json")) + 1
+        root, earlier = self._release.root, f"{_LOADS}/r{self._release.number + 1}-*"
+        self.attempt = len(root.matching(f"{earlier}/start.json")) + 1
         self.finished: dict[str, dict] = {}
-        if resume:
-            for note in root.matching(f"{load}/{self.attempt - 1}/*.json"):
-                self.finished.update(root.read_json(note))
-        self._notes = f"{load}/{self.attempt}"
-        root.create_json(f"{self._notes}/start.json", self.finished)
+        for source in root.matching(f"{earlier}/feed.json") if resume else ():
+            if root.read_json(source) == self._fingerprint:
+                for note in root.matching(source.replace("feed.json", "table-*.json")):
+                    self.finished.update(root.read_json(note))
+        self._notes = Folder(feed.sparkSession, self._release.new_folder(_LOADS))
+        self._notes.create_json("start.json", self.attempt)
+
+    @cached_property
+    def _fingerprint(self) -> list[int]:
+        return fingerprint(self._feed)
 
     def write(self, datasets: Sequence[str] = tuple(DATASETS)) -> None:
         """Write those of `datasets` that are not finished yet. Readers do not see them."""
-        missing = [dataset for dataset in datasets if dataset not in self.finished]
-        concurrently(self._release.spark, self._write, missing)
+        steps = [partial(self._write, name) for name in datasets if name not in self.finished]
+        concurrently(self._release.spark, lambda step: step(), [self._note_feed, *steps])
+
+    def _note_feed(self) -> None:
+        if not self._notes.exists("feed.json"):
+            self._notes.create_json("feed.json", self._fingerprint)
 
     def _write(self, dataset: str) -> None:
         folder = write_dataset(self._release, dataset, self._tables.dataset(dataset))
         note = {dataset: {"folder": folder, "attempt": self.attempt}}
-        self._release.root.create_json(f"{self._notes}/{dataset}.json", note)
+        self._notes.create_json(f"table-{dataset}.json", note)
         self.finished.update(note)
 
     def finish(self, allow_empty: bool = False) -> Warehouse:
@@ -120,10 +141,11 @@ def refresh_from_pages(
     return refresh_from_snapshot(pages.sparkSession, snapshot, location, **options), runs
 
 
-def add_new_rows(feed: DataFrame, location: str) -> Warehouse:
+def add_new_rows(feed: DataFrame, location: str, audit: bool = False) -> Warehouse:
     """Add to every table the rows of `feed` whose key it lacks, and return just those rows.
 
-    Stored rows win and their files are not rewritten, so loading a feed twice adds nothing.
+    Stored rows win and their files are not rewritten, so loading a feed twice adds nothing. This
+    can break no key; `audit` checks the whole warehouse anyway, and reports the orphans it mends.
     """
     spark = feed.sparkSession
     release = warehouse_release(spark, location)
@@ -134,7 +156,10 @@ def add_new_rows(feed: DataFrame, location: str) -> Warehouse:
         return dataset, [append_dataset(release, dataset, new)]
 
     added = dict(pair for group in PARENTS_FIRST for pair in concurrently(spark, add, group))
-    release.publish()
+    if audit:
+        publish_audited(release)
+    else:
+        release.publish()
     return from_folders(spark, added)
 
 

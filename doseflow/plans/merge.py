@@ -1,22 +1,28 @@
 """Merges in which later records win, for warehouses that should follow corrections.
 
-A merge rewrites one table. The new files carry an extra column, `outcome`, which readers of the
-warehouse do not see and which the merge returns: `inserted`, `updated` or `unchanged`. Run
-`add_new_rows` on the same feed first if the other tables should gain the rows that it points at.
+A merge rewrites one table, and returns its rows with an `outcome`: `inserted`, `updated` or
+`unchanged`. Keys are checked before it is published, and `quality.orphans` reports the references
+that it leaves without a parent. `bring_up_to_date` also adds those parents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseflow.model import DOSES, PATIENTS, Table
+from doseflow.operators.frames import union_all
 from doseflow.operators.joins import pair_up
 from doseflow.operators.keyed import keep_first
+from doseflow.plans.load import add_new_rows
 from doseflow.plans.normalize import candidates, conform
-from doseflow.sources.warehouse import warehouse_release
+from doseflow.quality.orphans import orphan_counts, orphan_report, publish_audited
+from doseflow.sources.warehouse import warehouse_release, write_dataset
+from doseflow.storage.files import Folder
+from doseflow.storage.releases import Release
 
 
 def apply_dose_corrections(feed: DataFrame, location: str) -> DataFrame:
@@ -43,6 +49,22 @@ def update_patients(feed: DataFrame, location: str) -> DataFrame:
     return _merge(latest, PATIENTS, location, known_value)
 
 
+def bring_up_to_date(feed: DataFrame, location: str) -> DataFrame:
+    """Correct the doses, update the patients and add all new rows, as three audited writes.
+
+    Their orphan reports are kept under `<location>/audit`. Returns their `orphan_counts`.
+    """
+    spark, counts = feed.sparkSession, []
+    audit = Release(spark, f"{location}/audit", "merge audit", keep=0)
+    writes = apply_dose_corrections, update_patients, partial(add_new_rows, audit=True)
+    for number, write in enumerate(writes, 1):
+        write(feed, location)
+        report = audit.replace(f"write-{number}", orphan_report(spark, location))
+        counts.append(orphan_counts(report).select(F.lit(number).alias("write_no"), "*"))
+    audit.publish()
+    return union_all(counts)
+
+
 def _merge(
     incoming: DataFrame, table: Table, location: str, choose: Callable[[str], Column]
 ) -> DataFrame:
@@ -62,6 +84,12 @@ def _merge(
         .otherwise("updated")
     )
     merged = paired.withColumn("merged", F.struct(*[choose(name).alias(name) for name in names]))
-    written = release.replace(table.name, merged.select(key, "merged.*", outcome.alias("outcome")))
-    release.publish()
-    return written
+    rows = merged.select(key, "merged.*", outcome.alias("outcome"))
+
+    # The outcome is in the folders' names, so the files have only the table's own columns.
+    folder = release.new_folder(table.name)
+    rows.write.parquet(folder, partitionBy="outcome")
+    parts = [f"{folder}/{name}" for name in Folder(release.spark, folder).matching("outcome=*")]
+    release.folders[table.name] = parts or [write_dataset(release, table.name, rows.limit(0))]
+    publish_audited(release)
+    return release.spark.read.schema(rows.schema).parquet(folder)

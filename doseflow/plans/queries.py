@@ -16,16 +16,24 @@ from doseflow.model import (
     VACCINES,
     dataset_of,
 )
-from doseflow.operators.frames import constant_rows
+from doseflow.operators.frames import constant_rows, union_all
 from doseflow.operators.joins import absent_from, lookup
-from doseflow.plans import dose_table, extract, load, merge
+from doseflow.plans import consolidate, dose_table, extract, load, merge
 from doseflow.plans.normalize import build_codes, build_table
-from doseflow.quality.tables import column_profile, per_table, row_marks, table_sizes
+from doseflow.quality.tables import column_profile, keys_on_disk, per_table, row_marks, table_sizes
 from doseflow.reports import dashboard
 from doseflow.reports.doses import with_facility
+from doseflow.session import concurrently, side_session
 from doseflow.sources import inputs
-from doseflow.sources.warehouse import clone_warehouse, open_warehouse
-from doseflow.storage.scratch import scratch_folder
+from doseflow.sources.warehouse import (
+    clone_warehouse,
+    open_previous,
+    open_warehouse,
+    warehouse_release,
+)
+from doseflow.storage.addresses import address_of, open_address
+from doseflow.storage.releases import KEEP_SETTING
+from doseflow.storage.scratch import materialize, scratch_folder
 
 
 def _working_copy(spark: SparkSession, data_dir: str) -> str:
@@ -187,3 +195,66 @@ def publish_dose_table(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_folder(spark, "dose-table")
     dose_table.publish(inputs.warehouse(spark, data_dir), location)
     return dose_table.read_dose_table(spark, location).drop("mes")
+
+
+def audited_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a copy of the stored warehouse up to date in three writes, and count their orphans."""
+    return merge.bring_up_to_date(inputs.feed(spark, data_dir), _working_copy(spark, data_dir))
+
+
+def consolidate_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the feed to one record per shot really given, and list the fate of every record."""
+    return consolidate.consolidate(inputs.feed(spark, data_dir), scratch_folder(spark, "shots"))
+
+
+def purge_old_versions(spark: SparkSession, data_dir: str, keep: int = 1) -> DataFrame:
+    """A retention drill: refresh a warehouse twice, purge it, and count what stays on disk."""
+    writer, location = side_session(spark, {KEEP_SETTING: str(keep)}), scratch_folder(spark, "warehouse")
+    load.rewrite(inputs.warehouse(writer, data_dir), location)
+
+    def measured(stage: int) -> DataFrame:
+        previous = open_previous(spark, location)
+        counts = per_table(
+            row_marks(open_warehouse(spark, location), "current_rows"),
+            keys_on_disk(spark, location),
+            *([row_marks(previous, "previous_rows")] if previous else []),
+        )
+        if not previous:
+            counts = counts.withColumn("previous_rows", F.lit(None).cast("long"))
+        columns = "tabela", "current_rows", "previous_rows", "keys_on_disk"
+        return materialize(counts.select(F.lit(stage).alias("stage"), *columns), "counts")
+
+    load.refresh_from_array_files(inputs.array_files(writer, data_dir), location, allow_empty=True)
+    stages = [measured(1)]
+    load.refresh(inputs.feed(writer, data_dir), location, allow_empty=True)
+    stages.append(measured(2))
+    warehouse_release(spark, location).purge(keep=0)
+    return union_all([*stages, measured(3)])
+
+
+def publish_stable_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and refresh all tables, and show what another tool finds at their fixed addresses."""
+    location = scratch_folder(spark, "warehouse")
+    addresses = {table: address_of(table) for table in TABLES}
+    addresses[dose_table.NAME] = f"analysts/{address_of(dose_table.NAME)}"
+
+    def seen_from_outside(stage: int) -> DataFrame:
+        def keys(table: str) -> DataFrame:
+            rows = open_address(spark, location, addresses[table])
+            return rows.select(F.lit(table).alias("tabela"), rows[0].alias("key"))
+
+        dose_table.publish(open_warehouse(spark, location), f"{location}/analysts")
+        listed = constant_rows(spark, addresses.items(), "tabela string, address string")
+        tables = union_all([listed, *concurrently(spark, keys, [*addresses])]).groupBy("tabela")
+        found = tables.agg(
+            F.max("address").alias("address"),
+            F.count_if(F.isnull("address")).alias("row_count"),
+            F.min("key").alias("lowest_key"),
+            F.max("key").alias("highest_key"),
+        )
+        return materialize(found.select(F.lit(stage).alias("stage"), "*"), "tables")
+
+    load.rewrite(inputs.warehouse(spark, data_dir), location)
+    stored = seen_from_outside(1)
+    load.refresh(inputs.feed(spark, data_dir), location, allow_empty=True)
+    return stored.union(seen_from_outside(2))

@@ -2,7 +2,8 @@
 
 Each audit stacks the keys of all tables and counts them per table and value in one aggregation.
 That is one scan per table and one large shuffle instead of a join per key, and a hot value is
-summed up before it is shuffled.
+summed up before it is shuffled. The audit of a write first clears, without a shuffle, the doses
+whose codes and vaccine are all known, so a sound dose adds only three keys.
 """
 
 from __future__ import annotations
@@ -12,10 +13,25 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseflow.model import DATASETS, MAIN_TABLES, TABLES, Table, dataset_keys, dataset_of
+from doseflow.model import (
+    CODE_TABLES,
+    DATASETS,
+    DOSES,
+    MAIN_TABLES,
+    TABLES,
+    VACCINES,
+    Attribute,
+    Table,
+    dataset_keys,
+    dataset_of,
+)
 from doseflow.operators.frames import constant_rows, totals_for_each, union_all
+from doseflow.operators.joins import lookup
 from doseflow.sources.warehouse import Warehouse
 
+_LISTS = {table.name for table in (*CODE_TABLES, VACCINES)}
+_MOST_LISTED_KEYS = 2000
+
 
 class BrokenKeys(ValueError):
     """A table has null or repeated keys, or lacks a key that another table points at."""
@@ -38,39 +54,93 @@ def _held_keys(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
     return keys.where(F.col("tabela").isin(names)).withColumn("held", F.lit(1))
 
 
-def _links(warehouse: Warehouse, child: Table) -> DataFrame:
-    """The parent `tabela`, its `key` and `used` = 1 for each foreign key value of `child`.
+def _links(rows: DataFrame, columns: Iterable[Attribute], *carried: str) -> DataFrame:
+    """The parent `tabela`, its `key` and `used` = 1 for each value of the foreign key `columns`.
 
     No table has two foreign keys to the same parent, so the parent identifies the column.
     """
-    columns = [F.col(column.name).alias(column.parent) for column in child.foreign_keys]
-    links = warehouse[child.name].unpivot([], columns, "tabela", "key")
+    values = [F.col(column.name).alias(column.parent) for column in columns]
+    links = rows.unpivot(list(carried), values, "tabela", "key")
     return links.where(F.col("key").isNotNull()).withColumn("used", F.lit(1))
 
 
+def _doubtful_links(warehouse: Warehouse, child: Table) -> DataFrame:
+    """The `_links` of `child`, less most of those that surely have a parent.
+
+    Should there be more codes than are fetched, the doses that use the others are counted in full.
+    """
+    rows = warehouse[child.name]
+    if child is not DOSES:
+        return _links(rows, child.foreign_keys)
+    listed = [column for column in child.foreign_keys if column.parent in _LISTS]
+    held = _held_keys(warehouse, [column.parent for column in listed]).dropna()
+    keys = held.limit(_MOST_LISTED_KEYS).groupBy("tabela").agg(F.collect_list(F.hex("key")))
+    known = {table: ", ".join(f"string(x'{key}')" for key in some) for table, some in keys.collect()}
+    doubts = [
+        f"{c.name} NOT IN ({known[c.parent]})" if c.parent in known else f"{c.name} IS NOT NULL"
+        for c in listed
+    ]
+    others = [column for column in child.foreign_keys if column not in listed]
+    return _links(rows, others).unionByName(_links(rows.where(" OR ".join(doubts)), listed))
+
+
 def _tally(rows: DataFrame, *groups: str) -> DataFrame:
     """How often each key is `held` by its table and `used` by other rows."""
     counts = [F.count(name).alias(name) for name in ("held", "used")]
     return rows.groupBy(*groups, "key").agg(*counts)
 
 
-def require_sound_keys(warehouse: Warehouse, tables: Sequence[str] = tuple(TABLES)) -> None:
-    """Raise `BrokenKeys` unless the primary and foreign keys of `tables` hold."""
+def key_problems(warehouse: Warehouse, tables: Sequence[str] = tuple(TABLES)) -> DataFrame:
+    """Each `tabela` and `key` whose `problem` is to be null, repeated, or missing but referred to."""
     children = [TABLES[name] for name in tables if TABLES[name].foreign_keys]
     parents = {column.parent for child in children for column in child.foreign_keys}
     held = _held_keys(warehouse, {*tables, *parents}).withColumn("used", F.lit(None).cast("int"))
-    keys = _tally(union_all([held, *[_links(warehouse, child) for child in children]]), "tabela")
+    links = [_doubtful_links(warehouse, child) for child in children]
     problem = (
         F.when(F.col("key").isNull(), "null")
         .when(F.col("held") > 1, "repeated")
         .when(F.col("held") == 0, "missing")
     )
-    broken = keys.select("tabela", problem.alias("problem")).dropna().groupBy("tabela", "problem")
-    findings = [f"{table}: {n} {kind}" for table, kind, n in sorted(broken.count().collect())]
-    if findings:
+    keys = _tally(union_all([held, *links]), "tabela")
+    return keys.select("tabela", "key", problem.alias("problem")).dropna(subset="problem")
+
+
+def refuse(problems: DataFrame) -> None:
+    """Raise `BrokenKeys` if there are any `key_problems`."""
+    counts = problems.groupBy("tabela", "problem").count().collect()
+    if findings := [f"{table}: {n} {kind}" for table, kind, n in sorted(counts)]:
         raise BrokenKeys(f"broken keys in {'; '.join(findings)}")
 
 
+def require_sound_keys(warehouse: Warehouse, tables: Sequence[str] = tuple(TABLES)) -> None:
+    """Raise `BrokenKeys` unless the primary and foreign keys of `tables` hold."""
+    refuse(key_problems(warehouse, tables))
+
+
+def references(spark: SparkSession) -> DataFrame:
+    """The 20 foreign keys: the child `tabela`, its `coluna` and the `parent`."""
+    declared = [
+        (child.name, column.name, column.parent)
+        for child in MAIN_TABLES
+        for column in child.foreign_keys
+    ]
+    return constant_rows(spark, declared, "tabela string, coluna string, parent string")
+
+
+def orphan_rows(warehouse: Warehouse, problems: DataFrame) -> DataFrame:
+    """`tabela`, `row_key`, `coluna` and `value` of each reference to a key that `problems` misses."""
+    missing = problems.where("problem = 'missing'").select("tabela", "key")
+
+    def of(child: Table) -> DataFrame:
+        links = _links(warehouse[child.name], child.foreign_keys, child.key.name)
+        lost = lookup(links, missing, ["tabela", "key"], spread_by=child.key.name, how="left_semi")
+        columns = F.create_map(*[F.lit(x) for c in child.foreign_keys for x in (c.parent, c.name)])
+        found = lost.select(F.lit(child.name), child.key.name, columns[F.col("tabela")], "key")
+        return found.toDF("tabela", "row_key", "coluna", "value")
+
+    return union_all(of(child) for child in MAIN_TABLES if child.foreign_keys)
+
+
 def primary_key_conflicts(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Per table, the keys in `feed` that a plain append to `warehouse` would trip over."""
     fields = [
@@ -95,17 +165,12 @@ def primary_key_conflicts(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def orphans(warehouse: Warehouse) -> DataFrame:
     """Per foreign key, the rows `checked`, the `orphans` among them and their `missing_keys`."""
-    declared = [
-        (child.name, column.name, column.parent)
-        for child in MAIN_TABLES
-        for column in child.foreign_keys
-    ]
     keys = union_all(
         rows.withColumn("child", F.lit(child.name))
         for child in MAIN_TABLES
         if child.foreign_keys
         for rows in (
-            _links(warehouse, child),
+            _links(warehouse[child.name], child.foreign_keys),
             _held_keys(warehouse, [column.parent for column in child.foreign_keys]),
         )
     )
@@ -118,6 +183,6 @@ def orphans(warehouse: Warehouse) -> DataFrame:
         F.when(missing, F.col("used")).alias("orphans"),
         missing.alias("missing_keys"),
     )
-    edges = constant_rows(warehouse.spark, declared, "tabela string, coluna string, parent string")
+    edges = references(warehouse.spark)
     totals = totals_for_each(edges.drop("coluna"), findings).join(edges, ["tabela", "parent"])
     return totals.select(*edges.columns, "checked", "orphans", "missing_keys")

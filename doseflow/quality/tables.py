@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseflow.model import DATASETS, TABLES
+from doseflow.model import CODES, DATASETS, TABLES, dataset_keys
 from doseflow.operators.counts import count_by
 from doseflow.operators.frames import constant_rows, totals_for_each, union_all
 from doseflow.quality.keys import table_names
@@ -63,3 +63,17 @@ def column_profile(warehouse: Warehouse) -> DataFrame:
     return totals_for_each(
         constant_rows(warehouse.spark, declared, "tabela string, coluna string"), values
     )
+
+
+def keys_on_disk(spark: SparkSession, location: str) -> DataFrame:
+    """A mark for each distinct key of each table in all files at `location`, in use or not."""
+
+    def keys(dataset: str) -> DataFrame:
+        key = dataset_keys(dataset)[-1]
+        reader = spark.read.schema(f"{key} string").option("recursiveFileLookup", True)
+        folder = F.regexp_extract("_metadata.file_path", r"/tabela=(\w+)/[^/]+$", 1)
+        table = folder if dataset == CODES else F.lit(dataset)
+        return reader.parquet(f"{location}/{dataset}").select(table, key).toDF("tabela", "key")
+
+    found = union_all(map(keys, DATASETS)).distinct()
+    return found.select("tabela", F.lit(1).alias("keys_on_disk"))

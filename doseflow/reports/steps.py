@@ -17,9 +17,9 @@ _PATIENT = ["paciente_fk", "sexo", "idade"]
 _PLACE = ["estabelecimento_fk", "municipio_fk", "municipio", "uf_sigla"]
 
 
-def _attach(rows: DataFrame, table: DataFrame) -> DataFrame:
+def _attach(rows: DataFrame, table: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Inner join doses to `table` by its first column."""
-    return lookup(rows, table, table.columns[0], spread_by="id", how="inner")
+    return lookup(rows, table, table.columns[0], spread_by="id", how="inner", probe=probe)
 
 
 def _placed(warehouse: Warehouse, city: str | None = None) -> DataFrame:
@@ -48,7 +48,8 @@ def join_patient_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dose that has both a patient and a place, with both."""
     warehouse = inputs.warehouse(spark, data_dir)
     patients = doses.patients(warehouse).select(*_PATIENT)
-    return _attach(_placed(warehouse), patients).select("id", *_PATIENT, *_PLACE)
+    placed = _attach(_placed(warehouse), patients, probe=warehouse["Aplicacao"])
+    return placed.select("id", *_PATIENT, *_PLACE)
 
 
 def join_site(spark: SparkSession, data_dir: str) -> DataFrame:

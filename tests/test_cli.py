@@ -39,7 +39,7 @@ def test_one_command_goes_from_the_service_to_a_warehouse(run, tmp_path, monkeyp
     assert run("sql", warehouse, statement, "--set", "x=a") == [("b",)]
     assert run("query", warehouse, "top_k", "--set", "column=id", "--set", "k=1") == [("a", 1)]
     again = run("extract", tmp_path / "pages", tmp_path / "other", "--max-pages", 1, "--no-save")
-    assert again == [(7, "end", 1, 2, None)]
+    assert again == [(7, "limit", 1, 2, None)]
 
 
 def test_a_failed_run_is_an_error_and_replaces_nothing(run, tmp_path, monkeypatch, capsys):
@@ -63,8 +63,10 @@ def test_a_warehouse_is_loaded_corrected_and_tidied(run, tmp_path, location, cap
     assert sorted(merged) == [("unchanged", 2), ("updated", 1)]
 
     capsys.readouterr()
-    cli.main(["unused", location])
-    assert ["/Aplicacao/" in line for line in capsys.readouterr().out.splitlines()] == [True, True]
+    cli.main(["unused", location, "--keep", "0"])
+    listing = [line.split("/")[-2] for line in capsys.readouterr().out.splitlines()]
+    assert listing == ["_releases", "Aplicacao", "Aplicacao"]
+    assert run("orphans", location) == []
 
 
 def test_a_clone_is_compacted_published_and_reset(run, awkward_dir, location, tmp_path, capsys):
@@ -86,6 +88,8 @@ def test_a_feed_is_saved_validated_and_streamed(spark, run, tmp_path):
     cli.main(["snapshot", "--feed", feed, snapshot])
     assert run("validate", "--snapshot", snapshot, tmp_path / "split") == [("repeated_document", 1)]
     assert run("validate", "--validated", tmp_path / "split", tmp_path / "again") == []
+    fates = run("consolidate", "--feed", feed, tmp_path / "shots")
+    assert sorted(fates) == [("kept", 1), ("superseded", 1)]
     assert run("stream", feed, tmp_path / "live", "age-bands") == [("Idosos (60+)", 1)]
     with pytest.raises(SystemExit):
         run("stream", tmp_path / "mistyped", tmp_path / "other", "age-bands")

@@ -18,10 +18,12 @@ from doseflow.model import (
 from doseflow.plans import dose_table, load, merge
 from doseflow.plans.normalize import build_table, normalize
 from doseflow.quality.keys import BrokenKeys, primary_key_conflicts, require_sound_keys
+from doseflow.quality.orphans import orphan_report
 from doseflow.quality.quarantine import split_feed
 from doseflow.sources import inputs
 from doseflow.sources.snapshots import save_feed
 from doseflow.sources.warehouse import clone_warehouse, open_warehouse
+from doseflow.storage.addresses import address_of, open_address
 from tests.builders import feed_of, frame, record, warehouse_of
 from tests.comparing import assert_rows, listed
 from tests.failures import dying_at_publish, files_under
@@ -102,15 +104,51 @@ def test_a_stopped_refresh_is_unseen_and_is_finished_later(spark, old_feed, new_
     assert_same_tables(open_warehouse(spark, location), normalize(new_feed))
 
 
-def test_tables_with_broken_keys_are_not_published(spark, old_feed, new_feed, location):
-    load.FullRefresh(old_feed, location).write(["Paciente"])
-    with pytest.raises(BrokenKeys, match="Paciente: 1 missing"):
+def test_tables_with_broken_keys_are_not_published(spark, new_feed, location):
+    load.FullRefresh(new_feed, location).write(["Paciente"])
+    for file in Path(location).glob("Paciente/*/part-*"):
+        shutil.copy(file, file.with_name(f"copy-{file.name}"))
+    with pytest.raises(BrokenKeys, match="Paciente: 2 repeated"):
         load.refresh(new_feed, location, resume=True)
     with pytest.raises(FileNotFoundError):
         open_warehouse(spark, location)
     assert ids(load.refresh(new_feed, location), "Paciente") == ["p1", "p2"]
 
 
+def test_resuming_with_a_changed_feed_starts_afresh(spark, location):
+    before, after = (feed_of(spark, record(doc="d", patient="p", age=age)) for age in ("30", "31"))
+    load.FullRefresh(before, location).write(["Paciente"])
+    assert_same_tables(load.refresh(after, location, resume=True), normalize(after))
+
+
+def test_refreshes_free_old_data_but_not_a_clones(spark, old_feed, new_feed, location, tmp_path):
+    load.refresh(old_feed, location)
+    clone = clone_warehouse(spark, location, str(tmp_path / "clone"))
+    folders = []
+    for _ in range(3):
+        load.refresh(new_feed, location)
+        folders.append(len(list(Path(location).glob("*/*"))))
+    assert folders[1] == folders[2]
+    assert_same_tables(clone, normalize(old_feed))
+
+
+def test_a_merge_reports_its_orphans_and_addresses_follow(spark, old_feed, location, caplog):
+    load.refresh(old_feed, location)
+    feed = feed_of(spark, record(doc="old", patient="unknown", site="2"))
+    merge.apply_dose_corrections(feed, location)
+    orphans = [("Aplicacao", "old", "paciente_fk", "unknown"), ("Aplicacao", "old", "local_aplicacao_fk", "2")]
+    assert_rows(orphan_report(spark, location), [(*row, "introduced") for row in orphans])
+    assert "introduced 2 references without a parent" in caplog.text
+
+    load.add_new_rows(feed, location, audit=True)
+    assert_rows(orphan_report(spark, location), [(*row, "resolved") for row in orphans])
+    warehouse = open_warehouse(spark, location)
+    for table in ("Aplicacao", "Paciente", "LocalAplicacao", "RacaCor", "UF"):
+        found = open_address(spark.newSession(), location, address_of(table))
+        assert found.dtypes == warehouse[table].dtypes
+        assert_rows(found, warehouse[table])
+
+
 def test_an_empty_feed_replaces_a_warehouse_only_on_request(spark, old_feed, location):
     load.refresh(old_feed, location)
     with pytest.raises(ValueError, match="without doses"):
@@ -125,9 +163,11 @@ def test_each_kind_of_broken_key_is_found(spark):
         spark,
         UF=[("MG", "a"), ("MG", "b"), (None, "c")],
         Vacina=[{"id": "v", "fabricante_fk": "1"}],
-        Codigo=[("RacaCor", "1", None)],
+        Codigo=[("RacaCor", "1", None), ("DoseVacina", "'é", None)],
+        Aplicacao=[{"id": "a", "dose_fk": "'é"}, {"id": "b", "vacina_fk": "w"}],
     )
-    with pytest.raises(BrokenKeys, match="Fabricante: 1 missing; UF: 1 null; UF: 1 repeated$"):
+    found = "in Fabricante: 1 missing; UF: 1 null; UF: 1 repeated; Vacina: 1 missing$"
+    with pytest.raises(BrokenKeys, match=found):
         require_sound_keys(warehouse)
     conflicts = primary_key_conflicts(feed_of(spark), warehouse).where("stored_repeats > 0")
     assert listed(conflicts) == [("UF", 0, 0, 0, 0, 1)]
