@@ -20,6 +20,8 @@ _MIN_PROBE_HITS = 10
 _WORTH_FILTERING = 8
 _BYTES_PER_FILTER_ROW = 16
 
+_MOST_PUSHED_KEYS = 256
+
 
 def _size(rows: DataFrame) -> int:
     """The optimizer's estimate in bytes, which goes by file sizes and runs no job."""
@@ -116,6 +118,21 @@ def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
     return possible_matches(stored, wanted, keys).join(asked, same, "left_semi")
 
 
+def rows_for(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Like `matching`, for a Parquet table whose files are sorted by the non-null `key`.
+
+    A few keys go to the scan as a filter, which then skips all pages that cannot hold them.
+    """
+    few = wanted.select(key).distinct().limit(_MOST_PUSHED_KEYS + 1).collect()
+    if len(few) > _MOST_PUSHED_KEYS:
+        return matching(stored, wanted, [key])
+    # Parquet prunes an IN list only by its extremes, but each side of an OR by itself.
+    tests = [F.col(key) == row[0] for row in few] or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return stored.where(tests[0])
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose non-null `keys` are not in `stored`."""
     return rows.join(possible_matches(stored.select(*keys), rows, keys), list(keys), "left_anti")

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep written tables current as records arrive.
 
 Records come months late and must all count, so there is no watermark, and what has to be
-remembered never expires. That memory is kept in Parquet tables beside the results rather than in
-the executors' state stores. Results depend only on the set of records seen, not on their batches.
+remembered never expires. Spark's keyed state, on RocksDB, tells which records are new, so a batch
+costs what it brings. Written tables are read only for the keys whose first record a late one
+displaces. Results depend only on the set of records seen, not on their batches.
 """

@@ -3,31 +3,46 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from doseflow.operators.joins import matching
+from doseflow.operators.joins import rows_for
+from doseflow.session import side_session
 from doseflow.sources.feed import FEED_SCHEMA
 from doseflow.storage.files import is_file
+from doseflow.storage.large_rows import SMALL_ROW_GROUPS
 from doseflow.storage.releases import Release
+from doseflow.storage.scratch import materialize, scratch_scope
+
+# The default store keeps all state on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Small pages for the lookup of a key, and files that are cheap to rewrite.
+_APPENDED_FILES = {"parquet.page.row.count.limit": "2000", "maxRecordsPerFile": "1000000"}
 
 
 class StreamJob(ABC):
     """A job whose tables, and Spark's checkpoint, live under one `location`."""
 
     input_schema: StructType | str = FEED_SCHEMA
+    settings: Mapping[str, str] = _STATE_ON_DISK
 
     def __init__(self, location: str):
         self.location = location
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The columns that `apply` needs. Spark cannot prune a scan from inside a batch."""
+        """The rows that `apply` needs: the records, or the keys that they update."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, release: Release) -> None:
@@ -43,7 +58,7 @@ class StreamJob(ABC):
 
     def files(self, spark: SparkSession, path: str, per_batch: int | None = None) -> DataFrame:
         """The Parquet files that are or will be at `path`, a folder or one file, as a stream."""
-        reader = spark.readStream.schema(self.input_schema)
+        reader = side_session(spark, self.settings).readStream.schema(self.input_schema)
         if per_batch:
             reader = reader.option("maxFilesPerTrigger", per_batch)
         if not is_file(spark, path):
@@ -57,7 +72,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(self.handle)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.handle)
             .option("checkpointLocation", f"{self.location}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -67,15 +83,33 @@ class StreamJob(ABC):
         """Publish all changes of a batch together with its id.
 
         After a failure Spark offers the last batch again. If it had been published it is skipped,
-        and if not, it is applied to the same tables as the first time.
+        and if not, it is applied to the same tables as the first time. Either way it is computed
+        exactly once, which is what brings Spark's keyed state up to date.
         """
         release = self.tables(batch.sparkSession)
         applied = release.notes.get("batch", -1)
         if batch_id < applied:
             raise RuntimeError(f"the checkpoint at {self.location} is older than its tables")
-        if batch_id > applied:
-            self.apply(batch, release)
-            release.publish(batch=batch_id)
+        with scratch_scope():
+            rows = materialize(batch, "batch", **SMALL_ROW_GROUPS)
+            if batch_id > applied:
+                self.apply(rows, release)
+                release.publish(batch=batch_id)
+
+
+def updates(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per key of each batch: `aggregates` over all batches, and whether it was `known` before."""
+    known = F.min("batch") != F.max("batch")
+    stamped = stream.withColumn("batch", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(*aggregates, known.alias("known"))
+
+
+def first_records(stream: DataFrame, *keys: str) -> DataFrame:
+    """The `updates` with each key's record of lowest `ord`, and whether this batch `brought` it."""
+    values = [name for name in stream.columns if name not in (*keys, "ord")]
+    firsts = updates(stream, keys, F.min(F.struct("ord", "batch", *values)).alias("first"))
+    brought = F.col("first.batch") == F.current_timestamp()
+    return firsts.select(*keys, "first.*", "known", brought.alias("brought")).drop("batch")
 
 
 def append_batch(
@@ -90,22 +124,22 @@ def append_batch(
     Whenever `fan_in` folders of the same generation have piled up, they pass through `tidy` into
     one. So n batches leave about log n folders, and rewrite a row about log n times.
     """
-    written = release.append(dataset, rows)
-    batches, newest = release.number + 1, 1
-    while batches % fan_in == 0:
-        batches //= fan_in
-        newest += fan_in - 1
-    if newest > 1:
-        folders = release.folders[dataset]
-        release.folders[dataset] = folders[:-newest]
-        piled_up = release.spark.read.schema(rows.schema).parquet(*folders[-newest:])
-        release.append(dataset, tidy(piled_up))
+    written = release.append(dataset, rows, **_APPENDED_FILES)
+    batches, span = release.number + 1, 1
+    while batches % (span * fan_in) == 0:
+        span *= fan_in
+    if span > 1:
+        paths = release.folders[dataset]
+        older = [path for path in paths if release.written_for(path) <= batches - span]
+        release.folders[dataset] = older
+        piled_up = release.spark.read.schema(rows.schema).parquet(*paths[len(older) :])
+        release.append(dataset, tidy(piled_up), **_APPENDED_FILES)
     return written
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A large table that a batch updates by writing only its own rows.
+    """A large table that a batch updates by writing only its own rows, sorted by `key`.
 
     `combine` reduces any rows of the table to their final form, such as the first row of each key,
     and must not care how they were split or ordered. It runs on each batch, whenever folders are
@@ -114,26 +148,28 @@ class KeyedTable:
 
     name: str
     schema: StructType | str
-    keys: Sequence[str]
+    key: str
     combine: Callable[[DataFrame], DataFrame]
 
     def read(self, release: Release) -> DataFrame:
         rows = release.read(self.name, self.schema)
         return self.combine(rows) if len(release.folders.get(self.name, ())) > 1 else rows
 
+    def _tidy(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows).sortWithinPartitions(self.key)
+
     def add(self, release: Release, rows: DataFrame) -> DataFrame:
         """Take in a batch's `rows`, and return them combined."""
-        return append_batch(release, self.name, self.combine(rows), self.combine, fan_in=4)
+        return append_batch(release, self.name, self._tidy(rows), self._tidy, fan_in=4)
 
-    def revise(self, release: Release, rows: DataFrame) -> DataFrame:
-        """Like `add`, but return the touched keys' old rows with `sign` -1 and new rows with +1.
+    def revise(self, release: Release, rows: DataFrame, recalled: DataFrame) -> DataFrame:
+        """Like `add`, but return the new rows with `sign` +1 and those they replace with -1.
 
-        The stored rows are scanned for those keys, but only the matches are processed further.
+        Only the stored rows of the `recalled` keys are read; all other rows count as additions.
         """
-        stored = release.read(self.name, self.schema)
-        offered = self.add(release, rows)
-        before = self.combine(matching(stored, offered, self.keys))
-        after = self.combine(before.unionByName(offered))
+        stored = rows_for(release.read(self.name, self.schema), recalled, self.key)
+        before = materialize(self.combine(stored), "recalled")
+        after = self.combine(before.unionByName(self.add(release, rows)))
         return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
 
 

@@ -7,44 +7,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doseflow.model import DOSES, RECORD_SCHEMA
-from doseflow.operators.frames import union_all
-from doseflow.operators.joins import absent_from
-from doseflow.operators.keyed import keep_first
-from doseflow.plans.normalize import project
-from doseflow.sources.pages import PAGE_KEY, PAGE_SCHEMA, distinct_pages, page_records
+from doseflow.operators.frames import no_rows, union_all
+from doseflow.operators.joins import lookup, rows_for
+from doseflow.plans.normalize import candidates
+from doseflow.sources.pages import PAGE_KEY, PAGE_SCHEMA, page_records
+from doseflow.storage.files import Folder
+from doseflow.storage.large_rows import SMALL_BATCHES, read_large_rows
 from doseflow.storage.releases import Release
-from doseflow.streaming.batches import KeyedTable, StreamJob, append_batch
+from doseflow.storage.scratch import materialize
+from doseflow.streaming.batches import StreamJob, append_batch, first_records
 
 _POSITION = StructType().add("run_id", "long").add("page", "integer").add("pos", "integer")
 _LANDED_SCHEMA = StructType([*_POSITION, *RECORD_SCHEMA])
 
 
-def first_doses(*columns: str) -> KeyedTable:
-    """A table of each document's first record: its `id`, the given dose `columns`, and `ord`."""
-    schema = StructType([DOSES.schema[name] for name in ("id", *columns)]).add("ord", "long")
+def _pages(batch: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return lookup(batch, materialize(keys, "page-keys"), PAGE_KEY, spread_by="fetched_at", how=how)
 
-    def first_of_each(rows: DataFrame) -> DataFrame:
-        return keep_first(rows.select(*schema.names).dropna(subset="id"), ["id"], "ord")
 
-    return KeyedTable("doses", schema, ["id"], first_of_each)
+def _by_page(keys: DataFrame) -> DataFrame:
+    return keys.orderBy(*PAGE_KEY)
 
 
 class PageIngest(StreamJob):
     """Lands the records of good pages and quarantines other pages, each page exactly once."""
 
     input_schema = PAGE_SCHEMA
-    _handled = KeyedTable("handled", "run_id bigint, page int", PAGE_KEY, distinct_pages)
+    settings = SMALL_BATCHES
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*PAGE_KEY, "status", "fetched_at", "body")
 
     def apply(self, batch: DataFrame, release: Release) -> None:
-        fresh = absent_from(batch, release.read(self._handled.name, self._handled.schema), PAGE_KEY)
+        # Pages arrive about in order, so the batch's ranges let the scan skip nearly all files.
+        handled, keys = release.read("handled", "run_id bigint, page int"), batch.select(*PAGE_KEY)
+        ranges = keys.agg(*[F.array(F.min(name), F.max(name)) for name in PAGE_KEY]).first()
+        for name, extremes in zip(PAGE_KEY, ranges):
+            handled = handled.where(F.col(name).between(*extremes))
+        fresh = _pages(batch, handled.join(keys, PAGE_KEY, "left_semi"), "left_anti")
+
+        new = append_batch(release, "handled", _by_page(fresh.select(*PAGE_KEY).distinct()), _by_page)
         landed = append_batch(release, "records", page_records(fresh)).select(*PAGE_KEY).distinct()
         # Every good page has a record, so the bad ones can be told without parsing them again.
-        bad = distinct_pages(absent_from(fresh, landed, PAGE_KEY))
-        quarantined = append_batch(release, "quarantine", bad).select(*PAGE_KEY)
-        self._handled.add(release, landed.unionByName(quarantined))
+        bad = _pages(batch, new.join(landed, PAGE_KEY, "left_anti"), "left_semi")
+        append_batch(release, "quarantine", bad.dropDuplicates(PAGE_KEY))
 
     def records(self, spark: SparkSession) -> DataFrame:
         """The landed records: `run_id`, `page`, `pos` and the 51 fields."""
@@ -52,7 +58,8 @@ class PageIngest(StreamJob):
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """The pages that were not good, with their status and body."""
-        return self.tables(spark).read("quarantine", PAGE_SCHEMA)
+        folders = self.tables(spark).folders.get("quarantine", ())
+        return read_large_rows(spark, PAGE_SCHEMA, *folders)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Each page's `outcome`, and its landed `records` and distinct `documents`."""
@@ -69,15 +76,40 @@ class PageIngest(StreamJob):
 
 
 class DoseLoad(StreamJob):
-    """Keeps the dose table current. The lowest `ord` wins, even if it arrives last."""
+    """Keeps the dose table current: after each batch, its released files hold one row per id.
 
-    _doses = first_doses(*[attribute.name for attribute in DOSES.attributes])
+    The lowest `ord` wins, even if it arrives last. New doses are appended, and only the files that
+    hold a displaced dose are written again.
+    """
+
+    _schema = DOSES.schema.add("ord", "long")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return project(stream, DOSES)
+        return first_records(candidates(stream, DOSES).drop("side"), "id").where("brought")
 
     def apply(self, batch: DataFrame, release: Release) -> None:
-        self._doses.add(release, batch)
+        displaced = batch.where("known").select("id")
+        rest = self._withdraw_files(release, displaced).join(displaced, "id", "left_anti")
+        rows = rest.unionByName(batch.select(*self._schema.names)).sortWithinPartitions("id")
+        append_batch(release, "doses", rows, lambda doses: doses.orderBy("id"), fan_in=8)
+
+    def _withdraw_files(self, release: Release, ids: DataFrame) -> DataFrame:
+        """Take the files that hold `ids` out of the table, and return their rows."""
+        if ids.isEmpty():
+            return no_rows(release.spark, self._schema)
+        name = F.substring_index("_metadata.file_path", "/", -3).alias("name")
+        held = rows_for(release.read("doses", self._schema).select("id", name), ids, "id")
+        stale = {f"{release.root.uri}/{row.name}" for row in held.select("name").distinct().collect()}
+        opened = {file.rpartition("/")[0] for file in stale}
+
+        def parts(path: str) -> list[str]:
+            if path not in opened:
+                return [path]
+            return [f"{path}/{file}" for file in Folder(release.spark, path).names() if file.startswith("part-")]
+
+        listed = [part for path in release.folders["doses"] for part in parts(path)]
+        release.folders["doses"] = [path for path in listed if path not in stale]
+        return release.spark.read.schema(self._schema).parquet(*stale)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self._doses.read(self.tables(spark))
+        return self.tables(spark).read("doses", self._schema)

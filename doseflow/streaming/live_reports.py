@@ -1,7 +1,7 @@
 """Reports that are adjusted by each batch instead of being recounted.
 
 A late record may displace the one that was counted so far. What that one contributed is then
-subtracted and the new one's added, so a batch shuffles only the keys that it touches.
+subtracted and the new one's added, and only for such keys is anything read from the written tables.
 """
 
 from __future__ import annotations
@@ -15,13 +15,22 @@ from doseflow.functions.days import days_until, dose_day
 from doseflow.model import DOSES
 from doseflow.operators.counts import largest_first
 from doseflow.operators.frames import union_all
-from doseflow.plans.normalize import project
+from doseflow.operators.keyed import keep_first
+from doseflow.plans.normalize import candidates
 from doseflow.reports.dashboard import TOP_MUNICIPALITIES, rank_municipalities
 from doseflow.reports.doses import place_counts
 from doseflow.sources.warehouse import open_warehouse
 from doseflow.storage.releases import Release
-from doseflow.streaming.batches import KeyedTable, StreamJob, Totals
-from doseflow.streaming.landing import first_doses
+from doseflow.streaming.batches import KeyedTable, StreamJob, Totals, first_records, updates
+
+
+def _first_doses(column: str) -> KeyedTable:
+    """A table of each document's first record: its `id`, one more `column`, and `ord`."""
+
+    def first_of_each(rows: DataFrame) -> DataFrame:
+        return keep_first(rows.select("id", column, "ord"), ["id"], "ord")
+
+    return KeyedTable("doses", f"id string, {column} string, ord bigint", "id", first_of_each)
 
 
 def _first_age_and_all_doses(patients: DataFrame) -> DataFrame:
@@ -35,28 +44,31 @@ def _first_age_and_all_doses(patients: DataFrame) -> DataFrame:
 class AgeBandReport(StreamJob):
     """Doses per age band. An earlier record of a patient moves all their doses to its band."""
 
-    _doses = first_doses("paciente_fk")
+    _doses = _first_doses("paciente_fk")
     _patients = KeyedTable(
         "patients",
         "paciente_fk string, ord bigint, idade int, doses bigint",
-        ["paciente_fk"],
+        "paciente_fk",
         _first_age_and_all_doses,
     )
     _report = Totals("report", "faixa_etaria string, total_aplicacoes bigint", ["faixa_etaria"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(
-            "ord",
-            F.col("codigo_documento").alias("id"),
-            F.col("codigo_paciente").alias("paciente_fk"),
-            whole_number("numero_idade_paciente").alias("idade"),
+        # Each record competes twice: to be its document's first, and to be its patient's first.
+        records = stream.withColumns(
+            {"paciente_fk": F.col("codigo_paciente"), "idade": whole_number("numero_idade_paciente")}
         )
+        subjects = [F.col("codigo_documento").alias("dose"), F.col("codigo_paciente").alias("patient")]
+        both = records.unpivot(["ord", "paciente_fk", "idade"], subjects, "subject", "id")
+        return first_records(both.dropna(subset="id"), "subject", "id")
 
     def apply(self, batch: DataFrame, release: Release) -> None:
-        changes = self._doses.revise(release, batch)
-        doses = changes.select("paciente_fk", F.col("sign").alias("doses"))
-        news = union_all([batch.drop("id"), doses]).dropna(subset="paciente_fk")
-        patients = self._patients.revise(release, news)
+        firsts = batch.where("subject = 'dose' AND brought")
+        changes = self._doses.revise(release, firsts, firsts.where("known"))
+        doses = changes.selectExpr("paciente_fk", "sign AS doses").dropna()
+        seen = batch.where("subject = 'patient'")
+        recalled = union_all([seen.where("known AND brought"), doses.where("doses < 0")])
+        patients = self._patients.revise(release, union_all([seen, doses]), recalled)
         bands = {"faixa_etaria": age_band("idade"), "total_aplicacoes": F.col("doses")}
         self._report.adjust(release, patients.withColumns(bands))
 
@@ -72,7 +84,7 @@ class MunicipalityRanking(StreamJob):
     that is added or moved there takes its earlier doses along.
     """
 
-    _doses = first_doses("estabelecimento_fk")
+    _doses = _first_doses("estabelecimento_fk")
     _facilities = Totals(
         "facilities", "estabelecimento_fk string, doses bigint", ["estabelecimento_fk"]
     )
@@ -83,10 +95,11 @@ class MunicipalityRanking(StreamJob):
         self.k = k
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return project(stream, DOSES).select("id", "estabelecimento_fk", "ord")
+        doses = candidates(stream, DOSES).select("id", "estabelecimento_fk", "ord")
+        return first_records(doses, "id").where("brought")
 
     def apply(self, batch: DataFrame, release: Release) -> None:
-        changes = self._doses.revise(release, batch)
+        changes = self._doses.revise(release, batch, batch.where("known"))
         counts = self._facilities.adjust(release, changes.withColumn("doses", F.lit(1)))
         warehouse = open_warehouse(batch.sparkSession, self.stored)
         release.replace("ranking", rank_municipalities(place_counts(counts, warehouse), self.k))
@@ -96,40 +109,32 @@ class MunicipalityRanking(StreamJob):
         return largest_first(ranking, "total_doses", "municipio")
 
 
-def _add_up_sightings(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("dia", "uf", "id").agg(
-        F.sum("records").alias("records"), F.sum("late_records").alias("late_records")
-    )
-
-
 class DailyCounts(StreamJob):
     """Records, distinct documents and late records per day of the dose and state."""
 
-    _sightings = KeyedTable(
-        "sightings",
-        "dia date, uf string, id string, records bigint, late_records bigint",
-        ["dia", "uf", "id"],
-        _add_up_sightings,
-    )
-    _counts = Totals(
-        "counts",
-        "dia date, uf string, records bigint, documents bigint, late_records bigint",
-        ["dia", "uf"],
-    )
+    _schema = "dia date, uf string, records bigint, documents bigint, late_records bigint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        late = days_until("received_at", "dia") > LATE_AFTER_DAYS
-        return stream.withColumn("dia", dose_day("data_vacina")).select(
+        # Each record counts under its document, and under a null id that stands for the whole day.
+        ids = F.explode(F.array_distinct(F.array("codigo_documento", F.lit(None))))
+        sightings = stream.withColumn("dia", dose_day("data_vacina")).select(
             "dia",
             F.col("sigla_uf_estabelecimento").alias("uf"),
-            F.col("codigo_documento").alias("id"),
-            F.lit(1).alias("records"),
-            F.when(late, 1).otherwise(0).alias("late_records"),
+            (days_until("received_at", "dia") > LATE_AFTER_DAYS).alias("late"),
+            ids.alias("id"),
         )
+        counts = F.count("*").alias("records"), F.count_if("late").alias("late_records")
+        return updates(sightings, ["dia", "uf", "id"], *counts)
 
     def apply(self, batch: DataFrame, release: Release) -> None:
-        changes = self._sightings.revise(release, batch)
-        self._counts.adjust(release, changes.withColumn("documents", F.isnotnull("id").cast("int")))
+        news = batch.withColumn("documents", F.expr("bigint(id IS NOT NULL AND NOT known)"))
+        days = union_all([release.read("counts", self._schema), news]).groupBy("dia", "uf")
+        counts = days.agg(
+            F.max("records").alias("records"),
+            F.sum("documents").alias("documents"),
+            F.max("late_records").alias("late_records"),
+        )
+        release.replace("counts", counts)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self._counts.read(self.tables(spark))
+        return self.tables(spark).read("counts", self._schema)

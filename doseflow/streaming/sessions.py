@@ -49,7 +49,7 @@ class UploadSessions(StreamJob):
             raise ValueError("the gap must be positive")
         super().__init__(location)
         self._sessions = KeyedTable(
-            "sessions", _SCHEMA, [_FACILITY], lambda spans: merge_sessions(spans, gap)
+            "sessions", _SCHEMA, _FACILITY, lambda spans: merge_sessions(spans, gap)
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

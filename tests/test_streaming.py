@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from doseflow.operators.joins import rows_for
 from doseflow.storage.releases import Release
 from doseflow.streaming.batches import KeyedTable
 from doseflow.streaming.landing import DoseLoad, PageIngest
@@ -56,6 +57,7 @@ def test_batches_and_restarts_do_not_matter(spark, awkward_dir, tmp_path, locati
 
     assert_matches_sql(deliver(2, 3, 4), name, awkward_dir)
     assert Release(spark, location).number == PARTS
+    assert Release(spark, location).unused(keep=1) == []
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, location):
@@ -74,16 +76,35 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, location):
         query.stop()
 
 
-def test_an_earlier_record_moves_doses_between_bands(spark, location):
+def deliver(spark, job, arrivals: Path, *records: dict):
+    """Let `records` arrive as one batch, and return the job's result."""
+    feed_of(spark, *records).write.parquet(str(arrivals), "append")
+    job.start(job.files(spark, str(arrivals))).awaitTermination()
+    return job.result(spark)
+
+
+def test_the_released_files_hold_each_dose_once(spark, tmp_path, location):
+    job, arrivals = DoseLoad(location), tmp_path / "arrivals"
+    many = [record(ord=100 + n, doc=f"d{n}", batch="early") for n in range(200)]
+    before = set(deliver(spark, job, arrivals, *many).inputFiles())
+    late = [record(ord=1, doc="d0", batch="first"), record(ord=900, doc="d1"), record(doc="new")]
+    after = set(deliver(spark, job, arrivals, *late).inputFiles())
+
+    released = spark.read.parquet(*Release(spark, location).folders["doses"]).select("id", "lote")
+    unchanged = [(f"d{n}", "early") for n in range(1, 200)]
+    assert_rows(released, [("d0", "first"), ("new", None), *unchanged])
+    assert len(before) > 1 and len(before - after) == 1
+
+
+def test_an_earlier_record_moves_doses_between_bands(spark, tmp_path, location):
     job = AgeBandReport(location)
     batches = [
         (record(ord=5, doc="d", patient="p", age="70"), [("Idosos (60+)", 1)]),
         (record(ord=4, patient="p", age="x"), [("Não Informado", 1)]),
         (record(ord=3, doc="d"), []),
     ]
-    for number, (arrival, report) in enumerate(batches):
-        job.handle(job.prepare(feed_of(spark, arrival)), number)
-        assert listed(job.result(spark)) == report
+    for arrival, report in batches:
+        assert listed(deliver(spark, job, tmp_path / "arrivals", arrival)) == report
 
     with pytest.raises(RuntimeError, match="older than its tables"):
         job.handle(job.prepare(feed_of(spark)), 0)
@@ -107,7 +128,7 @@ def test_a_keyed_table_keeps_few_folders(spark, location):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table, folders = KeyedTable("sums", "id bigint, n bigint", ["id"], add_up), []
+    table, folders = KeyedTable("sums", "id bigint, n bigint", "id", add_up), []
     release = Release(spark, location)
     for batch in range(17):
         table.add(release, spark.range(0, 2, 1, 1).withColumn("n", F.lit(2**batch)))
@@ -115,3 +136,16 @@ def test_a_keyed_table_keeps_few_folders(spark, location):
         folders.append(len(release.folders["sums"]))
     assert folders == [1, 2, 3, 1, 2, 3, 4, 2, 3, 4, 5, 3, 4, 5, 6, 1, 2]
     assert_rows(table.read(Release(spark, location)), [(0, 2**17 - 1), (1, 2**17 - 1)])
+    assert len(list(Path(location).glob("sums/*"))) == 2
+
+
+def test_a_few_keys_are_found_without_reading_the_whole_table(spark, location, configure):
+    table, release = KeyedTable("doses", "id string", "id", lambda rows: rows), Release(spark, location)
+    ids = spark.range(0, 200_000, 1, 2).select(F.md5(F.col("id").cast("string")).alias("id"))
+    stored = table.add(release, ids)
+
+    configure("spark.sql.adaptive.enabled", "false")
+    found = rows_for(stored, ids.limit(3), "id")
+    assert len(found.collect()) == 3
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 15_000
