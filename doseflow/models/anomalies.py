@@ -1,11 +1,11 @@
 """Facility days that look like reporting errors.
 
-A backlog uploaded under one date shows as a spike, a partial upload as a drop, a miscoded vaccine
-as one that suddenly dominates, and a mistyped year as a stray day in a time when hardly anyone
-vaccinated. Each day is compared with the facility's other days, so an error does not hide itself,
-and with the other facilities on that day, so that weekends, campaign days and seasonal vaccines are
-not flagged. A facility with little history is taken to resemble the others of its type. Scores are
-signed roots of the deviance, which read like z-scores.
+A backlog uploaded under one date shows as a spike, a partial or lost upload as a drop, a miscoded
+vaccine as one that suddenly dominates, and a mistyped year as a stray day in a time when hardly
+anyone vaccinated. Each day is compared with the facility's other days, so an error does not hide
+itself, and with the other facilities on that day, so that weekends, campaign days and seasonal
+vaccines are not flagged. A facility with little history is taken to resemble the others of its type.
+Scores are signed roots of the deviance, which read like z-scores.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doseflow.functions.days import weekday_number
 from doseflow.operators.counts import count_by, share
+from doseflow.operators.frames import union_all
 from doseflow.operators.joins import lookup
 from doseflow.operators.keyed import keep_first
 from doseflow.reports.doses import dated_doses, facilities, sum_doses
@@ -38,10 +40,11 @@ _STRAY_SHARE = 0.02
 
 
 def score_days(warehouse: Warehouse, threshold: float = 5.0) -> DataFrame:
-    """Score each active day of each facility by its volume and its most over-represented vaccine.
+    """Score each facility's days by their volume and their most over-represented vaccine.
 
-    A day is `unusual` if it is stray or a score lies beyond `threshold`; `reasons` says which. The
-    doses are read once, and windows run over one facility's days and vaccines, not over its doses.
+    A day is listed if it had doses or at least one was expected. It is `unusual` if it is stray or a
+    score lies beyond `threshold`; `reasons` says which. The doses are read once, and windows run
+    over one facility's days and vaccines, not over its doses.
     """
     doses = dated_doses(warehouse).dropna(subset=_DAY)
     counts = count_by(doses, *_DAY, "vacina_fk")
@@ -60,7 +63,9 @@ def score_days(warehouse: Warehouse, threshold: float = 5.0) -> DataFrame:
         F.when(F.col("mix_score") >= threshold, "vaccine_mix"),
         F.when(F.col("stray"), "stray_date"),
     )
-    scored = _volumes(cells).join(_mixes(cells), _DAY)
+    calendar = materialize(_calendar(cells), "calendar")
+    days = lookup(sum_doses(cells, *_DAY, "type"), calendar, "dia", spread_by=_FACILITY)
+    scored = union_all([_volumes(days).join(_mixes(cells), _DAY), _silent_days(days, calendar)])
     return scored.withColumns({"unusual": reasons != "", "reasons": reasons}).drop("stray")
 
 
@@ -79,13 +84,37 @@ def _deviance(observed: Column, expected: Column) -> Column:
     return F.greatest(2 * (surprise - observed + expected), F.lit(0))
 
 
-def _volumes(cells: DataFrame) -> DataFrame:
-    days = sum_doses(cells, *_DAY, "type")
-    calendar = materialize(_calendar(cells), "calendar")
-    doses = F.col("doses")
-    days = lookup(days, calendar, "dia", spread_by=_FACILITY).withColumn(
-        "others", F.col("country") - doses + 1
+def _silent_days(days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Score the country's active days, within a facility's span, on which it has no dose.
+
+    They are held against the facility's median share of that weekday, silent days included. That is
+    zero for a weekday on which it is mostly closed.
+    """
+    active = days.where("NOT stray")
+    spans = active.groupBy(_FACILITY).agg(F.sequence(F.min("dia"), F.max("dia")).alias("span"))
+    every = spans.select(_FACILITY, F.explode("span").alias("dia"))
+    every = lookup(every, calendar.where("NOT stray"), "dia", spread_by=_FACILITY, how="inner")
+    filled = every.join(active.select(*_DAY, "doses"), _DAY, "left").fillna({"doses": 0})
+
+    doses, expected = F.col("doses"), F.col("expected_doses")
+    weekday, others = Window.partitionBy(_FACILITY, "weekday"), F.col("country") - doses + 1
+    usual_share = F.percentile_approx(doses / others, 0.5).over(weekday)
+    scatter = F.median("deviance").over(Window.partitionBy(_FACILITY)) / _MEDIAN_SQUARED_NORMAL
+    return (
+        filled.withColumn("weekday", weekday_number("dia"))
+        .withColumn("expected_doses", others * usual_share)
+        .where(expected > 0)
+        .withColumn("deviance", _deviance(doses, expected))
+        .withColumn("volume_score", -F.sqrt(F.col("deviance") / F.greatest(scatter, F.lit(1))))
+        .where((doses == 0) & (expected >= 1))
+        .select(*_DAY, "doses", "expected_doses", "volume_score", "stray")
+        .withColumns(dict.fromkeys(["vaccine_doses", "expected_vaccine_doses", "mix_score"], F.lit(0)))
     )
+
+
+def _volumes(days: DataFrame) -> DataFrame:
+    doses = F.col("doses")
+    days = days.withColumn("others", F.col("country") - doses + 1)
     peers = days.groupBy("type").agg(
         F.avg("doses").alias("peer_doses"), F.avg("others").alias("peer_others")
     )

@@ -1,9 +1,12 @@
 """Patient ids that share no document but probably belong to one person.
 
 Ids are gathered into blocks that agree exactly on sex, race, home and postcode, on age within a
-year, and possibly on a piece of dose history. All members of a block have the same evidence for
-being one person, so each is matched with the block's best documented id, not with every other.
-That loses no connection and keeps the work linear, however large a block is.
+year, and possibly on a piece of dose history. A missing trait is no evidence either way, so further
+passes form blocks without the traits that some ids lack.
+
+A block's members are compared with one anchor, not with each other. Those that do not match it,
+for their doses conflict, supply the next anchor, until none is left. So a block of copies costs one
+comparison per member, however large it is.
 
 Evidence is weighed by how rare it is, as in Fellegi and Sunter's record linkage: the more strangers
 in the postcode would be expected to agree by chance, the less a match means.
@@ -11,7 +14,9 @@ in the postcode would be expected to agree by chance, the less a match means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseflow.analytics.networks import shared_documents
@@ -24,8 +29,11 @@ from doseflow.operators.keyed import keep_first
 from doseflow.plans.normalize import candidates, conform
 from doseflow.storage.scratch import materialize
 
-_AREA = ["municipio_fk", "cep"]
-_LOOKS = ["sexo", "raca_cor_fk", "cohort"]
+# Sets of traits are kept as numbers with these bits.
+_TRAITS = {"sexo": 1, "raca_cor_fk": 2, "idade": 4, "municipio_fk": 8, "cep": 16}
+_ALL_TRAITS = sum(_TRAITS.values())
+
+_BLOCK = ["area", "looks", "clue"]
 _PAIR = ["id", "match"]
 
 # Each kind of evidence: the part of the dose history that two ids have in common, and how many
@@ -50,33 +58,32 @@ def probable_duplicates(
     """
     doses = materialize(_doses(feed), "dose-history")
     profiles = materialize(_profiles(feed), "profiles")
-    matches = _block_matches(materialize(_clue_holders(profiles, doses), "clues"), profiles)
-    odds = duplicate_rate / F.col("chance_matches")
-    likely = materialize(matches.where(odds / (1 + odds) >= min_probability), "matches")
-
-    odds = odds / F.pow(F.lit(_CONFLICT_ODDS), F.zeroifnull("conflicts"))
-    return (
-        likely.join(_sharing_a_document(likely, feed), _PAIR, "left_anti")
-        .join(_conflicts(likely, doses), _PAIR, "left")
-        .select(
-            F.col("id").alias("codigo_paciente"),
-            F.col("match").alias("same_as"),
-            "evidence",
-            (odds / (1 + odds)).alias("probability"),
-        )
-        .where(F.col("probability") >= min_probability)
+    members = _block_members(profiles, doses).withColumn("odds", duplicate_rate / F.col("by_chance"))
+    likely = members.where(_probability(F.col("odds")) >= min_probability)
+    person = F.struct((-F.col("records")).alias("rank"), "id", "missing", "courses")
+    described = likely.join(_courses(doses), "id", "left").select(
+        *_BLOCK, "ignored", "odds", person.alias("person"), F.lit(True).alias("unmatched")
     )
+    pairs = _matches(materialize(described, "members"), min_probability)
+    best = materialize(keep_first(pairs, _PAIR, F.desc("probability"), "evidence"), "matches")
+    apart = best.join(_sharing_a_document(best, feed), _PAIR, "left_anti")
+    return apart.toDF("codigo_paciente", "same_as", "evidence", "probability")
+
+
+def _probability(odds: Column) -> Column:
+    return odds / (1 + odds)
 
 
 def _profiles(feed: DataFrame) -> DataFrame:
-    """The first known traits of each id that has them all."""
-    traits = ["sexo", "raca_cor_fk", "idade", *_AREA]
+    """The first known traits of each id, and the set of those that are `missing`."""
     first_known = [
         F.min_by(name, F.when(F.col(name).cast("string") != "", F.col("ord"))).alias(name)
-        for name in traits
+        for name in _TRAITS
     ]
     records = conform(candidates(feed, PATIENTS), PATIENTS).where(F.col("id") != "")
-    return records.groupBy("id").agg(F.count("*").alias("records"), *first_known).dropna()
+    missing = sum(F.isnull(name).cast("int") * bit for name, bit in _TRAITS.items())
+    profiles = records.groupBy("id").agg(F.count("*").alias("records"), *first_known)
+    return profiles.withColumn("missing", missing)
 
 
 def _doses(feed: DataFrame) -> DataFrame:
@@ -93,10 +100,50 @@ def _doses(feed: DataFrame) -> DataFrame:
     )
 
 
-def _clue_holders(profiles: DataFrame, doses: DataFrame) -> DataFrame:
-    """Each profile with each `clue` that another id in its postcode has too.
+def _passes(profiles: DataFrame) -> list[int]:
+    """The sets of traits to ignore: none, those that some id lacks, and one for each of two ids."""
+    lacking = {row.missing for row in profiles.select("missing").distinct().collect()}
+    one_each = {one | other for one, other in combinations(lacking & {*_TRAITS.values()}, 2)}
+    return sorted({0, *lacking, *one_each} - {_ALL_TRAITS})
+
+
+def _trait(name: str) -> Column:
+    """The trait, or null in a pass where it is `ignored`. Nulls inside structs join as equal."""
+    return F.when(F.col("ignored").bitwiseAND(_TRAITS[name]) == 0, F.col(name)).alias(name)
+
+
+def _area() -> Column:
+    return F.struct(_trait("municipio_fk"), _trait("cep")).alias("area")
+
+
+def _lookalikes(profiles: DataFrame, passes: list[int]) -> DataFrame:
+    """Each id with each `area` and `looks` that it shares with an id, and how `common` the looks are.
 
-    `strangers` is the number of ids, beyond a pair, that are taken to have the clue as well.
+    A pass keeps only the groups that need it: those whose members lack all that it ignores.
+    """
+    views = profiles.withColumn("ignored", F.explode(F.lit(passes)))
+    # Ages a year apart share one of their two cohorts.
+    age = _trait("idade").cast("long")
+    views = views.where("missing | ignored = ignored").withColumn(
+        "cohort", F.explode(F.array_distinct(F.array(age, age + 1)))
+    )
+    looks = F.struct(_trait("sexo"), _trait("raca_cor_fk"), "cohort").alias("looks")
+    views = views.select("id", "records", "missing", "ignored", _area(), looks)
+
+    groups = views.groupBy("ignored", "area", "looks").agg(
+        F.count("*").alias("ids"), F.bit_or("missing").alias("lacking")
+    )
+    common = F.count("*") / profiles.agg(F.count("*")).scalar()
+    shares = views.groupBy("ignored", "looks").agg(common.alias("common"))
+    needed = groups.where("ids > 1 AND lacking = ignored").drop("ids", "lacking")
+    needed = materialize(needed.join(shares, ["ignored", "looks"]), "lookalike-groups")
+    return lookup(views, needed, ["ignored", "area", "looks"], spread_by="id", how="inner")
+
+
+def _block_members(profiles: DataFrame, doses: DataFrame) -> DataFrame:
+    """The `_lookalikes` with each `clue` that another id in the area has too.
+
+    `by_chance` is how many strangers in the area would be expected to share both looks and clue.
     """
     kinds = union_all(
         doses.dropna(subset=["id", *history]).select(
@@ -104,34 +151,52 @@ def _clue_holders(profiles: DataFrame, doses: DataFrame) -> DataFrame:
         )
         for name, (history, unseen) in _EVIDENCE.items()
     )
-    clues = kinds.select("id", F.struct(*kinds.columns[1:]).alias("clue")).distinct()
-    holders = lookup(clues, profiles, "id", spread_by="clue", how="inner")
-    crowds = count_by(holders, *_AREA, "clue", name="crowd").where(F.col("crowd") > 1)
-    crowds = materialize(crowds, "crowds")
-    shared = lookup(holders, crowds, [*_AREA, "clue"], spread_by="id", how="inner")
-    return shared.withColumn("strangers", F.col("crowd") - 2 + F.col("clue.unseen"))
-
-
-def _block_matches(holders: DataFrame, profiles: DataFrame) -> DataFrame:
-    """`id`, `match`, their strongest `evidence`, and the `chance_matches` expected with it."""
-    # Ages a year apart share one of their two cohorts.
-    age = F.col("idade").cast("long")
-    cohort = F.explode(F.array(age, age + 1))
-    members = holders.withColumn("cohort", cohort)
-    looks = count_by(profiles.withColumn("cohort", cohort), *_LOOKS, name="alike")
-
-    block = [*_AREA, *_LOOKS, "clue"]
-    best_documented = F.min(F.struct(-F.col("records"), "id"))["id"]
-    anchors = members.groupBy(*block).agg(best_documented.alias("match"), F.count("*").alias("ids"))
-    anchors = lookup(anchors.where(F.col("ids") > 1), looks, _LOOKS, spread_by="match")
-
-    by_chance = F.col("strangers") * F.col("alike") / profiles.agg(F.count("*")).scalar()
-    matches = (
-        lookup(members, materialize(anchors, "anchors"), block, spread_by="id", how="inner")
-        .where(F.col("id") != F.col("match"))
-        .select(*_PAIR, "clue.evidence", by_chance.alias("chance_matches"))
+    clues = materialize(kinds.select("id", F.struct(*kinds.columns[1:]).alias("clue")).distinct(), "clues")
+    passes = _passes(profiles)
+    area_passes = sorted({ignored & (_TRAITS["municipio_fk"] | _TRAITS["cep"]) for ignored in passes})
+    areas = profiles.withColumn("ignored", F.explode(F.lit(area_passes))).select("id", _area())
+    holders = lookup(clues, areas.distinct(), "id", spread_by="clue", how="inner")
+    crowds = materialize(count_by(holders, "area", "clue", name="crowd").where("crowd > 1"), "crowds")
+
+    alike = materialize(_lookalikes(profiles, passes), "lookalikes")
+    members = lookup(clues, alike, "id", spread_by="clue", how="inner")
+    members = lookup(members, crowds, ["area", "clue"], spread_by="id", how="inner")
+    strangers = F.col("crowd") - 2 + F.col("clue.unseen")
+    return members.withColumn("by_chance", strangers * F.col("common"))
+
+
+def _courses(doses: DataFrame) -> DataFrame:
+    """Per id, the first day of each numbered dose of each vaccine: at most two per vaccine."""
+    numbered = doses.where(F.col("dose").isin(FIRST_DOSE, SECOND_DOSE)).dropna(subset=["vaccine", "dia"])
+    firsts = numbered.groupBy("id", F.concat("dose", "vaccine").alias("course")).agg(F.min("dia").alias("dia"))
+    return firsts.groupBy("id").agg(F.collect_list(F.struct("course", "dia")).alias("courses"))
+
+
+def _matches(members: DataFrame, min_probability: float) -> DataFrame:
+    """`id`, its better documented `match`, the `evidence` and the `probability`, block by block."""
+    ours, theirs = F.col("person.courses"), F.col("anchor.courses")
+    both_got = F.array_size(F.array_intersect(ours["course"], theirs["course"]))
+    conflicts = F.zeroifnull(both_got - F.array_size(F.array_intersect(ours, theirs)))
+    probability = _probability(F.col("odds") / F.pow(F.lit(_CONFLICT_ODDS), conflicts))
+    # Two ids that both know an ignored trait are judged in the pass that compares it.
+    accepted = F.expr("person.missing | anchor.missing = ignored") & (probability >= min_probability)
+    may_anchor = F.expr("unmatched AND (ignored = 0 OR person.missing > 0)")
+    preferred = F.desc(F.bit_count("person.missing")), "person.rank", "person.id"
+
+    rounds = []
+    while not rounds or not members.where(may_anchor).isEmpty():
+        anchors = keep_first(members.where(may_anchor), _BLOCK, *preferred)
+        anchors = anchors.select(*_BLOCK, F.col("person").alias("anchor"))
+        paired = lookup(members, anchors, _BLOCK, spread_by="person.id", how="inner")
+        compared = materialize(paired.where("person.id != anchor.id"), "comparisons")
+        rounds.append(compared.where(accepted))
+        members = compared.withColumn("unmatched", F.col("unmatched") & ~accepted).drop("anchor")
+    return union_all(rounds).select(
+        F.greatest("person", "anchor")["id"].alias("id"),
+        F.least("person", "anchor")["id"].alias("match"),
+        "clue.evidence",
+        probability.alias("probability"),
     )
-    return keep_first(matches, _PAIR, "chance_matches", "evidence")
 
 
 def _sharing_a_document(pairs: DataFrame, feed: DataFrame) -> DataFrame:
@@ -140,15 +205,3 @@ def _sharing_a_document(pairs: DataFrame, feed: DataFrame) -> DataFrame:
     own = lookup(documents, pairs, "id", spread_by="document", how="inner")
     theirs = documents.withColumnRenamed("id", "match")
     return lookup(own, theirs, ["match", "document"], spread_by="id", how="left_semi")
-
-
-def _conflicts(pairs: DataFrame, doses: DataFrame) -> DataFrame:
-    """Per pair, the numbered doses of a vaccine that both ids got, but first on different days."""
-    numbered = (
-        doses.where(F.col("dose").isin(FIRST_DOSE, SECOND_DOSE))
-        .groupBy("id", "vaccine", "dose")
-        .agg(F.min("dia").alias("dia"))
-    )
-    theirs = numbered.withColumnsRenamed({"id": "match", "dia": "their_day"})
-    both = lookup(pairs.join(numbered, "id"), theirs, ["match", "vaccine", "dose"], spread_by="id")
-    return count_by(both.where(F.col("dia") != F.col("their_day")), *_PAIR, name="conflicts")

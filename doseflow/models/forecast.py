@@ -1,14 +1,15 @@
 """Forecasting each state's daily doses.
 
 A small state's own days are too noisy to show a weekly pattern, so the forecast is the country's
-recent volume on that weekday times the state's share of it.
+volume on that weekday times the state's share of it. Both are learned from the whole history, in
+which a day's weight halves as it ages.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseflow.analytics.trends import state_days
@@ -18,29 +19,38 @@ from doseflow.operators.frames import totals_for_each
 from doseflow.sources.warehouse import Warehouse
 from doseflow.storage.scratch import materialize
 
-_RECENT_WEEKS = 10
-_SHARE_HALF_LIFE_DAYS = 90
+HALF_LIFE_DAYS = 28.0
+
+# Shares change more slowly than volumes, and are noisier, so their half-life is this much longer.
+_SHARE_MEMORY = 3
+
+# A day is a one-off if it lies this many standard deviations from its weekday in nearby weeks.
+_ONE_OFF_DEVIATIONS = 5
 
 # A state's share of a weekday starts from its share of all days, as if seen in this many doses.
 _PRIOR_DOSES = 200
 
 
-def forecast_states(warehouse: Warehouse, start: date, end: date, days: int) -> DataFrame:
+def forecast_states(
+    warehouse: Warehouse, start: date, end: date, days: int, half_life: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """A `forecast` for the `days` after `end`, learned from `start` to `end`, and the `actual`."""
     if start > end or days < 1:
         raise ValueError("a forecast needs at least one day of history and one day to forecast")
+    if half_life < 1:
+        raise ValueError("the half-life must be at least one day")
     horizon = end + timedelta(days)
     counts = state_days(warehouse).dropna(subset="uf_sigla")
     counts = materialize(counts.where(F.col("dia").between(start, horizon)), "state-days")
     history = counts.where(F.col("dia") <= end)
 
     future = (
-        _state_shares(history, end)
+        _state_shares(history, _weight(end, _SHARE_MEMORY * half_life))
         .withColumn("dia", _each_day(end + timedelta(1), horizon))
         .where(weekday_number("dia") == F.col("weekday"))
     )
     return (
-        future.join(_weekday_volumes(history, start, end), "weekday", "left")
+        future.join(_weekday_volumes(history, start, end, half_life), "weekday", "left")
         .join(counts, ["uf_sigla", "dia"], "left")
         .select(
             "uf_sigla",
@@ -55,23 +65,32 @@ def _each_day(first: date, last: date) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
-def _weekday_volumes(history: DataFrame, start: date, end: date) -> DataFrame:
-    """The country's usual doses on each weekday in recent weeks.
+def _weight(end: date, half_life: float) -> Column:
+    return F.pow(0.5, F.datediff(F.lit(end), "dia") / half_life)
+
 
-    The busiest and the quietest day are left out, since campaign days and holidays do not recur.
+def _weekday_volumes(history: DataFrame, start: date, end: date, half_life: float) -> DataFrame:
+    """The country's usual doses on each weekday: a fading average over all of the history.
+
+    Campaign days and holidays do not recur, so a one-off counts as the median of its weekday over
+    the two weeks before and after it. A lasting change moves that median too, and counts in full.
     """
-    first = max(start, end - timedelta(weeks=_RECENT_WEEKS, days=-1))
-    calendar = history.sparkSession.range(0, 1, 1, 1).select(_each_day(first, end).alias("dia"))
-    daily = totals_for_each(calendar, history.where(F.col("dia") >= first).drop("uf_sigla"))
-    trimmed = F.try_divide(F.sum("doses") - F.min("doses") - F.max("doses"), F.count("*") - 2)
-    return daily.groupBy(weekday_number("dia").alias("weekday")).agg(
-        F.when(F.count("*") > 4, trimmed).otherwise(F.avg("doses")).alias("volume")
+    calendar = history.sparkSession.range(0, 1, 1, 1).select(_each_day(start, end).alias("dia"))
+    daily = totals_for_each(calendar, history.drop("uf_sigla"))
+    weeks = Window.partitionBy("weekday").orderBy("dia").rowsBetween(-2, 2)
+    doses, nearby, weight = F.col("doses"), F.col("nearby"), _weight(end, half_life)
+    median = F.element_at(nearby, F.ceil(F.size(nearby) / 2).cast("int"))
+    one_off = (F.size(nearby) > 2) & (F.abs(doses - median) > _ONE_OFF_DEVIATIONS * F.sqrt(median + 1))
+    return (
+        daily.withColumn("weekday", weekday_number("dia"))
+        .withColumn("nearby", F.sort_array(F.collect_list(doses).over(weeks)))
+        .groupBy("weekday")
+        .agg((F.sum(F.when(one_off, median).otherwise(doses) * weight) / F.sum(weight)).alias("volume"))
     )
 
 
-def _state_shares(history: DataFrame, end: date) -> DataFrame:
+def _state_shares(history: DataFrame, fading: Column) -> DataFrame:
     """Each state's share of the country's doses on each weekday. Recent days weigh more."""
-    fading = F.pow(0.5, F.datediff(F.lit(end), "dia") / _SHARE_HALF_LIFE_DAYS)
     seen = history.groupBy("uf_sigla", weekday_number("dia").alias("weekday")).agg(
         F.sum(F.col("doses") * fading).alias("seen")
     )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doseflow.models import anomalies, dropout_risk, duplicates, forecast, profiles, sites
+from doseflow.models import anomalies, dropout_risk, duplicates, forecast, nowcast, profiles, sites
 from doseflow.sources import inputs
 
 
@@ -33,9 +33,23 @@ def forecast_daily_doses(
     start: date = date(2025, 1, 1),
     end: date = date(2025, 11, 30),
     days: int = 28,
+    half_life: float = forecast.HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast each state's daily doses after the history's end, beside the actual counts."""
-    return forecast.forecast_states(inputs.warehouse(spark, data_dir), start, end, days)
+    return forecast.forecast_states(inputs.warehouse(spark, data_dir), start, end, days, half_life)
+
+
+def nowcast_recent_doses(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2025, 3, 31),
+    last: date = date(2025, 12, 31),
+    days: int = 14,
+) -> DataFrame:
+    """Estimate each state's latest doses as of `last`, and of each month's end from `first` on."""
+    between = (first + timedelta(n) for n in range((last - first).days))
+    month_ends = [day for day in between if (day + timedelta(1)).day == 1]
+    return nowcast.nowcast(inputs.feed(spark, data_dir), [*month_ends, last], days)
 
 
 def facility_profiles(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:

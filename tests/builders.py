@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -76,3 +78,21 @@ def warehouse_of(spark: SparkSession, **datasets: Iterable) -> Warehouse:
     """A warehouse with the given rows. Other datasets are empty."""
     frames = {name: frame(spark, datasets.get(name, ()), DATASETS[name]) for name in DATASETS}
     return Warehouse(spark, frames.__getitem__)
+
+
+def doses(columns: str, rows: Iterable) -> list[dict]:
+    """Doses with the given columns and the ids '0', '1', '2'..."""
+    return [{"id": str(n), **dict(zip(columns.split(), row))} for n, row in enumerate(rows)]
+
+
+def write_data_folder(folder: Path, feed: Iterable = (), pages: Iterable = (), **datasets) -> None:
+    """A data folder with the records of `feed_of`, the `pages_of` and the `warehouse_of`."""
+    records = [{"ord": 10 * number, **values} for number, values in enumerate(feed)]
+    responses = [(*page[:3], None, page[3]) for page in pages]
+    tables = {
+        "dose_feed": arrow_table(reversed(records), FEED_SCHEMA),
+        "api_pages": arrow_table(responses, StructType.fromDDL(PAGE_SCHEMA)),
+        **{f"wh_{n.lower()}": arrow_table(datasets.get(n, ()), DATASETS[n]) for n in DATASETS},
+    }
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")

@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from doseflow.catalog import named_queries
 from doseflow.session import get_session
 from tests.awkward_data import write_awkward_folder
+from tests.builders import write_data_folder
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -49,14 +51,20 @@ def no_broadcast(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+def _sample(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +78,15 @@ def awkward_dir(tmp_path_factory) -> str:
 def location(tmp_path) -> str:
     """A folder that does not exist yet, with characters that need care in a URI."""
     return str(tmp_path / "saída 1")
+
+
+@pytest.fixture
+def query(spark, tmp_path_factory):
+    """Run a named query on a data folder that holds just the given rows."""
+
+    def run(name: str, **tables):
+        folder = tmp_path_factory.mktemp("data")
+        write_data_folder(folder, **tables)
+        return named_queries()[name](spark, str(folder))
+
+    return run

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 import numpy as np
 import pytest
@@ -14,19 +14,15 @@ from pyspark.sql import functions as F
 
 from doseflow.analytics.trends import state_days
 from doseflow.models import anomalies, dropout_risk, duplicates, forecast, profiles, queries, sites
+from doseflow.models.nowcast import nowcast
 from doseflow.sources import inputs
-from tests.builders import feed_of, record, warehouse_of
+from tests.builders import doses, feed_of, record, warehouse_of
 from tests.comparing import assert_rows, listed
 
 JULY, OCTOBER = date(2025, 7, 1), date(2025, 10, 1)
 MONDAY = date(2025, 3, 3)
 
 
-def doses(columns: str, rows) -> list[dict]:
-    """Doses with the given columns and the ids '0', '1', '2'..."""
-    return [{"id": str(n), **dict(zip(columns.split(), row))} for n, row in enumerate(rows)]
-
-
 @pytest.fixture(params=["sample_dir", "large_sample_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
@@ -133,6 +129,45 @@ def test_the_forecast_repeats_the_week_but_not_a_campaign_day(spark):
     assert_rows(found, [("", MONDAY + timedelta(56 + n), 9, float(week[n])) for n in range(7)])
 
 
+def test_the_whole_history_sets_the_forecasts_level(spark):
+    busy = [("e", str(MONDAY + timedelta(n))) for n in range(259)] * 10
+    warehouse = warehouse_of(
+        spark,
+        Aplicacao=doses("estabelecimento_fk data_aplicacao", busy),
+        Estabelecimento=[{"id": "e", "municipio_fk": "m"}],
+        Municipio=[("m", None, "MG")],
+    )
+    found = forecast.forecast_states(warehouse, MONDAY, MONDAY + timedelta(328), 7, half_life=70)
+    weights = 0.5 ** (np.arange(47) / 10)
+    assert_rows(found.select("forecast"), [(float(10 * weights[10:].sum() / weights.sum()),)] * 7)
+
+
+def test_the_nowcast_beats_the_reported_counts(spark, large_sample_dir):
+    rows = listed(queries.nowcast_recent_doses(spark, large_sample_dir))
+    reported, actual, estimate = np.array([row[3:] for row in rows]).T
+    assert len({row[:3] for row in rows}) == len(rows) == 14 * len({row[:2] for row in rows})
+    assert len({row[0] for row in rows}) == 10 and (estimate >= reported).all()
+    assert ((estimate - actual) ** 2).sum() <= 0.5 * ((reported - actual) ** 2).sum()
+
+
+def test_the_nowcast_learns_only_from_what_had_arrived(spark):
+    def arriving(doc: str, day: int, delay: int, state: str = "MG") -> dict:
+        at = datetime(2025, 3, 3, 23, 59, tzinfo=timezone.utc) + timedelta(day + delay)
+        given = str(MONDAY + timedelta(day))
+        return record(doc=doc, day=given, received_at=at, sigla_uf_estabelecimento=state)
+
+    as_of = MONDAY + timedelta(59)
+    steady = [arriving(f"{day} {n}", day, n % 2) for day in range(60) for n in range(20)]
+    later = [arriving("a", 59, 5), arriving("b", 58, 2, "SP"), arriving("59 1", 59, 0)]
+    plain, full = (
+        sorted(listed(nowcast(feed_of(spark, *records), [as_of], days=2)))
+        for records in (steady, steady + later)
+    )
+    assert [row[1:5] for row in full] == [("MG", as_of - timedelta(1), 20, 20), ("MG", as_of, 10, 21)]
+    assert [row[5] for row in full] == pytest.approx([row[5] for row in plain])
+    assert [row[5] for row in full] == pytest.approx([20, 20], abs=1)
+
+
 def test_profiles_explain_most_of_the_age_mix(spark, data_dir):
     rows = listed(queries.facility_profiles(spark, data_dir))
     points, clusters = np.array([row[2:6] for row in rows]), np.array([row[6] for row in rows])
@@ -172,6 +207,7 @@ def test_planted_errors_are_flagged_and_campaigns_are_not(spark):
         ("big", 11): ["a", "b"],
         ("f2", 15): [None] * 90,
         ("f3", -36_525): ["a"],
+        ("big", 16): [],
     }
     usual = {("lone", 0): ["a"]}
     for facility, size in {"big": 70, **{f"f{n}": 12 for n in range(12)}}.items():
@@ -180,6 +216,7 @@ def test_planted_errors_are_flagged_and_campaigns_are_not(spark):
             busy = 4 if campaign else 0.2 if day % 7 > 4 else 1
             offered = ["flu"] * 8 * campaign + ["a", "b"]
             usual[facility, day] = chance.choice(offered, chance.poisson(size * busy)).tolist()
+    usual |= {("closed at weekends", day): ["a", "b"] * 40 for day in range(28) if day % 7 < 5}
     rows = [(None, str(MONDAY), "a"), ("f0", "sem data", "a")]
     for (facility, day), vaccines in (usual | planted).items():
         rows += [(facility, str(MONDAY + timedelta(day)), vaccine) for vaccine in vaccines]
@@ -187,7 +224,7 @@ def test_planted_errors_are_flagged_and_campaigns_are_not(spark):
 
     scored = anomalies.score_days(warehouse_of(spark, Aplicacao=given)).collect()
     flagged = {(r[0], (r.dia - MONDAY).days): r.reasons for r in scored if r.unusual}
-    reasons = ["spike", "vaccine_mix", "drop", "spike,vaccine_mix", "stray_date"]
+    reasons = ["spike", "vaccine_mix", "drop", "spike,vaccine_mix", "stray_date", "drop"]
     assert flagged == dict(zip(planted, reasons))
     assert sum(row.doses for row in scored) == len(rows) - 2
 
@@ -230,12 +267,51 @@ def test_a_block_gives_one_match_per_id_and_none_for_a_shared_document(spark):
     assert_rows(found.select("codigo_paciente", "same_as"), expected)
 
 
+TWIN = {"sex": "F", "race": "1", "age": "40", "postcode": "1", "home": "1", "facility": "e"}
+
+
+def matches_among_strangers(spark, *records: dict) -> set[tuple]:
+    strangers = [
+        record(doc=f"s{n}", patient=f"s{n}", sex="M", race="2", age="9", postcode=str(n), home="2")
+        for n in range(300)
+    ]
+    found = duplicates.probable_duplicates(feed_of(spark, *strangers, *records), duplicate_rate=0.05)
+    return set(listed(found, "codigo_paciente", "same_as"))
+
+
+def test_twins_are_matched_although_the_anchor_is_a_stranger(spark):
+    visit = {**TWIN, "day": "2025-03-03", "vaccine": "flu"}
+    shots = [
+        record(doc=f"{patient}1", patient=patient, **TWIN, day=day, vaccine="v", dose="1")
+        for patient, day in (("A", "2025-01-01"), ("B", "2025-02-02"), ("C", "2025-02-02"))
+    ]
+    for shot in shots:
+        shot["codigo_cnes_estabelecimento"] = None
+    visits = [record(doc=f"{patient}{n}0", patient=patient, **visit) for n, patient in enumerate("AABC")]
+    assert matches_among_strangers(spark, *shots, *visits) == {("C", "B")}
+
+
+def test_a_missing_trait_is_no_evidence_but_a_different_one_is(spark):
+    changes = {
+        "a": ({}, {"race": None, "postcode": ""}),
+        "b": ({"age": "x"}, {"postcode": None}),
+        "c": ({"race": "3"}, {"postcode": None}),
+    }
+    records = [
+        record(doc=f"{pair}{n}", patient=f"{pair}{n}", day="2025-03-03", **TWIN | change | {"home": pair})
+        for pair, twins in changes.items()
+        for n, change in enumerate(twins)
+    ]
+    assert matches_among_strangers(spark, *records) == {("a1", "a0"), ("b1", "b0")}
+
+
 @pytest.mark.parametrize(
     "query",
     [
         queries.impute_anatomical_site,
         queries.second_dose_risk,
         queries.forecast_daily_doses,
+        queries.nowcast_recent_doses,
         queries.facility_profiles,
         queries.unusual_facility_days,
         queries.probable_duplicate_patients,
