@@ -6,13 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseflow.operators.joins import lookup
-from doseflow.operators.sequences import sliced, with_running_sum
+from doseflow.operators.sequences import SLICE, sliced, with_running_sum
 from doseflow.reports.doses import dated_doses
 from doseflow.sources.warehouse import Warehouse
+from doseflow.storage.scratch import materialize
 
 _CARD_ORDER = ["undated", "dia", "id"]
 _ENTRY = ["id", "dia", "vacina_fk", "dose_fk"]
 
+_ROW_BYTES = 2**31 - 1
+# What an entry takes in Spark's row format besides its texts, each of which is padded to 8 bytes.
+_ENTRY_BYTES = 72
+
 
 def _entries(warehouse: Warehouse) -> DataFrame:
     doses = dated_doses(warehouse).dropna(subset="paciente_fk")
@@ -25,27 +30,58 @@ def _card() -> Column:
     return F.transform(in_order, lambda dose: F.struct(*[dose[n].alias(n) for n in _ENTRY]))
 
 
-def whole_cards(warehouse: Warehouse) -> DataFrame:
+def whole_cards(
+    warehouse: Warehouse, long_card: int = 1 << 15, max_card_bytes: int = _ROW_BYTES
+) -> DataFrame:
     """One row per patient, with all their doses in the array `card`.
 
-    A card is one value, so it has to fit in one task, and in Spark's 2 GB per row. Where a
-    placeholder id holds many millions of doses, use `card_pages`, which has no such limit.
+    A card of over `long_card` doses is sorted in slices by many tasks, and only the finished slices
+    are joined in one. A card is one value, though, so one that would exceed Spark's 2 GB per row is
+    refused before any is built. `card_pages` has no such limit.
     """
-    cards = _entries(warehouse).groupBy("paciente_fk").agg(_card().alias("card"))
-    holders = warehouse.pick("Paciente", paciente_fk="id", idade="idade")
-    vaccines = F.array_distinct(F.array_compact("card.vacina_fk"))
-    return (
-        holders.join(cards, "paciente_fk", "left")
-        .withColumn("card", F.coalesce("card", F.array()))
-        .select(
-            F.col("paciente_fk").alias("id"),
-            "idade",
-            F.size("card").cast("long").alias("doses"),
-            F.size(vaccines).cast("long").alias("vaccines"),
-            F.array_max("card.dia").alias("last_dose"),
-            "card",
+    entries = _entries(warehouse)
+    size = _ENTRY_BYTES + F.octet_length(F.concat_ws("", "id", "vacina_fk", "dose_fk"))
+    totals = entries.groupBy("paciente_fk").agg(
+        F.count("*").alias("doses"),
+        F.count_distinct("vacina_fk").alias("vaccines"),
+        F.max("dia").alias("last_dose"),
+        F.sum(size).alias("bytes"),
+    )
+    known = warehouse.pick("Paciente", paciente_fk="id", idade="idade")
+    holders = known.join(totals, "paciente_fk", "left").fillna(0, ["doses", "vaccines"])
+    holders = materialize(holders, "card-holders")
+    largest = holders.agg(F.max("doses"), F.max("bytes"), F.max_by("paciente_fk", "bytes")).first()
+    if (largest[1] or 0) > max_card_bytes:
+        raise ValueError(
+            f"the card of patient {largest[2]!r} would take {largest[1]} bytes, which no row can "
+            "hold; vaccination_card_pages gives the same cards in pages"
         )
+
+    long_holders = holders.where(F.col("doses") > long_card).select("paciente_fk")
+    cards = _cards(entries, long_holders if (largest[0] or 0) > long_card else None)
+    # The optimizer takes the cards to be as small as their keys, and would broadcast them.
+    return holders.join(cards.hint("merge"), "paciente_fk", "left").select(
+        F.col("paciente_fk").alias("id"),
+        "idade",
+        "doses",
+        "vaccines",
+        "last_dose",
+        F.coalesce("card", F.array()).alias("card"),
+    )
+
+
+def _cards(entries: DataFrame, long_holders: DataFrame | None) -> DataFrame:
+    if long_holders is None:
+        return entries.groupBy("paciente_fk").agg(_card().alias("card"))
+    few = materialize(long_holders, "long-cards")
+    short, long = (
+        lookup(entries, few, "paciente_fk", spread_by="id", how=how)
+        for how in ("left_anti", "left_semi")
     )
+    slices = sliced(long, ["paciente_fk"], _CARD_ORDER).groupBy("paciente_fk", SLICE)
+    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "card")))
+    parts = slices.agg(_card().alias("card")).groupBy("paciente_fk")
+    return _cards(short, None).unionByName(parts.agg(F.flatten(in_order["card"]).alias("card")))
 
 
 def card_pages(warehouse: Warehouse, page_size: int = 50) -> DataFrame:
