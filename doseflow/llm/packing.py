@@ -9,9 +9,7 @@ Pieces are dealt at random into shards of bounded size, which are packed indepen
 from __future__ import annotations
 
 import math
-import os
 from collections import defaultdict
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,61 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from doseflow.llm.arrays import binaries, offsets_of, owners_of, raw_bytes, split_words
+from doseflow.llm.arrays import binaries, offsets_of, owners_of
 from doseflow.llm.tasks import map_slices, store, supply_library, text_or_empty
+from doseflow.llm.word_encoder import ID_TYPE, encoder_of
 
 SEQUENCE_LENGTH = 4096
 
-_ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 600_000
-_WORDS_AT_ONCE = 4096
-_SPACING_PROBE = " It's  one,\ttwo\n\n3 4 \r\nwords. "
-
-
-class _Encoder:
-    """A tokenizer that encodes each distinct word once, if white space leaves no trace in its ids."""
-
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_word = whole == b"".join(words)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, _ID).tobytes()
-            for first in range(0, len(texts), _WORDS_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[first : first + _WORDS_AT_ONCE], add_special_tokens=False
-            )
-        ]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known = {word: self._known[word] for word in words if word in self._known}
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        return [self._known[word] for word in words]
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts laid end to end, and the texts' offsets in them."""
-        if self._by_word:
-            words = split_words(texts)
-            encoded = pa.array(self._encode_words(words.vocabulary.to_pylist()), pa.large_binary())
-            data, offsets = raw_bytes(encoded.take(words.ids))
-            offsets = offsets[words.offsets]
-        else:
-            data, offsets = raw_bytes(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
-        return data.view(_ID), offsets // _ID.itemsize
-
-
-@cache
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
-
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_LENGTH, end_id: int = 1
@@ -91,7 +40,7 @@ def cut_into_pieces(
     )
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, offsets = _encoder(definition.value)(batch["text"])
+        ids, offsets = encoder_of(definition.value)(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         totals = np.diff(offsets) + 1
         firsts = offsets_of(-(-totals // capacity))
@@ -104,7 +53,7 @@ def cut_into_pieces(
                 "piece": numbers.astype(np.int32),
                 "start": numbers * capacity,
                 "length": lengths,
-                "ids": binaries(ids, offsets_of(lengths) * _ID.itemsize),
+                "ids": binaries(ids, offsets_of(lengths) * ID_TYPE.itemsize),
             }
         )
 

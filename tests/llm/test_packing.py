@@ -5,8 +5,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -17,6 +18,7 @@ from doseflow.llm.packing import (
     place_by_sum_of_squares,
 )
 from doseflow.llm.queries import WORD_TOKENIZER, packed_pieces, tokenizer_file
+from doseflow.llm.word_encoder import WordEncoder
 from tests.comparing import assert_rows, listed
 from tests.llm.corpus import documents, prose, table_rows
 
@@ -50,6 +52,19 @@ def test_pieces_equal_the_tokenizers_and_are_packed_tightly(spark, corpus_dir):
     assert spare_sequences(packed, 4096) <= 1
 
 
+@pytest.fixture(scope="module")
+def encoders() -> tuple[Tokenizer, WordEncoder]:
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    return tokenizer, WordEncoder(tokenizer.to_str())
+
+
+@settings(max_examples=500, deadline=None)
+@given(text=st.text(st.sampled_from("aeTSÉßÿ×Σ'.,!1 \n\u0301\xa0") | st.characters(codec="utf-8")))
+def test_encoding_word_by_word_changes_no_id(encoders, text):
+    tokenizer, by_word = encoders
+    assert by_word(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+
+
 def test_only_longer_documents_are_cut(spark):
     docs = documents(spark, ["a " * 7, "a " * 8, "a " * 15])
     pieces = cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER), capacity=8).drop("ids")
