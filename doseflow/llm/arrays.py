@@ -59,12 +59,13 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Split non-null texts at ASCII white space. The vocabulary may hold an unused empty word."""
+    """Split non-null texts at ASCII white space. Words get their ids in order of appearance."""
     parts = pc.ascii_split_whitespace(texts)
-    encoded = parts.flatten().dictionary_encode()
-    ids = encoded.indices.to_numpy()
-    is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[ids]
-    return Words(encoded.dictionary, ids[is_word], offsets_of(is_word)[parts.offsets.to_numpy()])
+    data, cuts = raw_bytes(parts.flatten())
+    is_word = np.diff(cuts) > 0
+    encoded = binaries(data, cuts[np.append(True, is_word)]).dictionary_encode()
+    offsets = offsets_of(is_word)[parts.offsets.to_numpy()]
+    return Words(encoded.dictionary.view(pa.string()), encoded.indices.to_numpy(), offsets)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

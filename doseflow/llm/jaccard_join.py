@@ -38,7 +38,6 @@ from doseflow.storage.scratch import discard
 
 _SETS = """doc_id long, row_key struct<high: long, low: long>, node long, n_shingles long,
     fingerprint binary, private int, prefix array<long>, segments array<array<long>>"""
-_ROW_KEY = pa.struct([("high", pa.int64()), ("low", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -96,7 +95,7 @@ class JaccardJoin:
         return pa.record_batch(
             {
                 "doc_id": block.rows["doc_id"],
-                "row_key": block.rows["row_key"].cast(_ROW_KEY),
+                "row_key": block.rows["row_key"],
                 "node": block.first_row + np.arange(len(sets)),
                 "n_shingles": sizes,
                 "fingerprint": pa.array(fingerprints, pa.binary()),

@@ -23,12 +23,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseflow.llm.arrays import GOLDEN, owners_of, scramble
 from doseflow.llm.tasks import store
 from doseflow.llm.word_blocks import Block, WordBlocks
+from doseflow.operators.joins import lookup
 
 # The tokens that are no words. Their names have a space, so no word has the same hash.
 _UNKNOWN, _START, _END = (
@@ -173,18 +174,24 @@ class Models:
 
 
 def cross_entropy_difference(
-    docs: DataFrame, in_target: Column, models: Models = Models(), **block_sizes: int
+    docs: DataFrame, target: DataFrame, models: Models = Models(), **block_sizes: int
 ) -> DataFrame:
     """One row per row of `docs` (`doc_id`, `text`): the lower its `score`, the more like the target.
 
-    The target is the rows for which `in_target` is true. `score` is `target_loss` less
+    The target is the rows whose `doc_id` is in `target`. `score` is `target_loss` less
     `background_loss`, both in bits per token. Tokens are the words, with A-Z in lower case, and the
     end of the text, so a null or empty text has one token. Texts of any length are scored whole.
     Repeated rows and null ids are each counted and scored. Without any target text all scores are
     0, and an empty table gives no rows.
     """
-    carried = F.col("doc_id").cast("long"), in_target.eqNullSafe(True).alias("in_target")
-    with WordBlocks(docs, *carried, key_bytes=6, **block_sizes) as corpus:
+    doc_id = F.col("doc_id").cast("long")
+    wanted = target.select(doc_id, F.lit(True).alias("in_target")).distinct()
+
+    def mark(rows: DataFrame) -> DataFrame:
+        return lookup(rows, wanted, "doc_id", spread_by="row_number").fillna(False, "in_target")
+
+    with WordBlocks(docs, doc_id, key_bytes=6, **block_sizes) as corpus:
+        corpus.annotate(mark)
         words = corpus.ask(models.count_words)
         sizes = models.sizes(corpus.totals(models.count_words))
         orders = range(2, models.order + 1)

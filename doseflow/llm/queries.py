@@ -18,7 +18,6 @@ from doseflow.llm.piece_sampling import sample_segmentations
 from doseflow.llm.quality_rules import judge_quality
 from doseflow.llm.secret_scans import SHAPES, find_secrets
 from doseflow.llm.warc import read_archives, write_archives
-from doseflow.operators.joins import lookup
 from doseflow.storage.scratch import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -91,10 +90,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document resembles those labelled as good and not toxic; lower is closer."""
     good = _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
-    wanted = good.select("doc_id", F.lit(True).alias("wanted")).distinct()
-    docs = _table(spark, data_dir).select("doc_id", "text")
-    marked = lookup(docs, wanted, "doc_id", spread_by="text")
-    return cross_entropy_difference(marked, F.col("wanted"))
+    return cross_entropy_difference(_table(spark, data_dir), good)
 
 
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from doseflow.llm.arrays import binaries, list_column, lists, offsets_of, raw_bytes, split_words
 from doseflow.llm.tasks import map_batches, slices, store, text_or_empty
@@ -29,8 +30,7 @@ from doseflow.operators.frames import union_all
 from doseflow.storage.large_rows import SMALL_ROW_GROUPS
 from doseflow.storage.scratch import discard
 
-_BLOCKS = """block long, n_words long, rows binary, offsets array<int>, word_ids binary,
-    word_hashes binary"""
+_BLOCKS = "block long, n_words long, offsets array<int>, word_ids binary, vocabulary binary"
 _COUNTS = "small binary, large array<long>"
 _ESCAPE = 255
 _ROW_BITS = 14
@@ -60,32 +60,34 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterato
     parts = slices(batches, max_bytes=max_bytes, max_rows=1 << _ROW_BITS)
     for number, batch in enumerate(parts, first_block):
         words = split_words(pc.ascii_lower(batch["text"]))
-        spelt = words.vocabulary.cast(pa.binary()).to_pylist()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64, len(spelt))
-        byte_planes = words.ids.astype("<u4").view(np.uint8).reshape(-1, 4).T
-        rows, sink = batch.drop_columns("text"), pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema) as writer:
-            writer.write_batch(rows)
+        spaced = pc.binary_join_element_wise(words.vocabulary, "", " ")
+        # Ids are given in order of appearance, so a word's first use need only be marked, by a 0.
+        is_new = np.diff(np.maximum.accumulate(words.ids), prepend=-1) == 1
+        codes = np.where(is_new, 0, words.ids + 1).astype("<u4")
+        byte_planes = codes.view(np.uint8).reshape(-1, 4).T
         yield pa.record_batch(
             {
                 "block": [number],
                 "n_words": [len(words.ids) + len(batch)],
-                "rows": [sink.getvalue().to_pybytes()],
                 "offsets": list_column([words.offsets], np.int32),
                 "word_ids": [zstandard.compress(byte_planes.tobytes(), 1)],
-                "word_hashes": [hashes.tobytes()],
+                "vocabulary": [zstandard.compress(raw_bytes(spaced)[0], 3)],
+                "rows": lists(batch.drop_columns("text").to_struct_array(), [0, len(batch)]),
             }
         )
 
 
 def _decode_block(table: pa.Table | pa.RecordBatch, at: int) -> Block:
     byte_planes = np.frombuffer(zstandard.decompress(table["word_ids"][at].as_py()), np.uint8)
+    ids = byte_planes.reshape(4, -1).T.ravel().view("<i4") - 1
+    vocabulary = zstandard.decompress(table["vocabulary"][at].as_py()).split()
+    ids[ids < 0] = np.arange(len(vocabulary))
     return Block(
         table["block"][at].as_py() << _ROW_BITS,
-        pa.ipc.open_stream(table["rows"][at].as_py()).read_next_batch(),
+        pa.RecordBatch.from_struct_array(table["rows"][at].values),
         table["offsets"][at].values.to_numpy().astype(np.int64),
-        byte_planes.reshape(4, -1).T.ravel().view("<u4"),
-        np.frombuffer(table["word_hashes"][at].as_py(), np.uint64),
+        ids,
+        np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary)),
     )
 
 
@@ -132,7 +134,8 @@ class WordBlocks:
         shard_words: int = 1 << 20,
     ):
         texts = docs.select(*carried, text_or_empty())
-        blocks = map_batches(texts, lambda batches: _encode_blocks(batches, block_bytes), _BLOCKS)
+        schema = StructType.fromDDL(_BLOCKS).add("rows", ArrayType(texts.drop("text").schema))
+        blocks = map_batches(texts, lambda batches: _encode_blocks(batches, block_bytes), schema)
         self._blocks = store(blocks, "word-blocks", **SMALL_ROW_GROUPS)
         n_words = self._blocks.agg(F.sum("n_words")).first()[0] or 1
         self._shards = math.ceil(n_words / shard_words)
@@ -145,6 +148,21 @@ class WordBlocks:
     def __exit__(self, *_) -> None:
         discard(self._blocks, *self._answers)
 
+    def annotate(self, add_columns: Callable[[DataFrame], DataFrame]) -> None:
+        """Add to the carried columns, say by a join, which then shuffles no text.
+
+        `add_columns` gets one row per document, with its `block` and a unique `row_number`.
+        """
+        placed = self._blocks.select("block", F.posexplode("rows"))
+        number = F.shiftleft("block", _ROW_BITS) + F.col("pos")
+        added = add_columns(placed.select("block", number.alias("row_number"), "col.*"))
+        row = F.struct("row_number", F.struct(*added.drop("block", "row_number").columns).alias("row"))
+        rows = added.groupBy("block").agg(F.sort_array(F.collect_list(row))["row"].alias("rows"))
+        earlier = self._blocks
+        joined = earlier.drop("rows").join(rows.hint("merge"), "block")
+        self._blocks = store(joined, "word-blocks", **SMALL_ROW_GROUPS)
+        discard(earlier)
+
     def apply(
         self, function: Callable[..., pa.RecordBatch], schema: str, *answers: DataFrame
     ) -> DataFrame:

@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from doseflow.llm.lm_scoring import Models, cross_entropy_difference
 from doseflow.llm.queries import cross_entropy_scores
@@ -77,7 +76,7 @@ def test_losses_equal_brute_force_over_many_blocks_and_shards(spark, order):
     ]
     models, docs = Models(order=order, prior=5.0), with_clashing_columns(documents(spark, rows))
     sizes = {"block_bytes": 2000, "shard_words": 9000}
-    scored = cross_entropy_difference(docs, F.col("source") == "a", models, **sizes)
+    scored = cross_entropy_difference(docs, docs.where("source = 'a'"), models, **sizes)
 
     def in_order(results) -> list[tuple]:
         return sorted(results, key=lambda row: (str(row[0]), *row[1:3], round(row[3], 6)))
@@ -100,9 +99,9 @@ def test_held_out_good_documents_score_lower_than_junk(spark, sample_dir, folder
 
 
 def test_without_a_target_all_scores_are_zero(spark):
-    scored = cross_entropy_difference(documents(spark, ["a b a b", None]), F.lit(None))
+    scored = cross_entropy_difference(documents(spark, ["a b a b", None]), documents(spark, []))
     assert sorted(listed(scored, "doc_id", "n_tokens", "score")) == [(0, 5, 0.0), (1, 1, 0.0)]
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert cross_entropy_difference(documents(spark, []), F.lit(True)).isEmpty()
+    assert cross_entropy_difference(documents(spark, []), documents(spark, [])).isEmpty()
