@@ -5,9 +5,11 @@ model counts the documents that are wanted, the background model the whole corpu
 matched, so that only the texts can make them differ: they have one order, one smoothing and one
 vocabulary, and the background's counts are scaled to the size of the target in place of sampling it.
 
-Each order is smoothed towards the next lower one, and single words by adding one:
+Each order is smoothed towards the next lower one, and single words by adding one. An n-gram that is
+rare in both models is cut off, and its count goes to the lower order. Otherwise a passage that one
+other document shares would be learnt by heart:
 
-    P(word | context) = (count(context word) + prior * P(word | shorter context))
+    P(word | context) = (count(context word) + (prior + cut(context)) * P(word | shorter context))
                         / (count(context) + prior)
 
 A document and its exact copies are taken out of both models before it is scored, so it gains
@@ -19,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +52,11 @@ class _Sizes:
     tokens: np.ndarray
     unknown: np.ndarray
 
+    @property
+    def scale(self) -> np.ndarray:
+        """The factors that bring the counts of both models to the size of the target."""
+        return np.array([1, self.tokens[0] / self.tokens[1]])
+
 
 class _Tokens:
     """A block's texts as one run of entries of `keys`: its sorted words and the end of a text."""
@@ -60,11 +68,10 @@ class _Tokens:
         self.texts = owners_of(self.offsets)
         self.in_target = block.rows["in_target"].to_numpy(zero_copy_only=False)[self.texts]
 
-    def own(self, grams: np.ndarray) -> np.ndarray:
-        """How often each position's n-gram occurs in its own text."""
-        keys = grams + scramble(self.texts.astype(np.uint64))
-        _, entries, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        return counts[entries]
+    def own(self, grams: np.ndarray, counted: np.ndarray | None = None) -> np.ndarray:
+        """How often each position's n-gram occurs in its own text, at the `counted` positions."""
+        entries = _entries(grams + scramble(self.texts.astype(np.uint64)))
+        return np.bincount(entries, counted)[entries]
 
     def preceding(self, values: np.ndarray, at_start) -> np.ndarray:
         shifted = np.roll(values, 1, axis=0)
@@ -72,6 +79,11 @@ class _Tokens:
         return shifted
 
 
+def _entries(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the sorted distinct ones, which is the order of questions and answers."""
+    return np.unique(keys, return_inverse=True)[1]
+
+
 def _distinct_texts(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of a block's word sequences, and which of them each text has."""
     texts = np.split(block.word_hashes[block.word_ids], block.offsets[1:-1])
@@ -93,7 +105,11 @@ def _tally(entries: np.ndarray, in_target: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Models:
-    """What the two models share. The vocabulary is the words seen `min_count` times in the target."""
+    """What the two models share.
+
+    The vocabulary is the words seen `min_count` times in the target. A longer n-gram needs as many
+    in either model.
+    """
 
     order: int = 2
     min_count: int = 2
@@ -137,27 +153,41 @@ class Models:
         keys, entries = np.unique(list(self._grams(tokens, words))[order - 1], return_inverse=True)
         return keys, _tally(entries, tokens.in_target, len(keys))
 
+    def _is_cut(self, sizes: _Sizes, totals: np.ndarray) -> np.ndarray:
+        return np.maximum(totals[0::2], totals[1::2] * sizes.scale[1]) < self.min_count
+
+    def count_cut(
+        self, order: int, sizes: _Sizes, block: Block, words: np.ndarray, totals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per context: how often it goes on to an n-gram that is cut off."""
+        tokens = _Tokens(block)
+        shorter, grams = list(self._grams(tokens, words))[order - 2 : order]
+        cut = self._is_cut(sizes, totals)[_entries(grams)]
+        contexts, entries = np.unique(tokens.preceding(shorter, _START), return_inverse=True)
+        return contexts, _tally(entries[cut], tokens.in_target[cut], len(contexts))
+
     def score(
         self, sizes: _Sizes, block: Block, copies: np.ndarray, words: np.ndarray, *longer
     ) -> pa.RecordBatch:
         tokens = _Tokens(block)
         counted_in = copies.reshape(-1, 2)[_distinct_texts(block)[1]][tokens.texts]
-        scale = np.array([1, sizes.tokens[0] / sizes.tokens[1]])
 
         def by_others(totals: np.ndarray, own: np.ndarray) -> np.ndarray:
-            return (totals - own[:, None] * counted_in) * scale
+            return (totals - own[:, None] * counted_in) * sizes.scale
 
         lengths, firsts = np.diff(tokens.offsets), tokens.offsets[:-1]
         known = self._known(words)
         word_totals = np.where(known[:, None], words.reshape(-1, 3)[:, :2], sizes.unknown)
-        single, *grams_by_order = self._grams(tokens, words)
-        counts = by_others(word_totals[tokens.entries], tokens.own(single))
+        grams_by_order = list(self._grams(tokens, words))
+        counts = by_others(word_totals[tokens.entries], tokens.own(grams_by_order[0]))
         chances = (counts + 1) / (by_others(sizes.tokens, lengths[tokens.texts]) + sizes.vocabulary)
-        for grams, totals in zip(grams_by_order, longer):
-            contexts = tokens.preceding(counts, (sizes.texts - counted_in[firsts]) * scale)
-            entries = np.unique(grams, return_inverse=True)[1]
+        for (shorter, grams), totals, cuts in zip(pairwise(grams_by_order), longer[::2], longer[1::2]):
+            contexts, entries = tokens.preceding(shorter, _START), _entries(grams)
+            is_cut = self._is_cut(sizes, totals)[entries]
+            seen = tokens.preceding(counts, (sizes.texts - counted_in[firsts]) * sizes.scale)
+            cut = by_others(cuts.reshape(-1, 2)[_entries(contexts)], tokens.own(contexts, is_cut))
             counts = by_others(totals.reshape(-1, 2)[entries], tokens.own(grams))
-            chances = (counts + self.prior * chances) / (contexts + self.prior)
+            chances = (counts * ~is_cut[:, None] + (self.prior + cut) * chances) / (seen + self.prior)
 
         target, background = (-np.add.reduceat(np.log2(chances), firsts) / lengths[:, None]).T
         return pa.record_batch(
@@ -194,7 +224,8 @@ def cross_entropy_difference(
         corpus.annotate(mark)
         words = corpus.ask(models.count_words)
         sizes = models.sizes(corpus.totals(models.count_words))
-        orders = range(2, models.order + 1)
-        longer = [corpus.ask(partial(models.count_grams, order), words) for order in orders]
-        answers = corpus.ask(_count_copies), words, *longer
+        answers = [corpus.ask(_count_copies), words]
+        for order in range(2, models.order + 1):
+            grams = corpus.ask(partial(models.count_grams, order), words)
+            answers += [grams, corpus.ask(partial(models.count_cut, order, sizes), words, grams)]
         return store(corpus.apply(partial(models.score, sizes), _SCORES, *answers), "scores")

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pytest
@@ -32,6 +34,7 @@ def brute_force(rows: list[tuple], models: Models) -> list[tuple]:
         words = [word if word in vocabulary else " unknown" for word in text]
         return (*[" start"] * models.order, *words, " end")
 
+    @cache
     def grams(text: tuple) -> Counter:
         marked = tokens(text)
         ends = range(models.order, len(marked) + 1)
@@ -40,25 +43,39 @@ def brute_force(rows: list[tuple], models: Models) -> list[tuple]:
     def size(corpus: list) -> int:
         return sum(len(text) + 1 for text in corpus)
 
-    def losses(corpus: list) -> list[float]:
-        totals, scale, found = Counter(), size(target) / size(corpus), []
+    def counted(corpus: list) -> Counter:
+        counts = Counter()
         for text in corpus:
-            totals.update(grams(text))
+            counts.update(grams(text))
+        return counts
+
+    frequent = set()
+    for corpus in (target, texts):
+        scale = size(target) / size(corpus)
+        frequent |= {gram for gram, n in counted(corpus).items() if n * scale >= models.min_count}
+
+    def with_cuts(counts: Counter) -> Counter:
+        """Also count, under (context, None), the n-grams of each context that are cut off."""
+        for gram in counts.keys() - frequent:
+            counts[(*gram[:-1], None)] += counts[gram]
+        return counts
+
+    def losses(corpus: list) -> Iterator[float]:
+        totals, scale = with_cuts(counted(corpus)), size(target) / size(corpus)
         for text in texts:
-            own, copies, marked, bits = grams(text), corpus.count(text), tokens(text), 0.0
-            others = scale * size([other for other in corpus if other != text])
+            copies, marked, bits = [text] * corpus.count(text), tokens(text), 0.0
+            own = with_cuts(counted(copies))
+            everything = scale * (size(corpus) - size(copies)) + len(vocabulary) + 2
             for end in range(models.order + 1, len(marked) + 1):
-                spans = [marked[end - n : end] for n in orders]
-                counts, contexts = (
-                    [scale * (totals[gram] - copies * own[gram]) for gram in some]
-                    for some in (spans, [span[:-1] for span in spans])
-                )
-                chance = (counts[0] + 1) / (others + len(vocabulary) + 2)
-                for count, context in zip(counts[1:], contexts[1:]):
-                    chance = (count + models.prior * chance) / (context + models.prior)
+                word, *longer = (marked[end - n : end] for n in orders)
+                chance = (scale * (totals[word] - own[word]) + 1) / everything
+                for gram in longer:
+                    keys = gram, gram[:-1], (*gram[:-1], None)
+                    count, context, cut = (scale * (totals[key] - own[key]) for key in keys)
+                    shared = (models.prior + cut) * chance
+                    chance = (count * (gram in frequent) + shared) / (context + models.prior)
                 bits -= math.log2(chance)
-            found.append(bits / (len(text) + 1))
-        return found
+            yield bits / (len(text) + 1)
 
     return [
         (len(text) + 1, tokens(text).count(" unknown"), one, other, one - other)
