@@ -177,8 +177,11 @@ def keep_known_languages(
     """The rows of `docs` that resemble a learnt language, with `lang` set to that language.
 
     The default `min_score` is over three times the cosine that an unrelated text gets by chance.
-    Undetermined texts always go. All other columns pass through.
+    Texts without a letter go too. All other columns pass through. If no language was learnt, nothing
+    can be judged and all rows stay.
     """
+    if not prototypes.languages:
+        return docs
     rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), text_or_empty())
     identified = _with_language(rows, prototypes, ["row", "text"])
     known = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))

@@ -78,3 +78,4 @@ def test_an_empty_table_teaches_nothing_and_gives_no_rows(spark):
     nothing = learn_prototypes(documents(spark, []))
     assert identify_languages(documents(spark, []), nothing).isEmpty()
     assert listed(identify_languages(documents(spark, ["text"]), nothing)) == [(0, "und", 0.0)]
+    assert keep_known_languages(documents(spark, ["text"]), nothing).count() == 1
