@@ -22,7 +22,8 @@ from doseflow.storage.scratch import discard
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and set `lang` to what each text is in.
 
-    Documents that resemble no language go, among them those with a null text or no letter.
+    Documents that resemble no language go, among them those with a null text or no letter. If no
+    document has a label, none can be judged and all stay.
     """
     return keep_known_languages(docs, learn_prototypes(docs))
 
@@ -46,12 +47,11 @@ def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row's tokens: its sequence, its offset and its ids' checksum.
+    """One row per piece of each row's tokens: its `ids`, its sequence and its offset there.
 
     A null or empty text is one piece of just the closing token.
     """
-    pieces = cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER)))
 
 
 STAGES = [
