@@ -28,11 +28,15 @@ Item = TypeVar("Item")
 _ORDER = ["url_key", "timestamp", "tie"]
 _EXHAUSTED = object()
 _LAST_ID = (1 << 63) - 1
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*?)(:[0-9]+)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?\z"
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?"  # scheme and user
+    r"([^/?#]*?)(:[0-9]+)?"  # host and port
+    r"(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?\z"  # path, query and fragment
+)
 
 
 def url_key(url: Column) -> Column:
-    """The sort key of web archive indexes: `https://www.Shop.org/a/?y&x#top` is `org,shop)/a?x&y`."""
+    """An archive index's sort key: `https://www.Shop.org/a/?y&x#top` is `org,shop)/a?x&y`."""
     lowered = F.lower(F.coalesce(url, F.lit("")))
     host, port, path, query = (F.regexp_extract(lowered, _URL, group) for group in (1, 2, 3, 4))
     labels = F.reverse(F.split(F.regexp_replace(host, r"^www[0-9]*\.|\.$", ""), r"\."))
@@ -103,8 +107,8 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _carried_into_ranges(merged: DataFrame) -> DataFrame:
     """Per range: the captures before it, and how far the history had come that ends just before."""
-    ends = merged.groupBy("range").agg(F.max(F.struct("place", "url_key", "number", "digest")).alias("end"))
-    ends = ends.select("range", "end.*")
+    last = F.max(F.struct("place", "url_key", "number", "digest"))
+    ends = merged.groupBy("range").agg(last.alias("last")).select("range", "last.*")
     so_far = F.sum(F.col("number") + 1).over(Window.partitionBy("url_key").orderBy("range"))
     in_order = Window.partitionBy(F.lit(0)).orderBy("range")
     before = F.sum(F.col("place") + 1).over(in_order) - F.col("place") - 1
@@ -135,7 +139,8 @@ def capture_histories(records: DataFrame, range_captures: int = 100_000) -> Data
     numbered = {"run": F.spark_partition_id(), "entry": F.monotonically_increasing_id()}
     runs = store(keyed.sortWithinPartitions(*_ORDER).withColumns(numbered), "capture-runs")
 
-    ranges = max(math.ceil(runs.count() / range_captures), records.sparkSession.sparkContext.defaultParallelism)
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    ranges = max(math.ceil(runs.count() / range_captures), cores)
     parts = runs.repartitionByRange(ranges, *_ORDER, "entry").sortWithinPartitions("entry")
     schema = StructType([runs.schema[name] for name in ("url_key", "timestamp", "digest", "row")])
     schema = schema.add("range", "long").add("place", "long").add("number", "long")

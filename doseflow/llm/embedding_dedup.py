@@ -13,9 +13,7 @@ returns one row per vector, with a count of links and a root, never the pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +59,8 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
 class CrossPolytopeIndex:
     """`tables` of buckets, each named by `polytopes` hashes of 7 bits; `probes` includes the home.
 
-    The defaults give 2^28 buckets per table and label, and find over 99% of the pairs at cosine 0.98
-    in any dimension.
+    The defaults give 2^28 buckets per table and label, and find over 99% of the pairs at cosine
+    0.98 in any dimension.
     """
 
     tables: int = 8
@@ -118,7 +116,8 @@ class CrossPolytopeIndex:
         at_home = (buckets[:, :, 0] == bucket).any(axis=1)
 
         left, right = np.flatnonzero(lanes == low), np.flatnonzero(lanes == high)
-        linked = (units[left] @ units[right].T >= threshold) & (at_home[left, None] | at_home[right])
+        candidates = at_home[left, None] | at_home[right]
+        linked = candidates & (units[left] @ units[right].T >= threshold)
         one, other = np.nonzero(np.triu(linked, 1) if low == high else linked)
         one, other = left[one], right[other]
         for table in buckets.transpose(1, 0, 2):
@@ -147,10 +146,9 @@ def _is_usable(vector: Column) -> Column:
 
 def _distinct_points(rows: DataFrame, index: CrossPolytopeIndex) -> DataFrame:
     @F.arrow_udf("array<long>")
-    def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            cuts = np.arange(len(vectors) + 1) * index.tables * index.probes
-            yield lists(index.buckets(vectors).ravel(), cuts)
+    def buckets(vectors: pa.Array) -> pa.Array:
+        cuts = np.arange(len(vectors) + 1) * index.tables * index.probes
+        return lists(index.buckets(vectors).ravel(), cuts)
 
     points = rows.where(F.col("key").isNotNull()).groupBy("key", "label", "embedding")
     points = points.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
@@ -176,10 +174,11 @@ def _tile_results(
 
     lanes = lane_count("members", lane_size)
     copied = members.select("*", own_lane(lanes).alias("lane"), every_lane(lanes).alias("meets"))
-    tiled = copied.withColumns({"low": F.least("lane", "meets"), "high": F.greatest("lane", "meets")})
-    verify = partial(index.verify, threshold)
+    tiled = copied.withColumns(
+        {"low": F.least("lane", "meets"), "high": F.greatest("lane", "meets")}
+    )
     results = tiled.groupBy(*_BUCKET, "low", "high").applyInArrow(
-        lambda key, tile: verify(key, tile), "node long, other long, n_links long"
+        lambda key, tile: index.verify(threshold, key, tile), "node long, other long, n_links long"
     )
     return store(results, "links")
 

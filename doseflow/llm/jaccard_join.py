@@ -77,7 +77,9 @@ class JaccardJoin:
         sets = self._sets(block)
         sizes = [len(shingles) for shingles in sets]
         frequencies = frequencies[np.unique(np.concatenate(sets), return_inverse=True)[1]]
-        pivots = np.array([(n << 64) // self.fragments for n in range(1, self.fragments)], np.uint64)
+        pivots = np.array(
+            [(n << 64) // self.fragments for n in range(1, self.fragments)], np.uint64
+        )
         fingerprints, privates, prefixes, segments = [], [], [], []
         for shingles, frequency in zip(sets, np.split(frequencies, offsets_of(sizes)[1:-1])):
             spare = len(shingles) * (100 - self.percent) // 100
@@ -150,7 +152,11 @@ class JaccardJoin:
         across, down = (lane_count(name, self.lane_size) for name in ("everyone", "outsiders"))
         is_outsider = F.col("root") != F.col("largest")
         outsiders = rows.where(is_outsider).select(
-            "shingle", own_lane(down).alias("down"), every_lane(across).alias("across"), "root", "one"
+            "shingle",
+            own_lane(down).alias("down"),
+            every_lane(across).alias("across"),
+            "root",
+            "one",
         )
         everyone = rows.select(
             "shingle",
@@ -174,7 +180,9 @@ class JaccardJoin:
         postings = sets.select("node", "n_shingles", "private", F.posexplode("prefix"))
         postings = postings.select(F.col("col").alias("shingle"), "node", posting.alias("one"))
         # The member with the fewest rarer shingles is most likely the text that the others vary.
-        buckets = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("one").alias("two"))
+        buckets = postings.groupBy("shingle").agg(
+            F.count("*").alias("n"), F.min("one").alias("two")
+        )
         buckets = store(buckets.where("n > 1"), "buckets")
         members = lookup(postings, buckets, "shingle", spread_by="node", how="inner")
         members = store(members, "members")
@@ -229,10 +237,10 @@ def near_duplicate_classes(
     """One row per row of `docs` (`doc_id`, `text`): `n_shingles`, `component_id` and `kept`.
 
     `component_id` is the smallest id that links lead to, and `kept` marks the one row of the class
-    that has it. Words are split at ASCII white space, with A-Z in lower case. A text with fewer words
-    than a shingle is one shingle, and texts of any length count whole. A null or empty text has no
-    shingle and links with nothing. Repeated rows link like other copies, and one is kept. A null id
-    sorts last. An empty table gives no rows.
+    that has it. Words are split at ASCII white space, with A-Z in lower case. A text with fewer
+    words than a shingle is one shingle, and texts of any length count whole. A null or empty text
+    has no shingle and links with nothing. Repeated rows link like other copies, and one is kept. A
+    null id sorts last. An empty table gives no rows.
     """
     return _classes(docs, join, **block_sizes).drop("row_key")
 

@@ -2,8 +2,9 @@
 
 See Joshi, Halseth and Kanerva, "Language Geometry using Random Indexing" (2016). Every letter has
 a fixed random vector of +1 and -1. An n-gram binds its letters: it is the element-wise product of
-their vectors, each rotated by its place. A text bundles, that is sums, its n-grams, and a language's
-prototype bundles its training texts. A text gets the language of the nearest prototype by cosine.
+their vectors, each rotated by its place. A text bundles, that is sums, its n-grams, and a
+language's prototype bundles its training texts. A text gets the language of the nearest prototype
+by cosine.
 """
 
 from __future__ import annotations
@@ -177,8 +178,8 @@ def keep_known_languages(
     """The rows of `docs` that resemble a learnt language, with `lang` set to that language.
 
     The default `min_score` is over three times the cosine that an unrelated text gets by chance.
-    Texts without a letter go too. All other columns pass through. If no language was learnt, nothing
-    can be judged and all rows stay.
+    Texts without a letter go too. All other columns pass through. If no language was learnt,
+    nothing can be judged and all rows stay.
     """
     if not prototypes.languages:
         return docs

@@ -3,7 +3,8 @@
 See Moore and Lewis, "Intelligent Selection of Language Model Training Data" (ACL 2010). The target
 model counts the documents that are wanted, the background model the whole corpus. The two are
 matched, so that only the texts can make them differ: they have one order, one smoothing and one
-vocabulary, and the background's counts are scaled to the size of the target in place of sampling it.
+vocabulary, and the background's counts are scaled to the size of the target in place of sampling
+it.
 
 Each order is smoothed towards the next lower one, and single words by adding one. An n-gram that is
 rare in both models is cut off, and its count goes to the lower order. Otherwise a passage that one
@@ -80,7 +81,7 @@ class _Tokens:
 
 
 def _entries(keys: np.ndarray) -> np.ndarray:
-    """Each key's place among the sorted distinct ones, which is the order of questions and answers."""
+    """Each key's place among the sorted distinct ones: the order of questions and answers."""
     return np.unique(keys, return_inverse=True)[1]
 
 
@@ -178,16 +179,17 @@ class Models:
         lengths, firsts = np.diff(tokens.offsets), tokens.offsets[:-1]
         known = self._known(words)
         word_totals = np.where(known[:, None], words.reshape(-1, 3)[:, :2], sizes.unknown)
-        grams_by_order = list(self._grams(tokens, words))
-        counts = by_others(word_totals[tokens.entries], tokens.own(grams_by_order[0]))
+        by_order = list(self._grams(tokens, words))
+        counts = by_others(word_totals[tokens.entries], tokens.own(by_order[0]))
         chances = (counts + 1) / (by_others(sizes.tokens, lengths[tokens.texts]) + sizes.vocabulary)
-        for (shorter, grams), totals, cuts in zip(pairwise(grams_by_order), longer[::2], longer[1::2]):
+        for (shorter, grams), totals, cuts in zip(pairwise(by_order), longer[::2], longer[1::2]):
             contexts, entries = tokens.preceding(shorter, _START), _entries(grams)
             is_cut = self._is_cut(sizes, totals)[entries]
             seen = tokens.preceding(counts, (sizes.texts - counted_in[firsts]) * sizes.scale)
             cut = by_others(cuts.reshape(-1, 2)[_entries(contexts)], tokens.own(contexts, is_cut))
             counts = by_others(totals.reshape(-1, 2)[entries], tokens.own(grams))
-            chances = (counts * ~is_cut[:, None] + (self.prior + cut) * chances) / (seen + self.prior)
+            kept = counts * ~is_cut[:, None]
+            chances = (kept + (self.prior + cut) * chances) / (seen + self.prior)
 
         target, background = (-np.add.reduceat(np.log2(chances), firsts) / lengths[:, None]).T
         return pa.record_batch(
@@ -206,7 +208,7 @@ class Models:
 def cross_entropy_difference(
     docs: DataFrame, target: DataFrame, models: Models = Models(), **block_sizes: int
 ) -> DataFrame:
-    """One row per row of `docs` (`doc_id`, `text`): the lower its `score`, the more like the target.
+    """One row per row of `docs` (`doc_id`, `text`): a lower `score` is closer to the target.
 
     The target is the rows whose `doc_id` is in `target`. `score` is `target_loss` less
     `background_loss`, both in bits per token. Tokens are the words, with A-Z in lower case, and the

@@ -116,8 +116,8 @@ def pack_pieces(
     """Give each piece a `sequence_id` and its `offset` there, gapless from 0.
 
     `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`; other columns pass through.
-    Pieces of equal length are placed in the order of their ids. Each row is placed once, repeated or
-    not. A task holds about `shard_pieces` rows, and wastes about one sequence on them.
+    Pieces of equal length are placed in the order of their ids. Each row is placed once, repeated
+    or not. A task holds about `shard_pieces` rows, and wastes about one sequence on them.
     """
     given = pieces.drop("sequence_id", "offset")
     numbered = given.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n"))

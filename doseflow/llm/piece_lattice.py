@@ -26,7 +26,8 @@ _ZIPF_SHIFT = 2.7
 class Vocabulary:
     """The pieces of a model with byte fallback, as a trie over UTF-8 bytes.
 
-    A unigram model's scores are its log weights. A BPE model has only ranks, which get Zipf weights.
+    A unigram model's scores are its log weights. A BPE model has only ranks, which get Zipf
+    weights.
     """
 
     def __init__(self, model: bytes):
@@ -77,7 +78,8 @@ class Vocabulary:
             bare[starts[hits]] = False
             going = (states > 0) & (room[starts] > length)
             starts, states = starts[going], states[going]
-        found.append((np.flatnonzero(bare), np.ones(bare.sum(), np.int32), self.byte_ids[data[bare]]))
+        starts = np.flatnonzero(bare)
+        found.append((starts, np.ones(len(starts), np.int32), self.byte_ids[data[starts]]))
         starts, lengths, pieces = map(np.concatenate, zip(*reversed(found)))
         order = np.argsort(starts, kind="stable")
         return starts[order], lengths[order], pieces[order]
@@ -173,7 +175,8 @@ class Lattice:
     def draw(self, done: np.ndarray, seeds: np.ndarray) -> list[np.ndarray]:
         """For each text, the edges of a random path from after its first `done` bytes to its end.
 
-        A draw depends only on the text's seed and the place in the text. All chunks advance together.
+        A draw depends only on the text's seed and the place in the text. All chunks advance
+        together.
         """
         texts = self._chunk_texts
         places = np.maximum(self._cuts[:-1], (self._offsets[:-1] + done)[texts])

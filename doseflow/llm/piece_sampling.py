@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from doseflow.llm.arrays import list_column
 from doseflow.llm.piece_lattice import Lattice, vocabulary_of
@@ -129,7 +130,9 @@ def search_segmentations(lattice: Lattice, seeds: list[int], samples: int) -> li
         prefixes = [search.prefix for search in searches]
         if all(prefix is None for prefix in prefixes):
             break
-        done = [_PAST_ANY_END if edges is None else lattice.length[edges].sum() for edges in prefixes]
+        done = [
+            _PAST_ANY_END if edges is None else lattice.length[edges].sum() for edges in prefixes
+        ]
         streams = np.array([search.random.getrandbits(64) for search in searches], np.uint64)
         for search, rest in zip(searches, lattice.draw(np.array(done), streams)):
             if search.prefix is not None:
@@ -147,40 +150,42 @@ def sample_segmentations(
     Weighting samples by `exp(log_probability - log_inclusion)` gives unbiased estimates over all
     segmentations. A lower `alpha` makes the segmentations more alike in probability.
 
-    The draws depend only on `seed`, the id and the text, so retries and repeated rows repeat them; a
-    null id is a key like any other. Texts are not normalised, and may have any length. A text with
-    fewer segmentations gives them all, each with inclusion 1: for a null or empty text, one without
-    ids. An empty table gives no rows. The model file need exist only where this is called.
+    The draws depend only on `seed`, the id and the text, so retries and repeated rows repeat them;
+    a null id is a key like any other. Texts are not normalised, and may have any length. A text
+    with fewer segmentations gives them all, each with inclusion 1: for a null or empty text, one
+    without ids. An empty table gives no rows. The model file need exist only where this is called.
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+    schema = StructType.fromDDL(_SAMPLES)
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         vocabulary = vocabulary_of(model.value)
         lattice = Lattice(vocabulary, batch["text"], alpha)
         seeds = batch["seed"].to_numpy().view(np.uint64).tolist()
         drawn = [
-            (row, number, lattice.piece[path.edges], path.tails[0], path.score, search.log_inclusion(path))
+            (row, number, path.edges, path.tails[0], path.score, search.log_inclusion(path))
             for row, search in enumerate(search_segmentations(lattice, seeds, samples))
             for number, path in enumerate(search.found)
         ]
-        rows, numbers, pieces, *scores = map(list, zip(*drawn))
-        ids, source = list_column(pieces, np.int32), batch.take(rows)
+        rows, numbers, paths, *scores = map(list, zip(*drawn))
+        ids = list_column([lattice.piece[edges] for edges in paths], np.int32)
+        source = batch.take(rows)
         intact = pc.equal(vocabulary.decode(ids), source["text"].cast(pa.binary()))
         columns = [source["doc_id"], np.int32(numbers), ids, *map(np.array, scores), intact]
-        return pa.record_batch(columns, [field.split()[0] for field in _SAMPLES.split(",")])
+        return pa.record_batch(columns, schema.names)
 
     doc_id = F.col("doc_id").cast("long")
     rows = docs.select(doc_id, F.xxhash64(F.lit(seed), doc_id).alias("seed"), text_or_empty())
-    return map_slices(rows, encode, _SAMPLES)
+    return map_slices(rows, encode, schema)
 
 
 def decoded_text(spark: SparkSession, ids: Column | str, model_path: str) -> Column:
     """The text that an array of piece `ids` spells.
 
-    A null array gives null. Null and control ids spell nothing, stray bytes become U+FFFD, and an id
-    outside the vocabulary is an error.
+    A null array gives null. Null and control ids spell nothing, stray bytes become U+FFFD, and an
+    id outside the vocabulary is an error.
     """
     model = spark.sparkContext.broadcast(Path(model_path).read_bytes())
 

@@ -65,14 +65,17 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return window["text"].isin(before["text"], after["text"])
 
         starts = F.filter(ordered, has_twin)["start"]
         places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
         return F.size(F.array_distinct(places))
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("start")))
+        placed = F.transform(
+            windows, lambda text, at: F.struct(text.alias("text"), at.alias("start"))
+        )
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(_given(F.sort_array(placed), covered))
 

@@ -73,8 +73,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4,096 tokens, and its ids' checksum."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, and its checksum."""
     pieces = cut_into_pieces(_table(spark, data_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

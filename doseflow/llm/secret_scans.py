@@ -203,7 +203,9 @@ def redact_secrets(
     @F.arrow_udf("string")
     def changed(texts: pa.Array) -> pa.Array:
         found = enumerate(scanner.scan(texts))
-        new = [_redacted(texts[at].as_py(), spans, marker) if spans else None for at, spans in found]
+        new = [
+            _redacted(texts[at].as_py(), spans, marker) if spans else None for at, spans in found
+        ]
         return pa.array(new, pa.string())
 
     supply_library(docs.sparkSession)

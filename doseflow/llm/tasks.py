@@ -37,7 +37,7 @@ def content_key(*columns: Column | str) -> Column:
 
 
 def store(rows: DataFrame, label: str, **options: str) -> DataFrame:
-    """`materialize` the rows, then free the shuffle files behind them, which nothing reads again."""
+    """`materialize` the rows, then free their shuffle files, which nothing reads again."""
     settings = rows.sparkSession.conf
     if settings.get(_DROP_SHUFFLE_FILES) == "true":
         return materialize(rows, label, **options)

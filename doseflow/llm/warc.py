@@ -127,7 +127,7 @@ def write_archives(
 
     groups = rows.groupBy("digest").agg(F.count("*").alias("n"), F.min("page").alias("first"))
     repeated = store(groups.where("n > 1").drop("n"), "repeated-payloads")
-    is_revisit = F.col("first").isNotNull() & ~F.col("first.page_id").eqNullSafe(F.col("page.page_id"))
+    is_revisit = F.expr("first IS NOT NULL AND first.page_id IS DISTINCT FROM page.page_id")
     decided = lookup(rows, repeated, "digest", spread_by="page").select(
         "page",
         F.when(is_revisit, F.col("first")).alias("original"),
@@ -161,7 +161,8 @@ def _members(archive: memoryview) -> Iterator[tuple[int, bytes]]:
 def _split_head(message: bytes, start: int = 0) -> tuple[dict[str, str], int]:
     """A header's fields by their lower-case names, and where the body starts."""
     end = message.index(_BLANK_LINE, start)
-    lines = (line.partition(":") for line in message[start:end].decode(errors="replace").split("\r\n"))
+    head = message[start:end].decode(errors="replace")
+    lines = (line.partition(":") for line in head.split("\r\n"))
     return {name.lower(): value.strip(" \t") for name, _, value in lines}, end + len(_BLANK_LINE)
 
 
@@ -214,7 +215,8 @@ def _captures(name: str, archive: memoryview) -> Iterator[dict]:
     try:
         for offset, length, fields, block in _records(archive):
             if fields["warc-type"] in ("response", "revisit"):
-                yield {"archive": name, "offset": offset, "length": length} | _capture(fields, block)
+                place = {"archive": name, "offset": offset, "length": length}
+                yield place | _capture(fields, block)
     except (KeyError, ValueError, zlib.error) as error:
         raise ValueError(f"{name} is no sound WARC archive: {error!r}") from error
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -108,7 +108,7 @@ def _unpack_counts(messages: pa.Table) -> np.ndarray:
 
 
 def _add_up(requests: pa.Table, key_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A shard's totals per distinct key, each asked key's row in them, and the requests' offsets."""
+    """A shard's totals per distinct key, each asked key's row in them, and the requests' cuts."""
     data, offsets = raw_bytes(requests["keys"])
     keys = np.zeros((len(data) // key_bytes, 8), np.uint8)
     keys[:, :key_bytes] = data.reshape(-1, key_bytes)
@@ -156,7 +156,9 @@ class WordBlocks:
         placed = self._blocks.select("block", F.posexplode("rows"))
         number = F.shiftleft("block", _ROW_BITS) + F.col("pos")
         added = add_columns(placed.select("block", number.alias("row_number"), "col.*"))
-        row = F.struct("row_number", F.struct(*added.drop("block", "row_number").columns).alias("row"))
+        row = F.struct(
+            "row_number", F.struct(*added.drop("block", "row_number").columns).alias("row")
+        )
         rows = added.groupBy("block").agg(F.sort_array(F.collect_list(row))["row"].alias("rows"))
         earlier = self._blocks
         joined = earlier.drop("rows").join(rows.hint("merge"), "block")
@@ -185,9 +187,10 @@ class WordBlocks:
         if not answers:
             return map_batches(self._blocks, alone, schema)
         mail = union_all(part.withColumn("question", F.lit(n)) for n, part in enumerate(answers))
-        return self._blocks.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(informed, schema)
+        delivered = self._blocks.groupBy("block").cogroup(mail.groupBy("block"))
+        return delivered.applyInArrow(informed, schema)
 
-    def _requests(self, question: Question, answers: tuple[DataFrame, ...]):
+    def _requests(self, question: Question, answers: tuple[DataFrame, ...]) -> GroupedData:
         shards, key_bytes = self._shards, self._key_bytes
 
         def request(block: Block, *totals: np.ndarray) -> pa.RecordBatch:

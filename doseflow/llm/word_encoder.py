@@ -23,8 +23,8 @@ _PROBE = " It's  one,\tTWO\n\n3 4 \r\nÜbergröße!? wordsÉtéYxz. "
 class WordEncoder:
     """Gives the ids of the tokenizer with this JSON `definition`, without special tokens.
 
-    Nearly all new words are letters followed by punctuation. Normalising such a word costs more than
-    encoding it, so that is done once per letter. A probe checks that the tokenizer allows both
+    Nearly all new words are letters followed by punctuation. Normalising such a word costs more
+    than encoding it, so that is done once per letter. A probe checks that the tokenizer allows both
     shortcuts. One that does not, such as one that encodes white space, is given whole texts.
     """
 
@@ -34,7 +34,8 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenize = self._tokenizer.model.tokenize
-        self._spellings = {n: self._prepared(chr(n)) for n in range(256) if _PLAIN_WORD.match(chr(n))}
+        letters = filter(_PLAIN_WORD.match, map(chr, range(256)))
+        self._spellings = {ord(letter): self._prepared(letter) for letter in letters}
         self._known: dict[str, bytes] = {}
         self._by_word = [b"".join(self._encode_words(_PROBE.split()))] == self._encode([_PROBE])
 
@@ -42,7 +43,9 @@ class WordEncoder:
         """What the tokenizer's model gets to see of a letter."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         normal = normalizer.normalize_str(letter) if normalizer else letter
-        return "".join(part for part, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
+        if not splitter:
+            return normal
+        return "".join(part for part, _ in splitter.pre_tokenize_str(normal))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [

@@ -72,7 +72,9 @@ def test_recall_just_above_the_threshold(spark):
     for _ in range(2):
         chain.append(turned(chain[-1], 0.9801, chance))
     rows = [(n, vector.tolist(), 0) for n, vector in enumerate(np.vstack(chain))]
-    found, wanted = sorted(listed(near_duplicate_vectors(frame(spark, rows, VECTORS)))), brute_force(rows)
+    found, wanted = sorted(
+        listed(near_duplicate_vectors(frame(spark, rows, VECTORS)))
+    ), brute_force(rows)
     assert all(ours[1] <= exact[1] for ours, exact in zip(found, wanted, strict=True))
     assert np.mean([ours == exact for ours, exact in zip(found, wanted)]) >= 0.99
 

@@ -47,7 +47,9 @@ def numbered(prefix: str, first: int, last: int) -> str:
 
 
 def test_classes_equal_brute_force(spark, corpus_dir):
-    assert_rows(jaccard_classes(spark, corpus_dir).drop("kept"), brute_force(table_rows(corpus_dir)))
+    assert_rows(
+        jaccard_classes(spark, corpus_dir).drop("kept"), brute_force(table_rows(corpus_dir))
+    )
 
 
 def test_the_threshold_is_inclusive_and_links_chain(spark):
@@ -74,7 +76,9 @@ def test_links_that_no_anchor_shows_are_found(spark, no_broadcast, width, percen
 
 def test_near_copies_and_common_passages_cost_no_pairs(spark, monkeypatch):
     original, passage = prose(1, 150).split(), prose(2, 60)
-    copies = [" ".join([*original[: n % 150], f"x{n}", *original[n % 150 + 1 :]]) for n in range(600)]
+    copies = [
+        " ".join([*original[: n % 150], f"x{n}", *original[n % 150 + 1 :]]) for n in range(600)
+    ]
     quoting = [f"{passage} {prose(100 + n, 60)}" for n in range(300)]
     compared, linked = [], JaccardJoin._linked
 

@@ -54,7 +54,9 @@ def test_held_out_labels_are_never_learnt(spark, folder_of):
 
 def test_odd_rows_are_undetermined_only_without_a_letter(spark, odd_dir):
     found = predicted_languages(spark, odd_dir)
-    expected = [(row[0], "en" if any(map(str.isalpha, row[1] or "")) else "und") for row in ODD_ROWS]
+    expected = [
+        (row[0], "en" if any(map(str.isalpha, row[1] or "")) else "und") for row in ODD_ROWS
+    ]
     assert_rows(found.select("doc_id", "lang_pred"), expected)
     assert found.where("NOT score BETWEEN 0 AND 1 OR lang_pred = 'und' AND score > 0").isEmpty()
 

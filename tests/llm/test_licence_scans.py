@@ -44,14 +44,18 @@ def test_phrases_match_whole_words_across_punctuation(spark, folder_of):
         "© ALL...rights\r\nreserved; general general public license",
     ]
     found = licence_findings(spark, folder_of(documents(spark, texts)))
-    expected = [(0, 6, 3, 0, 4, "cc-by"), (1, 7, 0, None, None, ""), (2, 8, 2, 1, 5, "gpl,reserved")]
+    expected = [
+        (0, 6, 3, 0, 4, "cc-by"), (1, 7, 0, None, None, ""), (2, 8, 2, 1, 5, "gpl,reserved")
+    ]
     assert_rows(found.drop("labels", "score", "terms"), expected)
 
 
 def test_tags_are_read_from_the_original_text_and_evaluated(spark):
     texts = {
         "é /* SPDX-License-Identifier: (MIT OR GPL-2.0+) */": ("gpl-2.0+,mit,spdx", "permissive"),
-        "<!-- spdx-license-identifier: MPL-2.0 -->\nMIT License": ("mit,mpl-2.0,spdx", "weak_copyleft"),
+        "<!-- spdx-license-identifier: MPL-2.0 -->\nMIT License": (
+            "mit,mpl-2.0,spdx", "weak_copyleft"
+        ),
         "SPDX-License-Identifier: MIT OR\nISC": ("spdx", "unknown"),
         "the SPDX license identifier is a tag": ("spdx", None),
         "GNU Lesser General Public License": ("gpl,lgpl", "weak_copyleft"),
@@ -83,7 +87,19 @@ def test_an_expression_gives_the_terms_of_its_best_choice(expression, terms):
 
 @pytest.mark.parametrize(
     "malformed",
-    ["", "a b", "a OR", "AND a", "(a", "a)", "()", "a (b)", "(a OR b) WITH c", "a WITH b WITH c", "$"],
+    [
+        "",
+        "a b",
+        "a OR",
+        "AND a",
+        "(a",
+        "a)",
+        "()",
+        "a (b)",
+        "(a OR b) WITH c",
+        "a WITH b WITH c",
+        "$",
+    ],
 )
 def test_malformed_expressions_are_refused(malformed):
     with pytest.raises(ValueError):

@@ -84,7 +84,9 @@ def test_each_item_goes_where_the_sum_of_squares_is_smallest(lengths):
         return sum(n**2 for gap, n in Counter(after).items() if 0 < gap < 12)
 
     gaps = []
-    for length, chosen in zip(lengths, place_by_sum_of_squares(np.array(lengths, int), 12).tolist()):
+    for length, chosen in zip(
+        lengths, place_by_sum_of_squares(np.array(lengths, int), 12).tolist()
+    ):
         fitting = [at for at, gap in enumerate([*gaps, 12]) if gap >= length]
         assert chosen in fitting
         assert squares(gaps, chosen, length) == min(squares(gaps, at, length) for at in fitting)

@@ -53,7 +53,9 @@ def test_known_shapes_equal_brute_force(spark, corpus_dir):
 
 
 def test_spans_count_code_points_and_short_matches_are_dropped(spark, folder_of):
-    spans = ["assign:15:32,hex:15:32,access:34:52", "assign:6:20", "", "hex:16:32,entropy_base64:37:68"]
+    spans = [
+        "assign:15:32,hex:15:32,access:34:52", "assign:6:20", "", "hex:16:32,entropy_base64:37:68"
+    ]
     expected = [(n, *base_result(text), spans[n]) for n, text in enumerate(TEXTS)]
     assert_rows(secret_spans(spark, folder_of(documents(spark, TEXTS))), expected)
 

@@ -117,7 +117,12 @@ def test_spellings_of_a_url_share_its_key(spark):
 def test_histories_run_on_across_ranges(spark):
     chance = random.Random(9)
     rows = [
-        (n, chance.choice(["hot"] * 20 + list("abcxyz")), f"2025-01-{chance.randint(10, 15)}", digest)
+        (
+            n,
+            chance.choice(["hot"] * 20 + list("abcxyz")),
+            f"2025-01-{chance.randint(10, 15)}",
+            digest,
+        )
         for n, digest in enumerate(chance.choices("AB", k=600))
     ]
     records = frame(spark, rows, "page_id long, url string, date string, payload_digest string")
