@@ -144,7 +144,8 @@ def _orphans(spark: SparkSession, args: Args) -> DataFrame:
 
 def _consolidate(spark: SparkSession, args: Args) -> DataFrame:
     """Reduce a feed to one record per shot really given, and note the fate of every record."""
-    return count_by(consolidate.consolidate(_feed(spark, args), args.location), "fate", name="records")
+    fates = consolidate.consolidate(_feed(spark, args), args.location)
+    return count_by(fates, "fate", name="records")
 
 
 def _clone(spark: SparkSession, args: Args) -> None:

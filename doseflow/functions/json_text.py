@@ -52,7 +52,8 @@ def quote_numbers(text: Column, mark: str = "") -> Column:
     parsing, so a text that has only plain numbers is left as it is.
     """
     quoted = F.regexp_replace(text, rf"\G((?:{_OTHER_TOKEN})*+)({_NUMBER})", f'$1"{mark}$2"')
-    return F.when(text.rlike(rf"[:,\[]\s*+(?={_NUMBER})(?!{_PLAIN_NUMBER})"), quoted).otherwise(text)
+    needed = text.rlike(rf"[:,\[]\s*+(?={_NUMBER})(?!{_PLAIN_NUMBER})")
+    return F.when(needed, quoted).otherwise(text)
 
 
 def unquote_numbers(text: Column, mark: str) -> Column:

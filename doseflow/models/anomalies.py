@@ -4,8 +4,8 @@ A backlog uploaded under one date shows as a spike, a partial or lost upload as
 vaccine as one that suddenly dominates, and a mistyped year as a stray day in a time when hardly
 anyone vaccinated. Each day is compared with the facility's other days, so an error does not hide
 itself, and with the other facilities on that day, so that weekends, campaign days and seasonal
-vaccines are not flagged. A facility with little history is taken to resemble the others of its type.
-Scores are signed roots of the deviance, which read like z-scores.
+vaccines are not flagged. A facility with little history is taken to resemble the others of its
+type. Scores are signed roots of the deviance, which read like z-scores.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ _STRAY_SHARE = 0.02
 def score_days(warehouse: Warehouse, threshold: float = 5.0) -> DataFrame:
     """Score each facility's days by their volume and their most over-represented vaccine.
 
-    A day is listed if it had doses or at least one was expected. It is `unusual` if it is stray or a
-    score lies beyond `threshold`; `reasons` says which. The doses are read once, and windows run
+    A day is listed if it had doses or at least one was expected. It is `unusual` if it is stray or
+    a score lies beyond `threshold`; `reasons` says which. The doses are read once, and windows run
     over one facility's days and vaccines, not over its doses.
     """
     doses = dated_doses(warehouse).dropna(subset=_DAY)
@@ -108,7 +108,9 @@ def _silent_days(days: DataFrame, calendar: DataFrame) -> DataFrame:
         .withColumn("volume_score", -F.sqrt(F.col("deviance") / F.greatest(scatter, F.lit(1))))
         .where((doses == 0) & (expected >= 1))
         .select(*_DAY, "doses", "expected_doses", "volume_score", "stray")
-        .withColumns(dict.fromkeys(["vaccine_doses", "expected_vaccine_doses", "mix_score"], F.lit(0)))
+        .withColumns(
+            dict.fromkeys(["vaccine_doses", "expected_vaccine_doses", "mix_score"], F.lit(0))
+        )
     )
 
 

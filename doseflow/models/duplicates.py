@@ -31,6 +31,7 @@ from doseflow.storage.scratch import materialize
 
 # Sets of traits are kept as numbers with these bits.
 _TRAITS = {"sexo": 1, "raca_cor_fk": 2, "idade": 4, "municipio_fk": 8, "cep": 16}
+_AREA_TRAITS = _TRAITS["municipio_fk"] | _TRAITS["cep"]
 _ALL_TRAITS = sum(_TRAITS.values())
 
 _BLOCK = ["area", "looks", "clue"]
@@ -58,11 +59,11 @@ def probable_duplicates(
     """
     doses = materialize(_doses(feed), "dose-history")
     profiles = materialize(_profiles(feed), "profiles")
-    members = _block_members(profiles, doses).withColumn("odds", duplicate_rate / F.col("by_chance"))
-    likely = members.where(_probability(F.col("odds")) >= min_probability)
+    odds = (duplicate_rate / F.col("by_chance")).alias("odds")
+    likely = _block_members(profiles, doses).where(_probability(odds) >= min_probability)
     person = F.struct((-F.col("records")).alias("rank"), "id", "missing", "courses")
     described = likely.join(_courses(doses), "id", "left").select(
-        *_BLOCK, "ignored", "odds", person.alias("person"), F.lit(True).alias("unmatched")
+        *_BLOCK, "ignored", odds, person.alias("person"), F.lit(True).alias("unmatched")
     )
     pairs = _matches(materialize(described, "members"), min_probability)
     best = materialize(keep_first(pairs, _PAIR, F.desc("probability"), "evidence"), "matches")
@@ -117,7 +118,7 @@ def _area() -> Column:
 
 
 def _lookalikes(profiles: DataFrame, passes: list[int]) -> DataFrame:
-    """Each id with each `area` and `looks` that it shares with an id, and how `common` the looks are.
+    """Each id with each `area` and `looks` that it shares, and how `common` the looks are.
 
     A pass keeps only the groups that need it: those whose members lack all that it ignores.
     """
@@ -151,12 +152,15 @@ def _block_members(profiles: DataFrame, doses: DataFrame) -> DataFrame:
         )
         for name, (history, unseen) in _EVIDENCE.items()
     )
-    clues = materialize(kinds.select("id", F.struct(*kinds.columns[1:]).alias("clue")).distinct(), "clues")
+    clue = F.struct(*kinds.columns[1:]).alias("clue")
+    clues = materialize(kinds.select("id", clue).distinct(), "clues")
     passes = _passes(profiles)
-    area_passes = sorted({ignored & (_TRAITS["municipio_fk"] | _TRAITS["cep"]) for ignored in passes})
+    area_passes = sorted({ignored & _AREA_TRAITS for ignored in passes})
     areas = profiles.withColumn("ignored", F.explode(F.lit(area_passes))).select("id", _area())
     holders = lookup(clues, areas.distinct(), "id", spread_by="clue", how="inner")
-    crowds = materialize(count_by(holders, "area", "clue", name="crowd").where("crowd > 1"), "crowds")
+    crowds = materialize(
+        count_by(holders, "area", "clue", name="crowd").where("crowd > 1"), "crowds"
+    )
 
     alike = materialize(_lookalikes(profiles, passes), "lookalikes")
     members = lookup(clues, alike, "id", spread_by="clue", how="inner")
@@ -167,8 +171,9 @@ def _block_members(profiles: DataFrame, doses: DataFrame) -> DataFrame:
 
 def _courses(doses: DataFrame) -> DataFrame:
     """Per id, the first day of each numbered dose of each vaccine: at most two per vaccine."""
-    numbered = doses.where(F.col("dose").isin(FIRST_DOSE, SECOND_DOSE)).dropna(subset=["vaccine", "dia"])
-    firsts = numbered.groupBy("id", F.concat("dose", "vaccine").alias("course")).agg(F.min("dia").alias("dia"))
+    numbered = doses.where(F.col("dose").isin(FIRST_DOSE, SECOND_DOSE))
+    days = numbered.select("id", F.concat("dose", "vaccine").alias("course"), "dia").dropna()
+    firsts = days.groupBy("id", "course").agg(F.min("dia").alias("dia"))
     return firsts.groupBy("id").agg(F.collect_list(F.struct("course", "dia")).alias("courses"))
 
 
@@ -179,7 +184,8 @@ def _matches(members: DataFrame, min_probability: float) -> DataFrame:
     conflicts = F.zeroifnull(both_got - F.array_size(F.array_intersect(ours, theirs)))
     probability = _probability(F.col("odds") / F.pow(F.lit(_CONFLICT_ODDS), conflicts))
     # Two ids that both know an ignored trait are judged in the pass that compares it.
-    accepted = F.expr("person.missing | anchor.missing = ignored") & (probability >= min_probability)
+    belongs_here = F.expr("person.missing | anchor.missing = ignored")
+    accepted = belongs_here & (probability >= min_probability)
     may_anchor = F.expr("unmatched AND (ignored = 0 OR person.missing > 0)")
     preferred = F.desc(F.bit_count("person.missing")), "person.rank", "person.id"
 

@@ -80,12 +80,13 @@ def _weekday_volumes(history: DataFrame, start: date, end: date, half_life: floa
     weeks = Window.partitionBy("weekday").orderBy("dia").rowsBetween(-2, 2)
     doses, nearby, weight = F.col("doses"), F.col("nearby"), _weight(end, half_life)
     median = F.element_at(nearby, F.ceil(F.size(nearby) / 2).cast("int"))
-    one_off = (F.size(nearby) > 2) & (F.abs(doses - median) > _ONE_OFF_DEVIATIONS * F.sqrt(median + 1))
+    one_off = F.abs(doses - median) > _ONE_OFF_DEVIATIONS * F.sqrt(median + 1)
+    usual = F.when(one_off & (F.size(nearby) > 2), median).otherwise(doses)
     return (
         daily.withColumn("weekday", weekday_number("dia"))
         .withColumn("nearby", F.sort_array(F.collect_list(doses).over(weeks)))
         .groupBy("weekday")
-        .agg((F.sum(F.when(one_off, median).otherwise(doses) * weight) / F.sum(weight)).alias("volume"))
+        .agg((F.sum(usual * weight) / F.sum(weight)).alias("volume"))
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from doseflow.functions.days import days_until, dose_day
 from doseflow.operators.counts import count_by, share
+from doseflow.operators.frames import union_all
 from doseflow.plans.normalize import first_records
 from doseflow.storage.scratch import materialize
 
@@ -35,18 +36,14 @@ def _arrivals(feed: DataFrame) -> DataFrame:
 
 
 def _completeness(known: DataFrame, days: int) -> DataFrame:
-    """Per `as_of` and `age` below `days`, the share of documents that has `arrived` by then.
-
-    A document can tell about every delay from its own up to its day's age.
-    """
-    delay, documents = F.greatest("delay", F.lit(0)), F.col("documents")
-    steps = F.array(
-        F.struct(delay.cast("long").alias("at"), documents.alias("came"), documents.alias("seen")),
-        F.struct(F.col("age").cast("long") + 1, 0 * documents, -documents).cast("struct<at:long,came:long,seen:long>"),
-    )
-    ages = known.select("as_of").distinct().select("*", F.explode(F.lit([*range(days)])), F.lit(0), F.lit(0))
-    changes = known.select("as_of", F.inline(steps)).union(ages)
-    by_delay = changes.groupBy("as_of", "at").agg(F.sum("came").alias("came"), F.sum("seen").alias("seen"))
+    """Per `as_of` and `age` below `days`, the share of documents that has `arrived` by then."""
+    # A document is seen from its own delay on, and leaves after its day's age.
+    steps = """inline(array(
+        struct(bigint(greatest(delay, 0)) AS at, documents AS came, documents AS seen),
+        struct(bigint(age + 1) AS at, 0L AS came, -documents AS seen)))"""
+    wanted = known.select("as_of").distinct().withColumn("at", F.explode(F.lit([*range(days)])))
+    changes = union_all([known.where("age >= 0").selectExpr("as_of", steps), wanted]).fillna(0)
+    by_delay = changes.groupBy("as_of", "at").agg(*[F.sum(n).alias(n) for n in ("came", "seen")])
 
     in_order = Window.partitionBy("as_of").orderBy("at")
     # The prior keeps a few mistyped years, alone at their delay, from looking like a trend.
@@ -54,13 +51,15 @@ def _completeness(known: DataFrame, days: int) -> DataFrame:
     late = by_delay.withColumn("late", F.col("came") / (F.sum("seen").over(in_order) + prior))
     later = in_order.orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
     arrived = F.exp(F.coalesce(F.sum(F.log1p(-F.col("late"))).over(later), F.lit(0)))
-    return late.select("as_of", F.col("at").alias("age"), arrived.alias("arrived")).where(F.col("age") < days)
+    shares = late.select("as_of", F.col("at").alias("age"), arrived.alias("arrived"))
+    return shares.where(F.col("age") < days)
 
 
 def nowcast(feed: DataFrame, as_of: Sequence[date], days: int = 14) -> DataFrame:
     """Per `as_of`, state and each of the last `days`: the documents `reported` by then.
 
-    The `estimate` of all documents is learned from what had arrived; `actual` is what came in the end.
+    The `estimate` of all documents is learned from what had arrived; `actual` is what came in the
+    end.
     """
     if not as_of or days < 1:
         raise ValueError("a nowcast needs at least one date and one day")
@@ -88,4 +87,6 @@ def nowcast(feed: DataFrame, as_of: Sequence[date], days: int = 14) -> DataFrame
     expected = due / arrived * (reported + _PRIOR_DOCUMENTS) / (due + _PRIOR_DOCUMENTS)
     estimate = reported + (1 - arrived) * expected
     dia = F.date_sub("as_of", F.col("age").cast("int"))
-    return grid.select("as_of", "uf", dia.alias("dia"), reported, "actual", estimate.alias("estimate"))
+    return grid.select(
+        "as_of", "uf", dia.alias("dia"), reported, "actual", estimate.alias("estimate")
+    )

@@ -209,7 +209,8 @@ def consolidate_doses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_old_versions(spark: SparkSession, data_dir: str, keep: int = 1) -> DataFrame:
     """A retention drill: refresh a warehouse twice, purge it, and count what stays on disk."""
-    writer, location = side_session(spark, {KEEP_SETTING: str(keep)}), scratch_folder(spark, "warehouse")
+    writer = side_session(spark, {KEEP_SETTING: str(keep)})
+    location = scratch_folder(spark, "warehouse")
     load.rewrite(inputs.warehouse(writer, data_dir), location)
 
     def measured(stage: int) -> DataFrame:

@@ -75,7 +75,9 @@ def _doubtful_links(warehouse: Warehouse, child: Table) -> DataFrame:
     listed = [column for column in child.foreign_keys if column.parent in _LISTS]
     held = _held_keys(warehouse, [column.parent for column in listed]).dropna()
     keys = held.limit(_MOST_LISTED_KEYS).groupBy("tabela").agg(F.collect_list(F.hex("key")))
-    known = {table: ", ".join(f"string(x'{key}')" for key in some) for table, some in keys.collect()}
+    known = {
+        table: ", ".join(f"string(x'{key}')" for key in some) for table, some in keys.collect()
+    }
     doubts = [
         f"{c.name} NOT IN ({known[c.parent]})" if c.parent in known else f"{c.name} IS NOT NULL"
         for c in listed
@@ -91,7 +93,7 @@ def _tally(rows: DataFrame, *groups: str) -> DataFrame:
 
 
 def key_problems(warehouse: Warehouse, tables: Sequence[str] = tuple(TABLES)) -> DataFrame:
-    """Each `tabela` and `key` whose `problem` is to be null, repeated, or missing but referred to."""
+    """Each `tabela` and `key` whose `problem` is to be null, repeated, or used but missing."""
     children = [TABLES[name] for name in tables if TABLES[name].foreign_keys]
     parents = {column.parent for child in children for column in child.foreign_keys}
     held = _held_keys(warehouse, {*tables, *parents}).withColumn("used", F.lit(None).cast("int"))
@@ -128,7 +130,7 @@ def references(spark: SparkSession) -> DataFrame:
 
 
 def orphan_rows(warehouse: Warehouse, problems: DataFrame) -> DataFrame:
-    """`tabela`, `row_key`, `coluna` and `value` of each reference to a key that `problems` misses."""
+    """`tabela`, `row_key`, `coluna` and `value` of each reference to a missing key."""
     missing = problems.where("problem = 'missing'").select("tabela", "key")
 
     def of(child: Table) -> DataFrame:

@@ -38,7 +38,9 @@ def publish_audited(release: Release) -> None:
     else:
         before = from_folders(spark, warehouse_release(spark, release.root.uri).folders)
         earlier = orphan_rows(before, materialize(key_problems(before), "key-problems"))
-    sides = [earlier.withColumn("was", F.lit(1)), orphan_rows(after, problems).withColumn("is", F.lit(1))]
+    sides = [
+        earlier.withColumn("was", F.lit(1)), orphan_rows(after, problems).withColumn("is", F.lit(1))
+    ]
     change = F.when(F.count("was") == 0, "introduced").when(F.count("is") == 0, "resolved")
     report = union_all(sides).groupBy(*_ORPHAN).agg(change.otherwise("unchanged").alias("change"))
     introduced = release.replace(_REPORT, report).where("change = 'introduced'").count()
@@ -50,11 +52,13 @@ def publish_audited(release: Release) -> None:
 def orphan_report(spark: SparkSession, location: str) -> DataFrame:
     """The orphans that the last write `introduced`, `resolved` or left `unchanged`, if audited."""
     release = warehouse_release(spark, location)
-    return release.read(_REPORT, _SCHEMA) if release.notes.get("audited") else no_rows(spark, _SCHEMA)
+    if not release.notes.get("audited"):
+        return no_rows(spark, _SCHEMA)
+    return release.read(_REPORT, _SCHEMA)
 
 
 def orphan_counts(report: DataFrame) -> DataFrame:
-    """For each of the 20 references, a report's orphans `introduced`, `resolved` and `remaining`."""
+    """For each of the 20 references, the orphans `introduced`, `resolved` and `remaining`."""
     marks = report.selectExpr(
         "tabela",
         "coluna",

@@ -85,14 +85,16 @@ class _Collection:
 
         spark, folders = self.release.spark, self.release.folders
         folder = self.release.new_folder(_REQUESTS)
-        answers.withColumns(noted).write.options(**SMALL_ROW_GROUPS).parquet(folder, partitionBy="part")
+        writer = answers.withColumns(noted).write.options(**SMALL_ROW_GROUPS)
+        writer.parquet(folder, partitionBy="part")
         for name in Folder(spark, folder).matching("part=*"):
             for dataset in (_REQUESTS, name.removeprefix("part=")):
                 folders.setdefault(dataset, []).append(f"{folder}/{name}")
         return spark.read.schema(_REQUEST_SCHEMA).parquet(folder)
 
     def failures(self) -> DataFrame:
-        return read_large_rows(self.release.spark, PAGE_SCHEMA, *self.release.folders.get(FAILURES, ()))
+        folders = self.release.folders.get(FAILURES, ())
+        return read_large_rows(self.release.spark, PAGE_SCHEMA, *folders)
 
     def forget(self, pages: DataFrame) -> None:
         """Drop the failed answers to `pages`, as of the next release."""
@@ -117,8 +119,8 @@ def scan_pages(
         raise ValueError("a scan has no stop rule, so it needs a page limit")
     collection = _Collection(service, runs, location, paging, wave)
     if retry:
-        failed = collection.failures().select(*PAGE_KEY).join(collection.runs, "run_id", "left_semi")
-        failed = materialize(failed, "failed-pages")
+        failed = collection.failures().join(collection.runs, "run_id", "left_semi")
+        failed = materialize(failed.select(*PAGE_KEY), "failed-pages")
         collection.forget(failed)
         collection.ask(failed.selectExpr("run_id", "page AS first", "page AS last"), False)
         collection.release.publish()

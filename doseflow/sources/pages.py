@@ -33,7 +33,9 @@ HTTP_OK = 200
 def read_pages(spark: SparkSession, location: str) -> DataFrame:
     """The responses that a scan has published at `location`, or that lie there as plain Parquet."""
     release = Release(spark, location, PAGE_STORE)
-    return stored_responses(release) if release.number else read_large_rows(spark, PAGE_SCHEMA, location)
+    if release.number:
+        return stored_responses(release)
+    return read_large_rows(spark, PAGE_SCHEMA, location)
 
 
 def stored_responses(release: Release) -> DataFrame:
@@ -71,10 +73,12 @@ def parse_pages(
     - `empty`: the body is a JSON object in which that list is missing, null or empty.
     - `failed`: anything else, such as no answer, cut-off JSON or a maintenance page.
 
-    `body` is the text to parse; by default the body with its numbers quoted, to keep their spelling.
+    `body` is the text to parse; by default the body with its numbers quoted, to keep their
+    spelling.
     """
     shape = StructType().add(PAGE_RECORDS_KEY, ArrayType(element))
-    text = F.when(F.col("status") == HTTP_OK, quote_numbers(F.col("body")) if body is None else body)
+    body = quote_numbers(F.col("body")) if body is None else body
+    text = F.when(F.col("status") == HTTP_OK, body)
     listed = F.col("records")[PAGE_RECORDS_KEY]
     kind = (
         F.when(F.col("status") != HTTP_OK, HTTP_ERROR)

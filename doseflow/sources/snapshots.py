@@ -93,8 +93,8 @@ def read_array_table(spark: SparkSession, path: str) -> DataFrame:
 def read_array_folder(spark: SparkSession, path: str) -> DataFrame:
     """The `*.json` array files in a folder. A file's name is its `file_id` and gives its order.
 
-    Every other name with ".json" in it gets a row without text, so that it is reported: empty files,
-    and as `skipped` those that end otherwise or that Spark hides for a leading "_" or ".".
+    Every other name with ".json" in it gets a row without text, so that it is reported: empty
+    files, and as `skipped` those that end otherwise or that Spark hides for a leading "_" or ".".
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.[jJ][sS][oO][nN]")
     files = reader.load(path).select(

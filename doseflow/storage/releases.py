@@ -97,7 +97,9 @@ class Release:
         found = _NUMBERED.match(path.removeprefix(f"{self.root.uri}/"))
         return int(found[1] or found[2])
 
-    def append(self, dataset: str, rows: DataFrame, source: str = "parquet", **options) -> DataFrame:
+    def append(
+        self, dataset: str, rows: DataFrame, source: str = "parquet", **options
+    ) -> DataFrame:
         """Write `rows` as a further folder of `dataset`, and return them as written."""
         folder = self.new_folder(dataset)
         rows.write.save(folder, source, **options)

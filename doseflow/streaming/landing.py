@@ -25,8 +25,8 @@ def _pages(batch: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return lookup(batch, materialize(keys, "page-keys"), PAGE_KEY, spread_by="fetched_at", how=how)
 
 
-def _by_page(keys: DataFrame) -> DataFrame:
-    return keys.orderBy(*PAGE_KEY)
+def _page_keys(pages: DataFrame) -> DataFrame:
+    return pages.select(*PAGE_KEY).distinct().orderBy(*PAGE_KEY)
 
 
 class PageIngest(StreamJob):
@@ -46,7 +46,7 @@ class PageIngest(StreamJob):
             handled = handled.where(F.col(name).between(*extremes))
         fresh = _pages(batch, handled.join(keys, PAGE_KEY, "left_semi"), "left_anti")
 
-        new = append_batch(release, "handled", _by_page(fresh.select(*PAGE_KEY).distinct()), _by_page)
+        new = append_batch(release, "handled", _page_keys(fresh), _page_keys)
         landed = append_batch(release, "records", page_records(fresh)).select(*PAGE_KEY).distinct()
         # Every good page has a record, so the bad ones can be told without parsing them again.
         bad = _pages(batch, new.join(landed, PAGE_KEY, "left_anti"), "left_semi")
@@ -99,13 +99,15 @@ class DoseLoad(StreamJob):
             return no_rows(release.spark, self._schema)
         name = F.substring_index("_metadata.file_path", "/", -3).alias("name")
         held = rows_for(release.read("doses", self._schema).select("id", name), ids, "id")
-        stale = {f"{release.root.uri}/{row.name}" for row in held.select("name").distinct().collect()}
+        names = held.select("name").distinct().collect()
+        stale = {f"{release.root.uri}/{row.name}" for row in names}
         opened = {file.rpartition("/")[0] for file in stale}
 
         def parts(path: str) -> list[str]:
             if path not in opened:
                 return [path]
-            return [f"{path}/{file}" for file in Folder(release.spark, path).names() if file.startswith("part-")]
+            files = Folder(release.spark, path).names()
+            return [f"{path}/{file}" for file in files if file.startswith("part-")]
 
         listed = [part for path in release.folders["doses"] for part in parts(path)]
         release.folders["doses"] = [path for path in listed if path not in stale]

@@ -56,9 +56,14 @@ class AgeBandReport(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Each record competes twice: to be its document's first, and to be its patient's first.
         records = stream.withColumns(
-            {"paciente_fk": F.col("codigo_paciente"), "idade": whole_number("numero_idade_paciente")}
+            {
+                "paciente_fk": F.col("codigo_paciente"),
+                "idade": whole_number("numero_idade_paciente"),
+            }
         )
-        subjects = [F.col("codigo_documento").alias("dose"), F.col("codigo_paciente").alias("patient")]
+        subjects = [
+            F.col("codigo_documento").alias("dose"), F.col("codigo_paciente").alias("patient")
+        ]
         both = records.unpivot(["ord", "paciente_fk", "idade"], subjects, "subject", "id")
         return first_records(both.dropna(subset="id"), "subject", "id")
 

@@ -81,14 +81,17 @@ def test_a_states_leaders_tie_by_code_and_share_with_those_cut(query):
         Aplicacao=doses("estabelecimento_fk", [(code,) for code in [*codes, "5"]]),
     )
     tied = enumerate("1 10 11 2 3 4 6 7 8".split(), 2)
-    expected = [(1, "5", "same", 2, 2 / 12), *[(pos, code, "same", 1, 1 / 12) for pos, code in tied]]
+    expected = [
+        (1, "5", "same", 2, 2 / 12), *[(pos, code, "same", 1, 1 / 12) for pos, code in tied]
+    ]
     assert_rows(found, [(None, None, *row) for row in expected])
 
 
 def test_flows_need_both_municipalities(query):
     found = query("residence_flows", Aplicacao=visits("aa", "ab", "ab", "ac", "ax", "xa"), **PLACES)
     assert_rows(
-        found, [("a", "a", 1, 1, 0.25, True), ("a", "b", 2, 1, 0.5, True), ("a", "c", 1, 1, 0.25, None)]
+        found,
+        [("a", "a", 1, 1, 0.25, True), ("a", "b", 2, 1, 0.5, True), ("a", "c", 1, 1, 0.25, None)],
     )
 
 
@@ -135,7 +138,9 @@ def test_fourteen_silent_days_are_a_gap_and_thirteen_are_not(query):
 def test_a_delay_of_seven_days_is_not_late(query):
     def arriving(doc: str, delay: int | None) -> dict:
         late_evening = datetime(2025, 1, 10, 23, 59, tzinfo=timezone.utc)
-        return record(doc=doc, day="2025-01-10", received_at=delay and late_evening + timedelta(delay))
+        return record(
+            doc=doc, day="2025-01-10", received_at=delay and late_evening + timedelta(delay)
+        )
 
     arrivals = [("a", -1), ("b", 7), ("c", 8), ("d", 30), ("a", 99), ("e", None), ("e", 99)]
     found = query("reporting_delay", feed=[arriving(*arrival) for arrival in arrivals])
@@ -167,8 +172,15 @@ def test_age_percentiles_weigh_patients_by_their_doses(query):
 
 
 def test_a_card_is_in_order_of_day_and_id_with_undated_doses_last(query):
-    given = doses(COURSE, dated(("a", "v", "1", None), ("a", None, "1", 9), *[("a", "v", "2", 2)] * 2))
-    card = (("2", day(2), "v", "2"), ("3", day(2), "v", "2"), ("1", day(9), None, "1"), ("0", None, "v", "1"))
+    given = doses(
+        COURSE, dated(("a", "v", "1", None), ("a", None, "1", 9), *[("a", "v", "2", 2)] * 2)
+    )
+    card = (
+        ("2", day(2), "v", "2"),
+        ("3", day(2), "v", "2"),
+        ("1", day(9), None, "1"),
+        ("0", None, "v", "1"),
+    )
     found = query("vaccination_cards", Aplicacao=given, Paciente=PLACES["Paciente"][:2])
     assert_rows(found, [("a", 11, 4, 1, day(9), card), ("b", 18, 0, 0, None, ())])
 
@@ -184,14 +196,18 @@ def test_long_cards_are_built_in_slices_and_impossible_ones_refused(spark, awkwa
 
 
 def test_the_fifty_first_dose_opens_a_second_page(query):
-    given = doses("paciente_fk data_aplicacao", dated(*[("a", 100 - n) for n in range(51)], ("z", 1)))
+    given = doses(
+        "paciente_fk data_aplicacao", dated(*[("a", 100 - n) for n in range(51)], ("z", 1))
+    )
     found = listed(query("vaccination_card_pages", Aplicacao=given, **PLACES), "page", "card.id")
     assert sorted(found) == [(1, tuple(map(str, range(50, 0, -1)))), (2, ("0",))]
 
 
 def test_intervals_ignore_a_second_shot_on_one_day(query):
     rows = dated(*[("p", "v", n) for n in (1, 1, 11, 31)], *[("q", "v", n) for n in (1, 31, 71)])
-    given = doses("paciente_fk vacina_fk data_aplicacao", [*rows, *dated(("r", "v", 1), ("p", "w", 2))])
+    given = doses(
+        "paciente_fk vacina_fk data_aplicacao", [*rows, *dated(("r", "v", 1), ("p", "w", 2))]
+    )
     assert_rows(query("dose_intervals", Aplicacao=given), [("v", 4, 2, 10, 20, 40, 40)])
 
 
@@ -201,7 +217,9 @@ def test_only_a_second_dose_on_a_later_day_completes_a_course(query):
         *[("a", "v", "2", 32), ("b", "v", "2", 31), ("c", "w", "2", 40), ("d", "v", "1", 40)],
         ("e", "v", "1", None),
     )
-    assert_rows(query("second_dose_dropout", Aplicacao=doses(COURSE, rows)), [("v", day(1), 4, 1, 0.75)])
+    assert_rows(
+        query("second_dose_dropout", Aplicacao=doses(COURSE, rows)), [("v", day(1), 4, 1, 0.75)]
+    )
 
 
 def test_a_second_dose_is_overdue_on_day_91_and_not_on_day_90(query):
@@ -233,20 +251,26 @@ def test_sites_merge_by_label_and_ties_share_a_place(query):
     found = query(
         "sites_by_vaccine_and_route",
         Aplicacao=doses("via_administracao_fk local_aplicacao_fk", [("r", s) for s in "12334567"]),
-        Codigo=[*[("LocalAplicacao", *label) for label in labels], ("ViaAdministracao", "r", "Oral")],
+        Codigo=[
+            *[("LocalAplicacao", *label) for label in labels], ("ViaAdministracao", "r", "Oral")
+        ],
     )
     places = [("Coxa", 2, 1), ("Boca", 2, 1), ("Braço", 1, 3)]
     assert_rows(found, [(None, "r", site, "Oral", n, n / 5, pos) for site, n, pos in places])
 
 
 def test_a_vaccine_counts_once_per_visit(query):
-    rows = dated(("p", "a", 1), ("p", "a", 1), ("p", "B", 1), ("p", "a", 2), ("q", "c", 1), ("q", "a", None))
+    rows = dated(
+        ("p", "a", 1), ("p", "a", 1), ("p", "B", 1), ("p", "a", 2), ("q", "c", 1), ("q", "a", None)
+    )
     given = doses("paciente_fk vacina_fk data_aplicacao", rows)
     assert_rows(query("vaccines_given_together", Aplicacao=given), [("B", "a", 1, 1.5)])
 
 
 def test_batches_ignore_only_outer_spaces_and_ascii_case(query):
-    rows = dated((" lé1 ", "p", "a", 3), ("Lé1", "p", "z", 1), ("LÉ1", None, None, None), ("  ", "p", "a", 1))
+    rows = dated(
+        (" lé1 ", "p", "a", 3), ("Lé1", "p", "z", 1), ("LÉ1", None, None, None), ("  ", "p", "a", 1)
+    )
     given = doses("lote paciente_fk estabelecimento_fk data_aplicacao", rows)
     assert_rows(
         query("batch_trace", Aplicacao=given, **PLACES),
@@ -255,6 +279,8 @@ def test_batches_ignore_only_outer_spaces_and_ascii_case(query):
 
 
 def test_ids_link_by_chains_but_not_by_an_empty_document(query):
-    pairs = [("1", "c"), ("1", "b"), ("2", "b"), ("2", "A"), ("", "x"), ("", "y"), ("3", "x"), ("3", "")]
+    pairs = [
+        ("1", "c"), ("1", "b"), ("2", "b"), ("2", "A"), ("", "x"), ("", "y"), ("3", "x"), ("3", "")
+    ]
     found = query("linked_patient_ids", feed=[record(doc=doc, patient=p) for doc, p in pairs])
     assert_rows(found, [(patient, "A", 3) for patient in "Abc"])

@@ -60,18 +60,25 @@ def test_replays_are_told_from_versions(query):
     ]
     assert_rows(
         query("repeated_documents", feed=feed),
-        [("replay", 2, 1, 0, 10, ""), ("", 3, 2, 20, 40, "codigo_lote_vacina,numero_idade_paciente")],
+        [
+            ("replay", 2, 1, 0, 10, ""),
+            ("", 3, 2, 20, 40, "codigo_lote_vacina,numero_idade_paciente"),
+        ],
     )
 
 
 def test_a_null_label_conflicts_and_can_be_the_one_kept(query):
     labels = [("1", None), ("1", "Coxa"), ("1", "Coxa"), ("2", "Boca"), (None, "a"), (None, "b")]
     found = query("label_conflicts", feed=[record(site=c, site_name=name) for c, name in labels])
-    assert_rows(found, [("LocalAplicacao", "1", None, 1, True), ("LocalAplicacao", "1", "Coxa", 2, False)])
+    assert_rows(
+        found, [("LocalAplicacao", "1", None, 1, True), ("LocalAplicacao", "1", "Coxa", 2, False)]
+    )
 
 
 def test_frozen_attributes_compare_raw_text_with_the_first_record(query):
-    ages = [("a", "34"), ("a", "34.0"), ("a", None), ("b", None), ("b", "7"), ("c", "1"), (None, "2")]
+    ages = [
+        ("a", "34"), ("a", "34.0"), ("a", None), ("b", None), ("b", "7"), ("c", "1"), (None, "2")
+    ]
     found = query("frozen_attributes", feed=[record(patient=p, age=age) for p, age in ages])
     assert found.count() == 17
     assert_rows(found.where("differing > 0"), [("Paciente", "numero_idade_paciente", 6, 3, 2, 1)])
@@ -81,7 +88,11 @@ def test_going_back_to_earlier_values_starts_a_version(query):
     feed = [record(facility="e", city=city) for city in ("1", "1", None, "1")] + [record(city="2")]
     assert_rows(
         query("facility_history", feed=feed).drop("razao_social", "nome_fantasia", "tipo_fk"),
-        [("e", 1, 0, 20, 2, "1", None), ("e", 2, 20, 30, 1, None, None), ("e", 3, 30, None, 1, "1", None)],
+        [
+            ("e", 1, 0, 20, 2, "1", None),
+            ("e", 2, 20, 30, 1, None, None),
+            ("e", 3, 30, None, 1, "1", None),
+        ],
     )
 
 
@@ -89,7 +100,8 @@ def test_the_kept_manufacturer_may_come_from_a_record_without_a_document(query):
     makers = [(None, None), ("a", "x"), ("a", "y"), ("b", "x"), ("c", "x"), ("d", None)]
     feed = [record(doc=doc, vaccine="v", maker=maker) for doc, maker in makers]
     assert_rows(
-        query("manufacturer_share", feed=feed), [("v", "x", 3, 0.75, False), ("v", None, 1, 0.25, True)]
+        query("manufacturer_share", feed=feed),
+        [("v", "x", 3, 0.75, False), ("v", None, 1, 0.25, True)],
     )
 
 
@@ -113,8 +125,17 @@ def test_drift_types_top_level_keys_even_beside_repeated_nested_ones(query):
     )
     page = f'{{"doses_aplicadas_pni": [{records}]}}'
     broken = '{"doses_aplicadas_pni": [{"unseen": "\\q"}]}'
-    pages = [*[(1, 0, 200, page)] * 2, (2, 5, 200, body("d")), (3, 0, 500, page), (4, 0, 200, broken)]
-    others = [("x", "object"), ('a ": b', "string"), ("x", "array"), ("y", "string"), ("z", "null"), ("Z", "boolean")]
+    pages = [
+        *[(1, 0, 200, page)] * 2, (2, 5, 200, body("d")), (3, 0, 500, page), (4, 0, 200, broken)
+    ]
+    others = [
+        ("x", "object"),
+        ('a ": b', "string"),
+        ("x", "array"),
+        ("y", "string"),
+        ("z", "null"),
+        ("Z", "boolean"),
+    ]
     assert_rows(
         query("schema_drift", pages=pages),
         [
@@ -135,7 +156,12 @@ def test_overlap_looks_at_the_page_before_the_run_and_all_earlier_runs(query):
     ]
     assert_rows(
         query("page_overlap", pages=pages),
-        [(1, 0, 4, 2, 0, 2, 2), (1, 1, 2, 2, 1, 1, 1), (1, 3, 2, 2, 0, 1, 1), (2, 0, 2, 2, 0, 2, 1)],
+        [
+            (1, 0, 4, 2, 0, 2, 2),
+            (1, 1, 2, 2, 1, 1, 1),
+            (1, 3, 2, 2, 0, 1, 1),
+            (2, 0, 2, 2, 0, 2, 1),
+        ],
     )
 
 
@@ -146,7 +172,9 @@ def test_a_failure_strands_the_pages_before_it_too(query):
         for run, second in seconds.items()
         for page, answer in enumerate([(200, body("a")), second, (200, body("b", "c"))])
     ]
-    assert_rows(query("stranded_records", pages=pages), [(1, "http_error", 1, 1, 2), (2, "failed", 1, 2, 3)])
+    assert_rows(
+        query("stranded_records", pages=pages), [(1, "http_error", 1, 1, 2), (2, "failed", 1, 2, 3)]
+    )
 
 
 def test_namesakes_are_spelt_exactly_alike_and_spellings_nearly(query):
@@ -166,7 +194,8 @@ def test_namesakes_are_spelt_exactly_alike_and_spellings_nearly(query):
         ],
     )
     assert_rows(
-        query("municipality_spellings", **tables), [("SAO", "São", 4, 2, 1), ("SAO", "SAO ", 1, 2, 4)]
+        query("municipality_spellings", **tables),
+        [("SAO", "São", 4, 2, 1), ("SAO", "SAO ", 1, 2, 4)],
     )
 
 
@@ -188,7 +217,10 @@ def test_each_dose_has_one_fate_per_report(query):
             ("municipality", "counted", 1, 0.25),
             ("municipality", "no_facility", 1, 0.25),
             ("municipality", "no_municipality", 2, 0.5),
-            *[("site", fate, 1, 0.25) for fate in ("counted", "null_label", "unrecorded", "no_site")],
+            *[
+                ("site", fate, 1, 0.25)
+                for fate in ("counted", "null_label", "unrecorded", "no_site")
+            ],
         ],
     )
 
@@ -207,7 +239,9 @@ def test_a_double_registration_goes_by_the_utc_day(query):
 
 def test_consolidation_follows_corrections_links_and_doubles(spark, location):
     shot = {"vaccine": "v", "dose": "1", "day": "2025-01-05"}
-    pairs = [("a", "p2"), ("b", "p1"), ("a", "p1"), ("c", "p2"), ("00", "p2"), ("d", "0"), ("e", "0")]
+    pairs = [
+        ("a", "p2"), ("b", "p1"), ("a", "p1"), ("c", "p2"), ("00", "p2"), ("d", "0"), ("e", "0")
+    ]
     feed = feed_of(spark, *[record(doc=doc, patient=patient, **shot) for doc, patient in pairs])
     consolidate(feed_of(spark, record(doc="earlier run")), location)
     assert_rows(
@@ -224,4 +258,6 @@ def test_consolidation_follows_corrections_links_and_doubles(spark, location):
     )
     shots = spark.read.parquet(f"{location}/shots/*")
     assert_rows(shots.select(*feed.columns), feed.where("ord IN (10, 50, 60)"))
-    assert_rows(Release(spark, location, KIND).read("quarantine", feed.schema), feed.where("ord = 40"))
+    assert_rows(
+        Release(spark, location, KIND).read("quarantine", feed.schema), feed.where("ord = 40")
+    )

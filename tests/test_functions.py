@@ -89,7 +89,9 @@ def test_json_must_be_one_complete_value_of_the_shape(spark):
     # The broken texts are made up for the test.
     broken = ['[{"a": 1}', '[{"a": 1}] x', '[{"a": 1}]]', "[],[]", '{"a": 1}', '[{"a": 1}, 2]']
     lax = ["[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', '[{"a": 1},]', "", None]
-    endings = ['],"complete":true} <html>', '],"x":[', ']}} x', ']},"x":{"y":[', ']},"content":{"y":[[]']
+    endings = [
+        '],"complete":true} <html>', '],"x":[', ']}} x', ']},"x":{"y":[', ']},"content":{"y":[[]'
+    ]
     broken += [f"[]{ending}" for ending in endings]
     sound = {' [{"a": 1}, {"A": 2}]\n': (("1",), (None,)), "[]": ()}
     expected = dict.fromkeys(broken + lax) | sound

@@ -136,7 +136,10 @@ def test_a_merge_reports_its_orphans_and_addresses_follow(spark, old_feed, locat
     load.refresh(old_feed, location)
     feed = feed_of(spark, record(doc="old", patient="unknown", site="2"))
     merge.apply_dose_corrections(feed, location)
-    orphans = [("Aplicacao", "old", "paciente_fk", "unknown"), ("Aplicacao", "old", "local_aplicacao_fk", "2")]
+    orphans = [
+        ("Aplicacao", "old", "paciente_fk", "unknown"),
+        ("Aplicacao", "old", "local_aplicacao_fk", "2"),
+    ]
     assert_rows(orphan_report(spark, location), [(*row, "introduced") for row in orphans])
     assert "introduced 2 references without a parent" in caplog.text
 

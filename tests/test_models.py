@@ -163,7 +163,9 @@ def test_the_nowcast_learns_only_from_what_had_arrived(spark):
         sorted(listed(nowcast(feed_of(spark, *records), [as_of], days=2)))
         for records in (steady, steady + later)
     )
-    assert [row[1:5] for row in full] == [("MG", as_of - timedelta(1), 20, 20), ("MG", as_of, 10, 21)]
+    assert [row[1:5] for row in full] == [
+        ("MG", as_of - timedelta(1), 20, 20), ("MG", as_of, 10, 21)
+    ]
     assert [row[5] for row in full] == pytest.approx([row[5] for row in plain])
     assert [row[5] for row in full] == pytest.approx([20, 20], abs=1)
 
@@ -275,7 +277,9 @@ def matches_among_strangers(spark, *records: dict) -> set[tuple]:
         record(doc=f"s{n}", patient=f"s{n}", sex="M", race="2", age="9", postcode=str(n), home="2")
         for n in range(300)
     ]
-    found = duplicates.probable_duplicates(feed_of(spark, *strangers, *records), duplicate_rate=0.05)
+    found = duplicates.probable_duplicates(
+        feed_of(spark, *strangers, *records), duplicate_rate=0.05
+    )
     return set(listed(found, "codigo_paciente", "same_as"))
 
 
@@ -287,7 +291,9 @@ def test_twins_are_matched_although_the_anchor_is_a_stranger(spark):
     ]
     for shot in shots:
         shot["codigo_cnes_estabelecimento"] = None
-    visits = [record(doc=f"{patient}{n}0", patient=patient, **visit) for n, patient in enumerate("AABC")]
+    visits = [
+        record(doc=f"{patient}{n}0", patient=patient, **visit) for n, patient in enumerate("AABC")
+    ]
     assert matches_among_strangers(spark, *shots, *visits) == {("C", "B")}
 
 
@@ -298,7 +304,12 @@ def test_a_missing_trait_is_no_evidence_but_a_different_one_is(spark):
         "c": ({"race": "3"}, {"postcode": None}),
     }
     records = [
-        record(doc=f"{pair}{n}", patient=f"{pair}{n}", day="2025-03-03", **TWIN | change | {"home": pair})
+        record(
+            doc=f"{pair}{n}",
+            patient=f"{pair}{n}",
+            day="2025-03-03",
+            **TWIN | change | {"home": pair},
+        )
         for pair, twins in changes.items()
         for n, change in enumerate(twins)
     ]

@@ -140,7 +140,9 @@ def test_a_keyed_table_keeps_few_folders(spark, location):
 
 
 def test_a_few_keys_are_found_without_reading_the_whole_table(spark, location, configure):
-    table, release = KeyedTable("doses", "id string", "id", lambda rows: rows), Release(spark, location)
+    table, release = KeyedTable(
+        "doses", "id string", "id", lambda rows: rows
+    ), Release(spark, location)
     ids = spark.range(0, 200_000, 1, 2).select(F.md5(F.col("id").cast("string")).alias("id"))
     stored = table.add(release, ids)
 
