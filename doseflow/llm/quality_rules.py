@@ -166,9 +166,15 @@ def fit_thresholds(
 
 
 def apply_thresholds(
-    measured: DataFrame, thresholds: DataFrame, signals: Sequence[Signal] = SIGNALS
+    measured: DataFrame,
+    thresholds: DataFrame,
+    signals: Sequence[Signal] = SIGNALS,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `kept`, and `outliers`: the comma-joined names of the signals outside their fences."""
+    """Add `kept`, and `outliers`: the comma-joined names of the signals outside their fences.
+
+    `groups` may give the rows' `lang` and `source` more cheaply, for finding the hot ones.
+    """
 
     def outside(signal: Signal) -> Column:
         value, fence = signal.value(), F.col("fences")[signal.name]
@@ -176,7 +182,8 @@ def apply_thresholds(
         return F.when(reduce(operator.or_, sides), signal.name)
 
     keyed = measured.select("*", _scope())
-    joined = lookup(keyed, thresholds, "scope", spread_by=measured.columns[0])
+    probe = None if groups is None else groups.select(_scope())
+    joined = lookup(keyed, thresholds, "scope", spread_by="doc_id", probe=probe)
     outliers = F.concat_ws(",", *map(outside, signals))
     kept = ~F.col("base_failed") & (outliers == "")
     return joined.select(*measured.columns, kept.alias("kept"), outliers.alias("outliers"))
@@ -202,4 +209,4 @@ def keep_good_quality(docs: DataFrame, signals: Sequence[Signal] = SIGNALS, **fi
     """
     thresholds = fit_thresholds(sketch_signals(measure(docs), signals), signals, **fitting)
     measured = measure(docs, "doc_id", F.struct("*").alias("row"))
-    return apply_thresholds(measured, thresholds, signals).where("kept").select("row.*")
+    return apply_thresholds(measured, thresholds, signals, docs).where("kept").select("row.*")
