@@ -2,8 +2,8 @@
 
 Each audit stacks the keys of all tables and counts them per table and value in one aggregation.
 That is one scan per table and one large shuffle instead of a join per key, and a hot value is
-summed up before it is shuffled. The audit of a write first clears, without a shuffle, the doses
-whose codes and vaccine are all known, so a sound dose adds only three keys.
+summed up before it is shuffled. The audit of a large write first clears, without a shuffle, the
+doses whose codes and vaccine are all known, so a sound dose adds only three keys.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from doseflow.model import (
     dataset_of,
 )
 from doseflow.operators.frames import constant_rows, totals_for_each, union_all
-from doseflow.operators.joins import lookup
+from doseflow.operators.joins import fits_broadcast, lookup
 from doseflow.sources.warehouse import Warehouse
 
 _LISTS = {table.name for table in (*CODE_TABLES, VACCINES)}
@@ -70,7 +70,7 @@ def _doubtful_links(warehouse: Warehouse, child: Table) -> DataFrame:
     Should there be more codes than are fetched, the doses that use the others are counted in full.
     """
     rows = warehouse[child.name]
-    if child is not DOSES:
+    if child is not DOSES or fits_broadcast(rows):
         return _links(rows, child.foreign_keys)
     listed = [column for column in child.foreign_keys if column.parent in _LISTS]
     held = _held_keys(warehouse, [column.parent for column in listed]).dropna()

@@ -161,7 +161,9 @@ def test_an_empty_feed_replaces_a_warehouse_only_on_request(spark, old_feed, loc
     assert ids(emptied, "Aplicacao") == []
 
 
-def test_each_kind_of_broken_key_is_found(spark):
+@pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["large", "small"])
+def test_each_kind_of_broken_key_is_found(spark, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     warehouse = warehouse_of(
         spark,
         UF=[("MG", "a"), ("MG", "b"), (None, "c")],
