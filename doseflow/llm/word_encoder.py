@@ -15,6 +15,7 @@ from doseflow.llm.arrays import raw_bytes, split_words
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 600_000
+_LONGEST_REMEMBERED = 32
 _TEXTS_AT_ONCE = 4096
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 _PROBE = " It's  one,\tTWO\n\n3 4 \r\nÜbergröße!? wordsÉtéYxz. "
@@ -65,7 +66,8 @@ class WordEncoder:
         else:
             tokens = self._tokenize(word.translate(self._spellings))
             ids = b"".join([token.id.to_bytes(ID_TYPE.itemsize, "little") for token in tokens])
-        known[word] = ids
+        if len(word) <= _LONGEST_REMEMBERED:
+            known[word] = ids
         return ids
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
