@@ -2,20 +2,25 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns they were given, and all return no rows for an empty table.
+
+    spark-submit corpus_pipeline.py DATA OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseflow.llm.jaccard_join import drop_near_duplicates
 from doseflow.llm.language_id import keep_known_languages, learn_prototypes
-from doseflow.llm.packing import cut_into_pieces, pack_pieces
+from doseflow.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from doseflow.llm.quality_rules import keep_good_quality
 from doseflow.llm.queries import WORD_TOKENIZER, tokenizer_file
 from doseflow.llm.secret_scans import redact_secrets
 from doseflow.llm.tasks import store
+from doseflow.session import get_session
 from doseflow.storage.scratch import discard
 
 
@@ -70,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         given, docs = docs, store(stage(spark, docs, sf_dir), name)
         discard(given)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(get_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
