@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doseflow.operators.joins import lookup
 from doseflow.session import shuffle_partitions, side_session
-from doseflow.storage.scratch import materialize
+from doseflow.storage.scratch import discard, materialize
 
 _EDGES_PER_TASK = 25_000
 
@@ -85,7 +85,7 @@ def _converge(flows: DataFrame, damping: float, tolerance: float) -> tuple[DataF
     sums = F.sum("mass").alias("total"), F.sum(F.abs("change")).alias("change")
 
     start = flows.select("node").distinct().withColumn("mass", F.lit(1.0))
-    earlier_change = None
+    earlier_change, stored = None, start
     while True:
         masses = start
         for _ in range(steps):
@@ -95,6 +95,8 @@ def _converge(flows: DataFrame, damping: float, tolerance: float) -> tuple[DataF
         )
         seen = Observation()
         masses = materialize(compared.observe(seen, *sums), "masses")
+        discard(stored)
+        stored = masses
         total, change = seen.get["total"] or 0.0, seen.get["change"] or 0.0
         if 2 * change * decay / (1 - decay) <= tolerance * total:
             return masses, total
