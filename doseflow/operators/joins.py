@@ -23,7 +23,7 @@ _BYTES_PER_FILTER_ROW = 16
 _MOST_PUSHED_KEYS = 256
 
 
-def _size(rows: DataFrame) -> int:
+def size_of(rows: DataFrame) -> int:
     """The optimizer's estimate in bytes, which goes by file sizes and runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -34,7 +34,7 @@ def _broadcast_limit(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return _size(rows) <= _broadcast_limit(rows)
+    return size_of(rows) <= _broadcast_limit(rows)
 
 
 def _key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
@@ -97,7 +97,7 @@ def possible_matches(stored: DataFrame, wanted: DataFrame, keys: Sequence[str])
     """
     words = _broadcast_limit(stored) // _BYTES_PER_FILTER_ROW
     held, asked = stored.select(*keys), wanted.select(*keys)
-    if words < 1 or fits_broadcast(held) or _size(held) < _WORTH_FILTERING * _size(asked):
+    if words < 1 or fits_broadcast(held) or size_of(held) < _WORTH_FILTERING * size_of(asked):
         return stored
 
     def with_bits(rows: DataFrame) -> DataFrame:
