@@ -251,7 +251,8 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     Of rows that are equal in both id and text, one stays even if the text has no words.
     """
     verdicts = _classes(docs, join).groupBy("row_key").agg(F.bool_or("kept").alias("kept"))
-    dropped = store(verdicts.where("NOT kept").select("row_key"), "near-duplicates")
-    keyed = docs.select(_row_key(), F.struct("*").alias("row"))
-    distinct = keep_first(keyed, ["row_key"], F.to_json(F.col("row").dropFields("text")))
-    return distinct.join(dropped, "row_key", "left_anti").select("row.*")
+    dropped = store(verdicts.where("NOT kept").select("row_key.*"), "near-duplicates")
+    # With the key as plain columns, the join reuses the partitioning, so texts are shuffled once.
+    keyed = docs.select(_row_key(), F.struct("*").alias("row")).select("row_key.*", "row")
+    distinct = keep_first(keyed, dropped.columns, F.to_json(F.col("row").dropFields("text")))
+    return distinct.join(dropped, dropped.columns, "left_anti").select("row.*")

@@ -92,10 +92,15 @@ def test_near_copies_and_common_passages_cost_no_pairs(spark, monkeypatch):
     assert sum(compared) < 5 * len(copies)
 
 
-def test_one_whole_row_of_each_class_stays(spark):
+def test_one_whole_row_of_each_class_stays_after_one_shuffle_of_texts(spark, configure, capsys):
     docs = odd_documents(spark)
     expected = docs.distinct().where(f"NOT (doc_id IS NULL AND text <=> '{prose(8, 80)}')")
-    assert_rows(drop_near_duplicates(docs), expected)
+    kept = drop_near_duplicates(docs)
+    assert_rows(kept, expected)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept.select("*").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
 
 
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29)), max_size=40))
