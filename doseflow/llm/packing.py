@@ -21,9 +21,12 @@ from tokenizers import Tokenizer
 from doseflow.llm.arrays import binaries, offsets_of, owners_of
 from doseflow.llm.tasks import map_slices, store, supply_library, text_or_empty
 from doseflow.llm.word_encoder import ID_TYPE, encoder_of
+from doseflow.operators.joins import size_of
 
 SEQUENCE_LENGTH = 4096
 
+_SHARD_BYTES = 8 << 20
+
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_LENGTH, end_id: int = 1
@@ -117,12 +120,13 @@ def pack_pieces(
 
     `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`; other columns pass through.
     Pieces of equal length are placed in the order of their ids. Each row is placed once, repeated
-    or not. A task holds about `shard_pieces` rows, and wastes about one sequence on them.
+    or not. A task holds about `shard_pieces` rows, or 8 MB of stored ones if that is less, and
+    wastes about one sequence on them.
     """
     given = pieces.drop("sequence_id", "offset")
     numbered = given.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n"))
     stored = store(numbered, "pieces")
-    shards = max(math.ceil(stored.count() / shard_pieces), 1)
+    shards = math.ceil(max(stored.count() / shard_pieces, size_of(stored) / _SHARD_BYTES, 1))
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
