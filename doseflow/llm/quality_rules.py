@@ -17,8 +17,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseflow.llm.tasks import store, text_or_empty
+from doseflow.llm.tasks import content_key, store, text_or_empty
 from doseflow.operators.joins import lookup
+from doseflow.storage.scratch import discard
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -105,6 +106,10 @@ def _measures(text: Column) -> Column:
     return _given(words, lambda words: _given(lines, lambda lines: of(words, lines)))
 
 
+def _group() -> list[Column]:
+    return [F.col(name).cast("string") for name in ("lang", "source")]
+
+
 def measure(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """The `carried` columns, `lang`, `source`, the counts behind all signals, and `base_failed`.
 
@@ -113,9 +118,8 @@ def measure(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """
     # A generator keeps the optimizer from copying the costly expression into later filters.
     counts = F.inline_outer(F.transform(F.array(text_or_empty()), _measures))
-    group = [F.col(name).cast("string") for name in ("lang", "source")]
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    return docs.select(*carried, *group, counts).withColumn(
+    return docs.select(*carried, *_group(), counts).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | repetitive
     )
 
@@ -166,24 +170,16 @@ def fit_thresholds(
 
 
 def apply_thresholds(
-    measured: DataFrame,
-    thresholds: DataFrame,
-    signals: Sequence[Signal] = SIGNALS,
-    groups: DataFrame | None = None,
+    measured: DataFrame, thresholds: DataFrame, signals: Sequence[Signal] = SIGNALS
 ) -> DataFrame:
-    """Add `kept`, and `outliers`: the comma-joined names of the signals outside their fences.
-
-    `groups` may give the rows' `lang` and `source` more cheaply, for finding the hot ones.
-    """
+    """Add `kept`, and `outliers`: the comma-joined names of the signals outside their fences."""
 
     def outside(signal: Signal) -> Column:
         value, fence = signal.value(), F.col("fences")[signal.name]
         sides = [value < fence["low"]] * signal.too_low + [value > fence["high"]] * signal.too_high
         return F.when(reduce(operator.or_, sides), signal.name)
 
-    keyed = measured.select("*", _scope())
-    probe = None if groups is None else groups.select(_scope())
-    joined = lookup(keyed, thresholds, "scope", spread_by="doc_id", probe=probe)
+    joined = lookup(measured.select("*", _scope()), thresholds, "scope", spread_by="doc_id")
     outliers = F.concat_ws(",", *map(outside, signals))
     kept = ~F.col("base_failed") & (outliers == "")
     return joined.select(*measured.columns, kept.alias("kept"), outliers.alias("outliers"))
@@ -205,8 +201,15 @@ def judge_quality(docs: DataFrame, signals: Sequence[Signal] = SIGNALS, **fittin
 def keep_good_quality(docs: DataFrame, signals: Sequence[Signal] = SIGNALS, **fitting) -> DataFrame:
     """The rows of `docs` that `judge_quality` keeps, with all their columns.
 
-    Texts are measured once to fit and once to filter, which spares shuffling them by id.
+    Measuring a text costs far more than moving it, so each is measured once and the rejected rows
+    are removed by an anti join. Its key is a hash of id, group and text: rows that share an id
+    keep their own verdicts, and copies of one text spread over the tasks.
     """
-    thresholds = fit_thresholds(sketch_signals(measure(docs), signals), signals, **fitting)
-    measured = measure(docs, "doc_id", F.struct("*").alias("row"))
-    return apply_thresholds(measured, thresholds, signals, docs).where("kept").select("row.*")
+    key = content_key("doc_id", F.to_json(F.array(*_group())), "text").alias("key")
+    measured = store(measure(docs, "doc_id", key), "measures")
+    thresholds = fit_thresholds(sketch_signals(measured, signals), signals, **fitting)
+    judged = apply_thresholds(measured, thresholds, signals)
+    rejected = store(judged.where("NOT kept").select("key.*"), "rejected")
+    discard(measured, thresholds)
+    keyed = docs.select(key, F.struct("*").alias("row")).select("key.*", "row")
+    return keyed.join(rejected, rejected.columns, "left_anti").select("row.*")

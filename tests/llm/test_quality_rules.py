@@ -83,3 +83,18 @@ def test_filtering_keeps_whole_rows_and_needs_no_python(spark, capsys):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert quality_rules.judge_quality(documents(spark, [])).isEmpty()
+
+
+def test_rows_that_share_an_id_keep_their_own_verdicts(spark, no_broadcast, capsys):
+    def tagged(seed: int) -> str:
+        return prose(seed, 80).replace(" ", " #")
+
+    plain = [(n, prose(n, 80), "a", None) for n in range(40)]
+    forum = [(n, tagged(n), None, "a") for n in range(40)]
+    misplaced, short = (0, tagged(0), "a", None), (0, "too short", "a", None)
+    docs = documents(spark, [*plain, *forum, plain[0], misplaced, short, short])
+    kept = quality_rules.keep_good_quality(docs)
+    assert_rows(kept, documents(spark, [*plain, *forum, plain[0]]))
+
+    kept.explain()
+    assert "regexp" not in capsys.readouterr().out, "the texts are measured a second time"
