@@ -61,30 +61,41 @@ def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs more than once."""
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The `items` whose `key` another item has too. Items must sort by their key first."""
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
             before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return window["text"].isin(before["text"], after["text"])
+            return (key(item) == key(before)) | (key(item) == key(after))
+
+        return F.filter(ordered, has_twin)
+
+    return _given(F.sort_array(items), among)
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a three-word window that occurs more than once.
+
+    Each window is first one number, its hash above its place, since numbers sort much faster than
+    texts. Only the windows that share a hash are spelt out and compared, so the count is exact.
+    """
 
-        starts = F.filter(ordered, has_twin)["start"]
-        places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-        return F.size(F.array_distinct(places))
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(
-            windows, lambda text, at: F.struct(text.alias("text"), at.alias("start"))
-        )
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_given(F.sort_array(placed), covered))
+    def numbered(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(*window(at)).cast("long"), 32).bitwiseOR(at)
+
+    def spelt(number: Column) -> Column:
+        at = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("start"))
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return _given(
-        F.transform(firsts, lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2])),
-        count,
-    )
+    suspects = _twins(F.transform(firsts, numbered), lambda number: F.shiftright(number, 32))
+    starts = _twins(F.transform(suspects, spelt), lambda item: item["text"])["start"]
+    places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return F.size(F.array_distinct(places))
 
 
 def _measures(text: Column) -> Column:

@@ -3,6 +3,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from doseflow.llm import quality_rules
 from doseflow.llm.queries import quality_verdicts
 from tests.comparing import assert_rows, listed
@@ -53,6 +55,16 @@ def test_the_base_rule_at_its_edges(spark):
     )
 
 
+def test_windows_that_share_only_their_hash_are_no_repeats(spark):
+    n_words = 300_000
+    window = [F.concat(F.lit("w"), F.col("id") + step) for step in range(3)]
+    assert spark.range(n_words - 2).select(F.hash(*window)).distinct().count() < n_words - 2
+
+    text = " ".join(f"w{n}" for n in range(n_words))
+    measured = quality_rules.measure(documents(spark, [text, f"{text} w7 w8 w9"]), "doc_id")
+    assert_rows(measured.select("doc_id", "n_repeat_words"), [(0, 0), (1, 6)])
+
+
 def test_labelled_junk_goes_and_clean_documents_stay(spark, sample_dir):
     good = {doc_id: bool(quality) for doc_id, quality, _ in table_rows(sample_dir, "labels")}
     judged = listed(quality_verdicts(spark, sample_dir).where("NOT base_failed"), "doc_id", "kept")
