@@ -17,9 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseflow.llm.tasks import content_key, store, text_or_empty
+from doseflow.llm.tasks import store, text_or_empty
 from doseflow.operators.joins import lookup
-from doseflow.storage.scratch import discard
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -212,15 +211,10 @@ def judge_quality(docs: DataFrame, signals: Sequence[Signal] = SIGNALS, **fittin
 def keep_good_quality(docs: DataFrame, signals: Sequence[Signal] = SIGNALS, **fitting) -> DataFrame:
     """The rows of `docs` that `judge_quality` keeps, with all their columns.
 
-    Measuring a text costs far more than moving it, so each is measured once and the rejected rows
-    are removed by an anti join. Its key is a hash of id, group and text: rows that share an id
-    keep their own verdicts, and copies of one text spread over the tasks.
+    Each row is stored beside its measures, so a text is measured once and only the thresholds are
+    joined to it. No text is shuffled, however many are rejected, unless there are so many groups
+    that their thresholds cannot be broadcast. Rows that share an id keep their own verdicts.
     """
-    key = content_key("doc_id", F.to_json(F.array(*_group())), "text").alias("key")
-    measured = store(measure(docs, "doc_id", key), "measures")
+    measured = store(measure(docs, "doc_id", F.struct("*").alias("row")), "measures")
     thresholds = fit_thresholds(sketch_signals(measured, signals), signals, **fitting)
-    judged = apply_thresholds(measured, thresholds, signals)
-    rejected = store(judged.where("NOT kept").select("key.*"), "rejected")
-    discard(measured, thresholds)
-    keyed = docs.select(key, F.struct("*").alias("row")).select("key.*", "row")
-    return keyed.join(rejected, rejected.columns, "left_anti").select("row.*")
+    return apply_thresholds(measured, thresholds, signals).where("kept").select("row.*")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doseflow.llm import quality_rules
 from doseflow.llm.queries import quality_verdicts
+from doseflow.storage.scratch import materialize
 from tests.comparing import assert_rows, listed
 from tests.llm.corpus import documents, odd_documents, prose, table_rows, words_of
 
@@ -110,3 +111,13 @@ def test_rows_that_share_an_id_keep_their_own_verdicts(spark, no_broadcast, caps
 
     kept.explain()
     assert "regexp" not in capsys.readouterr().out, "the texts are measured a second time"
+
+
+def test_no_text_is_shuffled_however_many_are_rejected(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "64k")
+    clean = [prose(n, 80) for n in range(40)]
+    docs = materialize(documents(spark, [*clean, *["too short"] * 20_000]), "documents")
+    kept = quality_rules.keep_good_quality(docs)
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_rows(kept, documents(spark, clean))
