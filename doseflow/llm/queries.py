@@ -16,7 +16,7 @@ from doseflow.llm.lm_scoring import cross_entropy_difference
 from doseflow.llm.packing import cut_into_pieces, pack_pieces
 from doseflow.llm.piece_sampling import sample_segmentations
 from doseflow.llm.quality_rules import judge_quality
-from doseflow.llm.secret_scans import SHAPES, find_secrets
+from doseflow.llm.secret_scans import SHAPES, Scanner, find_secrets
 from doseflow.llm.warc import read_archives, write_archives
 from doseflow.storage.scratch import scratch_folder
 
@@ -65,7 +65,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     kinds = [shape.kind for shape in SHAPES]
-    return find_secrets(_table(spark, data_dir)).select(
+    return find_secrets(_table(spark, data_dir), Scanner(whole_matches=True)).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(joined(of_kind(*kinds)), 256).alias("base_sha256"),

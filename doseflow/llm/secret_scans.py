@@ -125,10 +125,15 @@ def _random_stretches(run: str, characters: CharacterClass) -> list[list[int]]:
 
 @dataclass(frozen=True)
 class Scanner:
-    """`allow_list` holds regular expressions. It suppresses entropy findings, never a shape."""
+    """`allow_list` holds regular expressions. It suppresses entropy findings, never a shape.
+
+    A shape's span is its secret alone. With `whole_matches` it is all that the shape matched, so
+    that an assignment starts at its name.
+    """
 
     allow_list: Sequence[str] = ALLOW_LIST
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
+    whole_matches: bool = False
 
     @property
     def _candidates(self) -> str:
@@ -136,15 +141,17 @@ class Scanner:
 
     def spans(self, text: str) -> list[Span]:
         """All secrets by start, then by kind as listed. An entropy span adds new characters."""
-        found = [
-            Span(shape.kind, *match.span("secret"))
+        matches = [
+            (shape.kind, match)
             for shape in SHAPES
             for match in re.finditer(shape.pattern, text, re.ASCII)
             if len(match["secret"]) >= shape.min_length
         ]
+        reported = 0 if self.whole_matches else "secret"
+        found = [Span(kind, *match.span(reported)) for kind, match in matches]
         covered = np.zeros(len(text), bool)
-        for span in found:
-            covered[span.start : span.end] = True
+        for _, match in matches:
+            covered[slice(*match.span("secret"))] = True
         for span in self._random_spans(text):
             if not covered[span.start : span.end].all():
                 covered[span.start : span.end] = True
@@ -171,8 +178,9 @@ class Scanner:
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     """One row per row of `docs`: its `doc_id` and the `spans` (kind, start, end) of its `text`.
 
-    An assignment's span is its value. Texts of any length are scanned whole; null and empty ones
-    have no spans. Repeated rows and null ids each get their row, and an empty table gives none.
+    An assignment's span is its value, unless the scanner reports `whole_matches`. Texts of any
+    length are scanned whole; null and empty ones have no spans. Repeated rows and null ids each get
+    their row, and an empty table gives none.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")

@@ -35,7 +35,7 @@ def base_result(text: str | None) -> tuple:
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     ]
     found = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -54,12 +54,26 @@ def test_known_shapes_equal_brute_force(spark, corpus_dir):
 
 def test_spans_count_code_points_and_short_matches_are_dropped(spark, folder_of):
     spans = [
-        "assign:15:32,hex:15:32,access:34:52", "assign:6:20", "", "hex:16:32,entropy_base64:37:68"
+        "assign:3:32,hex:15:32,access:34:52", "assign:0:20", "", "hex:16:32,entropy_base64:37:68"
     ]
     expected = [(n, *base_result(text), spans[n]) for n, text in enumerate(TEXTS)]
     assert_rows(secret_spans(spark, folder_of(documents(spark, TEXTS))), expected)
 
 
+def test_an_assignment_is_listed_from_its_name_but_only_its_value_is_redacted(spark, folder_of):
+    docs = documents(spark, ["my Token = 'abcdefghijkl'"])
+    assert listed(secret_spans(spark, folder_of(docs)), "spans") == [("assign:3:24",)]
+    assert listed(redact_secrets(docs), "text") == [("my Token = '[SECRET]'",)]
+
+
+def test_known_shapes_equal_brute_force_in_jumbled_text(spark, folder_of):
+    parts = ["token", "API_KEY", "PassWd", "AKIA", "0123456789", "abcdef", *"=:'\" .😀\0\n\ufeff"]
+    chance = random.Random(1)
+    texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(3000)]
+    found = secret_spans(spark, folder_of(documents(spark, texts)))
+    assert_rows(found.drop("spans"), [(n, *base_result(text)) for n, text in enumerate(texts)])
+
+
 @given(st.text("abcdef01", max_size=60), st.integers(1, 12))
 def test_sliding_entropy_equals_counting_each_window(text, window):
     def entropy(part: str) -> float:
