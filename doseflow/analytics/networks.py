@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doseflow.analytics.places import flows
 from doseflow.operators.components import connected_components
 from doseflow.operators.counts import count_by
-from doseflow.operators.joins import lookup
+from doseflow.operators.joins import lookup, sparse_lookup
 from doseflow.operators.keyed import keep_first
 from doseflow.operators.pagerank import pagerank
 from doseflow.operators.sequences import sliced, with_previous
@@ -30,7 +30,8 @@ def shared_documents(feed: DataFrame) -> DataFrame:
         .where(F.col("lowest_id") != F.col("highest_id"))
         .drop("highest_id")
     )
-    found = lookup(named, materialize(shared, "shared"), document, spread_by="ord", how="inner")
+    shared = materialize(shared, "shared")
+    found = sparse_lookup(named, shared, document, spread_by="ord", how="inner")
     return found.select(document, patient, "lowest_id").distinct()
 
 

@@ -2,7 +2,8 @@
 
 Ids are gathered into blocks that agree exactly on sex, race, home and postcode, on age within a
 year, and possibly on a piece of dose history. A missing trait is no evidence either way, so further
-passes form blocks without the traits that some ids lack.
+passes form blocks without the traits that some ids lack. An id lies in many blocks, of which few can
+give a match. Those are chosen first, and ids are shuffled only for them.
 
 A block's members are compared with one anchor, not with each other. Those that do not match it,
 for their doses conflict, supply the next anchor, until none is left. So a block of copies costs one
@@ -24,7 +25,7 @@ from doseflow.functions.days import dose_day
 from doseflow.model import FIRST_DOSE, PATIENTS, SECOND_DOSE
 from doseflow.operators.counts import count_by
 from doseflow.operators.frames import union_all
-from doseflow.operators.joins import lookup
+from doseflow.operators.joins import lookup, screen
 from doseflow.operators.keyed import keep_first
 from doseflow.plans.normalize import candidates, conform
 from doseflow.storage.scratch import materialize
@@ -35,6 +36,7 @@ _AREA_TRAITS = _TRAITS["municipio_fk"] | _TRAITS["cep"]
 _ALL_TRAITS = sum(_TRAITS.values())
 
 _BLOCK = ["area", "looks", "clue"]
+_CROWD = ["area", "clue"]
 _PAIR = ["id", "match"]
 
 # Each kind of evidence: the part of the dose history that two ids have in common, and how many
@@ -59,8 +61,10 @@ def probable_duplicates(
     """
     doses = materialize(_doses(feed), "dose-history")
     profiles = materialize(_profiles(feed), "profiles")
+    holders, passes = materialize(_clue_holders(profiles, doses), "clues"), _passes(profiles)
     odds = (duplicate_rate / F.col("by_chance")).alias("odds")
-    likely = _block_members(profiles, doses).where(_probability(odds) >= min_probability)
+    blocks = _blocks(profiles, holders, passes).where(_probability(odds) >= min_probability)
+    likely = _block_members(holders, passes, materialize(blocks, "blocks"))
     person = F.struct((-F.col("records")).alias("rank"), "id", "missing", "courses")
     described = likely.join(_courses(doses), "id", "left").select(
         *_BLOCK, "ignored", odds, person.alias("person"), F.lit(True).alias("unmatched")
@@ -108,65 +112,89 @@ def _passes(profiles: DataFrame) -> list[int]:
     return sorted({0, *lacking, *one_each} - {_ALL_TRAITS})
 
 
-def _trait(name: str) -> Column:
+def _trait(name: str, ignored: Column) -> Column:
     """The trait, or null in a pass where it is `ignored`. Nulls inside structs join as equal."""
-    return F.when(F.col("ignored").bitwiseAND(_TRAITS[name]) == 0, F.col(name)).alias(name)
+    return F.when(ignored.bitwiseAND(_TRAITS[name]) == 0, F.col(name)).alias(name)
 
 
-def _area() -> Column:
-    return F.struct(_trait("municipio_fk"), _trait("cep")).alias("area")
+def _area(ignored: Column) -> Column:
+    return F.struct(_trait("municipio_fk", ignored), _trait("cep", ignored))
 
 
-def _lookalikes(profiles: DataFrame, passes: list[int]) -> DataFrame:
-    """Each id with each `area` and `looks` that it shares, and how `common` the looks are.
-
-    A pass keeps only the groups that need it: those whose members lack all that it ignores.
-    """
-    views = profiles.withColumn("ignored", F.explode(F.lit(passes)))
+def _with_looks(ids: DataFrame, passes: list[int]) -> DataFrame:
+    """A row for each pass whose `ignored` traits include the missing ones, and each `looks`."""
+    ignored = F.col("ignored")
+    views = ids.withColumn("ignored", F.explode(F.lit(passes)))
     # Ages a year apart share one of their two cohorts.
-    age = _trait("idade").cast("long")
+    age = _trait("idade", ignored).cast("long")
     views = views.where("missing | ignored = ignored").withColumn(
-        "cohort", F.explode(F.array_distinct(F.array(age, age + 1)))
-    )
-    looks = F.struct(_trait("sexo"), _trait("raca_cor_fk"), "cohort").alias("looks")
-    views = views.select("id", "records", "missing", "ignored", _area(), looks)
-
-    groups = views.groupBy("ignored", "area", "looks").agg(
-        F.count("*").alias("ids"), F.bit_or("missing").alias("lacking")
+        "cohort", F.explode_outer(F.when(age.isNotNull(), F.array(age, age + 1)))
     )
-    common = F.count("*") / profiles.agg(F.count("*")).scalar()
-    shares = views.groupBy("ignored", "looks").agg(common.alias("common"))
-    needed = groups.where("ids > 1 AND lacking = ignored").drop("ids", "lacking")
-    needed = materialize(needed.join(shares, ["ignored", "looks"]), "lookalike-groups")
-    return lookup(views, needed, ["ignored", "area", "looks"], spread_by="id", how="inner")
-
+    looks = F.struct(_trait("sexo", ignored), _trait("raca_cor_fk", ignored), "cohort")
+    return views.withColumn("looks", looks)
 
-def _block_members(profiles: DataFrame, doses: DataFrame) -> DataFrame:
-    """The `_lookalikes` with each `clue` that another id in the area has too.
 
-    `by_chance` is how many strangers in the area would be expected to share both looks and clue.
-    """
+def _clue_holders(profiles: DataFrame, doses: DataFrame) -> DataFrame:
+    """Each profile with each `clue` in its dose history."""
     kinds = union_all(
         doses.dropna(subset=["id", *history]).select(
             "id", F.lit(name).alias("evidence"), F.lit(unseen).alias("unseen"), *history
         )
         for name, (history, unseen) in _EVIDENCE.items()
     )
-    clue = F.struct(*kinds.columns[1:]).alias("clue")
-    clues = materialize(kinds.select("id", clue).distinct(), "clues")
-    passes = _passes(profiles)
-    area_passes = sorted({ignored & _AREA_TRAITS for ignored in passes})
-    areas = profiles.withColumn("ignored", F.explode(F.lit(area_passes))).select("id", _area())
-    holders = lookup(clues, areas.distinct(), "id", spread_by="clue", how="inner")
-    crowds = materialize(
-        count_by(holders, "area", "clue", name="crowd").where("crowd > 1"), "crowds"
+    clues = kinds.select("id", F.struct(*kinds.columns[1:]).alias("clue")).distinct()
+    return lookup(clues, profiles, "id", spread_by="clue", how="inner", probe=doses)
+
+
+def _placed(holders: DataFrame, passes: list[int]) -> DataFrame:
+    """Each id in each of its blocks. These are too many rows to shuffle or store for all ids."""
+    views = _with_looks(holders, passes).withColumn("area", _area(F.col("ignored")))
+    return views.select("id", "records", "missing", "ignored", *_BLOCK)
+
+
+def _blocks(profiles: DataFrame, holders: DataFrame, passes: list[int]) -> DataFrame:
+    """The blocks that may hold a match.
+
+    A pass keeps only the blocks that need it: those whose members lack all that it ignores. Ids
+    that lack nothing have no say in that. `by_chance` is how many strangers in the area would be
+    expected to share both looks and clue.
+    """
+    complete = F.col("missing") == 0
+    deciding = _placed(holders.where(complete), [0]), _placed(holders.where(~complete), passes)
+    groups = union_all(deciding).groupBy("ignored", *_BLOCK).agg(
+        F.count("*").alias("ids"), F.bit_or("missing").alias("lacking")
     )
+    needed = groups.where("lacking = ignored AND (ids > 1 OR ignored > 0)")
+    needed = materialize(needed.drop("ids", "lacking"), "needed-blocks")
 
-    alike = materialize(_lookalikes(profiles, passes), "lookalikes")
-    members = lookup(clues, alike, "id", spread_by="clue", how="inner")
-    members = lookup(members, crowds, ["area", "clue"], spread_by="id", how="inner")
+    shares, crowds = _shares(profiles, passes), _crowds(holders, passes, needed)
+    blocks = lookup(needed, shares, ["ignored", "looks"], spread_by="clue", how="inner")
+    blocks = lookup(blocks, crowds, _CROWD, spread_by="looks", how="inner", probe=needed)
     strangers = F.col("crowd") - 2 + F.col("clue.unseen")
-    return members.withColumn("by_chance", strangers * F.col("common"))
+    return blocks.select(*_BLOCK, (strangers * F.col("common")).alias("by_chance"))
+
+
+def _shares(profiles: DataFrame, passes: list[int]) -> DataFrame:
+    """How `common` each of the `looks` of each pass is."""
+    kinds = count_by(profiles, "sexo", "raca_cor_fk", "idade", "missing", name="ids")
+    common = F.sum("ids") / profiles.agg(F.count("*")).scalar()
+    shares = _with_looks(kinds, passes).groupBy("ignored", "looks").agg(common.alias("common"))
+    return materialize(shares, "shares")
+
+
+def _crowds(holders: DataFrame, passes: list[int], blocks: DataFrame) -> DataFrame:
+    """The `crowd` of two or more ids, of any looks, that has the area and clue of a block."""
+    area_passes = sorted({ignored & _AREA_TRAITS for ignored in passes})
+    areas = F.array_distinct(F.array(*[_area(F.lit(ignored)) for ignored in area_passes]))
+    possible, _ = screen(holders.select(F.explode(areas).alias("area"), "clue"), blocks, _CROWD)
+    return materialize(count_by(possible, *_CROWD, name="crowd").where("crowd > 1"), "crowds")
+
+
+def _block_members(holders: DataFrame, passes: list[int], blocks: DataFrame) -> DataFrame:
+    """Every id of each of the `blocks`. A stray row has to pass two screens to be shuffled."""
+    in_crowd, _ = screen(_placed(holders, passes), blocks, _CROWD)
+    possible = materialize(screen(in_crowd, blocks, _BLOCK)[0], "possible-members")
+    return lookup(possible, blocks, _BLOCK, spread_by="id", how="inner")
 
 
 def _courses(doses: DataFrame) -> DataFrame:

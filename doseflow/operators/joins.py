@@ -87,28 +87,65 @@ def _hot_values(rows: DataFrame, key_hash: Column, lanes: int) -> list[int]:
     return [row.key for row in hot.collect()]
 
 
-def possible_matches(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of `stored` whose `keys` occur in `wanted`, and perhaps some others.
-
-    If `stored` is much the larger, it passes through a Bloom filter of the wanted keys, so that
-    the join that follows shuffles little of it. The filter is a table of 64-bit words, in one of
-    which each key sets three bits. Its number of rows is fixed by the broadcast threshold, however
-    many keys are wanted; too many only let more rows through.
+def screen_hashes(
+    rows: DataFrame, row_hash: Column, wanted: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose hash may be in the one column of `wanted`, and those whose hash is not.
+
+    The rows are not shuffled: they pass a Bloom filter. That is a table of 64-bit words, in one of
+    which each hash sets three bits. Its number of rows is fixed by the broadcast threshold, however
+    many hashes are wanted; too many only put more rows into the first part.
     """
-    words = _broadcast_limit(stored) // _BYTES_PER_FILTER_ROW
-    held, asked = stored.select(*keys), wanted.select(*keys)
-    if words < 1 or fits_broadcast(held) or size_of(held) < _WORTH_FILTERING * size_of(asked):
-        return stored
+    words = _broadcast_limit(rows) // _BYTES_PER_FILTER_ROW
+    if words < 1:
+        return rows, rows.limit(0)
 
-    def with_bits(rows: DataFrame) -> DataFrame:
+    def with_bits(hashed: DataFrame) -> DataFrame:
         bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (0, 6, 12))
-        hashed = rows.withColumn("_hash", _key_hash(stored, keys))
         return hashed.selectExpr("*", f"pmod(_hash >> 18, {words}) AS _word", f"{bits} AS _bits")
 
-    bloom = with_bits(asked).groupBy("_word").agg(F.bit_or("_bits")).toDF("_at", "_set")
+    bloom = with_bits(wanted.toDF("_hash")).groupBy("_word").agg(F.bit_or("_bits"))
+    bloom = F.broadcast(bloom.toDF("_at", "_set"))
+    marked = with_bits(rows.withColumn("_hash", row_hash))
     passes = F.expr("_at = _word AND _set & _bits = _bits")
-    # Were this an inner join, the optimizer would move a later semi join in front of it.
-    return with_bits(stored).join(F.broadcast(bloom), passes, "left_semi").select(*stored.columns)
+    # Were the first an inner join, the optimizer would move a later semi join in front of it.
+    return (
+        marked.join(bloom, passes, "left_semi").select(*rows.columns),
+        marked.join(bloom, passes, "left_anti").select(*rows.columns),
+    )
+
+
+def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `keys` may occur in `wanted`, and those whose `keys` surely do not."""
+    key_hash = _key_hash(rows, keys)
+    return screen_hashes(rows, key_hash, wanted.select(key_hash))
+
+
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], *, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """A `lookup` in which most `rows` find nothing. Only those that may find something shuffle.
+
+    `table` is read several times, so it should be stored.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, spread_by=spread_by, how=how)
+    possible, others = screen(rows, table, keys)
+    found = lookup(possible, table, keys, spread_by=spread_by, how=how)
+    return union_all([found, others]) if how in ("left", "left_anti") else found
+
+
+def possible_matches(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of `stored` whose `keys` occur in `wanted`, and perhaps some others.
+
+    If `stored` is much the larger, it passes a `screen` of the wanted keys, so that the join that
+    follows shuffles little of it.
+    """
+    held, asked = stored.select(*keys), wanted.select(*keys)
+    if fits_broadcast(held) or size_of(held) < _WORTH_FILTERING * size_of(asked):
+        return stored
+    return screen(stored, wanted, keys)[0]
 
 
 def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from doseflow.model import DATASETS, PAGE_RECORDS_KEY
+from doseflow.model import DATASETS, FEED_FIELDS, PAGE_RECORDS_KEY
 from doseflow.sources.feed import FEED_SCHEMA
 from doseflow.sources.pages import PAGE_SCHEMA
 from doseflow.sources.warehouse import Warehouse
+from doseflow.storage.scratch import materialize
 
 _SHORT_NAMES = {
     "doc": "codigo_documento",
@@ -62,6 +63,13 @@ def feed_of(spark: SparkSession, *records: dict) -> DataFrame:
     return frame(spark, reversed(numbered), FEED_SCHEMA)
 
 
+def long_feed(spark: SparkSession, records: int, others: str = "NULL", **values: str) -> DataFrame:
+    """A stored feed of made-up records, whose fields are SQL expressions of the row number `id`."""
+    given = record(**values)
+    fields = [f"string({given.get(name, others)}) AS {name}" for name in FEED_FIELDS]
+    return materialize(spark.range(0, records, 1, 2).selectExpr("id AS ord", *fields), "feed")
+
+
 def body(*records: dict | str) -> str:
     """A good page. A string stands for a record with only that document id."""
     listing = [record(doc=each) if isinstance(each, str) else each for each in records]

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 
@@ -90,3 +92,24 @@ def query(spark, tmp_path_factory):
         return named_queries()[name](spark, str(folder))
 
     return run
+
+
+@pytest.fixture
+def shuffled_bytes(spark, configure):
+    """The bytes that an action shuffles, when only tables of up to 16 KB can be broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "16k")
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disk.localDirs()]
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def measure(action) -> int:
+        earlier, total = files(), 0
+        action()
+        for file in files() - earlier:
+            with suppress(FileNotFoundError):
+                total += file.stat().st_size
+        return total
+
+    return measure
