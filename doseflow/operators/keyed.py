@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doseflow.operators.joins import lookup
+from doseflow.operators.frames import union_all
+from doseflow.operators.joins import lookup, screen_hashes
 from doseflow.storage.scratch import materialize
 
 
@@ -39,3 +40,16 @@ def rows_sharing_a_key(rows: DataFrame, keys: Sequence[str], *, spread_by: str)
     repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
     found = materialize(repeated, "repeated-keys")
     return lookup(rows, found, keys, spread_by=spread_by, how="left_semi")
+
+
+def screen_repeats(frames: Sequence[DataFrame], key: str) -> list[tuple[DataFrame, DataFrame]]:
+    """Of each frame, the rows whose `key` may occur again in any of them, and those that are alone.
+
+    Only hashes of the keys are shuffled. All rows of a key land in the same part, so the first
+    parts can be grouped or joined without the others. `key` must have one type in all frames.
+    """
+    key_hash = F.xxhash64(key)
+    hashes = union_all(rows.select(key_hash.alias("hash")) for rows in frames)
+    repeated = hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    found = materialize(repeated, "repeated-hashes")
+    return [screen_hashes(rows, key_hash, found) for rows in frames]

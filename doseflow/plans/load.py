@@ -11,11 +11,20 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseflow.model import CODES, DATASETS, FEED_FIELDS, TABLES, dataset_keys, dataset_of
+from doseflow.model import (
+    CODES,
+    DATASETS,
+    DOSES,
+    FEED_FIELDS,
+    PATIENTS,
+    TABLES,
+    dataset_keys,
+    dataset_of,
+)
 from doseflow.operators.frames import no_rows
-from doseflow.operators.joins import absent_from
+from doseflow.operators.joins import absent_from, screen
 from doseflow.plans.extract import extract
-from doseflow.plans.normalize import normalize
+from doseflow.plans.normalize import build_table, candidates, normalize
 from doseflow.quality.keys import require_sound_keys
 from doseflow.quality.orphans import publish_audited
 from doseflow.session import concurrently
@@ -141,18 +150,36 @@ def refresh_from_pages(
     return refresh_from_snapshot(pages.sparkSession, snapshot, location, **options), runs
 
 
-def add_new_rows(feed: DataFrame, location: str, audit: bool = False) -> Warehouse:
+def _rows_of_new_keys(feed: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+    """The doses or patients of `feed` that are not `stored`, found from their keys alone."""
+    table = TABLES[name]
+    key, field = table.key.name, table.key.field
+    offered = candidates(feed, table).select(key).distinct()
+    new = materialize(absent_from(offered, stored, [key]), "new-keys")
+    records = feed.withColumn(field, F.col(field).cast("string"))
+    possible, _ = screen(records, new.toDF(field), [field])
+    return build_table(possible, table).join(new, key, "left_semi")
+
+
+def add_new_rows(
+    feed: DataFrame, location: str, audit: bool = False, mostly_stored: bool = False
+) -> Warehouse:
     """Add to every table the rows of `feed` whose key it lacks, and return just those rows.
 
     Stored rows win and their files are not rewritten, so loading a feed twice adds nothing. This
     can break no key; `audit` checks the whole warehouse anyway, and reports the orphans it mends.
+    `mostly_stored` changes no result: it compares keys first, which is cheaper if few are new.
     """
     spark = feed.sparkSession
     release = warehouse_release(spark, location)
     stored, offered = from_folders(spark, release.folders), normalize(feed)
 
     def add(dataset: str) -> tuple[str, list[str]]:
-        new = absent_from(offered.dataset(dataset), stored.dataset(dataset), dataset_keys(dataset))
+        held = stored.dataset(dataset)
+        if mostly_stored and dataset in (DOSES.name, PATIENTS.name):
+            new = _rows_of_new_keys(feed, held, dataset)
+        else:
+            new = absent_from(offered.dataset(dataset), held, dataset_keys(dataset))
         return dataset, [append_dataset(release, dataset, new)]
 
     added = dict(pair for group in PARENTS_FIRST for pair in concurrently(spark, add, group))

@@ -23,6 +23,7 @@ from doseflow.quality.orphans import orphan_counts, orphan_report, publish_audit
 from doseflow.sources.warehouse import warehouse_release, write_dataset
 from doseflow.storage.files import Folder
 from doseflow.storage.releases import Release
+from doseflow.storage.writing import COMPACT_IDS
 
 
 def apply_dose_corrections(feed: DataFrame, location: str) -> DataFrame:
@@ -56,10 +57,10 @@ def bring_up_to_date(feed: DataFrame, location: str) -> DataFrame:
     """
     spark, counts = feed.sparkSession, []
     audit = Release(spark, f"{location}/audit", "merge audit", keep=0)
-    writes = apply_dose_corrections, update_patients, partial(add_new_rows, audit=True)
-    for number, write in enumerate(writes, 1):
+    add_the_rest = partial(add_new_rows, audit=True, mostly_stored=True)
+    for number, write in enumerate((apply_dose_corrections, update_patients, add_the_rest), 1):
         write(feed, location)
-        report = audit.replace(f"write-{number}", orphan_report(spark, location))
+        report = audit.replace(f"write-{number}", orphan_report(spark, location), **COMPACT_IDS)
         counts.append(orphan_counts(report).select(F.lit(number).alias("write_no"), "*"))
     audit.publish()
     return union_all(counts)

@@ -3,7 +3,8 @@
 Each audit stacks the keys of all tables and counts them per table and value in one aggregation.
 That is one scan per table and one large shuffle instead of a join per key, and a hot value is
 summed up before it is shuffled. The audit of a large write first clears, without a shuffle, the
-doses whose codes and vaccine are all known, so a sound dose adds only three keys.
+doses whose codes and vaccine are all known, and by their hashes the dose ids that cannot be
+repeated. So a sound dose adds only two keys.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from doseflow.model import (
     DATASETS,
     DOSES,
     MAIN_TABLES,
+    PATIENTS,
     TABLES,
     VACCINES,
     Attribute,
@@ -26,7 +28,8 @@ from doseflow.model import (
     dataset_of,
 )
 from doseflow.operators.frames import constant_rows, totals_for_each, union_all
-from doseflow.operators.joins import fits_broadcast, lookup
+from doseflow.operators.joins import fits_broadcast, sparse_lookup
+from doseflow.operators.keyed import screen_repeats
 from doseflow.sources.warehouse import Warehouse
 
 _LISTS = {table.name for table in (*CODE_TABLES, VACCINES)}
@@ -54,6 +57,15 @@ def _held_keys(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
     return keys.where(F.col("tabela").isin(names)).withColumn("held", F.lit(1))
 
 
+def _doubtful_keys(warehouse: Warehouse, tables: set[str]) -> DataFrame:
+    """The `_held_keys`, less most dose ids that are surely sound. Nothing refers to a dose."""
+    if DOSES.name not in tables or fits_broadcast(warehouse[DOSES.name]):
+        return _held_keys(warehouse, tables)
+    ((doubtful, alone),) = screen_repeats([_held_keys(warehouse, [DOSES.name])], "key")
+    others = _held_keys(warehouse, tables - {DOSES.name})
+    return union_all([others, doubtful, alone.where(F.col("key").isNull())])
+
+
 def _links(rows: DataFrame, columns: Iterable[Attribute], *carried: str) -> DataFrame:
     """The parent `tabela`, its `key` and `used` = 1 for each value of the foreign key `columns`.
 
@@ -96,7 +108,8 @@ def key_problems(warehouse: Warehouse, tables: Sequence[str] = tuple(TABLES)) ->
     """Each `tabela` and `key` whose `problem` is to be null, repeated, or used but missing."""
     children = [TABLES[name] for name in tables if TABLES[name].foreign_keys]
     parents = {column.parent for child in children for column in child.foreign_keys}
-    held = _held_keys(warehouse, {*tables, *parents}).withColumn("used", F.lit(None).cast("int"))
+    held = _doubtful_keys(warehouse, {*tables, *parents})
+    held = held.withColumn("used", F.lit(None).cast("int"))
     links = [_doubtful_links(warehouse, child) for child in children]
     problem = (
         F.when(F.col("key").isNull(), "null")
@@ -130,17 +143,28 @@ def references(spark: SparkSession) -> DataFrame:
 
 
 def orphan_rows(warehouse: Warehouse, problems: DataFrame) -> DataFrame:
-    """`tabela`, `row_key`, `coluna` and `value` of each reference to a missing key."""
+    """`tabela`, `row_key`, `coluna` and `value` of each reference to a missing key.
+
+    Missing patients can be many. They are looked up apart, so that however many there are, the
+    other references of a dose are not shuffled for them.
+    """
     missing = problems.where("problem = 'missing'").select("tabela", "key")
 
-    def of(child: Table) -> DataFrame:
-        links = _links(warehouse[child.name], child.foreign_keys, child.key.name)
-        lost = lookup(links, missing, ["tabela", "key"], spread_by=child.key.name, how="left_semi")
-        columns = F.create_map(*[F.lit(x) for c in child.foreign_keys for x in (c.parent, c.name)])
-        found = lost.select(F.lit(child.name), child.key.name, columns[F.col("tabela")], "key")
+    def of(child: Table, foreign_keys: Sequence[Attribute]) -> DataFrame:
+        row_key = child.key.name
+        links = _links(warehouse[child.name], foreign_keys, row_key)
+        wanted = missing.where(F.col("tabela").isin([c.parent for c in foreign_keys]))
+        lost = sparse_lookup(links, wanted, ["tabela", "key"], spread_by=row_key, how="left_semi")
+        columns = F.create_map(*[F.lit(x) for c in foreign_keys for x in (c.parent, c.name)])
+        found = lost.select(F.lit(child.name), row_key, columns[F.col("tabela")], "key")
         return found.toDF("tabela", "row_key", "coluna", "value")
 
-    return union_all(of(child) for child in MAIN_TABLES if child.foreign_keys)
+    return union_all(
+        of(child, group)
+        for child in MAIN_TABLES
+        for apart in (True, False)
+        if (group := [c for c in child.foreign_keys if (c.parent == PATIENTS.name) == apart])
+    )
 
 
 def primary_key_conflicts(feed: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -17,6 +17,7 @@ from doseflow.quality.keys import key_problems, orphan_rows, references, refuse
 from doseflow.sources.warehouse import from_folders, warehouse_release
 from doseflow.storage.releases import Release
 from doseflow.storage.scratch import materialize, scratch_scope
+from doseflow.storage.writing import COMPACT_IDS
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,8 @@ def publish_audited(release: Release) -> None:
     ]
     change = F.when(F.count("was") == 0, "introduced").when(F.count("is") == 0, "resolved")
     report = union_all(sides).groupBy(*_ORPHAN).agg(change.otherwise("unchanged").alias("change"))
-    introduced = release.replace(_REPORT, report).where("change = 'introduced'").count()
+    report = release.replace(_REPORT, report, **COMPACT_IDS)
+    introduced = report.where("change = 'introduced'").count()
     release.publish(audited=True)
     if introduced:
         log.warning("the write introduced %d references without a parent", introduced)
