@@ -15,25 +15,35 @@ from pyspark.sql import functions as F
 
 from doseflow.model import DOSES, PATIENTS, Table
 from doseflow.operators.frames import union_all
-from doseflow.operators.joins import pair_up
-from doseflow.operators.keyed import keep_first
+from doseflow.operators.joins import fits_broadcast, pair_up
+from doseflow.operators.keyed import keep_first, screen_repeats
 from doseflow.plans.load import add_new_rows
 from doseflow.plans.normalize import candidates, conform
 from doseflow.quality.orphans import orphan_counts, orphan_report, publish_audited
 from doseflow.sources.warehouse import warehouse_release, write_dataset
 from doseflow.storage.files import Folder
 from doseflow.storage.releases import Release
-from doseflow.storage.writing import COMPACT_IDS
+from doseflow.storage.writing import COMPACT_IDS, for_few_folders
 
 
 def apply_dose_corrections(feed: DataFrame, location: str) -> DataFrame:
-    """Replace or add each document's dose with its whole latest record. Nothing is deleted."""
-    latest = keep_first(candidates(feed, DOSES), ["id"], F.desc("ord"))
+    """Replace or add each document's dose with its whole latest record. Nothing is deleted.
+
+    Of a large feed and the stored doses, only rows whose document may occur twice are shuffled.
+    """
+
+    def pair(stored: DataFrame) -> DataFrame:
+        offered, unpaired = candidates(feed, DOSES), []
+        if not fits_broadcast(offered):
+            (stored, untouched), (offered, new) = screen_repeats([stored, offered], "id")
+            unpaired = [untouched, _side(new, DOSES, "incoming")]
+        latest = keep_first(offered, ["id"], F.desc("ord"))
+        return union_all([pair_up(stored, _side(latest, DOSES, "incoming"), "id"), *unpaired])
 
     def whole_record(name: str) -> Column:
         return F.nvl2("incoming", f"incoming.{name}", f"stored.{name}")
 
-    return _merge(latest, DOSES, location, whole_record)
+    return _merge(warehouse_release(feed.sparkSession, location), DOSES, pair, whole_record)
 
 
 def update_patients(feed: DataFrame, location: str) -> DataFrame:
@@ -44,10 +54,13 @@ def update_patients(feed: DataFrame, location: str) -> DataFrame:
     ]
     latest = conform(candidates(feed, PATIENTS), PATIENTS).groupBy("id").agg(*last_known)
 
+    def pair(stored: DataFrame) -> DataFrame:
+        return pair_up(stored, _side(latest, PATIENTS, "incoming"), "id")
+
     def known_value(name: str) -> Column:
         return F.coalesce(f"incoming.{name}", f"stored.{name}")
 
-    return _merge(latest, PATIENTS, location, known_value)
+    return _merge(warehouse_release(feed.sparkSession, location), PATIENTS, pair, known_value)
 
 
 def bring_up_to_date(feed: DataFrame, location: str) -> DataFrame:
@@ -66,19 +79,21 @@ def bring_up_to_date(feed: DataFrame, location: str) -> DataFrame:
     return union_all(counts)
 
 
+def _side(rows: DataFrame, table: Table, name: str) -> DataFrame:
+    """The key of `table`, and its other columns as one struct."""
+    values = F.struct(*[attribute.name for attribute in table.attributes])
+    return rows.select(table.key.name, values.alias(name))
+
+
 def _merge(
-    incoming: DataFrame, table: Table, location: str, choose: Callable[[str], Column]
+    release: Release,
+    table: Table,
+    pair: Callable[[DataFrame], DataFrame],
+    choose: Callable[[str], Column],
 ) -> DataFrame:
-    """Merge one `incoming` row per key into `table`; `choose` gives each column's new value."""
-    release = warehouse_release(incoming.sparkSession, location)
+    """Rewrite `table`. `pair` adds each key's `incoming` row; `choose` gives a column's value."""
     key, names = table.key.name, [attribute.name for attribute in table.attributes]
-    stored = release.read(table.name, table.schema)
-
-    paired = pair_up(
-        stored.select(key, F.struct(*names).alias("stored")),
-        incoming.select(key, F.struct(*names).alias("incoming")),
-        key,
-    )
+    paired = pair(_side(release.read(table.name, table.schema), table, "stored"))
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("merged") == F.col("stored"), "unchanged")
@@ -89,7 +104,7 @@ def _merge(
 
     # The outcome is in the folders' names, so the files have only the table's own columns.
     folder = release.new_folder(table.name)
-    rows.write.parquet(folder, partitionBy="outcome")
+    for_few_folders(rows, 3).write.parquet(folder, partitionBy="outcome", **COMPACT_IDS)
     parts = [f"{folder}/{name}" for name in Folder(release.spark, folder).matching("outcome=*")]
     release.folders[table.name] = parts or [write_dataset(release, table.name, rows.limit(0))]
     publish_audited(release)

@@ -1,4 +1,21 @@
 """Settings that keep large writes cheap."""
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from doseflow.operators.frames import no_rows
+from doseflow.session import side_session
+
 # Random ids in hexadecimal have no repeats for Snappy to find, but Zstandard halves them.
 COMPACT_IDS = {"compression": "zstd"}
+
+
+def for_few_folders(rows: DataFrame, folders: int) -> DataFrame:
+    """`rows` for a partitioned write that keeps a file open in each of up to `folders` folders.
+
+    By default each task would sort all its rows by folder, and spill them. A write takes its
+    settings from the session of its rows; the union, which the optimizer removes, changes that.
+    """
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(folders + 1)}
+    return no_rows(side_session(rows.sparkSession, settings), rows.schema).union(rows)
