@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from doseflow.functions.json_text import has_no_nulls, quote_numbers, unquote_numbers, with_json
 from doseflow.model import FEED_FIELDS, RECORD_SCHEMA
 from doseflow.operators.frames import union_all
+from doseflow.operators.joins import size_of
 from doseflow.sources.feed import as_feed, check_feed
 from doseflow.sources.pages import PAGE_KEY, explode_records, parse_pages
 from doseflow.storage.files import Folder
@@ -38,6 +39,12 @@ RECORD_LINES = "records"
 
 ARRAY_FILE_SCHEMA = "file_id bigint, saved_at timestamp, file_text string"
 
+# Every line spells out all field names, so plain JSON takes some 25 times a feed's Parquet size.
+_LARGEST_PLAIN_FEED = 16 << 20
+
+# A gzip file is read by one task, so its records are bounded.
+_GZIP = {"compression": "gzip", "maxRecordsPerFile": "250000"}
+
 _RECORD_LINE = '{"run_id":%s,"page":%s,"pos":%s,"record":%s}'
 _RECORD_LINE_SCHEMA = (
     StructType()
@@ -53,12 +60,19 @@ def snapshot_release(spark: SparkSession, location: str) -> Release:
     return Release(spark, location, SNAPSHOT, keep=0)
 
 
-def save_feed(feed: DataFrame, location: str) -> None:
-    """Replace the snapshot at `location` with `feed`, as UTF-8 JSON with null fields spelt out."""
+def save_feed(feed: DataFrame, location: str, compress: bool | None = None) -> None:
+    """Replace the snapshot at `location` with `feed`, as UTF-8 JSON with null fields spelt out.
+
+    With `compress` the same lines go into `.json.gz` files. That is the default unless Spark
+    estimates the feed at 16 MB or less.
+    """
     release = snapshot_release(feed.sparkSession, location)
     lines = check_feed(feed).select("ord", *FEED_FIELDS)
+    if compress is None:
+        compress = size_of(lines) > _LARGEST_PLAIN_FEED
+    packing = _GZIP if compress else {}
     release.folders.clear()
-    release.replace(FEED_LINES, lines, "json", ignoreNullFields="false")
+    release.replace(FEED_LINES, lines, "json", ignoreNullFields="false", **packing)
     release.publish(order_type=feed.schema["ord"].dataType.simpleString())
 
 

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import gzip
 import json
 from pathlib import Path
 
 from doseflow.model import FEED_FIELDS
 from doseflow.sources.feed import as_feed
 from doseflow.sources.snapshots import read_array_folder, read_snapshot, save_feed, scan_array_files
-from tests.builders import feed_of, frame, record
+from tests.builders import feed_of, frame, long_feed, record
 from tests.comparing import assert_rows, listed
 
 
@@ -23,6 +24,17 @@ def test_a_feed_snapshot_is_plain_json_and_a_rerun_replaces_it(spark, location):
     assert listed(spark.read.json(f"{location}/feed/*"), "codigo_documento") == [("other",)]
 
 
+def test_a_large_feed_is_saved_compressed(spark, location):
+    batch = "concat_ws('', transform(sequence(1, 8), n -> sha2(concat(id, '/', n), 512)))"
+    feed = long_feed(spark, 20_000, doc="id", batch=batch, city_name="'São Paulo'", age="''")
+    save_feed(feed, location)
+    files = Path(location).glob("feed/*/part-*")
+    text = "".join(gzip.decompress(file.read_bytes()).decode("utf-8") for file in files)
+    assert text.count("São Paulo") == 20_000
+    assert list(json.loads(text.partition("\n")[0])) == ["ord", *FEED_FIELDS]
+    assert sorted(read_snapshot(spark, location).collect()) == sorted(feed.collect())
+
+
 def test_a_folder_of_array_files_is_read_in_order_of_name(spark, tmp_path, location, caplog):
     # The broken files are made up for the test.
     files = {
