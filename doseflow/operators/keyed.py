@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseflow.operators.frames import union_all
-from doseflow.operators.joins import lookup, screen_hashes
+from doseflow.operators.joins import screen_hashes, sparse_lookup
 from doseflow.storage.scratch import materialize
 
 
@@ -39,7 +39,7 @@ def rows_sharing_a_key(rows: DataFrame, keys: Sequence[str], *, spread_by: str)
     """
     repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
     found = materialize(repeated, "repeated-keys")
-    return lookup(rows, found, keys, spread_by=spread_by, how="left_semi")
+    return sparse_lookup(rows, found, keys, spread_by=spread_by, how="left_semi")
 
 
 def screen_repeats(frames: Sequence[DataFrame], key: str) -> list[tuple[DataFrame, DataFrame]]:

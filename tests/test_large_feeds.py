@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from doseflow.quality import quarantine
+from doseflow.quality import first_record, quarantine
 from tests.builders import long_feed
 from tests.comparing import assert_rows
 
@@ -31,3 +31,11 @@ def test_validation_shuffles_only_repeated_records(spark, feed, location, shuffl
     expected = [(n, "repeated_document") for n in range(1, RECORDS, 20)]
     assert_rows(quarantined.select("ord", "reasons"), expected)
     assert shuffled < 400 * RECORDS
+
+
+def test_listing_repeats_shuffles_only_repeated_records(feed, shuffled_bytes):
+    def compare() -> None:
+        expected = [(2, 2, n, n + 1, "codigo_lote_vacina") for n in range(0, RECORDS, 20)]
+        assert_rows(first_record.document_repeats(feed).drop("codigo_documento"), expected)
+
+    assert shuffled_bytes(compare) < 500 * RECORDS
