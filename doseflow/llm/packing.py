@@ -19,13 +19,24 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from doseflow.llm.arrays import binaries, offsets_of, owners_of
-from doseflow.llm.tasks import map_slices, store, supply_library, text_or_empty
+from doseflow.llm.tasks import (
+    batches_of,
+    map_slices,
+    release_memory,
+    store,
+    supply_library,
+    text_or_empty,
+)
 from doseflow.llm.word_encoder import ID_TYPE, encoder_of
 from doseflow.operators.joins import size_of
 
 SEQUENCE_LENGTH = 4096
 
 _SHARD_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+
+# A batch ends with the row that passes this size, and should still be one slice.
+_BATCH_BYTES = _SLICE_BYTES * 7 // 8
 
 
 def cut_into_pieces(
@@ -45,6 +56,7 @@ def cut_into_pieces(
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, offsets = encoder_of(definition.value)(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id)
+        release_memory()
         totals = np.diff(offsets) + 1
         firsts = offsets_of(-(-totals // capacity))
         rows = owners_of(firsts)
@@ -62,7 +74,7 @@ def cut_into_pieces(
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_slices(texts, cut, schema, max_bytes=1 << 22)
+    return map_slices(texts, cut, schema, max_bytes=_SLICE_BYTES)
 
 
 def place_by_sum_of_squares(
@@ -125,7 +137,8 @@ def pack_pieces(
     """
     given = pieces.drop("sequence_id", "offset")
     numbered = given.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n"))
-    stored = store(numbered, "pieces")
+    with batches_of(pieces.sparkSession, _BATCH_BYTES):
+        stored = store(numbered, "pieces")
     shards = math.ceil(max(stored.count() / shard_pieces, size_of(stored) / _SHARD_BYTES, 1))
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
@@ -135,6 +148,7 @@ def pack_pieces(
         if lengths.min() < 1 or lengths.max() > capacity:
             raise ValueError(f"every piece must have from 1 to {capacity} tokens")
         bins, offsets = _pack_shard(lengths, capacity)
+        release_memory()
         rows = rows.append_column("sequence_id", [bins * shards + key[0].as_py()])
         return rows.append_column("offset", [offsets])
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from importlib import resources
 from weakref import WeakSet
 
@@ -19,6 +22,9 @@ from doseflow.storage.files import Folder
 from doseflow.storage.scratch import materialize, scratch_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 
 _supplied_contexts: WeakSet = WeakSet()
 _supplying = threading.Lock()
@@ -48,6 +54,24 @@ def store(rows: DataFrame, label: str, **options: str) -> DataFrame:
         settings.set(_DROP_SHUFFLE_FILES, "false")
 
 
+@contextmanager
+def batches_of(spark: SparkSession, max_bytes: int) -> Iterator[None]:
+    """Hand rows to Python in small batches, as the JVM and the worker each hold copies of one."""
+    earlier = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, str(max_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, earlier)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if _trim_heap:
+        _trim_heap(0)
+
+
 def supply_library(spark: SparkSession) -> None:
     """Make this library importable in the tasks of the application, wherever they run."""
 
@@ -76,8 +100,13 @@ def map_batches(
     schema,
 ) -> DataFrame:
     """`mapInArrow` for a function that uses this library."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
     supply_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def slices(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from doseflow.llm.arrays import binaries, list_column, lists, offsets_of, raw_bytes, split_words
-from doseflow.llm.tasks import map_batches, slices, store, text_or_empty
+from doseflow.llm.tasks import map_batches, release_memory, slices, store, text_or_empty
 from doseflow.operators.frames import union_all
 from doseflow.storage.large_rows import SMALL_ROW_GROUPS
 from doseflow.storage.scratch import discard
@@ -182,7 +182,9 @@ class WordBlocks:
         def informed(block: pa.Table, messages: pa.Table) -> pa.Table:
             by_question = (messages.filter(pc.field("question") == n) for n in range(n_answers))
             totals = [_unpack_counts(part.sort_by("shard")) for part in by_question]
-            return pa.table(function(_decode_block(block, 0), *totals))
+            result = pa.table(function(_decode_block(block, 0), *totals))
+            release_memory()
+            return result
 
         if not answers:
             return map_batches(self._blocks, alone, schema)
@@ -216,6 +218,7 @@ class WordBlocks:
 
         def answer(requests: pa.Table) -> pa.Table:
             totals, asked, cuts = _add_up(requests, key_bytes)
+            release_memory()
             address = {"shard": requests["shard"], "block": requests["block"]}
             return pa.table(address | _pack_counts(totals[asked], cuts))
 

@@ -8,6 +8,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from doseflow.llm.arrays import raw_bytes, split_words
@@ -17,16 +18,24 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
 _TEXTS_AT_ONCE = 4096
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_PUNCTUATION = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{_PUNCTUATION}]*)")
 _PROBE = " It's  one,\tTWO\n\n3 4 \r\nÜbergröße!? wordsÉtéYxz. "
 
 
+def _listed(values: pa.Array) -> list:
+    """Like `to_pylist`, but several times faster."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordEncoder:
     """Gives the ids of the tokenizer with this JSON `definition`, without special tokens.
 
     Nearly all new words are letters followed by punctuation. Normalising such a word costs more
     than encoding it, so that is done once per letter. A probe checks that the tokenizer allows both
     shortcuts. One that does not, such as one that encodes white space, is given whole texts.
+
+    Words are remembered in Arrow arrays, which take a fraction of the memory of Python objects.
     """
 
     def __init__(self, definition: str):
@@ -37,8 +46,9 @@ class WordEncoder:
         self._tokenize = self._tokenizer.model.tokenize
         letters = filter(_PLAIN_WORD.match, map(chr, range(256)))
         self._spellings = {ord(letter): self._prepared(letter) for letter in letters}
-        self._known: dict[str, bytes] = {}
-        self._by_word = [b"".join(self._encode_words(_PROBE.split()))] == self._encode([_PROBE])
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+        probed = self._encode_words(pa.array(_PROBE.split())).to_pylist()
+        self._by_word = [b"".join(probed)] == self._encode([_PROBE])
 
     def _prepared(self, letter: str) -> str:
         """What the tokenizer's model gets to see of a letter."""
@@ -57,33 +67,48 @@ class WordEncoder:
             )
         ]
 
-    def _learn(self, word: str) -> bytes:
-        known, plain = self._known, _PLAIN_WORD.fullmatch(word)
+    def _learn(self, word: str, known: dict[str, bytes | None]) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
         if not plain:
             (ids,) = self._encode([word])
         elif plain[2]:
-            ids = b"".join([known.get(part) or self._learn(part) for part in plain.groups()])
+            ids = b"".join([known.get(part) or self._learn(part, known) for part in plain.groups()])
         else:
             tokens = self._tokenize(word.translate(self._spellings))
             ids = b"".join([token.id.to_bytes(ID_TYPE.itemsize, "little") for token in tokens])
-        if len(word) <= _LONGEST_REMEMBERED:
-            known[word] = ids
+        known[word] = ids
         return ids
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        recall = self._known.get
-        encoded = [recall(word) or self._learn(word) for word in words]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known = dict(zip(words, encoded))
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The remembered ids of each word, or null. No hash table holds all remembered words."""
+        asked = pc.is_in(self._words, words)
+        return self._ids.filter(asked).take(pc.index_in(words, self._words.filter(asked)))
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        short = pc.less_equal(pc.utf8_length(words), _LONGEST_REMEMBERED)
+        self._words = pa.concat_arrays([self._words, words.filter(short)])
+        self._ids = pa.concat_arrays([self._ids, ids.filter(short)])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        recalled = self._recall(words)
+        is_new = recalled.is_null()
+        new = words.filter(is_new)
+        stems = pc.ascii_rtrim(new, _PUNCTUATION)
+        known = dict(zip(_listed(stems), _listed(self._recall(stems))))
+        learnt = [known.get(word) or self._learn(word, known) for word in _listed(new)]
+        learnt = pa.array(learnt, pa.large_binary())
+        encoded = pc.replace_with_mask(recalled, is_new, learnt)
+        self._remember(new, learnt)
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+            self._remember(words, encoded)
         return encoded
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the texts' offsets in them."""
         if self._by_word:
             words = split_words(texts)
-            distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-            encoded = pa.array(self._encode_words(distinct), pa.large_binary())
-            data, offsets = raw_bytes(encoded.take(words.ids))
+            data, offsets = raw_bytes(self._encode_words(words.vocabulary).take(words.ids))
             offsets = offsets[words.offsets]
         else:
             data, offsets = raw_bytes(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +67,41 @@ def test_encoding_word_by_word_changes_no_id(encoders, text):
     assert by_word(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
 
 
+def test_remembered_words_take_little_memory(encoders):
+    by_word = WordEncoder(encoders[0].to_str())
+    words = ["".join(letters) for letters in product("aeioustn", repeat=5)]
+    texts = pa.array([" ".join(words)])
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        by_word(texts)
+        in_python, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert in_python + pa.total_allocated_bytes() - in_arrow < 50 * len(words)
+
+
+def test_forgetting_words_changes_no_id(encoders, monkeypatch):
+    monkeypatch.setattr("doseflow.llm.word_encoder._REMEMBERED_WORDS", 4)
+    tokenizer = encoders[0]
+    by_word = WordEncoder(tokenizer.to_str())
+    for text in "one two", "two, one. three", "four five! one", "", "five? " + "x" * 40, "one two":
+        assert by_word(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+
+
+def test_texts_reach_python_in_small_batches_while_their_pieces_are_stored(spark):
+    def batch_sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"doc_id": [batch.nbytes], "piece": [0], "length": [1]})
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    earlier = spark.conf.get(setting)
+    texts = spark.range(0, 2000, 1, 1).selectExpr("repeat('word ', 2000) AS text")
+    packed = pack_pieces(texts.mapInArrow(batch_sizes, "doc_id long, piece long, length long"))
+    assert max(listed(packed, "doc_id")) <= (4 << 20,)
+    assert spark.conf.get(setting) == earlier
+
+
 def test_only_longer_documents_are_cut(spark):
     docs = documents(spark, ["a " * 7, "a " * 8, "a " * 15])
     pieces = cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER), capacity=8).drop("ids")
