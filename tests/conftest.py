@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from pathlib import Path
 
@@ -105,11 +106,16 @@ def shuffled_bytes(spark, configure):
         return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
 
     def measure(action) -> int:
-        earlier, total = files(), 0
-        action()
-        for file in files() - earlier:
-            with suppress(FileNotFoundError):
-                total += file.stat().st_size
-        return total
+        earlier, sizes, done = files(), {}, False
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(action)
+            # Spark frees the files of a finished shuffle, so they are watched as the action runs.
+            while not done:
+                done = wait([running], timeout=0.05).done
+                for file in files() - earlier:
+                    with suppress(FileNotFoundError):
+                        sizes[file] = file.stat().st_size
+        running.result()
+        return sum(sizes.values())
 
     return measure
