audited_merge: audit only what each write changed

Symptom: audited_merge read the doses over and over, also after the two writes that leave them as they are.
Evidence: On a feed of 700,000 records it read 40,524,063 rows in 160 scans and 163 stages and shuffled 463 MB; four audits each covered all 20 tables and scanned the doses five to seven times.
Fix: An audit covers the tables that the write changed, counts a table's references in one scan, and carries the other tables' orphans over from the last report, resolving those whose parent has arrived.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1483 -> 1022 s, shuffle 4.54 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 5.21 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5516 -> 3585 s, shuffle 28.25 -> 21.43 GB, spill 0.00 -> 0.00 GB, read 45.16 -> 31.26 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1281 -> 1116 s, shuffle 4.53 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 5.21 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -167,7 +167,7 @@ def add_new_rows(
     """Add to every table the rows of `feed` whose key it lacks, and return just those rows.
 
     Stored rows win and their files are not rewritten, so loading a feed twice adds nothing. This
-    can break no key; `audit` checks the whole warehouse anyway, and reports the orphans it mends.
+    can break no key; `audit` checks the keys anyway, and reports the orphans it mends.
     `mostly_stored` changes no result: it compares keys first, which is cheaper if few are new.
     """
     spark = feed.sparkSession

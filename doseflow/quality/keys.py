@@ -27,10 +27,13 @@ from doseflow.model import (
     dataset_keys,
     dataset_of,
 )
-from doseflow.operators.frames import constant_rows, totals_for_each, union_all
+from doseflow.operators.frames import constant_rows, no_rows, totals_for_each, union_all
 from doseflow.operators.joins import fits_broadcast, sparse_lookup
 from doseflow.operators.keyed import screen_repeats
 from doseflow.sources.warehouse import Warehouse
+from doseflow.storage.scratch import materialize
+
+ORPHAN_SCHEMA = "tabela string, row_key string, coluna string, value string"
 
 _LISTS = {table.name for table in (*CODE_TABLES, VACCINES)}
 _MOST_LISTED_KEYS = 2000
@@ -49,11 +52,12 @@ def _held_keys(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
     """`tabela`, `key` and `held` = 1 for every row of `tables`."""
     names = sorted(tables)
     datasets = {dataset_of(name) for name in names}
-    keys = union_all(
+    parts = [
         warehouse.tagged(dataset).select("tabela", F.col(dataset_keys(dataset)[-1]).alias("key"))
         for dataset in DATASETS
         if dataset in datasets
-    )
+    ]
+    keys = union_all(parts or [no_rows(warehouse.spark, "tabela string, key string")])
     return keys.where(F.col("tabela").isin(names)).withColumn("held", F.lit(1))
 
 
@@ -76,26 +80,32 @@ def _links(rows: DataFrame, columns: Iterable[Attribute], *carried: str) -> Data
     return links.where(F.col("key").isNotNull()).withColumn("used", F.lit(1))
 
 
-def _doubtful_links(warehouse: Warehouse, child: Table) -> DataFrame:
-    """The `_links` of `child`, less most of those that surely have a parent.
+def _keys_and_links(warehouse: Warehouse, child: Table) -> DataFrame:
+    """The `_held_keys` and the `_links` of `child`, from one scan. No table refers to itself."""
+    values = [F.col(c.name).alias(c.parent or child.name) for c in (child.key, *child.foreign_keys)]
+    keys = warehouse[child.name].unpivot([], values, "tabela", "key")
+    own = F.col("tabela") == child.name
+    marks = {"held": F.when(own, 1), "used": F.when(~own, 1)}
+    return keys.where(own | F.col("key").isNotNull()).withColumns(marks)
 
-    Should there be more codes than are fetched, the doses that use the others are counted in full.
+
+def _doubtful_links(warehouse: Warehouse) -> DataFrame:
+    """The `_links` of the doses, less most of those that surely have a parent.
+
+    Should there be more codes than are fetched, the references to the others are all counted.
     """
-    rows = warehouse[child.name]
-    if child is not DOSES or fits_broadcast(rows):
-        return _links(rows, child.foreign_keys)
-    listed = [column for column in child.foreign_keys if column.parent in _LISTS]
-    held = _held_keys(warehouse, [column.parent for column in listed]).dropna()
+    rows = warehouse[DOSES.name]
+    if fits_broadcast(rows):
+        return _links(rows, DOSES.foreign_keys)
+    listed = {c.parent: c.name for c in DOSES.foreign_keys if c.parent in _LISTS}
+    held = _held_keys(warehouse, listed).dropna()
     keys = held.limit(_MOST_LISTED_KEYS).groupBy("tabela").agg(F.collect_list(F.hex("key")))
     known = {
-        table: ", ".join(f"string(x'{key}')" for key in some) for table, some in keys.collect()
+        listed[table]: ", ".join(f"string(x'{key}')" for key in some)
+        for table, some in keys.collect()
     }
-    doubts = [
-        f"{c.name} NOT IN ({known[c.parent]})" if c.parent in known else f"{c.name} IS NOT NULL"
-        for c in listed
-    ]
-    others = [column for column in child.foreign_keys if column not in listed]
-    return _links(rows, others).unionByName(_links(rows.where(" OR ".join(doubts)), listed))
+    doubts = {name: F.expr(f"if({name} IN ({known[name]}), NULL, {name})") for name in known}
+    return _links(rows.withColumns(doubts), DOSES.foreign_keys)
 
 
 def _tally(rows: DataFrame, *groups: str) -> DataFrame:
@@ -104,13 +114,24 @@ def _tally(rows: DataFrame, *groups: str) -> DataFrame:
     return rows.groupBy(*groups, "key").agg(*counts)
 
 
-def key_problems(warehouse: Warehouse, tables: Sequence[str] = tuple(TABLES)) -> DataFrame:
-    """Each `tabela` and `key` whose `problem` is to be null, repeated, or used but missing."""
+def key_problems(
+    warehouse: Warehouse, tables: Sequence[str] = tuple(TABLES), awaited: DataFrame | None = None
+) -> DataFrame:
+    """Each `tabela` and `key` whose `problem` is to be null, repeated, or used but missing.
+
+    `awaited` has the `tabela` and `key` of further references to `tables`, which count as used.
+    """
     children = [TABLES[name] for name in tables if TABLES[name].foreign_keys]
     parents = {column.parent for child in children for column in child.foreign_keys}
-    held = _doubtful_keys(warehouse, {*tables, *parents})
+    read_with_links = {child.name for child in children if child is not DOSES}
+    held = _doubtful_keys(warehouse, {*tables, *parents} - read_with_links)
     held = held.withColumn("used", F.lit(None).cast("int"))
-    links = [_doubtful_links(warehouse, child) for child in children]
+    links = [
+        _doubtful_links(warehouse) if child is DOSES else _keys_and_links(warehouse, child)
+        for child in children
+    ]
+    if awaited is not None:
+        links.append(awaited.withColumn("used", F.lit(1)))
     problem = (
         F.when(F.col("key").isNull(), "null")
         .when(F.col("held") > 1, "repeated")
@@ -142,29 +163,37 @@ def references(spark: SparkSession) -> DataFrame:
     return constant_rows(spark, declared, "tabela string, coluna string, parent string")
 
 
-def orphan_rows(warehouse: Warehouse, problems: DataFrame) -> DataFrame:
-    """`tabela`, `row_key`, `coluna` and `value` of each reference to a missing key.
+def orphan_rows(
+    warehouse: Warehouse, problems: DataFrame, tables: Sequence[str] = tuple(TABLES)
+) -> DataFrame:
+    """`tabela`, `row_key`, `coluna` and `value` of each reference in `tables` to a missing key.
 
-    Missing patients can be many. They are looked up apart, so that however many there are, the
-    other references of a dose are not shuffled for them.
+    Missing patients can be too many to broadcast. They are then looked up apart, so that the other
+    references are not shuffled for them.
     """
-    missing = problems.where("problem = 'missing'").select("tabela", "key")
-
-    def of(child: Table, foreign_keys: Sequence[Attribute]) -> DataFrame:
+    missing = others = problems.where("problem = 'missing'").select("tabela", "key")
+    apart = []
+    if not fits_broadcast(missing):
+        apart = [PATIENTS.name]
+        # Spark's estimate ignores the filter. Once written, the few that are left show their size.
+        others = materialize(missing.where(~F.col("tabela").isin(apart)), "missing-keys")
+
+    def of(child: Table, foreign_keys: Sequence[Attribute], keys: DataFrame) -> DataFrame:
         row_key = child.key.name
         links = _links(warehouse[child.name], foreign_keys, row_key)
-        wanted = missing.where(F.col("tabela").isin([c.parent for c in foreign_keys]))
+        wanted = keys.where(F.col("tabela").isin([c.parent for c in foreign_keys]))
         lost = sparse_lookup(links, wanted, ["tabela", "key"], spread_by=row_key, how="left_semi")
         columns = F.create_map(*[F.lit(x) for c in foreign_keys for x in (c.parent, c.name)])
         found = lost.select(F.lit(child.name), row_key, columns[F.col("tabela")], "key")
         return found.toDF("tabela", "row_key", "coluna", "value")
 
-    return union_all(
-        of(child, group)
-        for child in MAIN_TABLES
-        for apart in (True, False)
-        if (group := [c for c in child.foreign_keys if (c.parent == PATIENTS.name) == apart])
-    )
+    parts = [
+        of(TABLES[name], group, keys)
+        for name in tables
+        for keys, is_apart in ((missing, True), (others, False))
+        if (group := [c for c in TABLES[name].foreign_keys if (c.parent in apart) == is_apart])
+    ]
+    return union_all(parts or [no_rows(warehouse.spark, ORPHAN_SCHEMA)])
 
 
 def primary_key_conflicts(feed: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -3,17 +3,23 @@
 An orphan is a row's key together with a reference that has no parent. Stored data may have some,
 and a correction may arrive before its patient, so orphans never block a write. They are reported
 in the same release as the write itself.
+
+Published files never change, so each audit builds on the one before. It checks the tables that the
+write changed. Of the other tables it looks only at the known orphans, whose parent may have come.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doseflow.model import DATASETS, MAIN_TABLES, TABLES, dataset_of
 from doseflow.operators.frames import no_rows, totals_for_each, union_all
-from doseflow.quality.keys import key_problems, orphan_rows, references, refuse
+from doseflow.operators.joins import sparse_lookup
+from doseflow.quality.keys import ORPHAN_SCHEMA, key_problems, orphan_rows, references, refuse
 from doseflow.sources.warehouse import from_folders, warehouse_release
 from doseflow.storage.releases import Release
 from doseflow.storage.scratch import materialize, scratch_scope
@@ -23,27 +29,84 @@ log = logging.getLogger(__name__)
 
 _REPORT = "orphans"
 _ORPHAN = ["tabela", "row_key", "coluna", "value"]
-_SCHEMA = "tabela string, row_key string, coluna string, value string, change string"
+_SCHEMA = f"{ORPHAN_SCHEMA}, change string"
+
+
+def _changed_tables(stored: Release, release: Release) -> list[str]:
+    """The tables whose dataset `release` has rewritten, or has added rows to."""
+
+    def differs(dataset: str) -> bool:
+        old, new = (set(each.folders.get(dataset, ())) for each in (stored, release))
+        if old < new:
+            added = from_folders(release.spark, {dataset: sorted(new - old)})
+            return not added.dataset(dataset).isEmpty()
+        return old != new
+
+    datasets = set(filter(differs, DATASETS))
+    return [table for table in TABLES if dataset_of(table) in datasets]
+
+
+def _audit_of(stored: Release) -> tuple[DataFrame, DataFrame]:
+    """The orphans and the broken primary keys of a published warehouse."""
+    if stored.notes.get("audited"):
+        orphans = stored.read(_REPORT, _SCHEMA).where("change != 'resolved'").drop("change")
+        return orphans, no_rows(stored.spark, "tabela string, key string, problem string")
+    warehouse = from_folders(stored.spark, stored.folders)
+    problems = materialize(key_problems(warehouse), "key-problems")
+    orphans = materialize(orphan_rows(warehouse, problems), "orphans", **COMPACT_IDS)
+    return orphans, problems.where("problem != 'missing'")
+
+
+def _parent() -> Column:
+    """The table that an orphan's `coluna` points at, which is the same for all its namesakes."""
+    parents = {c.name: c.parent for child in MAIN_TABLES for c in child.foreign_keys}
+    return F.create_map(*[F.lit(x) for pair in parents.items() for x in pair])[F.col("coluna")]
+
+
+def _compared(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """The `change` of each orphan of the changed tables."""
+    sides = [earlier.withColumn("was", F.lit(1)), current.withColumn("is", F.lit(1))]
+    change = F.when(F.count("was") == 0, "introduced").when(F.count("is") == 0, "resolved")
+    return union_all(sides).groupBy(*_ORPHAN).agg(change.otherwise("unchanged").alias("change"))
+
+
+def _carried_over(orphans: DataFrame, problems: DataFrame, changed: Sequence[str]) -> DataFrame:
+    """The `change` of each orphan of the other tables, which only a `changed` parent can mend."""
+    children = [child for child in MAIN_TABLES if child.name not in changed]
+    parents = [c.parent for child in children for c in child.foreign_keys if c.parent in changed]
+    if not parents:
+        return orphans.withColumn("change", F.lit("unchanged"))
+    missing = problems.where("problem = 'missing'").where(F.col("tabela").isin(parents))
+    marked = sparse_lookup(
+        orphans.withColumn("parent", _parent()),
+        missing.withColumnsRenamed({"tabela": "parent", "key": "value"}),
+        ["parent", "value"],
+        spread_by="row_key",
+    )
+    mended = F.col("parent").isin(parents) & F.col("problem").isNull()
+    change = F.when(mended, "resolved").otherwise("unchanged")
+    return marked.select(*_ORPHAN, change.alias("change"))
 
 
 @scratch_scope()
 def publish_audited(release: Release) -> None:
-    """Publish a warehouse write with its `orphan_report`, unless a primary key would be broken."""
-    spark = release.spark
-    after = from_folders(spark, release.folders)
-    problems = materialize(key_problems(after), "key-problems")
-    refuse(problems.where("problem != 'missing'"))
-
-    if release.notes.get("audited"):
-        earlier = release.read(_REPORT, _SCHEMA).where("change != 'resolved'")
-    else:
-        before = from_folders(spark, warehouse_release(spark, release.root.uri).folders)
-        earlier = orphan_rows(before, materialize(key_problems(before), "key-problems"))
-    sides = [
-        earlier.withColumn("was", F.lit(1)), orphan_rows(after, problems).withColumn("is", F.lit(1))
-    ]
-    change = F.when(F.count("was") == 0, "introduced").when(F.count("is") == 0, "resolved")
-    report = union_all(sides).groupBy(*_ORPHAN).agg(change.otherwise("unchanged").alias("change"))
+    """Publish a warehouse write with its `orphan_report`, unless a primary key would be broken.
+
+    The write may add and replace rows but must keep every stored key, as merges and appends do.
+    """
+    stored = warehouse_release(release.spark, release.root.uri)
+    earlier, broken_before = _audit_of(stored)
+    changed = _changed_tables(stored, release)
+    written = F.col("tabela").isin(changed)
+
+    after = from_folders(release.spark, release.folders)
+    awaited = earlier.where(~written).select(_parent().alias("tabela"), F.col("value").alias("key"))
+    problems = materialize(key_problems(after, changed, awaited.where(written)), "key-problems")
+    broken = problems.where(written).where("problem != 'missing'")
+    refuse(union_all([broken, broken_before.where(~written)]))
+
+    compared = _compared(earlier.where(written), orphan_rows(after, problems, changed))
+    report = union_all([compared, _carried_over(earlier.where(~written), problems, changed)])
     report = release.replace(_REPORT, report, **COMPACT_IDS)
     introduced = report.where("change = 'introduced'").count()
     release.publish(audited=True)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from pathlib import Path
@@ -95,6 +96,28 @@ def query(spark, tmp_path_factory):
     return run
 
 
+@pytest.fixture
+def rows_read(spark, configure):
+    """The rows that an action reads, when only tables of up to 16 KB can be broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "16k")
+    context = spark.sparkContext
+
+    def measure(action) -> int:
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return measure
+
+
 @pytest.fixture
 def shuffled_bytes(spark, configure):
     """The bytes that an action shuffles, when only tables of up to 16 KB can be broadcast."""
