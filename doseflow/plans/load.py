@@ -121,8 +121,8 @@ def refresh(
 ) -> Warehouse:
     """Replace the warehouse at `location` with the tables that `feed` gives.
 
-    The seven datasets each read their own columns of the feed, so a Parquet feed is read about
-    once in all and is not cached. `materialize` a feed that is costly to compute first.
+    Doses, patients, codes and the small tables each scan their own columns of the feed, and the
+    fingerprint all of them. It is not cached: `materialize` a feed that is costly to compute first.
     """
     return FullRefresh(feed, location, resume).finish(allow_empty)
 

@@ -7,16 +7,27 @@ and codes. A foreign key is read from the same field as its parent's key, so non
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+from itertools import zip_longest
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from doseflow.functions.ages import whole_number
-from doseflow.model import CODE_TABLES, CODES, DOSES, PATIENTS, TABLES, Table
+from doseflow.model import CODE_TABLES, CODES, DOSES, MAIN_TABLES, PATIENTS, TABLES, Table
 from doseflow.operators.frames import union_all
 from doseflow.operators.keyed import collapse_repeats, keep_first
 from doseflow.sources.feed import check_feed
 from doseflow.sources.warehouse import Warehouse
+from doseflow.storage.scratch import materialize
+
+# States, municipalities, facilities and vaccines: few rows, which the records repeat.
+SMALL_TABLES = tuple(table for table in MAIN_TABLES if table not in (DOSES, PATIENTS))
+
+# While these tables are stacked, their columns go by position.
+_SLOTS = ["key", *[f"value_{n}" for n in range(max(len(t.attributes) for t in SMALL_TABLES))]]
 
 
 def project(feed: DataFrame, table: Table) -> DataFrame:
@@ -76,10 +87,46 @@ def build_codes(feed: DataFrame) -> DataFrame:
     return keep_first(labels, ["tabela", "codigo"], "ord").drop("ord")
 
 
+def _small_table_candidates(feed: DataFrame) -> DataFrame:
+    """The `candidates` of all `SMALL_TABLES`, stacked: `tabela`, `side`, the slots and `ord`."""
+
+    def row(table: Table, side: int, role: str) -> Column:
+        fields = [F.col(column.field.format(role=role)) for column in table.columns]
+        slots = zip_longest(_SLOTS, fields, fillvalue=F.lit(None))
+        values = [field.cast("string").alias(slot) for slot, field in slots]
+        origin = F.lit(table.name).alias("tabela"), F.lit(side).alias("side")
+        return F.struct(*origin, *values).alias(f"{table.name}_{side}")
+
+    rows = [row(t, side, role) for t in SMALL_TABLES for side, role in enumerate(t.roles)]
+    offered = feed.unpivot("ord", rows, "name", "row").select("row.*", "ord")
+    return offered.where(F.col("key").isNotNull())
+
+
+def build_small_tables(feed: DataFrame) -> dict[str, DataFrame]:
+    """The `SMALL_TABLES` by name, from one pass over the feed into a scratch table."""
+    offered = collapse_repeats(_small_table_candidates(feed), "ord")
+    first = keep_first(offered, ["tabela", "key"], "side", "ord").drop("side", "ord")
+    stacked = materialize(first, "small-tables")
+
+    def unstack(table: Table) -> DataFrame:
+        columns = [F.col(slot).alias(column.name) for slot, column in zip(_SLOTS, table.columns)]
+        return conform(stacked.where(F.col("tabela") == table.name).select(*columns), table)
+
+    return {table.name: unstack(table) for table in SMALL_TABLES}
+
+
 def normalize(feed: DataFrame) -> Warehouse:
-    """The warehouse that `feed` gives, without writing it."""
+    """The warehouse that `feed` gives, unpublished. Its small tables are built on first use."""
     check_feed(feed)
-    return Warehouse(
-        feed.sparkSession,
-        lambda name: build_codes(feed) if name == CODES else build_table(feed, TABLES[name]),
-    )
+    small_tables, building = cache(lambda: build_small_tables(feed)), Lock()
+
+    def dataset(name: str) -> DataFrame:
+        if name == CODES:
+            return build_codes(feed)
+        if TABLES[name] not in SMALL_TABLES:
+            return build_table(feed, TABLES[name])
+        # A load asks for its datasets from several threads at once.
+        with building:
+            return small_tables()[name]
+
+    return Warehouse(feed.sparkSession, dataset)
