@@ -31,7 +31,8 @@ class _DoseTableRelease(Release):
 def wide_doses(warehouse: Warehouse) -> DataFrame:
     """Every dose once, with its day, age, vaccine, places and site; null where a link is broken."""
     pick = warehouse.pick
-    doses = wide = dated_doses(warehouse)
+    # Hot keys are looked for in the bare doses: each probe of the dated ones would parse all dates.
+    doses, wide = warehouse["Aplicacao"], dated_doses(warehouse)
     for table in (
         pick("Paciente", paciente_fk="id", idade="idade", residencia_fk="municipio_fk"),
         pick("Estabelecimento", estabelecimento_fk="id", municipio_fk="municipio_fk"),
