@@ -12,7 +12,7 @@ from tests.comparing import assert_rows
 
 
 def test_doses_are_read_twice_by_an_audit_and_not_again_until_changed(spark, location, rows_read):
-    warehouse = load.refresh(long_feed(spark, 20_000, "1", doc="md5(string(id))"), location)
+    warehouse = load.refresh(long_feed(spark, 20_000, "id % 30", doc="md5(string(id))"), location)
     assert 20_000 <= rows_read(lambda: require_sound_keys(warehouse)) < 2.5 * 20_000
 
     feed = feed_of(spark, record(patient="2"))
